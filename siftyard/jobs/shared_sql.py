@@ -86,3 +86,25 @@ def scored_terms(table: str, key: str, text: str) -> str:
         FROM posting
     )
     SELECT *, {bm25("idf", "tf")} AS score FROM weighted"""
+
+
+def valid_messages(topic: str, *fields: str) -> str:
+    """The topic's messages whose payload holds all the fields as strings, with those fields."""
+    values = ", ".join(f'{json_string("body", name)} AS "{name}"' for name in fields)
+    present = " AND ".join(f'"{name}" IS NOT NULL' for name in fields)
+    return f"""
+    SELECT *, {values}
+    FROM (SELECT *, {json_object("payload")} AS body FROM topic_messages WHERE topic = '{topic}')
+    WHERE {present}"""
+
+
+def documents(index_name: str) -> str:
+    """The requests for one collection, with ``doc``, their body if that is a JSON object."""
+    doc = json_object("body")
+    return f"SELECT *, {doc} AS doc FROM raw_documents WHERE index_name = '{index_name}'"
+
+
+def json_field(document: str, path: str) -> str:
+    """The JSON value under the dotted spelling of a path, else under its nested spelling."""
+    dotted = f"""json_extract({document}, '$."{path}"')"""
+    return f"coalesce({dotted}, json_extract({document}, '$.{path}'))"

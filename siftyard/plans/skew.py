@@ -1,5 +1,7 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,33 @@ from siftyard.session import shuffle_partitions
 _MOST_HOT_KEYS = 1_000
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Every key that would fill half a shuffle task or more, and perhaps a few lesser ones."""
+    support = 1 / min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    return rows.where(F.col(key).isNotNull()).freqItems([key], support).first()[0]
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str, *, spread_by: ColumnOrName, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    *,
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, salting the hot keys.
 
-    One pass over the key finds every value that would fill half a task or more. Rows with such a
-    key, or with none, are dealt out by a hash of ``spread_by``, and only the table's rows for
-    those keys are copied. The salt depends on the data alone, so a retried task deals alike.
-    Spark still broadcasts the table if it measures it to be small.
+    Rows with a hot key, or with none, are dealt out over the tasks by a hash of ``spread_by``, and
+    only the table's rows for those keys are copied. The salt depends on the data alone, so a
+    retried task deals alike. Spark still broadcasts the table if it measures it to be small.
+
+    Finding the hot keys takes a pass over ``rows``; give ``hot`` if there is a cheaper way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the table's copied rows")
-    tasks = shuffle_partitions(rows.sparkSession)
-    key = F.col(on)
-    support = 1 / min(2 * tasks, _MOST_HOT_KEYS)
-    hot_keys = rows.where(key.isNotNull()).freqItems([on], support).first()[0]
-    salts = F.when(key.isin(hot_keys), tasks).otherwise(1)
-    dealt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), tasks).otherwise(salts))
+    key, tasks = F.col(on), shuffle_partitions(rows.sparkSession)
+    salts = F.when(key.isin(list(hot_keys(rows, on) if hot is None else hot)), tasks).otherwise(1)
+    salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), tasks).otherwise(salts)).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", dealt.cast("int")).join(copies, [on, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")

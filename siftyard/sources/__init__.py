@@ -1 +1 @@
-"""Readers and writers for tables, CSV, JSON files, bulk change files and topics."""
+"""Readers and writers for Parquet tables, CSV, JSON files and bulk change files."""

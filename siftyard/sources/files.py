@@ -22,6 +22,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the path, counted from the root of its store."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).depth()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path."""
     store, location = _locate(spark, path)

@@ -1,0 +1,44 @@
+"""A table that is replaced as a whole without ever being unreadable."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from siftyard.sources.files import matching
+from siftyard.sources.tables import empty_table, write_table
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """Numbered Parquet versions under one folder; the last complete one is current.
+
+    A write goes to a new version, so a job may read the table that it replaces, and a run that
+    stops midway leaves the earlier version in place. There is one writer at a time. Old versions
+    are left to the retention rules of the store.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType | str
+
+    def exists(self) -> bool:
+        """Whether a version has been completed."""
+        return bool(self._complete_versions())
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
+        versions = self._complete_versions()
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(versions[-1])
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the current version and return them as stored."""
+        begun = matching(self.spark, f"{self.folder}/version-*")
+        number = int(begun[-1].rpartition("-")[2]) + 1 if begun else 0
+        return write_table(rows, f"{self.folder}/version-{number:012d}", mode="error")
+
+    def _complete_versions(self) -> list[str]:
+        markers = matching(self.spark, f"{self.folder}/version-*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftyard.session import shuffle_partitions
+
+_SPLIT = 128 * 1024 * 1024
+
 SCHEMAS = {
     "employee_records": """
         record_id string, timestamp string, version string, data_center string,
@@ -62,6 +66,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder that files keep arriving in, as a stream.
+
+    A backlog is taken in micro-batches of ``files_per_batch`` files or, by default, of about one
+    input split per shuffle task.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _SPLIT).parquet(path)
+
+
 def write_table(
     rows: DataFrame, folder: str, *, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -73,6 +91,10 @@ def write_table(
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema))
     return spark.range(1).select(*nulls).limit(0)
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

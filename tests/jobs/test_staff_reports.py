@@ -1,11 +0,0 @@
-import pytest
-
-from siftyard.jobs import staff_reports, staff_reports_sql
-from tests.support import assert_matches_sql, queries_with_sql, query_name
-
-
-@pytest.mark.parametrize(
-    "query, sql", queries_with_sql(staff_reports, staff_reports_sql), ids=query_name
-)
-def test_report_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)

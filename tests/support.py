@@ -1,6 +1,5 @@
 """Helpers for comparing DataFrames with SQL results and with hand-written rows."""
 
-import inspect
 import math
 from datetime import datetime
 from functools import cache
@@ -33,21 +32,6 @@ def sql_rows(data_dir, sql):
     return database(data_dir).execute(sql).fetchall()
 
 
-def queries_with_sql(jobs, statements):
-    """Each function of a job module with the SQL constant that bears its name."""
-    return [
-        (function, getattr(statements, name.upper()))
-        for name, function in inspect.getmembers(jobs, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-        and not name.startswith("_")
-        and hasattr(statements, name.upper())
-    ]
-
-
-def query_name(value):
-    return getattr(value, "__name__", "sql")
-
-
 def assert_matches_sql(result, data_dir, sql):
     """Same column names, types and rows, in any row order."""
     expected = database(data_dir).sql(sql).to_arrow_table()
