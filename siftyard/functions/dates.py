@@ -12,6 +12,7 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 # Epoch milliseconds from the start of year 1 to the end of year 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
@@ -51,8 +52,13 @@ def days_until(as_of: date, day_text: ColumnOrName) -> Column:
 
 def utc_clock(instant: ColumnOrName) -> Column:
     """What a clock in UTC shows at that instant, as a timestamp without zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def months_later(instant: ColumnOrName, months: int) -> Column:
+    """The same UTC time of day a number of calendar months on, or on that month's last day."""
+    shifted = F.timestamp_add("MONTH", F.lit(months), utc_clock(instant))
+    return F.concat(shifted.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def utc_second_text(instant: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ def automatic_edits(term: str) -> int:
     return 0 if len(term) <= 2 else 1 if len(term) <= 5 else 2
 
 
-def within_edits(word: ColumnOrName, term: str, edits: int, *, swaps: bool = True) -> Column:
+def within_edits(word: ColumnOrName, term: str, edits: int, swaps: bool = True) -> Column:
     """Whether at most ``edits`` insertions, deletions and replacements turn the term into the word.
 
     With ``swaps``, exchanging two neighbours is one edit too (optimal string alignment). Spark's
@@ -28,10 +28,10 @@ def within_edits(word: ColumnOrName, term: str, edits: int, *, swaps: bool = Tru
     return similar_length & word.rlike(rf"(?s)\A{_spellings(term, edits, swaps)}\z")
 
 
-def edit_distance(word: ColumnOrName, term: str, edits: int, *, swaps: bool = True) -> Column:
+def edit_distance(word: ColumnOrName, term: str, edits: int, swaps: bool = True) -> Column:
     """The least number of edits between word and term; null if it exceeds ``edits``."""
     return F.coalesce(
-        *(F.when(within_edits(word, term, used, swaps=swaps), used) for used in range(edits + 1))
+        *(F.when(within_edits(word, term, used, swaps), used) for used in range(edits + 1))
     )
 
 

@@ -6,7 +6,7 @@ is therefore a projection, and a compound search costs no more shuffles than a s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import total
@@ -32,6 +32,12 @@ def constant_score(condition: Column, score: Column | float = 1.0) -> Column:
     return F.when(condition, score)
 
 
+def value_score(rows: DataFrame, column: str, value: object) -> Column:
+    """Score the rows that equal a value by its idf among all ``rows`` that have any value."""
+    matches = F.col(column) == value
+    return F.when(matches, rows.agg(idf(F.count(column), F.count_if(matches))).scalar())
+
+
 def bool_score(
     *,
     must: Sequence[Column] = (),

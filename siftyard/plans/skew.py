@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import ColumnOrName
 from siftyard.session import shuffle_partitions
 
-# The sketch behind ``freqItems`` keeps at most this many keys, whatever the table's size.
+# No more keys than this are ever collected and salted, whatever the table's size.
 _MOST_HOT_KEYS = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Every key that would fill half a shuffle task or more, and perhaps a few lesser ones."""
-    support = 1 / min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    support = 1 / _most_hot_keys(rows)
     return rows.where(F.col(key).isNotNull()).freqItems([key], support).first()[0]
 
 
+def hottest(counts: DataFrame, key: str, count: str) -> list:
+    """Like ``hot_keys``, but from a table that already has each key's number of rows."""
+    leading = counts.orderBy(F.desc(count)).select(key).take(_most_hot_keys(counts))
+    return [row[key] for row in leading]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -42,3 +48,7 @@ def lookup(
     salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), tasks).otherwise(salts)).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def _most_hot_keys(rows: DataFrame) -> int:
+    return min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)

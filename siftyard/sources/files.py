@@ -1,9 +1,12 @@
 """The few file-system calls that DataFrames lack, on any store that Spark can read."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+MAX_SETTINGS_BYTES = 16 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +37,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def read_settings_file(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of a small file, such as a list of rules, that becomes part of a plan."""
+    store, location = _locate(spark, path)
+    if store.getFileStatus(location).getLen() > MAX_SETTINGS_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_SETTINGS_BYTES} bytes")
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
     store, location = _locate(spark, path)
