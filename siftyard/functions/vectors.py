@@ -49,6 +49,19 @@ def cosine_score(column: str, query: Sequence[float]) -> Column:
     return F.when(F.size(column) == len(query), F.nanvl(cosine + 1, F.lit(None)))
 
 
+def squared_distance(left: str, right: str, dims: int) -> Column:
+    """Squared Euclidean distance between two columns of vectors."""
+    if dims > _LONGEST_WRITTEN_SUM:
+        return array_sum(F.zip_with(left, right, lambda x, y: F.pow(x.cast("double") - y, 2)))
+    gaps = (f"({_element(left, i)} - {_element(right, i)})" for i in range(dims))
+    return _written_sum([f"{gap} * {gap}" for gap in gaps])
+
+
+def top_index(scores: ColumnOrName) -> Column:
+    """The index, from 0, of the first highest score; a model's predicted class."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
 def _squared_norm(column: str, dims: int) -> Column:
     if dims > _LONGEST_WRITTEN_SUM:
         return dot(column, column)

@@ -1,0 +1,214 @@
+"""Low-rank adapters (Hu et al. 2021) for a next-word language model.
+
+The base model stays frozen, and two thin matrices learn a correction to its logits. The model looks
+back one word, so all that training needs from the texts is how often each word follows each other.
+Spark counts that over the whole texts once. Each epoch then trains on shards of the counts in
+parallel. Only model parameters, whose number the settings fix, are ever collected.
+"""
+
+import itertools
+import re
+import zlib
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from siftyard.functions.text import words
+from siftyard.plans.evaluation import evaluate_once
+from siftyard.plans.scratch import materialize
+from siftyard.sources.tables import write_table
+
+# The first two tokens of every vocabulary: the edge of a text, and any word that is not listed.
+BOUNDARY, UNKNOWN = "<boundary>", "<unknown>"
+_BOUNDARY_ID, _UNKNOWN_ID = 0, 1
+_LONGEST_WORD = 64
+_CONTEXTS_PER_SHARD = 256
+
+
+@dataclass(frozen=True)
+class AdapterSettings:
+    """The adapter's size and how it is trained."""
+
+    rank: int = 16
+    epochs: int = 3
+    steps_per_epoch: int = 20
+    learning_rate: float = 0.05
+    weight_penalty: float = 10.0
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class BaseModel:
+    """Frozen next-word logits: one row per previous token, or a single row for all of them."""
+
+    tokens: Sequence[str]
+    logits: np.ndarray
+
+
+@dataclass(frozen=True)
+class AdaptedModel:
+    """A base model whose logits are corrected by ``down @ up``. Calling it continues prompts."""
+
+    base: BaseModel
+    down: np.ndarray
+    up: np.ndarray
+    temperature: float = 0.7
+
+    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
+        """For each previous token, the distribution of the next."""
+        frozen = self.base.logits if len(self.base.logits) == 1 else self.base.logits[contexts]
+        logits = frozen + self.down[contexts] @ self.up
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def __call__(self, prompts: Sequence[str], max_tokens: int) -> list[str]:
+        ids = {token: number for number, token in enumerate(self.base.tokens)}
+        continuations = []
+        for prompt in prompts:
+            random, sampled = np.random.default_rng(zlib.crc32(prompt.encode())), []
+            token = ids.get([BOUNDARY, *re.findall(r"\w+", prompt.lower())][-1], _UNKNOWN_ID)
+            while len(sampled) < max_tokens and (token := self._draw(token, random)) != _BOUNDARY_ID:
+                sampled.append(f" {self.base.tokens[token]}")
+            continuations.append("".join(sampled))
+        return continuations
+
+    def _draw(self, previous: int, random: np.random.Generator) -> int:
+        weights = np.exp(self.log_probabilities(np.array([previous]))[0] / self.temperature)
+        weights[_UNKNOWN_ID] = 0
+        running = weights.cumsum()
+        return int(np.searchsorted(running, random.random() * running[-1]))
+
+
+@dataclass(frozen=True)
+class FineTuning:
+    """The model of the best epoch, and the loss on the test texts after each; epoch 0 is the base."""
+
+    model: AdaptedModel
+    best_epoch: int
+    eval_losses: list[float | None]
+
+
+def word_frequency_model(rows: DataFrame, text: str, size: int = 2_048) -> BaseModel:
+    """A base model that knows only how common each of the commonest words is."""
+    edged = F.array_append(words(text), BOUNDARY)
+    counts = materialize(rows.select(F.explode(edged).alias("word")).groupBy("word").count())
+    is_edge, word, count = F.col("word") == BOUNDARY, F.col("word"), F.col("count")
+    listed = counts.where(~is_edge & (F.length(word) <= _LONGEST_WORD))
+    common = dict(listed.orderBy(count.desc(), word).take(size - 2))
+    everything, edges = counts.agg(F.sum(count), F.sum(F.when(is_edge, count))).fillna(0).first()
+    seen = 1.0 + np.array([[edges, everything - edges - sum(common.values()), *common.values()]])
+    return BaseModel([BOUNDARY, UNKNOWN, *common], np.log(seen / seen.sum()))
+
+
+def fine_tune(
+    rows: DataFrame, text: str, base: BaseModel, settings: AdapterSettings = AdapterSettings()
+) -> FineTuning:
+    """Train an adapter on the rows whose ``split`` is "train" and judge it on the "test" rows.
+
+    A shard owns the rows of ``down`` for its previous tokens and works on its own copy of ``up``;
+    the copies are averaged after each epoch. The loss is the mean cross-entropy per token.
+    """
+    pairs = materialize(_count_pairs(rows, text, base.tokens))
+    train, test = (pairs.where(F.col("split") == name).groupBy("shard") for name in ("train", "test"))
+    shape = (len(base.tokens), settings.rank)
+    down = np.random.default_rng(settings.seed).normal(scale=settings.rank**-0.5, size=shape)
+    models = [AdaptedModel(base, down, np.zeros(shape[::-1]))]
+    for _ in range(settings.epochs):
+        models.append(_train_epoch(train, models[-1], settings))
+    losses = _losses(test, models)
+    best = settings.epochs if None in losses else int(np.argmin(losses))
+    return FineTuning(models[best], best, losses)
+
+
+def save_adapter(spark: SparkSession, model: AdaptedModel, folder: str) -> None:
+    """Write the adapter's weights, without the base model, as one row per token."""
+    weights = zip(itertools.count(), model.base.tokens, model.down.tolist(), model.up.T.tolist())
+    schema = "token_id int, token string, down array<double>, up array<double>"
+    write_table(spark.createDataFrame(pd.DataFrame(weights), schema).coalesce(1), folder)
+
+
+def load_adapter(spark: SparkSession, base: BaseModel, folder: str) -> AdaptedModel:
+    """Put a saved adapter on the base model that it was trained for."""
+    saved = spark.read.parquet(folder).orderBy("token_id").limit(len(base.tokens) + 1).toPandas()
+    if list(saved.token) != list(base.tokens):
+        raise ValueError(f"the adapter in {folder} belongs to another vocabulary")
+    return AdaptedModel(base, np.stack(saved.down), np.stack(saved.up).T)
+
+
+def _count_pairs(rows: DataFrame, text: str, tokens: Sequence[str]) -> DataFrame:
+    """``(split, shard, previous, next, count)`` in token ids."""
+    vocabulary = rows.sparkSession.createDataFrame(pd.DataFrame(enumerate(tokens)))
+    neighbours = F.arrays_zip(
+        F.array_prepend("_words", BOUNDARY).alias("first"),
+        F.array_append("_words", BOUNDARY).alias("second"),
+    )
+    shards = -(-len(tokens) // _CONTEXTS_PER_SHARD)
+    return (
+        evaluate_once(rows, _words=words(text))
+        .select("split", F.inline(neighbours))
+        .join(F.broadcast(vocabulary.toDF("previous", "first")), "first", "left")
+        .join(F.broadcast(vocabulary.toDF("next", "second")), "second", "left")
+        .fillna(_UNKNOWN_ID)
+        .groupBy("split", "previous", "next")
+        .count()
+        .withColumn("shard", F.col("previous") % shards)
+    )
+
+
+def _as_matrix(pairs: pd.DataFrame, model: AdaptedModel) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's previous tokens, and how often each token followed each of them."""
+    contexts, row = np.unique(pairs["previous"], return_inverse=True)
+    counts = np.zeros((len(contexts), len(model.base.tokens)))
+    counts[row, pairs["next"]] = pairs["count"]
+    return contexts, counts
+
+
+def _train_epoch(shards: GroupedData, model: AdaptedModel, settings: AdapterSettings) -> AdaptedModel:
+    def train_shard(pairs: pd.DataFrame) -> pd.DataFrame:
+        contexts, counts = _as_matrix(pairs, model)
+        local = _descend(model, contexts, counts, settings)
+        return pd.DataFrame([(contexts, local.down[contexts].ravel(), local.up.ravel(), counts.sum())])
+
+    schema = "contexts array<bigint>, down array<double>, up array<double>, tokens double"
+    trained = shards.applyInPandas(train_shard, schema).toArrow().to_pandas()
+    if trained.empty:
+        return model
+    down = model.down.copy()
+    down[np.concatenate(trained.contexts)] = np.concatenate(trained.down).reshape(-1, settings.rank)
+    up = np.average(np.stack(trained.up), axis=0, weights=trained.tokens).reshape(model.up.shape)
+    return replace(model, down=down, up=up)
+
+
+def _descend(
+    model: AdaptedModel, contexts: np.ndarray, counts: np.ndarray, settings: AdapterSettings
+) -> AdaptedModel:
+    """A few AdaGrad steps on one shard's penalised cross-entropy."""
+    local = replace(model, down=model.down.copy(), up=model.up.copy())
+    totals, squares = counts.sum(axis=1, keepdims=True), [1e-8, 1e-8]
+    # Every shard trains ``up``, so each bears its share of that matrix's penalty.
+    shared = len(contexts) / len(model.base.tokens)
+    for _ in range(settings.steps_per_epoch):
+        error = np.exp(local.log_probabilities(contexts)) * totals - counts
+        slopes = [
+            error @ local.up.T + settings.weight_penalty * local.down[contexts],
+            local.down[contexts].T @ error + settings.weight_penalty * shared * local.up,
+        ]
+        squares = [total + slope**2 for total, slope in zip(squares, slopes)]
+        local.down[contexts] -= settings.learning_rate * slopes[0] / np.sqrt(squares[0])
+        local.up[:] -= settings.learning_rate * slopes[1] / np.sqrt(squares[1])
+    return local
+
+
+def _losses(shards: GroupedData, models: Sequence[AdaptedModel]) -> list[float | None]:
+    def judge_shard(pairs: pd.DataFrame) -> pd.DataFrame:
+        contexts, counts = _as_matrix(pairs, models[0])
+        surprise = [-(counts * model.log_probabilities(contexts)).sum() for model in models]
+        return pd.DataFrame({"epoch": range(len(models)), "loss": surprise, "tokens": counts.sum()})
+
+    judged = shards.applyInPandas(judge_shard, "epoch int, loss double, tokens double")
+    means = dict(judged.groupBy("epoch").agg(F.sum("loss") / F.sum("tokens")).collect())
+    return [means.get(epoch) for epoch in range(len(models))]

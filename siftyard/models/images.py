@@ -1,0 +1,91 @@
+"""Turning pictures into the square, normalised tensors that vision models take."""
+
+import io
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
+
+SIDE = 224
+# Each channel is scaled to 0..1, less this mean and divided by this deviation.
+CHANNEL_MEAN, CHANNEL_DEVIATION = 0.5, 0.5
+
+# A tensor is far larger than its picture, so tensors leave a task in small batches.
+_TENSORS_PER_BATCH = 8
+_NETPBM_HEADER = re.compile(rb"P([56])\s+([1-9]\d*)\s+([1-9]\d*)\s+255\s")
+
+
+def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
+    """JPEG, PNG, GIF and BMP files, decoded by Spark into the column ``image``.
+
+    Folders named like ``label=cat`` become columns.
+    """
+    return spark.read.format("image").load(folder)
+
+
+def to_model_inputs(rows: DataFrame, picture: str, side: int = SIDE) -> DataFrame:
+    """Replace a picture by ``pixel_values``, its ``channel_means`` and an ``error`` if it is bad.
+
+    The picture is converted to RGB, scaled until its shorter edge is ``side``, cropped to the
+    centre and normalised. ``pixel_values`` holds 3 x side x side little-endian 32-bit floats.
+
+    The column is an image from ``read_pictures`` or the bytes of a file. Bytes in a format other
+    than binary PPM and PGM need Pillow on the executors.
+    """
+    schema = StructType(rows.drop(picture).schema.fields.copy())
+    schema.add("pixel_values", BinaryType()).add("channel_means", ArrayType(DoubleType()))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TENSORS_PER_BATCH):
+                some = batch.slice(start, _TENSORS_PER_BATCH)
+                results = (_convert(found, side) for found in some[picture].to_pylist())
+                tensors, means, errors = zip(*results)
+                yield (
+                    some.drop_columns(picture)
+                    .append_column("pixel_values", pa.array(tensors, pa.binary()))
+                    .append_column("channel_means", pa.array(means, pa.list_(pa.float64())))
+                    .append_column("error", pa.array(errors, pa.string()))
+                )
+
+    return rows.mapInArrow(convert, schema.add("error", "string"))
+
+
+def _convert(picture: bytes | dict | None, side: int) -> tuple:
+    try:
+        pixels = _decode(picture)
+        height, width, _ = pixels.shape
+        shrink = min(height, width) / side
+        planes = pixels.transpose(2, 0, 1).astype(np.float32) / 255
+        square = _resampling(height, shrink, side) @ planes @ _resampling(width, shrink, side).T
+    except (ImportError, OSError, ValueError) as error:
+        return None, None, f"{type(error).__name__}: {error}"
+    tensor = np.broadcast_to((square - CHANNEL_MEAN) / CHANNEL_DEVIATION, (3, side, side))
+    return tensor.astype("<f4").tobytes(), tensor.mean(axis=(1, 2)).tolist(), None
+
+
+def _decode(picture: bytes | dict | None) -> np.ndarray:
+    """Rows of pixels with one grey or three RGB values each."""
+    if isinstance(picture, dict) and picture["data"]:
+        shape = (picture["height"], picture["width"], picture["nChannels"])
+        return np.frombuffer(picture["data"], np.uint8).reshape(shape)[:, :, 2::-1]
+    if not isinstance(picture, bytes):
+        raise ValueError("there is no picture")
+    if header := _NETPBM_HEADER.match(picture):
+        kind, width, height = map(int, header.groups())
+        pixels = np.frombuffer(picture, np.uint8, offset=header.end())
+        return pixels.reshape(height, width, 3 if kind == 6 else 1)
+    from PIL import Image
+
+    return np.asarray(Image.open(io.BytesIO(picture)).convert("RGB"))
+
+
+def _resampling(length: int, shrink: float, side: int) -> np.ndarray:
+    """Bilinear weights from an axis to its central ``side`` pixels, smoothing when shrinking."""
+    centres = length / 2 + (np.arange(side) + 0.5 - side / 2) * shrink
+    distances = np.abs(np.arange(length) + 0.5 - centres[:, None]) / max(shrink, 1)
+    weights = np.clip(1 - distances, 0, None)
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
