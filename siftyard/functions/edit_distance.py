@@ -1,49 +1,64 @@
 """Bounded edit distance between a column of words and one search term."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import ColumnOrName, as_column
+from siftyard.functions.columns import ColumnOrName, as_column, let
 
 MAX_EDITS = 2
 
+# The letters that an edit uses up on either side: replace, delete, insert and swap.
+_EDITS = """
+    CAST(array((1, 1), (1, 0), (0, 1), (2, 2)) AS array<struct<of_left:int, of_right:int>>)"""
+
 
 def automatic_edits(term: str) -> int:
     """Edits that a term's length can bear: none up to 2 letters, one up to 5, else two."""
     return 0 if len(term) <= 2 else 1 if len(term) <= 5 else 2
 
 
-def within_edits(word: ColumnOrName, term: str, edits: int, swaps: bool = True) -> Column:
-    """Whether at most ``edits`` insertions, deletions and replacements turn the term into the word.
+def edit_distance(word: ColumnOrName, term: str, edits: int, swaps: bool = True) -> Column:
+    """The least number of insertions, deletions and replacements; null if it exceeds ``edits``.
 
     With ``swaps``, exchanging two neighbours is one edit too (optimal string alignment). Spark's
-    ``levenshtein`` charges two for that, so the allowed spellings are matched as a pattern.
+    ``levenshtein`` charges two for that, so the words that it leaves in doubt get a closer look.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be between 0 and {MAX_EDITS}, not {edits}")
-    word = as_column(word)
-    similar_length = F.length(word).between(len(term) - edits, len(term) + edits)
-    return similar_length & word.rlike(rf"(?s)\A{_spellings(term, edits, swaps)}\z")
+    word, sought = as_column(word), F.lit(term)
+    if not swaps:
+        return F.nullif(F.levenshtein(word, sought, edits), F.lit(-1))
+    least = F.coalesce(*(F.when(_aligns(word, sought, used), used) for used in range(edits + 1)))
+    return F.when(may_be_within(word, term, edits), least)
 
 
-def edit_distance(word: ColumnOrName, term: str, edits: int, swaps: bool = True) -> Column:
-    """The least number of edits between word and term; null if it exceeds ``edits``."""
-    return F.coalesce(
-        *(F.when(within_edits(word, term, used, swaps), used) for used in range(edits + 1))
-    )
+def may_be_within(word: ColumnOrName, term: str, edits: int) -> Column:
+    """A quick test that every word within ``edits`` of the term passes, with or without swaps.
+
+    An edit spoils at most one of several pieces of the term that lie a letter apart, so the word
+    must hold one of ``edits + 1`` such pieces unchanged.
+    """
+    word, stride = as_column(word), max(1, (len(term) + 1) // (edits + 1))
+    pieces = [term[number * stride : (number + 1) * stride - 1] for number in range(edits)]
+    holds_piece = word.contains(term[edits * stride :])
+    for piece in pieces:
+        holds_piece |= word.contains(piece)
+    return holds_piece & F.length(word).between(len(term) - edits, len(term) + edits)
 
 
-def _spellings(term: str, edits: int, swaps: bool) -> str:
+def _aligns(left: Column, right: Column, edits: int) -> Column:
+    """Whether ``edits`` suffice. It is enough to try each kind of edit at the first difference."""
     if edits == 0:
-        return re.escape(term)
-    if not term:
-        return f".{{0,{edits}}}"
-    kept = re.escape(term[0]) + _spellings(term[1:], edits, swaps)
-    replaced_or_deleted = ".?" + _spellings(term[1:], edits - 1, swaps)
-    inserted = "." + _spellings(term, edits - 1, swaps)
-    choices = [kept, replaced_or_deleted, inserted]
-    if swaps and len(term) > 1:
-        choices.append(re.escape(term[1] + term[0]) + _spellings(term[2:], edits - 1, swaps))
-    return f"(?:{'|'.join(choices)})"
+        return left == right
+
+    def edit_at(place: Column) -> Column:
+        can_swap = F.substring(left, place, 2) == F.reverse(F.substring(right, place, 2))
+
+        def succeeds(edit: Column) -> Column:
+            rests = F.substr(left, place + edit.of_left), F.substr(right, place + edit.of_right)
+            return ((edit.of_left < 2) | can_swap) & _aligns(*rests, edits - 1)
+
+        return F.exists(F.expr(_EDITS), succeeds)
+
+    agree = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
+    return let(F.array_position(F.array_append(agree, False), False).cast("int"), edit_at)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import total
-from siftyard.functions.edit_distance import automatic_edits, edit_distance, within_edits
+from siftyard.functions.edit_distance import automatic_edits, edit_distance, may_be_within
 from siftyard.functions.predicates import all_of, any_of
 from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.requests import answer_each
@@ -58,7 +58,7 @@ def fuzzy_search(source: Searchable, queries: Mapping[str, FuzzyQuery]) -> DataF
             distances[word] = F.array_min(F.array(*(edit_distance("term", *a) for a in allowed)))
 
     def is_near(term: Column) -> Column:
-        return any_of(*(within_edits(term, *allowed) for allowed in dict.fromkeys(near_tests)))
+        return any_of(*(may_be_within(term, *allowed[:2]) for allowed in dict.fromkeys(near_tests)))
 
     documents, mean_length = map(F.lit, field_size(source, field))
     near = materialize(source.postings(field, is_near).drop("positions"))
