@@ -36,7 +36,8 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_day_or_time(text: ColumnOrName) -> Column:
     """Like ``parse_time``, but a bare day stands for its midnight in UTC."""
     midnight = F.timestamp_seconds(F.unix_date(parse_day(text)).cast("long") * 86_400)
-    return F.coalesce(midnight, parse_time(text))
+    # A glance at the fifth character spares most other texts the patterns.
+    return F.when(F.substring(text, 5, 1) == "-", F.coalesce(midnight, parse_time(text)))
 
 
 def from_epoch_millis(millis: ColumnOrName) -> Column:

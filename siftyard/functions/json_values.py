@@ -1,10 +1,11 @@
 """Strict access to raw JSON through Spark's VARIANT type.
 
-``from_json`` turns the number 7 into the string "7" and forgives single quotes and trailing text.
-Validation has to tell these apart, so the functions here keep each value's JSON type.
+Left to itself, ``from_json`` turns the number 7 into the string "7" and forgives single quotes and
+trailing text. Validation has to tell these apart, so the functions here keep each value's JSON
+type.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,74 +13,61 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import ColumnOrName, as_column, let
 from siftyard.functions.dates import from_epoch_millis, parse_day_or_time
 
-_END_MARK = "siftyard:end-of-document"
-_NODES = "array<struct<path:string, kind:string, value:variant>>"
-_CONTAINERS = ("object", "array")
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END_MARK = "siftyard_end_of_text"
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The VARIANT of a text that is exactly one JSON object; null for anything else.
 
-    An object that names a key twice is malformed.
-    """
-    text = as_column(text)
-    # The parser stops after the first value. Finding the mark right behind that value shows that
-    # the text held nothing else.
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = let(
-        F.try_parse_json(framed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-    return F.when(text.rlike(r"\A\s*+\{"), parsed)
+def parse_object(text: ColumnOrName, shape: str = "variant") -> Column:
+    """A text that is exactly one JSON object, as the DDL type ``shape``; null for anything else."""
+    # The parser stops after the first value, so it is given a frame around the text. It reaches
+    # the mark with one value in hand only if the text holds nothing else.
+    framed = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_END_MARK}":true}}'))
+    frame = f"found array<{shape}>, {_END_MARK} boolean, broken string"
 
+    def only_value(parsed: Column) -> Column:
+        sound = parsed[_END_MARK] & parsed.broken.isNull() & (F.size(parsed.found) == 1)
+        return F.when(sound, parsed.found[0])
 
-def member(value: ColumnOrName, *keys: str) -> Column:
-    """The value under the given chain of keys. Absent is SQL null; a JSON null is not."""
-    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
+    parsed = F.from_json(framed, frame, STRICT_SYNTAX | {"columnNameOfCorruptRecord": "broken"})
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), let(parsed, only_value))
 
 
-def members(value: ColumnOrName) -> Column:
-    """An object as a map from key to value; null for other values."""
-    return as_column(value).try_cast("map<string, variant>")
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON object. Builds no values."""
+    return parse_object(text, f"struct<{_END_MARK}: string>").isNotNull()
 
 
-def elements(value: ColumnOrName) -> Column:
-    """An array as an array of values; null for other values."""
-    return as_column(value).try_cast("array<variant>")
+def parse_fields(text: ColumnOrName, paths: Iterable[str]) -> Column:
+    """A struct with the VARIANT at each dotted path; null unless the text is one JSON object.
 
+    A path may be spelt with dotted keys or nested objects, and dotted wins. An absent value is SQL
+    null; a JSON null is not. The parser skips everything else in the document.
+    """
+    spellings = {path: list(_spellings(path.split("."))) for path in paths}
+    top_keys = dict.fromkeys(keys[0] for found in spellings.values() for keys in found)
 
-def field(document: ColumnOrName, path: str) -> Column:
-    """The value at a dotted path, be it spelt with dotted keys or nested objects; dotted wins."""
-    return F.coalesce(*(member(document, *keys) for keys in _spellings(path.split("."))))
+    def locate(document: Column, path: str) -> Column:
+        return F.coalesce(*(member(document[top], *rest) for top, *rest in spellings[path]))
 
+    parsed = parse_object(text, f"struct<{', '.join(f'`{key}`: variant' for key in top_keys)}>")
+    return let(
+        parsed,
+        lambda document: F.when(
+            document.isNotNull(), F.struct(*(locate(document, p).alias(p) for p in spellings))
+        ),
+    )
 
-def _spellings(segments: list[str]) -> Iterator[list[str]]:
-    yield [".".join(segments)]
-    for cut in range(len(segments) - 1, 0, -1):
-        for rest in _spellings(segments[cut:]):
-            yield [".".join(segments[:cut]), *rest]
 
+def member(value: ColumnOrName, *keys: str) -> Column:
+    """The value under the given chain of keys."""
+    path = "".join(f'["{key}"]' for key in keys)
+    return F.try_variant_get(value, f"${path}", "variant") if keys else as_column(value)
 
-def kind_of(value: ColumnOrName) -> Column:
-    """One of string, long, float, boolean, null, object and array.
 
-    A number is ``long`` if it is written without fraction or exponent.
-    """
-    return let(
-        F.schema_of_variant(value),
-        lambda name: F.when(name == "STRING", "string")
-        .when(name == "BIGINT", "long")
-        .when(name == "BOOLEAN", "boolean")
-        .when(name.startswith("OBJECT"), "object")
-        .when(name.startswith("ARRAY"), "array")
-        .when(name.isNull() | (name == "VOID"), "null")
-        # Whole numbers beyond 64 bits are held as wide decimals, and 5.0 as a narrow one.
-        .when(name.rlike(r"\((19|[23][0-9]),0\)"), "long")
-        .otherwise("float"),
-    )
+def elements(value: ColumnOrName) -> Column:
+    """An array as an array of values; null for other values."""
+    return as_column(value).try_cast("array<variant>")
 
 
 def is_present(value: ColumnOrName) -> Column:
@@ -138,42 +126,9 @@ def _string_like(value: ColumnOrName, pattern: str) -> Column:
     return F.when(as_string(value).rlike(rf"\A(?:{pattern})\z"), as_text(value))
 
 
-def leaves(text: ColumnOrName) -> Column:
-    """Every leaf of a JSON object as ``(path, kind, value)``; null if the text is no object.
-
-    Paths join the keys with dots, and arrays add nothing to them. ``kind`` is as in ``kind_of``;
-    an empty object or array is a leaf of kind null. ``value`` is text.
-    """
-    text = as_column(text)
-    # No document is nested deeper than it has opening brackets; spare steps find nothing to open.
-    steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    top = F.transform(
-        F.map_entries(members(parse_object(text))), lambda entry: _node(entry.key, entry.value)
-    )
-    return F.aggregate(
-        steps,
-        top.cast(_NODES),
-        lambda nodes, _: F.when(
-            F.exists(nodes, lambda node: node.kind.isin(*_CONTAINERS)),
-            F.flatten(F.transform(nodes, _open)),
-        ).otherwise(nodes),
-        lambda nodes: F.transform(nodes, lambda node: node.withField("value", as_text(node.value))),
-    )
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), kind_of(value).alias("kind"), value.alias("value"))
-
-
-def _open(node: Column) -> Column:
-    """A container's children, or the node itself if it is a leaf."""
-    children = F.when(
-        node.kind == "object",
-        F.transform(
-            F.map_entries(members(node.value)),
-            lambda entry: _node(F.concat_ws(".", node.path, entry.key), entry.value),
-        ),
-    ).otherwise(F.transform(elements(node.value), lambda element: _node(node.path, element)))
-    empty = node.withField("kind", F.lit("null")).withField("value", F.lit(None).cast("variant"))
-    opened = let(children, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(empty)))
-    return F.when(node.kind.isin(*_CONTAINERS), opened).otherwise(F.array(node))
+def _spellings(segments: list[str]) -> Iterator[list[str]]:
+    """Each way to write a path as a chain of keys, those with longer keys first."""
+    yield [".".join(segments)]
+    for cut in range(len(segments) - 1, 0, -1):
+        for rest in _spellings(segments[cut:]):
+            yield [".".join(segments[:cut]), *rest]

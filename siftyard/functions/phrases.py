@@ -7,6 +7,7 @@ that its words suggest: 0 for the exact phrase, 1 with a word in between, 2 for
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,22 @@ def phrase_distances(phrase: Sequence[PhraseWord], slop: int) -> Column:
     Occurrences that start no match within ``slop`` are left out. A repeated word needs a position
     of its own for each repeat.
     """
+    distances = _distances_within(phrase, slop) if slop else _exact_occurrences(phrase)
+    all_present = all_of(*(word.positions.isNotNull() for word in phrase))
+    return F.when(all_present, distances).otherwise(F.array())
+
+
+def _exact_occurrences(phrase: Sequence[PhraseWord]) -> Column:
+    """A distance of 0 for each start that all the words suggest."""
+
+    def starts(word: PhraseWord, offset: int) -> Column:
+        return F.transform(word.positions, lambda position: position - offset)
+
+    suggested = (starts(word, offset) for word in phrase for offset in word.offsets)
+    return F.array_repeat(F.lit(0), F.size(reduce(F.array_intersect, suggested)))
+
+
+def _distances_within(phrase: Sequence[PhraseWord], slop: int) -> Column:
     first = phrase[0]
     # Every span of suggested starts around the first word's own, narrowest first.
     spans = F.flatten(
@@ -55,9 +72,7 @@ def phrase_distances(phrase: Sequence[PhraseWord], slop: int) -> Column:
             lambda found, span: F.coalesce(found, F.when(fits(anchor, span), span.width)),
         )
 
-    all_present = all_of(*(word.positions.isNotNull() for word in phrase))
-    distances = F.array_compact(F.transform(first.positions, least_distance))
-    return F.when(all_present, distances).otherwise(F.array())
+    return F.array_compact(F.transform(first.positions, least_distance))
 
 
 def _can_place(word: PhraseWord, start: Column, width: Column, after: Column) -> Column:

@@ -45,6 +45,9 @@ _STEP_5 = [
     (rf"^(?={_MEASURE_ABOVE_1})(.*l)l$", "$1"),
 ]
 
+# The rules cut suffixes and put back at most a final -le, -l, -e or -i.
+ADDED_ENDING = r"(?<=.)(?:le|[lei])$"
+
 
 def porter_stem(word: ColumnOrName) -> Column:
     """The stem of a word of three or more letters a to z; any other word is its own stem."""
@@ -57,11 +60,8 @@ def porter_stem(word: ColumnOrName) -> Column:
 
 
 def stem_root(stem: str) -> str:
-    """Letters with which every word that has this stem begins.
-
-    The rules cut suffixes and put back at most a final -le, -l, -e or -i.
-    """
-    return re.sub(r"(?<=.)(?:le|[lei])$", "", stem)
+    """Letters with which every word that has this stem begins."""
+    return re.sub(ADDED_ENDING, "", stem)
 
 
 def _rewrite(word: Column, rules: list[tuple[str, str]]) -> Column:

@@ -1,17 +1,17 @@
 """Checks and similarities for vectors held as arrays of floats. Sums run in double precision."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import ColumnOrName
-from siftyard.functions.numbers import array_sum
+from siftyard.functions.columns import ColumnOrName, as_column
+from siftyard.functions.numbers import array_sum, is_finite
 
 # Up to this length a sum is written out term by term. It then compiles to straight-line code,
-# which is several times faster than an array lambda.
-_LONGEST_WRITTEN_SUM = 128
+# which is two or three times faster than an array lambda.
+_LONGEST_WRITTEN_SUM = 64
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -19,20 +19,23 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
 
 
-def vector_defect(column: str, dims: int) -> Column:
+def vector_defect(vector: ColumnOrName, dims: int) -> Column:
     """Why no cosine exists: missing, wrong_length, bad_value or zero. Null for a good vector."""
-    vector, squared = F.col(column), _squared_norm(column, dims)
+    vector = as_column(vector)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # Whether an array holds a value that is not among its elements is unknown only if one is null.
+    has_null = F.array_contains(vector, F.lit(math.nan).cast("float")).isNull()
     return (
         F.when(vector.isNull(), "missing")
         .when(F.size(vector) != dims, "wrong_length")
-        .when(~F.coalesce(squared < math.inf, F.lit(False)), "bad_value")
-        .when(squared == 0, "zero")
+        .when(has_null | ~is_finite(largest), "bad_value")
+        .when(largest == 0, "zero")
     )
 
 
-def is_valid_vector(column: str, dims: int) -> Column:
+def is_valid_vector(vector: ColumnOrName, dims: int) -> Column:
     """The vector has ``dims`` finite values, not all zero."""
-    return vector_defect(column, dims).isNull()
+    return vector_defect(vector, dims).isNull()
 
 
 def cosine_score(column: str, query: Sequence[float]) -> Column:
@@ -42,19 +45,17 @@ def cosine_score(column: str, query: Sequence[float]) -> Column:
     if not 0 < query_norm < math.inf:
         raise ValueError("the query vector must be finite and not all zero")
     if len(query) <= _LONGEST_WRITTEN_SUM:
-        product = _written_sum([f"{_element(column, i)} * {x!r}D" for i, x in enumerate(query)])
+        product = _written_sum(f"get(`{column}`, {i}) * {x!r}D" for i, x in enumerate(query))
+        squares = _written_sum(f"pow(get(`{column}`, {i}), 2)" for i in range(len(query)))
     else:
-        product = dot(column, F.lit(query))
-    cosine = F.try_divide(product, F.sqrt(_squared_norm(column, len(query))) * query_norm)
-    return F.when(F.size(column) == len(query), F.nanvl(cosine + 1, F.lit(None)))
+        product, squares = dot(column, F.lit(query)), dot(column, column)
+    one_if_whole = F.when(F.size(column) == len(query), 1)
+    return F.nanvl(F.try_divide(product, F.sqrt(squares) * query_norm) + one_if_whole, F.lit(None))
 
 
-def squared_distance(left: str, right: str, dims: int) -> Column:
-    """Squared Euclidean distance between two columns of vectors."""
-    if dims > _LONGEST_WRITTEN_SUM:
-        return array_sum(F.zip_with(left, right, lambda x, y: F.pow(x.cast("double") - y, 2)))
-    gaps = (f"({_element(left, i)} - {_element(right, i)})" for i in range(dims))
-    return _written_sum([f"{gap} * {gap}" for gap in gaps])
+def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """Squared Euclidean distance between two array columns of equal length."""
+    return array_sum(F.zip_with(left, right, lambda x, y: F.pow(x.cast("double") - y, 2)))
 
 
 def top_index(scores: ColumnOrName) -> Column:
@@ -62,15 +63,5 @@ def top_index(scores: ColumnOrName) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def _squared_norm(column: str, dims: int) -> Column:
-    if dims > _LONGEST_WRITTEN_SUM:
-        return dot(column, column)
-    return _written_sum([f"{_element(column, i)} * {_element(column, i)}" for i in range(dims)])
-
-
-def _element(column: str, index: int) -> str:
-    return f"double(get(`{column}`, {index}))"
-
-
-def _written_sum(terms: list[str]) -> Column:
+def _written_sum(terms: Iterable[str]) -> Column:
     return F.expr(" + ".join(terms))

@@ -2,19 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import named
 from siftyard.functions.json_values import (
     as_boolean,
     as_long,
     as_string,
     coerce_time,
     elements,
-    member,
-    members,
-    parse_object,
+    parse_fields,
 )
 from siftyard.functions.predicates import all_of, none_of
 from siftyard.operators.action_log import apply_actions, judge_actions, judge_versions
@@ -59,7 +56,7 @@ def run_bulk_load(
     pairs = materialize(parse_bulk_lines(read_bulk_lines(spark, bulk_dir), TABLE_NAME))
     catalogue = open_catalogue(spark, catalogue_dir)
     products = catalogue.read()
-    judged = materialize(judge_actions(products, _product_actions(pairs), _KEY, _FILE_ORDER))
+    judged = judge_actions(products, _product_actions(pairs), _KEY, _FILE_ORDER)
     failed = F.col("error").isNotNull()
     broken_pairs = pairs.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     rejects = union_all([broken_pairs, judged.where(failed).withColumnRenamed("error", "reason")])
@@ -89,12 +86,13 @@ def run_versioned_updates(
     """
     actions = _product_actions(parse_bulk_lines(lines, TABLE_NAME))
     updates = materialize(actions.where("op = 'update' AND if_seq_no IS NOT NULL"))
-    judged = materialize(judge_versions(products, updates, _KEY, _FILE_ORDER, _VERSION, "if_seq_no"))
-    judged = judged.withColumnRenamed("version_after", "seq_no_after")
+    outcomes = judge_versions(products, updates, _KEY, _FILE_ORDER, _VERSION, "if_seq_no")
+    outcomes = materialize(outcomes.withColumnRenamed("version_after", "seq_no_after"))
+    judged = updates.join(outcomes.drop(_KEY), _FILE_ORDER)
     applied = _typed(judged.where(F.col("outcome") == "applied"))
     write_table(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), output_dir)
-    write_table(judged.where(F.col("outcome") == "conflict").drop("in_table"), conflicts_dir)
-    return judged.select(*_FILE_ORDER, _KEY, "outcome", "seq_no_after")
+    write_table(judged.where(F.col("outcome") == "conflict"), conflicts_dir)
+    return outcomes.select(*_FILE_ORDER, _KEY, "outcome", "seq_no_after")
 
 
 def run_stock_subtraction(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
@@ -210,19 +208,18 @@ def _product_actions(pairs: DataFrame) -> DataFrame:
 
 def _typed(actions: DataFrame) -> DataFrame:
     """Turn each document line into a struct of product fields and the list of those it states."""
-
-    def value(name: str) -> Column:
-        return member("body", name)
-
-    fields = {
-        "name": as_string(value("name")),
-        "description": as_string(value("description")),
-        "price": as_long(value("price")).try_cast("int"),
-        "in_stock": as_long(value("in_stock")).try_cast("int"),
-        "is_active": as_boolean(value("is_active")),
-        "tags": F.transform(elements(value("tags")), as_string),
-        "created": coerce_time(value("created")),
+    readers = {
+        "name": as_string,
+        "description": as_string,
+        "price": lambda value: as_long(value).try_cast("int"),
+        "in_stock": lambda value: as_long(value).try_cast("int"),
+        "is_active": as_boolean,
+        "tags": lambda value: F.transform(elements(value), as_string),
+        "created": coerce_time,
     }
-    parsed = evaluate_once(actions, body=parse_object("document"))
-    typed = {"document": F.struct(*named(fields)), "given": F.map_keys(members("body"))}
-    return evaluate_once(parsed, **typed).drop("body")
+    body = F.col("body")
+    return evaluate_once(
+        evaluate_once(actions, body=parse_fields("document", readers)),
+        document=F.struct(*(read(body[name]).alias(name) for name, read in readers.items())),
+        given=F.array(*(F.when(body[name].isNotNull(), name) for name in readers)),
+    ).drop("body")

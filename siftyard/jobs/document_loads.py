@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siftyard.functions.json_values import as_text, coerce_double, member, parse_object
+from siftyard.functions.json_values import as_text, coerce_double, is_object, parse_fields
 from siftyard.functions.vectors import vector_defect
 from siftyard.operators.changes import latest_per_key, replace_by_key
 from siftyard.operators.conformance import coerce
@@ -78,7 +78,7 @@ def start_document_load(
     store = document_store(spark, store_dir)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        with persisted(batch.withColumn("valid", parse_object("body").isNotNull())) as requests:
+        with persisted(batch.withColumn("valid", is_object("body"))) as requests:
             append_batch(requests.where("NOT valid").drop("valid"), rejects_dir, batch_no)
             documents = requests.where("valid").withColumns(
                 {"stored_id": _stored_id(), "version": F.lit(1).cast("long")}
@@ -125,13 +125,14 @@ def run_review_reindex(requests: DataFrame, destination_dir: str) -> DataFrame:
     Only the latest version of a review counts. The product id and the time are kept as text,
     ``content`` becomes ``comment`` and the other fields are dropped. Returns the destination.
     """
-    parsed = evaluate_once(requests.where("doc_id IS NOT NULL"), review=parse_object("body"))
-    rating = coerce_double(member("review", "rating"))
+    fields = parse_fields("body", ["rating", "product_id", "created_at", "content"])
+    parsed = evaluate_once(requests.where("doc_id IS NOT NULL"), review=fields)
+    rating = coerce_double("review.rating")
     reshaped = F.struct(
         rating.alias("rating"),
-        as_text(member("review", "product_id")).alias("product_id"),
-        as_text(member("review", "created_at")).alias("created_at"),
-        as_text(member("review", "content")).alias("comment"),
+        as_text("review.product_id").alias("product_id"),
+        as_text("review.created_at").alias("created_at"),
+        as_text("review.content").alias("comment"),
     )
     # A poorly rated version must still displace earlier ones, but its text need not be shuffled.
     versions = parsed.where("review IS NOT NULL").select(

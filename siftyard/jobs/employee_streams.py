@@ -17,7 +17,7 @@ from siftyard.functions.dates import days_until
 from siftyard.functions.numbers import percentage
 from siftyard.jobs.staff_reports import AS_OF
 from siftyard.operators.changes import latest_per_key
-from siftyard.operators.ordering import descending, nulls_last, number_rows
+from siftyard.operators.ordering import number_rows
 from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import SCHEMAS, read_table, table_path
 from siftyard.streaming.backlog import run_to_end, totals_at_end
@@ -357,6 +357,6 @@ def _final_totals(spark: SparkSession, data_dir: str, analysis: str) -> DataFram
 
 
 def _ranked_totals(spark: SparkSession, data_dir: str, analysis: str, measure: str) -> DataFrame:
-    order = [descending(measure), *map(nulls_last, ANALYSES[analysis].groups)]
+    order = [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ANALYSES[analysis].groups)]
     ranked = number_rows(_final_totals(spark, data_dir, analysis), "rank", order)
     return ranked.withColumn("rank", F.col("rank").cast("int"))

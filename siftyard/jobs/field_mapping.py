@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.json_values import as_string, field, parse_object
+from siftyard.functions.json_values import as_string, parse_fields
 from siftyard.jobs.document_loads import collection_requests
 from siftyard.operators.conformance import DeclaredFields, check_declared
 from siftyard.operators.field_types import (
@@ -65,14 +65,15 @@ def with_search_fields(requests: DataFrame) -> DataFrame:
 
     Only JSON strings count, and requests whose body is no JSON object are left out.
     """
-    people = evaluate_once(requests, person=parse_object("body")).where("person IS NOT NULL")
     name_parts = [f"employer.name.{part}_name" for part in ("first", "middle", "last")]
-    parts = F.array_compact(F.array(*(as_string(field("person", path)) for path in name_parts)))
+    fields = parse_fields("body", [*name_parts, "city", "text_bio"])
+    people = evaluate_once(requests, person=fields).where("person IS NOT NULL")
+    parts = F.array_compact(F.array(*(as_string(F.col("person")[path]) for path in name_parts)))
     return evaluate_once(people, parts=parts).select(
         *requests.columns,
         F.when(F.size("parts") > 0, F.array_join("parts", " ")).alias("full_name"),
-        F.coalesce(as_string(field("person", "city")), F.lit(MISSING_CITY)).alias("city"),
-        as_string(field("person", "text_bio")).alias("bio"),
+        F.coalesce(as_string("person.city"), F.lit(MISSING_CITY)).alias("city"),
+        as_string("person.text_bio").alias("bio"),
     )
 
 

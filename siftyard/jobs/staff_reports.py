@@ -9,10 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import ColumnOrName, as_column
+from siftyard.functions.columns import ColumnOrName
 from siftyard.functions.dates import days_until
 from siftyard.functions.numbers import share
-from siftyard.functions.predicates import holds
 from siftyard.operators.ordering import equal_count_tiles, quantile_bins
 from siftyard.operators.ranking import top_per_group
 from siftyard.operators.requests import label_results
@@ -73,22 +72,13 @@ def salary_tile_report(employees: DataFrame) -> DataFrame:
     """Performance by department and company-wide salary tile, all tiles being equally large."""
     fields = employees.select("record_id", *_PERFORMANCE_FIELDS)
     tiled = equal_count_tiles(fields, "salary_tile", ["salary", "record_id"], SALARY_TIERS)
-
-    def mean(value: Column, decimals: int) -> Column:
-        counted = F.sum(F.when(value.isNotNull(), F.col("copies")))
-        return F.round(F.sum(value * F.col("copies")) / counted, decimals)
-
-    def ratio(flag: ColumnOrName) -> Column:
-        return mean(holds(as_column(flag)).cast("int"), 3)
-
-    projects = F.col("projects_completed")
     return tiled.groupBy("department", "salary_tile").agg(
-        F.sum("copies").alias("employee_count"),
-        ratio(_is_high_performer()).alias("high_performer_ratio"),
-        mean(projects, 2).alias("avg_projects"),
-        F.sum(projects * F.col("copies")).alias("total_projects"),
-        ratio("remote_work_eligible").alias("remote_work_ratio"),
-        ratio("bonus_eligible").alias("bonus_eligible_ratio"),
+        F.count("*").alias("employee_count"),
+        F.round(share(_is_high_performer()), 3).alias("high_performer_ratio"),
+        _mean("projects_completed").alias("avg_projects"),
+        F.sum("projects_completed").alias("total_projects"),
+        F.round(share("remote_work_eligible"), 3).alias("remote_work_ratio"),
+        F.round(share("bonus_eligible"), 3).alias("bonus_eligible_ratio"),
     )
 
 

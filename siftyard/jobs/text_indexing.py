@@ -5,8 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.stemming import porter_stem
-from siftyard.functions.text import strip_html, words
+from siftyard.functions.text import strip_html
 from siftyard.operators.analysis import (
     FOLD_ACCENTS,
     KEYWORD,
@@ -19,8 +18,8 @@ from siftyard.operators.analysis import (
 )
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.stored_index import StoredIndex
-from siftyard.plans.scratch import materialize, scratch_folder
-from siftyard.plans.skew import hottest, lookup
+from siftyard.operators.vocabulary import stem_vocabulary
+from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import read_table
 
 SYNONYMS_FILE = f"file://{Path(__file__).resolve().with_name('synonyms.txt')}"
@@ -69,21 +68,6 @@ def run_description_reindex(products: DataFrame, index_dir: str, analyzer: Analy
     )
 
 
-def stem_vocabulary(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``(word, stem, occurrences, stem_doc_freq)``. Each distinct word is stemmed only once."""
-    counts = rows.select(F.explode(words(text)).alias("word")).groupBy("word").count()
-    vocabulary = materialize(counts.withColumn("stem", porter_stem("word")))
-    uses = rows.select(key, F.explode(F.array_distinct(words(text))).alias("word"))
-    stem_counts = (
-        lookup(uses, vocabulary, "word", spread_by=key, hot=hottest(vocabulary, "word", "count"))
-        .groupBy("stem")
-        .agg(F.count_distinct(key).alias("stem_doc_freq"))
-    )
-    return vocabulary.join(stem_counts, "stem").select(
-        "word", "stem", F.col("count").alias("occurrences"), "stem_doc_freq"
-    )
-
-
 def product_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of the catalogue's inverted index, as written."""
     index = run_index_build(read_table(spark, data_dir, "products"), scratch_folder(spark))

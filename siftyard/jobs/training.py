@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.json_values import as_double, as_string, member, parse_object
+from siftyard.functions.json_values import as_double, as_string, parse_fields
 from siftyard.functions.vectors import is_valid_vector
 from siftyard.jobs.document_loads import VECTOR_DIMS, collection_requests
 from siftyard.jobs.feedback import feedback_messages
@@ -11,6 +11,7 @@ from siftyard.models.adapters import (
     AdapterSettings,
     fine_tune,
     load_adapter,
+    sampler,
     save_adapter,
     word_frequency_model,
 )
@@ -47,7 +48,7 @@ def run_classifier_training(vectors: DataFrame, output_dir: str, seed: int = 0)
 
     Writes ``models``, with the label ids, and ``accuracy``. Returns every row's prediction.
     """
-    split = hold_out(materialize(_labelled(vectors)), "vector_id", "dataset", seed=seed)
+    split = hold_out(_labelled(vectors), "vector_id", "dataset", seed=seed)
     models = _fit_and_save(split.where(F.col("split") == "train"), f"{output_dir}/models")
     predicted = materialize(_predict(split, models))
     tested = predicted.where(F.col("split") == "test").groupBy("dataset")
@@ -88,7 +89,7 @@ def run_adapter_fine_tuning(
     save_adapter(spark, tuning.model, adapter_dir)
     model = load_adapter(spark, base, adapter_dir)
     held_out = split.where(F.col("split") == "test")
-    return generate(held_out, "content", lambda: model, COMPLETION_TOKENS).select(
+    return generate(held_out, "content", lambda: sampler(model), COMPLETION_TOKENS).select(
         "story_id",
         F.col("output").alias("completion"),
         F.lit(tuning.eval_losses[0]).cast("double").alias("base_eval_loss"),
@@ -101,16 +102,15 @@ def run_adapter_fine_tuning(
 def run_picture_preparation(spark: SparkSession, pictures_dir: str, output_dir: str) -> DataFrame:
     """Write a folder of pictures as 224 by 224 model inputs; a bad file gets an error instead."""
     pictures = read_pictures(spark, pictures_dir).withColumn("path", F.col("image.origin"))
-    return write_table(to_model_inputs(pictures, "image"), output_dir).drop("pixel_values")
+    inputs = write_table(to_model_inputs(pictures, "image"), output_dir, large_rows=True)
+    return inputs.drop("pixel_values")
 
 
 def fit_sentiment(review_requests: DataFrame) -> TextClassifier:
     """Learn sentiment from raw reviews that have a text and a numeric rating."""
-    reviews = evaluate_once(review_requests, review=parse_object("body"))
+    reviews = evaluate_once(review_requests, review=parse_fields("body", ["content", "rating"]))
     rated = evaluate_once(
-        reviews,
-        content=as_string(member("review", "content")),
-        rating=as_double(member("review", "rating")),
+        reviews, content=as_string("review.content"), rating=as_double("review.rating")
     )
     rating, (negative, neutral, positive) = F.col("rating"), SENTIMENTS
     sentiment = (

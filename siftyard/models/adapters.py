@@ -11,6 +11,8 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.text import words
+from siftyard.models.inference import TextModel
+from siftyard.operators.vocabulary import word_counts
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
 from siftyard.sources.tables import write_table
@@ -27,6 +31,7 @@ BOUNDARY, UNKNOWN = "<boundary>", "<unknown>"
 _BOUNDARY_ID, _UNKNOWN_ID = 0, 1
 _LONGEST_WORD = 64
 _CONTEXTS_PER_SHARD = 256
+_CACHED_CONTEXTS = 2_048
 
 
 @dataclass(frozen=True)
@@ -51,12 +56,11 @@ class BaseModel:
 
 @dataclass(frozen=True)
 class AdaptedModel:
-    """A base model whose logits are corrected by ``down @ up``. Calling it continues prompts."""
+    """A base model whose logits are corrected by ``down @ up``."""
 
     base: BaseModel
     down: np.ndarray
     up: np.ndarray
-    temperature: float = 0.7
 
     def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
         """For each previous token, the distribution of the next."""
@@ -65,23 +69,6 @@ class AdaptedModel:
         logits -= logits.max(axis=1, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def __call__(self, prompts: Sequence[str], max_tokens: int) -> list[str]:
-        ids = {token: number for number, token in enumerate(self.base.tokens)}
-        continuations = []
-        for prompt in prompts:
-            random, sampled = np.random.default_rng(zlib.crc32(prompt.encode())), []
-            token = ids.get([BOUNDARY, *re.findall(r"\w+", prompt.lower())][-1], _UNKNOWN_ID)
-            while len(sampled) < max_tokens and (token := self._draw(token, random)) != _BOUNDARY_ID:
-                sampled.append(f" {self.base.tokens[token]}")
-            continuations.append("".join(sampled))
-        return continuations
-
-    def _draw(self, previous: int, random: np.random.Generator) -> int:
-        weights = np.exp(self.log_probabilities(np.array([previous]))[0] / self.temperature)
-        weights[_UNKNOWN_ID] = 0
-        running = weights.cumsum()
-        return int(np.searchsorted(running, random.random() * running[-1]))
-
 
 @dataclass(frozen=True)
 class FineTuning:
@@ -94,14 +81,12 @@ class FineTuning:
 
 def word_frequency_model(rows: DataFrame, text: str, size: int = 2_048) -> BaseModel:
     """A base model that knows only how common each of the commonest words is."""
-    edged = F.array_append(words(text), BOUNDARY)
-    counts = materialize(rows.select(F.explode(edged).alias("word")).groupBy("word").count())
-    is_edge, word, count = F.col("word") == BOUNDARY, F.col("word"), F.col("count")
-    listed = counts.where(~is_edge & (F.length(word) <= _LONGEST_WORD))
-    common = dict(listed.orderBy(count.desc(), word).take(size - 2))
-    everything, edges = counts.agg(F.sum(count), F.sum(F.when(is_edge, count))).fillna(0).first()
-    seen = 1.0 + np.array([[edges, everything - edges - sum(common.values()), *common.values()]])
-    return BaseModel([BOUNDARY, UNKNOWN, *common], np.log(seen / seen.sum()))
+    counts = materialize(word_counts(rows, text))
+    listed = counts.where(F.length("word") <= _LONGEST_WORD)
+    common = dict(listed.orderBy(F.desc("occurrences"), "word").take(size - 2))
+    unlisted = (counts.agg(F.sum("occurrences")).first()[0] or 0) - sum(common.values())
+    seen = 1.0 + np.array([[rows.count(), unlisted, *common.values()]])
+    return BaseModel([BOUNDARY, UNKNOWN, *common], np.log(seen / seen.sum()).astype(np.float32))
 
 
 def fine_tune(
@@ -116,7 +101,7 @@ def fine_tune(
     train, test = (pairs.where(F.col("split") == name).groupBy("shard") for name in ("train", "test"))
     shape = (len(base.tokens), settings.rank)
     down = np.random.default_rng(settings.seed).normal(scale=settings.rank**-0.5, size=shape)
-    models = [AdaptedModel(base, down, np.zeros(shape[::-1]))]
+    models = [AdaptedModel(base, down.astype(np.float32), np.zeros(shape[::-1], np.float32))]
     for _ in range(settings.epochs):
         models.append(_train_epoch(train, models[-1], settings))
     losses = _losses(test, models)
@@ -124,10 +109,34 @@ def fine_tune(
     return FineTuning(models[best], best, losses)
 
 
+def sampler(model: AdaptedModel, temperature: float = 0.7) -> TextModel:
+    """A text model that draws continuations. The prompt seeds the draws, so they repeat."""
+    ids = {token: number for number, token in enumerate(model.base.tokens)}
+
+    @lru_cache(_CACHED_CONTEXTS)
+    def running_shares(previous: int) -> np.ndarray:
+        weights = np.exp(model.log_probabilities(np.array([previous]))[0] / temperature, dtype=float)
+        weights[_UNKNOWN_ID] = 0
+        running = weights.cumsum()
+        return running / running[-1]
+
+    def continuation(prompt: str, max_tokens: int) -> str:
+        chance, sampled = Random(zlib.crc32(prompt.encode())), []
+        token = ids.get([BOUNDARY, *re.findall(r"\w+", prompt.lower())][-1], _UNKNOWN_ID)
+        for _ in range(max_tokens):
+            token = int(running_shares(token).searchsorted(chance.random()))
+            if token == _BOUNDARY_ID:
+                break
+            sampled.append(f" {model.base.tokens[token]}")
+        return "".join(sampled)
+
+    return lambda prompts, max_tokens: [continuation(prompt, max_tokens) for prompt in prompts]
+
+
 def save_adapter(spark: SparkSession, model: AdaptedModel, folder: str) -> None:
     """Write the adapter's weights, without the base model, as one row per token."""
     weights = zip(itertools.count(), model.base.tokens, model.down.tolist(), model.up.T.tolist())
-    schema = "token_id int, token string, down array<double>, up array<double>"
+    schema = "token_id int, token string, down array<float>, up array<float>"
     write_table(spark.createDataFrame(pd.DataFrame(weights), schema).coalesce(1), folder)
 
 
@@ -162,7 +171,7 @@ def _count_pairs(rows: DataFrame, text: str, tokens: Sequence[str]) -> DataFrame
 def _as_matrix(pairs: pd.DataFrame, model: AdaptedModel) -> tuple[np.ndarray, np.ndarray]:
     """A shard's previous tokens, and how often each token followed each of them."""
     contexts, row = np.unique(pairs["previous"], return_inverse=True)
-    counts = np.zeros((len(contexts), len(model.base.tokens)))
+    counts = np.zeros((len(contexts), len(model.base.tokens)), np.float32)
     counts[row, pairs["next"]] = pairs["count"]
     return contexts, counts
 
@@ -173,7 +182,7 @@ def _train_epoch(shards: GroupedData, model: AdaptedModel, settings: AdapterSett
         local = _descend(model, contexts, counts, settings)
         return pd.DataFrame([(contexts, local.down[contexts].ravel(), local.up.ravel(), counts.sum())])
 
-    schema = "contexts array<bigint>, down array<double>, up array<double>, tokens double"
+    schema = "contexts array<bigint>, down array<float>, up array<float>, tokens float"
     trained = shards.applyInPandas(train_shard, schema).toArrow().to_pandas()
     if trained.empty:
         return model

@@ -2,20 +2,28 @@
 
 Each model is a linear head that picks the label with the nearest mean vector. Its weights come out
 of one aggregation, so any number of models train in a single pass, however uneven the groups are.
-The models are a table with one row per group and label, and are applied by a join.
+The models are a table with one row per group and label.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import ColumnOrName, as_column
 from siftyard.functions.numbers import share
 from siftyard.functions.vectors import squared_distance
-from siftyard.operators.ordering import number_rows
+from siftyard.models.datasets import number_labels
 from siftyard.plans.evaluation import evaluate_once
-from siftyard.plans.scratch import materialize
 from siftyard.plans.skew import lookup
 
+# Models with up to this many weights in all (8 MB) are sent to every task.
+MOST_SHARED_WEIGHTS = 1_000_000
+_SCORES_AT_ONCE = 4_000_000
+
 
 def fit_classifiers(rows: DataFrame, group: str, label: str, vector: str, dims: int) -> DataFrame:
     """``(group, label, label_id, examples, centre)`` from rows with valid vectors and no nulls."""
@@ -23,8 +31,7 @@ def fit_classifiers(rows: DataFrame, group: str, label: str, vector: str, dims:
     classes = rows.groupBy(group, F.col(label).alias("label")).agg(
         F.count("*").alias("examples"), centre.alias("centre")
     )
-    numbered = number_rows(materialize(classes), "place", ["label"], [group])
-    return numbered.selectExpr(group, "label", "int(place - 1) AS label_id", "examples", "centre")
+    return number_labels(classes, group, "label")
 
 
 def predict_labels(
@@ -32,19 +39,48 @@ def predict_labels(
 ) -> DataFrame:
     """Replace each row's vector by the ``predicted_label`` of the model that its group names.
 
-    The prediction is null for a null vector and for a group without a model. Ties go to the first
-    label.
+    Vectors must be valid or null. The prediction is null for a null vector and for a group without
+    a model, and ties go to the first label. Small models are applied where the rows lie; larger
+    ones stay a table and are joined.
     """
+    most_classes = MOST_SHARED_WEIGHTS // dims
     classes = models.selectExpr(group, "label AS _label", "centre AS _centre")
+    leading = classes.orderBy(group, "_label").take(most_classes + 1)
+    others = [name for name in rows.columns if name != vector]
+    if len(leading) <= most_classes:
+        predicted = _apply_in_place(leading, group, vector).cast(models.schema["label"].dataType)
+        return rows.select(*others, predicted.alias("predicted_label"))
     candidates = evaluate_once(
         lookup(rows, classes, group, spread_by=key, how="left"),
-        _distance=squared_distance(vector, "_centre", dims),
+        _distance=squared_distance(vector, "_centre"),
     )
     nearest = F.min(F.when(F.col("_distance").isNotNull(), F.struct("_distance", "_label")))
-    others = [name for name in rows.columns if name not in (key, vector)]
-    return candidates.groupBy(key, *others).agg(nearest["_label"].alias("predicted_label"))
+    return candidates.groupBy(*others).agg(nearest["_label"].alias("predicted_label"))
 
 
 def accuracy(predicted: ColumnOrName, label: ColumnOrName) -> Column:
     """Aggregate: the share of rows whose prediction is their label. No prediction is a miss."""
     return share(as_column(predicted) == as_column(label))
+
+
+def _apply_in_place(classes: list[Row], group: str, vector: str) -> Column:
+    """The label, as text, of the nearest among the sorted ``(group, label, centre)`` rows."""
+    heads = {}
+    for name, members in groupby(classes, key=lambda row: row[0]):
+        _, labels, centres = zip(*members)
+        heads[name] = np.array(list(map(str, labels)), dtype=object), np.array(centres)
+
+    @F.arrow_udf("string")
+    def predict(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+        predicted = np.full(len(groups), None)
+        for name in heads.keys() & groups.unique().to_pylist():
+            labels, centres = heads[name]
+            chosen = pc.indices_nonzero(pc.and_(pc.equal(groups, name), vectors.is_valid()))
+            parts = 1 + len(chosen) * len(labels) // _SCORES_AT_ONCE
+            for part in np.array_split(chosen.to_numpy(), parts):
+                features = vectors.take(part).flatten().to_numpy().reshape(-1, centres.shape[1])
+                scores = features @ centres.T - (centres**2).sum(axis=1) / 2
+                predicted[part] = labels[scores.argmax(axis=1)]
+        return pa.array(predicted, pa.string())
+
+    return predict(group, vector)

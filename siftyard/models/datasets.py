@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from siftyard.functions.text import words
 from siftyard.operators.ordering import number_rows
+from siftyard.operators.vocabulary import word_counts
 from siftyard.plans.scratch import materialize
 from siftyard.plans.skew import hottest, lookup
 from siftyard.sources.files import read_settings_file
@@ -61,17 +63,22 @@ def hold_out(
 
 
 def label_ids(rows: DataFrame, group: str, label: str) -> DataFrame:
-    """``(group, label, label_id, examples)``, numbering each group's labels from 0 in order."""
-    counts = rows.dropna(subset=[group, label]).groupBy(group, label).count()
-    numbered = number_rows(materialize(counts), "place", [label], [group])
-    return numbered.selectExpr(group, label, "int(place - 1) AS label_id", "count AS examples")
+    """``(group, label, label_id, examples)`` for each label that occurs in each group."""
+    labelled = rows.dropna(subset=[group, label]).groupBy(group, label)
+    return number_labels(labelled.agg(F.count("*").alias("examples")), group, label)
+
+
+def number_labels(classes: DataFrame, group: str, label: str) -> DataFrame:
+    """Give rows that are unique by group and label a ``label_id``, from 0 in each group."""
+    numbered = number_rows(classes, "_place", [label], [group])
+    label_id = F.expr("int(_place - 1) AS label_id")
+    return numbered.select(group, label, label_id, *classes.drop(group, label).columns)
 
 
 def word_ids(rows: DataFrame, text: str) -> DataFrame:
     """``(word, token_id, occurrences)``, numbering all words from 1, the commonest first."""
-    counts = materialize(rows.select(F.explode(words(text)).alias("word")).groupBy("word").count())
-    numbered = number_rows(counts, "place", [-F.col("count"), "word"])
-    return numbered.selectExpr("word", "int(place) AS token_id", "count AS occurrences")
+    numbered = number_rows(word_counts(rows, text), "place", [F.desc("occurrences"), "word"])
+    return numbered.selectExpr("word", "int(place) AS token_id", "occurrences")
 
 
 def encode_words(
@@ -89,10 +96,10 @@ def encode_words(
     tokens = rows.select(
         key, *keep, F.posexplode_outer(F.slice(words(text), 1, length)).alias("pos", "word")
     )
-    common = hottest(vocabulary, "word", "occurrences")
+    common = partial(hottest, vocabulary, "word", "occurrences")
     known = F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))
     sequences = (
-        lookup(tokens, vocabulary, "word", spread_by=key, how="left", hot=common)
+        lookup(tokens, vocabulary, "word", spread_by=key, how="left", find_hot=common)
         .groupBy(key, *keep)
         .agg(F.sort_array(F.collect_list(known)).token_id.alias("ids"))
     )

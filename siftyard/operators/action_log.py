@@ -1,56 +1,62 @@
 """Replaying an ordered log of actions on a keyed table.
 
 The result is that of applying the actions one after another, but no key's history has to fit into
-one task. An action has the table's key, the columns that order the log without ties, and:
+one task, and the documents stay out of every sort. An action has the table's key, the columns that
+order the log without ties, and:
 
 * ``op``: index, create, update or delete;
 * ``document``: a struct of some of the table's columns;
 * ``given``: the names of the fields that the action states, so that an update can set a null.
+
+The log is read more than once; ``materialize`` it first if it is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.operators.chains import reachable
+from siftyard.operators.changes import absent_keys
 from siftyard.operators.ordering import max_before, number_rows, sum_before
 from siftyard.plans.evaluation import union_all
 from siftyard.plans.scratch import materialize
-from siftyard.plans.skew import hot_keys, lookup
+from siftyard.plans.skew import lookup
 
-# A key with up to this many versioned updates is replayed in one window.
-SHORT_HISTORY = 256
+# A key with up to this many versioned updates is replayed by one task.
+SHORT_HISTORY = 1_000_000
 
 
-def judge_actions(table: DataFrame, actions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``in_table`` and the ``error`` of each action that fails.
+def judge_actions(
+    table: DataFrame, actions: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """Add the ``error`` of each action that fails.
 
     A create fails on a key that exists at that point, and an update on one that does not. The key
     exists after any index or create and not after a delete, so the nearest such action before it
-    decides, or else the table.
+    decides. A row of the table counts as an index that comes before the whole log.
     """
     op = F.col("op")
-    deciding = F.when(op != "update", F.struct(*order, (op != "delete").alias("exists")))
-    judged = lookup(
-        max_before(actions, "_decider", deciding, order, [key]),
-        table.select(key, F.lit(True).alias("in_table")),
-        key,
-        spread_by=F.struct(*order),
-        how="left",
-        hot=hot_keys(actions, key),
-    ).fillna({"in_table": False})
-    exists = F.coalesce("_decider.exists", "in_table")
-    error = F.when((op == "create") & exists, "already_exists")
-    return judged.withColumn("error", error.when((op == "update") & ~exists, "missing")).drop(
-        "_decider"
+    stored = table.select(key).join(actions.select(key).distinct(), key, "left_semi")
+    history = union_all([actions.select(key, *order, op), stored.withColumn("op", F.lit("index"))])
+    steps = number_rows(history, "_step", [key, *order])
+    # Later steps give greater numbers, and the number is odd if the key exists afterwards.
+    deciding = F.when(op != "update", 2 * F.col("_step") + (op != "delete").cast("int"))
+    exists = (F.col("_decider") % 2).eqNullSafe(1)
+    error = F.when(exists, F.when(op == "create", "already_exists")).when(op == "update", "missing")
+    failures = (
+        max_before(steps, "_decider", deciding, "_step", [key])
+        .select(*order, error.alias("error"))
+        .where(F.col("error").isNotNull())
     )
+    return actions.join(materialize(failures), list(order), "left")
 
 
 def apply_actions(
     table: DataFrame, accepted: DataFrame, key: str, order: Sequence[str], version: str
 ) -> DataFrame:
-    """The table after the actions that were judged to succeed, which carry ``in_table``.
+    """The table after the actions that were judged to succeed.
 
     Each field takes its value from the last action that sets it, which is a plain aggregation.
     ``version`` rises by one per action and starts at 0. Untouched rows are not shuffled when the
@@ -66,14 +72,13 @@ def apply_actions(
         for name in fields
     )
     net = materialize(
-        accepted.groupBy(key, "in_table").agg(
+        accepted.groupBy(key).agg(
             F.max_by(F.col("op") == "delete", place).alias("_deleted"),
             F.count("*").alias("_actions"),
             F.struct(*last_values).alias("_set"),
         )
     )
-    existing = table.join(net, key, "left")
-    changed = union_all([existing, net.where(~F.col("in_table"))])
+    changed = union_all([table.join(net, key, "left"), absent_keys(net, table, key)])
     new_values = {
         name: F.when(F.col("_set")[name].isNull(), F.col(name)).otherwise(F.col("_set")[name].value)
         for name in fields
@@ -92,58 +97,62 @@ def judge_versions(
     expected: str,
     short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
-    """Add ``in_table``, ``outcome`` and ``version_after`` to updates that expect a version.
+    """``(key, *order, outcome, version_after)`` for updates that each expect a version.
 
     An update is "applied" if it expects the key's current version, which then rises by one. Else
     it is a "conflict", or "missing" if the table lacks the key.
     """
-    histories = updates.groupBy(key).agg(F.count("*").alias("_length"))
-    starts = table.select(key, F.col(version).alias("_start")).join(histories, key)
-    rows = materialize(lookup(updates, starts, key, spread_by=F.struct(*order), how="left"))
-    length = F.col("_length")
-    parts = [
-        rows.where(length.isNull()),
-        _replay_in_window(rows.where(length <= short_history), key, order, expected),
-    ]
-    if not rows.where(length > short_history).isEmpty():
-        parts.append(_replay_as_chain(rows.where(length > short_history), key, order, expected))
-    applied = F.col(expected) == F.col("_before")
+    steps = updates.select(key, *order, F.col(expected).alias("_expected"))
+    histories = steps.groupBy(key).agg((F.count("*") > short_history).alias("_long"))
+    starts = materialize(
+        table.select(key, F.col(version).cast("long").alias("_start")).join(histories, key)
+    )
+    steps = lookup(steps, starts, key, spread_by=F.struct(*order), how="left")
+    parts = [steps.where("_long IS NULL"), _replay_in_turn(steps.where("NOT _long"), key, order)]
+    if not starts.where("_long").isEmpty():
+        parts.append(_replay_as_chain(steps.where("_long"), key, order))
+    applied = F.col("_expected") == F.col("_before")
     return union_all(parts).select(
-        *updates.columns,
-        length.isNotNull().alias("in_table"),
+        key,
+        *order,
         F.when(applied, "applied").when(~applied, "conflict").otherwise("missing").alias("outcome"),
         (F.col("_before") + applied.cast("long")).alias("version_after"),
     )
 
 
-def _replay_in_window(rows: DataFrame, key: str, order: Sequence[str], expected: str) -> DataFrame:
-    """Add ``_before``, the version that each update meets, by folding the earlier updates."""
-    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.aggregate(
-        F.collect_list(expected).over(earlier),
-        F.col("_start").cast("long"),
-        lambda current, wanted: current + (wanted == current).cast("long"),
-    )
-    return rows.withColumn("_before", before)
+def _replay_in_turn(steps: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_before``, the version that each update meets, in one pass over sorted histories."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key = current = None
+        for batch in batches:
+            met, columns = [], batch.select([key, "_start", "_expected"]).to_pydict()
+            for this_key, start, expected in zip(*columns.values()):
+                met.append(current if this_key == last_key else start)
+                last_key, current = this_key, met[-1] + (expected == met[-1])
+            yield batch.append_column("_before", pa.array(met, pa.int64()))
+
+    in_order = steps.repartition(key).sortWithinPartitions(key, *order)
+    return in_order.mapInArrow(replay, steps.withColumn("_before", F.col("_start")).schema)
 
 
-def _replay_as_chain(rows: DataFrame, key: str, order: Sequence[str], expected: str) -> DataFrame:
+def _replay_as_chain(steps: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The same for histories of any length.
 
     After an applied update, the next to apply is the first later one that expects the following
     version. These links do not depend on what was applied, so all of them are found at once, and
     the applied updates are the chain that leads on from the first one to expect the start version.
     """
-    numbered = materialize(number_rows(rows, "node", [key, *order]))
-    eligible = numbered.where(F.col(expected) >= F.col("_start"))
-    offering = eligible.select(key, "node", F.col(expected).alias("_version"), F.expr("node _offer"))
-    seeking = eligible.select(key, "node", F.try_add(expected, F.lit(1)).alias("_version"))
-    backwards = max_before(
-        union_all([offering, seeking]), "next", -F.col("_offer"), [-F.col("node")], [key, "_version"]
+    numbered = number_rows(steps, "node", [key, *order])
+    eligible = numbered.where("_expected >= _start").withColumn("_backwards", -F.col("node"))
+    offering = eligible.withColumn("_offer", F.col("_backwards"))
+    seeking = eligible.withColumn("_expected", F.try_add("_expected", F.lit(1)))
+    matched = max_before(
+        union_all([offering, seeking]), "_found", F.col("_offer"), "_backwards", [key, "_expected"]
     )
-    links = backwards.where("_offer IS NULL AND next IS NOT NULL").selectExpr("node", "-next next")
-    firsts = eligible.where(F.col(expected) == F.col("_start")).groupBy(key)
-    applied = reachable(links, firsts.agg(F.min("node").alias("node")))
-    marked = materialize(numbered.join(applied.withColumn("_applied", F.lit(1)), "node", "left"))
-    counted = sum_before(marked, "_before", F.col("_applied"), ["node"], [key])
+    links = matched.where("_offer IS NULL AND _found IS NOT NULL").selectExpr("node", "-_found next")
+    firsts = eligible.where("_expected = _start").groupBy(key).agg(F.min("node").alias("node"))
+    applied = reachable(links, firsts).withColumn("_applied", F.lit(1))
+    marked = materialize(numbered.join(applied, "node", "left"))
+    counted = sum_before(marked, "_before", F.col("_applied"), "node", [key])
     return counted.withColumn("_before", F.col("_start") + F.col("_before"))

@@ -5,15 +5,15 @@ Tokens are numbered from 0. A dropped token leaves a gap, and synonyms share a p
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import let
-from siftyard.functions.predicates import any_of
+from siftyard.functions.columns import indexes_where, let
 from siftyard.functions.stemming import porter_stem, stem_root
 from siftyard.functions.text import fold_accents, split_words
 from siftyard.sources.files import read_settings_file
@@ -27,35 +27,28 @@ ENGLISH_STOP_WORDS = """
 
 @dataclass(frozen=True)
 class TokenFilter:
-    """Rewrites a term to another or to null, or, if it ``expands``, to an array of terms.
+    """Rewrites a term to another, to an array of terms if it ``expands``, or null if it ``drops``.
 
-    A costly filter can offer ``narrowed``: given the only terms that anyone will look for, it
-    returns a cheaper filter that yields those terms for just the same tokens.
+    ``origins`` lets a search pass over most tokens without running the filter: given how the sought
+    terms begin, it returns how the terms that are rewritten to them must begin.
     """
 
     rewrite: Callable[[Column], Column]
     expands: bool = False
-    narrowed: Callable[[Collection[str]], "TokenFilter"] | None = None
-
-
-def _stem_towards(stems: Collection[str]) -> TokenFilter:
-    def rewrite(term: Column) -> Column:
-        candidate = any_of(*(term.startswith(stem_root(stem)) for stem in stems))
-        return F.when(candidate, porter_stem(term)).otherwise(term)
-
-    return TokenFilter(rewrite)
+    drops: bool = False
+    origins: Callable[[set[str]], set[str]] | None = None
 
 
 LOWERCASE = TokenFilter(F.lower)
 UPPERCASE = TokenFilter(F.upper)
 FOLD_ACCENTS = TokenFilter(fold_accents)
-STEM = TokenFilter(porter_stem, narrowed=_stem_towards)
+STEM = TokenFilter(porter_stem, origins=lambda starts: set(map(stem_root, starts)))
 
 
 def stop_words(words: Iterable[str] = ENGLISH_STOP_WORDS) -> TokenFilter:
-    """Drop the listed terms. They compare with case, so the filter's place in the chain matters."""
+    """Drop the listed terms. They compare with case, so the place in the chain matters."""
     dropped = list(words)
-    return TokenFilter(lambda term: F.when(~term.isin(dropped), term))
+    return TokenFilter(lambda term: F.when(~term.isin(dropped), term), drops=True, origins=set)
 
 
 def language_stop_words(language: str) -> TokenFilter:
@@ -83,7 +76,11 @@ def synonyms(rules: Iterable[str]) -> TokenFilter:
         # A map is searched entry by entry, so a hashed test first rules out the ordinary terms.
         return F.when(term.isin(list(table)), replacements[term]).otherwise(F.array(term))
 
-    return TokenFilter(rewrite, expands=True)
+    def origins(starts: set[str]) -> set[str]:
+        wanted = tuple(starts)
+        return starts | {old for old in table if any(new.startswith(wanted) for new in table[old])}
+
+    return TokenFilter(rewrite, expands=True, origins=origins)
 
 
 def synonyms_from_file(spark: SparkSession, path: str) -> TokenFilter:
@@ -99,41 +96,69 @@ class Analyzer:
     char_filters: Sequence[Callable[[Column], Column]] = ()
     tokenizer: Callable[[Column], Column] = split_words
 
-    @property
-    def expands(self) -> bool:
-        """Whether one token can give several terms."""
-        return any(step.expands for step in self.token_filters)
-
     def tokens(self, text: Column) -> Column:
         """The text's tokens, before any token filter."""
         for char_filter in self.char_filters:
             text = char_filter(text)
         return self.tokenizer(text)
 
+    def terms(self, tokens: Column) -> Column:
+        """The terms that an array of tokens gives, in order. No token gives a term twice."""
+        if self._expands:
+            return F.flatten(F.transform(tokens, lambda token: self._terms_of(token)))
+        return F.array_compact(self._filtered(tokens))
+
     def occurrences(self, tokens: Column) -> Column:
-        """``(term, pos)`` for each term that an array of tokens gives, in order of position."""
-        if self.expands:
-            found = F.flatten(
-                F.transform(
-                    tokens,
-                    lambda token, pos: F.transform(self.terms(token), lambda t: _occurrence(t, pos)),
-                )
-            )
-        else:
-            found = F.transform(self._filtered(tokens), _occurrence)
-        return F.filter(found, lambda occurrence: occurrence.term.isNotNull())
-
-    def terms(self, token: Column) -> Column:
-        """The distinct terms that one token gives; a dropped term shows as null."""
-        terms = self._filtered(F.array(token))
-        return let(terms, lambda t: F.when(F.size(t) > 1, F.array_distinct(t)).otherwise(t))
-
-    def narrowed(self, terms: Collection[str]) -> "Analyzer":
-        """An analyzer that agrees with this one on the given terms and on all text lengths."""
-        if not self.token_filters or not self.token_filters[-1].narrowed:
-            return self
-        *earlier, last = self.token_filters
-        return replace(self, token_filters=(*earlier, last.narrowed(terms)))
+        """``(term, pos)`` for each of the ``terms``."""
+        if self._expands:
+            return F.flatten(F.transform(tokens, lambda token, pos: self._placed(token, pos)))
+        return F.filter(F.transform(self._filtered(tokens), _occurrence), _has_term)
+
+    def occurrences_of(self, tokens: Column, sought: Collection[str]) -> Column:
+        """The ``occurrences`` of a few terms, found much faster than all of them."""
+
+        def analyse_candidates(bound: Column) -> Column:
+            places = indexes_where(bound, lambda token: self._may_give(token, sought))
+            return F.flatten(F.transform(places, lambda pos: self._placed(bound[pos], pos)))
+
+        return F.filter(let(tokens, analyse_candidates), lambda found: found.term.isin(*sought))
+
+    def gives(self, token: Column, sought: Collection[str]) -> Column:
+        """Whether one token gives any of the sought terms."""
+        found = F.exists(self._terms_of(token), lambda term: term.isin(*sought))
+        return self._may_give(token, sought) & found
+
+    def length(self, tokens: Column) -> Column:
+        """The number of tokens, none of them null, that give a term; synonyms add nothing."""
+        steps = list(self.token_filters)
+        while steps and not steps[-1].drops:
+            steps.pop()
+        if not steps:
+            return F.array_size(tokens)
+        return F.array_size(F.array_distinct(Analyzer(steps).occurrences(tokens).pos))
+
+    @property
+    def _expands(self) -> bool:
+        return any(step.expands for step in self.token_filters)
+
+    def _may_give(self, token: Column, sought: Collection[str]) -> Column:
+        """A quick test that traces the sought terms back through the last filters of the chain."""
+        steps, starts = list(self.token_filters), set(sought)
+        while steps and steps[-1].origins:
+            starts = steps.pop().origins(starts)
+        if any(step.expands for step in steps):
+            return F.lit(True)
+        for step in steps:
+            token = step.rewrite(token)
+        if len(steps) == len(self.token_filters):
+            return token.isin(*sought)
+        return token.rlike(rf"\A(?:{'|'.join(map(re.escape, sorted(starts)))})")
+
+    def _placed(self, token: Column, pos: Column) -> Column:
+        return F.transform(self._terms_of(token), lambda term: _occurrence(term, pos))
+
+    def _terms_of(self, token: Column) -> Column:
+        return F.array_distinct(F.array_compact(self._filtered(F.array(token))))
 
     def _filtered(self, terms: Column) -> Column:
         for step in self.token_filters:
@@ -144,8 +169,12 @@ class Analyzer:
 
 STANDARD = Analyzer()
 # The whole value is one term, unchanged.
-KEYWORD = Analyzer(token_filters=(), tokenizer=F.array)
+KEYWORD = Analyzer(token_filters=(), tokenizer=lambda text: F.when(text.isNotNull(), F.array(text)))
 
 
 def _occurrence(term: Column, pos: Column) -> Column:
     return F.struct(term.alias("term"), pos.alias("pos"))
+
+
+def _has_term(occurrence: Column) -> Column:
+    return occurrence.term.isNotNull()

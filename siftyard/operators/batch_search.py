@@ -8,15 +8,16 @@ the best of each part include the best of the query. Parts that end in a common
 common terms; there are few of those, and all queries share them. The result is exact.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.ranking import best_first, top_per_group
-from siftyard.operators.stored_index import Searchable, field_size
+from siftyard.operators.stored_index import Searchable
 from siftyard.plans.scratch import materialize
-from siftyard.plans.skew import hot_keys, lookup
+from siftyard.plans.skew import hottest, lookup
 
 
 def batch_search(
@@ -31,15 +32,14 @@ def batch_search(
     texts = queries.select(text).where(F.col(text).isNotNull()).distinct()
     analysed = Corpus(texts, text, {field: Field(text, source.fields[field].analyzer)})
     query_terms = materialize(analysed.postings(field).select(text, "term"))
-    postings = materialize(source.postings(field).drop("positions"))
-    common = hot_keys(postings, "term")
-
-    documents, mean_length = map(F.lit, field_size(source, field))
+    postings, field_size = source.frequencies(field)
     counts = postings.groupBy("term").count()
     vocabulary = materialize(counts.join(query_terms.select("term").distinct(), "term"))
-    term_score = bm25(idf(documents, F.col("count")), F.col("tf"), F.col("length"), mean_length)
+    common = partial(hottest, vocabulary, "term", "count")
+
+    term_score = field_size.score(field_size.weight(F.col("count")), F.col("tf"), F.col("length"))
     scored_documents = (
-        lookup(postings, vocabulary, "term", spread_by=key, hot=common)
+        lookup(postings, vocabulary, "term", spread_by=key, find_hot=common)
         .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct("term", term_score))).alias("scores"))
         .withColumn("term", F.explode(F.map_keys("scores")))
@@ -59,7 +59,7 @@ def batch_search(
         F.lit(0.0),
         lambda score, term: score + F.coalesce(F.try_element_at("scores", term), F.lit(0.0)),
     )
-    candidates = lookup(scored_documents, parts, "term", spread_by=key, hot=common)
+    candidates = lookup(scored_documents, parts, "term", spread_by=key, find_hot=common)
     order = best_first("score", key)
     best_of_part = top_per_group(
         candidates.select("part", key, part_score.alias("score")), ["part"], order, size

@@ -20,6 +20,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     return top_per_group(rows, keys, newest_first, 1).drop("rank")
 
 
+def absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the table lacks. Only the key column of the table is read."""
+    return rows.join(table.select(key).join(rows, key, "left_semi"), key, "left_anti")
+
+
 def delete_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Remove the listed keys. Unknown and repeated ones are ignored."""
     return table.join(keys.select(key).distinct(), key, "left_anti").select(table.columns)
@@ -73,11 +78,11 @@ def update_by_key(
     adds an ``outcome``: unchanged, updated, deleted or inserted. ``surviving_rows`` turns it into
     the new table.
     """
-    joined = table.withColumn("_existed", F.lit(True)).join(
-        requests.where(F.col(key).isNotNull()).withColumn("_requested", F.lit(True)),
-        key,
-        "left" if insert is None else "full",
-    )
+    requests = requests.where(F.col(key).isNotNull()).withColumn("_requested", F.lit(True))
+    joined = table.withColumn("_existed", F.lit(True)).join(requests, key, "left")
+    if insert is not None:
+        # Unlike a full join, this leaves the table unshuffled when the requests are few.
+        joined = joined.unionByName(absent_keys(requests, table, key), allowMissingColumns=True)
     outcome = F.when(F.col("_requested").isNull(), "unchanged")
     outcome = outcome.when(F.col("_existed").isNull(), "inserted")
     for condition, verdict in ((delete_if, "deleted"), (skip_if, "unchanged")):

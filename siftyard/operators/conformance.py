@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siftyard.functions import json_values as json
 from siftyard.functions.dates import parse_time
+from siftyard.functions.json_leaves import leaves
 from siftyard.functions.predicates import all_of
 from siftyard.operators.projection import nest
 from siftyard.plans.evaluation import evaluate_once
@@ -32,8 +33,8 @@ Policy = Literal["reject", "set_aside", "admit"]
 
 def require_strings(rows: DataFrame, body: str, fields: Sequence[str]) -> DataFrame:
     """Add the named top-level fields, and an ``error`` unless all of them are JSON strings."""
-    parsed = evaluate_once(rows, _document=json.parse_object(body))
-    values = {name: json.as_string(json.member("_document", name)) for name in fields}
+    parsed = evaluate_once(rows, _document=json.parse_fields(body, fields))
+    values = {name: json.as_string(F.col("_document")[name]) for name in fields}
     error = F.when(F.col("_document").isNull(), "not a JSON object")
     for name in fields:
         error = error.when(F.col(name).isNull(), f"{name} must be a string")
@@ -51,12 +52,11 @@ def coerce(
     "malformed", "bad_<path>" for the first field that does not fit, or "ok"; only then is there a
     document.
     """
-    raw = {path: f"_raw_{number}" for number, path in enumerate(mapping)}
+    raw = {path: F.col("_document")[path] for path in mapping}
     typed = {path: f"_typed_{number}" for number, path in enumerate(mapping)}
-    parsed = evaluate_once(rows, _document=json.parse_object(body))
-    located = evaluate_once(parsed, **{raw[path]: json.field("_document", path) for path in mapping})
+    parsed = evaluate_once(rows, _document=json.parse_fields(body, mapping))
     readers = {path: _READERS[type_name] for path, type_name in mapping.items()}
-    read = evaluate_once(located, **{typed[p]: readers[p][0](raw[p]) for p in mapping})
+    read = evaluate_once(parsed, **{typed[p]: readers[p][0](raw[p]) for p in mapping})
 
     status, uncoerced = F.when(F.col("_document").isNull(), "malformed"), []
     for path, (_, strict_reader) in readers.items():
@@ -126,9 +126,9 @@ def check_declared(rows: DataFrame, body: str, declared: DeclaredFields) -> Data
         return leaf.value.isNotNull() & (leaf.verdict.isNull() | (leaf.verdict.policy == "admit"))
 
     fields = F.transform(
-        F.filter("_leaves", is_usable), lambda leaf: leaf.dropFields("kind", "verdict")
+        F.filter("_leaves", is_usable), lambda leaf: leaf.dropFields("kind", "again", "verdict")
     )
-    judged = evaluate_once(rows, _leaves=F.transform(json.leaves(body), judge)).select(
+    judged = evaluate_once(rows, _leaves=F.transform(leaves(body), judge)).select(
         *rows.columns,
         fields.alias("fields"),
         paths_under("reject").alias("rejected_paths"),

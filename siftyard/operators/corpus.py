@@ -6,11 +6,13 @@ are shuffled, and they are added up in each task first.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.functions.scoring import idf
+from siftyard.functions.columns import let, named
+from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.analysis import STANDARD, Analyzer
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize
@@ -32,26 +34,43 @@ class Field:
     gap: int = 0
 
     def tokens(self) -> Column:
-        """The row's tokens by position."""
+        """The row's tokens by position; an unused position holds null."""
         if not self.many:
             return self.analyzer.tokens(F.col(self.column))
-        unused = F.array_repeat(F.lit(None).cast("string"), self.gap)
+        unused = F.lit(None).cast("string")
+        # A null element takes up as many positions as an empty text would.
+        for_null = F.array_repeat(unused, F.size(self.analyzer.tokens(F.lit(""))))
+        gap = F.array_repeat(unused, self.gap)
         return F.flatten(
             F.transform(
                 self.column,
-                lambda text: F.concat(F.coalesce(self.analyzer.tokens(text), F.array()), unused),
+                lambda text: F.concat(F.coalesce(self.analyzer.tokens(text), for_null), gap),
             )
         )
 
-    def occurrences(self) -> Column:
-        """The row's ``(term, pos)`` pairs."""
-        return self.analyzer.occurrences(self.tokens())
+    def analysed(self, find: Callable[[Column], Column]) -> Column:
+        """``(length, found)``: how many positions hold a term, and ``find`` of the tokens."""
 
-    def length(self, occurrences: Column) -> Column:
-        """The number of positions that hold a term; synonyms do not lengthen a text."""
-        return F.array_size(
-            F.array_distinct(occurrences.pos) if self.analyzer.expands else occurrences
-        )
+        def describe(tokens: Column) -> Column:
+            length = self.analyzer.length(F.array_compact(tokens) if self.many else tokens)
+            return F.struct(length.alias("length"), find(tokens).alias("found"))
+
+        return let(self.tokens(), describe)
+
+
+class FieldSize(NamedTuple):
+    """The number of documents with a term in a field, and their mean length."""
+
+    documents: int
+    mean_length: float | None
+
+    def weight(self, documents_with_term: Column | int) -> Column:
+        """The idf of a term."""
+        return idf(F.lit(self.documents), F.lit(documents_with_term))
+
+    def score(self, weight: Column, frequency: Column, length: Column) -> Column:
+        """The BM25 of a term in one document."""
+        return bm25(weight, frequency, length, F.lit(self.mean_length).cast("double"))
 
 
 class Corpus:
@@ -65,40 +84,58 @@ class Corpus:
         """``(key, pos, term, token)``: each term of a field beside the token that gave it."""
         field = self.fields[name]
         table = self.rows.select(self.key, F.posexplode(field.tokens()).alias("pos", "token"))
-        table = table.withColumn("term", F.col("token"))
-        for step in field.analyzer.token_filters:
-            rewritten = step.rewrite(F.col("term"))
-            # Exploding also keeps the last filter from being copied into every step before it.
-            terms = rewritten if step.expands else F.array(rewritten)
-            table = table.withColumn("term", F.explode(terms))
+        table, steps = table.withColumn("term", F.col("token")), list(field.analyzer.token_filters)
+        while steps and not steps[0].expands:
+            table = evaluate_once(table, term=steps.pop(0).rewrite(F.col("term")))
+        if len(steps) == 1:
+            table = table.withColumn("term", F.explode(steps[0].rewrite(F.col("term"))))
+        elif steps:
+            table = table.withColumn("term", F.explode(Analyzer(steps).terms(F.array("term"))))
         return table.where(F.col("term").isNotNull()).select(self.key, "pos", "term", "token")
 
-    def postings(self, name: str, wanted: TermTest | None = None) -> DataFrame:
-        """``(key, term, tf, positions, length)`` for each distinct term, or each ``wanted`` one."""
-        field, found = self.fields[name], F.col("found")
-        kept = F.filter(found, lambda occurrence: wanted(occurrence.term)) if wanted else found
-        by_term = evaluate_once(
-            self._analysed(name), length=field.length(found), found=F.sort_array(kept)
-        )
-        opens_run = F.transform(
-            found, lambda o, i: F.when(~o.term.eqNullSafe(F.get(found, i - 1).term), i)
-        )
-
-        def posting(start: Column, run: Column) -> Column:
-            end = F.coalesce(F.get("starts", run + 1), F.size(found))
-            return F.struct(
-                found[start].term.alias("term"),
-                (end - start).alias("tf"),
-                F.transform(F.sequence(start, end - 1), lambda i: found[i].pos).alias("positions"),
-            )
-
-        runs = evaluate_once(by_term, starts=F.array_compact(opens_run))
-        return runs.select(self.key, F.inline(F.transform("starts", posting)), "length")
+    def postings(self, name: str) -> DataFrame:
+        """``(key, term, tf, positions, length)`` for each distinct term of each document."""
+        return self.entries(name).where(F.col("term").isNotNull()).drop("opens")
 
     def lengths(self, name: str) -> DataFrame:
         """``(key, length)`` for each row that has a term in the field."""
-        length = self.fields[name].length(F.col("found")).alias("length")
-        return self._analysed(name).select(self.key, length).where(F.col("length") > 0)
+        analysed = evaluate_once(self.rows, _field=self.fields[name].analysed(F.array_size))
+        return analysed.select(self.key, "_field.length").where(F.col("length") > 0)
+
+    def entries(self, name: str, wanted: TermTest | None = None) -> DataFrame:
+        """The ``postings``, or those of the ``wanted`` terms, and the lengths, from one scan.
+
+        Each document with a length has exactly one row in which ``opens`` is true. If it has no
+        wanted term, the term of that row is null.
+        """
+        field = self.fields[name]
+
+        def runs_of_terms(tokens: Column) -> Column:
+            found = field.analyzer.occurrences(tokens)
+            kept = F.filter(found, lambda occurrence: wanted(occurrence.term)) if wanted else found
+            return let(F.sort_array(kept), _runs)
+
+        documents = evaluate_once(self.rows, _field=field.analysed(runs_of_terms))
+        return (
+            documents.select(self.key, "_field.length", "_field.found.*")
+            .where(F.col("length") > 0)
+            .select("*", F.posexplode_outer("ends").alias("run", "end"))
+            .withColumn("tf", F.expr("end - coalesce(get(ends, run - 1), 0)"))
+            .select(
+                self.key,
+                F.expr("terms[end - 1] AS term"),
+                "tf",
+                F.expr("slice(places, end - tf + 1, tf) AS positions"),
+                "length",
+                F.expr("coalesce(run, 0) = 0 AS opens"),
+            )
+        )
+
+    def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
+        """A stored table of ``(key, term, tf, length)``, and the size of the whole field."""
+        entries = materialize(self.entries(name, wanted).drop("positions"))
+        size = FieldSize(*entries.where("opens").agg(F.count("*"), F.avg("length")).first())
+        return entries.where(F.col("term").isNotNull()).drop("opens"), size
 
     def term_statistics(self) -> DataFrame:
         """``(field, term, doc_freq, total_freq, field_docs, avg_length, idf)`` for all fields."""
@@ -112,25 +149,27 @@ class Corpus:
 
     def _term_counts(self, name: str) -> DataFrame:
         """Counts per term. Each document and its length are booked to its first term."""
-        listed = evaluate_once(
-            self._analysed(name),
-            length=self.fields[name].length(F.col("found")),
-            every=F.col("found.term"),
-        )
+        field, every = self.fields[name], F.col("_field.found")
         # A row lists all its terms and then its distinct ones, so one explode serves both counts.
-        entries = listed.select(
-            "length",
-            F.size("every").alias("distinct_from"),
-            F.posexplode(F.concat("every", F.array_distinct("every"))).alias("entry", "term"),
+        listed = evaluate_once(self.rows, _field=field.analysed(field.analyzer.terms)).select(
+            "_field.length",
+            F.size(every).alias("distinct_from"),
+            F.posexplode(F.concat(every, F.array_distinct(every))).alias("entry", "term"),
         )
         is_distinct, is_first = F.expr("entry >= distinct_from"), F.col("entry") == 0
-        return entries.groupBy(F.lit(name).alias("field"), "term").agg(
+        counts = listed.groupBy("term").agg(
             F.count_if(is_distinct).alias("doc_freq"),
             F.count_if(~is_distinct).alias("total_freq"),
             F.count_if(is_first).alias("documents"),
             F.sum(F.when(is_first, F.col("length"))).alias("lengths"),
         )
+        return counts.select(F.lit(name).alias("field"), "*")
+
 
-    def _analysed(self, name: str) -> DataFrame:
-        found = self.fields[name].occurrences()
-        return evaluate_once(self.rows, found=found).select(self.key, "found")
+def _runs(occurrences: Column) -> Column:
+    """Sorted occurrences as ``terms`` and ``places``, and the index at which each term ``ends``."""
+    ends = F.filter(
+        F.sequence(F.lit(1), F.size(occurrences)),
+        lambda i: ~F.get(occurrences, i).term.eqNullSafe(F.get(occurrences, i - 1).term),
+    )
+    return F.struct(*named({"terms": occurrences.term, "places": occurrences.pos, "ends": ends}))

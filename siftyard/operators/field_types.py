@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from siftyard.functions.dates import parse_day_or_time
-from siftyard.functions.json_values import leaves
+from siftyard.functions.json_leaves import leaves
 from siftyard.functions.predicates import all_of, any_of, fits_regexp, fits_wildcard, holds
 from siftyard.plans.evaluation import evaluate_once
 
@@ -15,16 +15,9 @@ from siftyard.plans.evaluation import evaluate_once
 MOST_TYPED_COLUMNS = 200
 ANY_LENGTH = 2**31 - 1
 
-_VALUE_TYPES = ("boolean", "long", "float", "date", "text")
 _COLUMN_TYPES = {"integer": "int", "long": "bigint", "float": "double", "boolean": "boolean"}
 
 
-def with_leaves(rows: DataFrame, body: str) -> DataFrame:
-    """The rows whose body is a JSON object, with its non-null ``leaves``."""
-    found = F.filter(leaves(body), lambda leaf: leaf.kind != "null")
-    return evaluate_once(rows, leaves=found).where(F.col("leaves").isNotNull())
-
-
 def infer_types(
     rows: DataFrame,
     body: str,
@@ -40,37 +33,31 @@ def infer_types(
     a switch can be a condition on the group columns. A mix of long and float is float, and any
     other mix is text.
     """
-    # One extra entry per distinct path counts the documents without a distinct aggregation.
-    once_per_path = F.transform(
-        F.array_distinct("leaves.path"),
-        lambda path: F.struct(path.alias("path"), *(F.lit(None).alias(n) for n in ("kind", "value"))),
-    )
-    entries = with_leaves(rows, body).select(*group, F.inline(F.concat("leaves", once_per_path)))
     kind, value = F.col("kind"), F.col("value")
     dates = [parse_day_or_time(value), *(F.try_to_timestamp(value, F.lit(f)) for f in date_formats)]
     value_type = (
-        F.when(~kind.eqNullSafe("string"), kind)
+        F.when(kind != "string", kind)
         .when(F.lit(detect_numbers) & fits_regexp(value, "-?[0-9]+"), "long")
         .when(F.lit(detect_numbers) & fits_regexp(value, r"-?[0-9]+\.[0-9]+"), "float")
         .when(F.lit(detect_dates) & any_of(*(date.isNotNull() for date in dates)), "date")
         .otherwise("text")
     )
-
-    def only(*types: str) -> Column:
-        return F.bool_and(F.col("type").isin(*types))
-
-    field_type = F.coalesce(
-        *(F.when(only(name), name) for name in _VALUE_TYPES),
-        F.when(only("long", "float"), "float").otherwise("text"),
+    per_type = (
+        rows.select(*group, F.inline(leaves(body)))
+        .where(kind != "null")
+        .withColumn("type", value_type)
+        .groupBy(*group, "path", "type")
+        .agg(F.count("*").alias("values"), F.count_if(~F.col("again")).alias("documents"))
     )
-    return (
-        entries.withColumn("type", value_type)
-        .groupBy(*group, "path")
-        .agg(
-            field_type.alias("field_type"),
-            F.count("type").alias("value_count"),
-            F.count_if(F.col("type").isNull()).alias("doc_count"),
-        )
+    field_type = (
+        F.when(F.count("*") == 1, F.min("type"))
+        .when(F.bool_and(F.col("type").isin("long", "float")), "float")
+        .otherwise("text")
+    )
+    return per_type.groupBy(*group, "path").agg(
+        field_type.alias("field_type"),
+        F.sum("values").alias("value_count"),
+        F.sum("documents").alias("doc_count"),
     )
 
 
@@ -116,12 +103,16 @@ class TypeRule:
 
 
 def apply_rules(rows: DataFrame, body: str, rules: Sequence[TypeRule]) -> DataFrame:
-    """Like ``with_leaves``, but each leaf also has the ``verdict`` of the first rule that fits."""
+    """The rows whose body is a JSON object, with its non-null ``leaves``.
+
+    Each leaf has the ``verdict`` of the first rule that fits it.
+    """
 
     def judge(leaf: Column) -> Column:
         return leaf.withField("verdict", F.coalesce(*(rule.verdict(leaf) for rule in rules)))
 
-    return with_leaves(rows, body).withColumn("leaves", F.transform("leaves", judge))
+    judged = F.transform(F.filter(leaves(body), lambda leaf: leaf.kind != "null"), judge)
+    return evaluate_once(rows, leaves=judged).where(F.col("leaves").isNotNull())
 
 
 def rule_usage(judged: DataFrame) -> DataFrame:
@@ -159,7 +150,9 @@ def typed_table(judged: DataFrame, rules: Sequence[TypeRule]) -> DataFrame:
         names = [rule.name for rule in rules if rule.copy_to == target]
         return F.filter("leaves", lambda leaf: leaf.verdict.rule.isin(names)).value.alias(target)
 
-    left_over = F.transform(F.filter("leaves", is_left_over), lambda leaf: leaf.dropFields("verdict"))
+    left_over = F.transform(
+        F.filter("leaves", is_left_over), lambda leaf: leaf.dropFields("again", "verdict")
+    )
     return judged.select(
         "*",
         *([F.struct(*map(values_of, columns)).alias("fields")] if columns else []),
@@ -170,12 +163,8 @@ def typed_table(judged: DataFrame, rules: Sequence[TypeRule]) -> DataFrame:
 
 def _commonest_paths(judged: DataFrame) -> list[Row]:
     """``(path, mapped_type, many)``. Names in a schema ignore case, so one spelling is chosen."""
-    in_order = evaluate_once(judged, leaves=F.sort_array("leaves"))
-    repeats = F.transform(
-        "leaves", lambda leaf, i: leaf.withField("again", F.get("leaves", i - 1).path == leaf.path)
-    )
     paths = (
-        in_order.select(F.inline(repeats))
+        judged.select(F.inline("leaves"))
         .groupBy("path")
         .agg(
             F.mode("verdict.mapped_type", deterministic=True).alias("mapped_type"),

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import total
 from siftyard.functions.edit_distance import automatic_edits, edit_distance, may_be_within
 from siftyard.functions.predicates import all_of, any_of
-from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.requests import answer_each
 from siftyard.operators.search import Operator, Query, analyse_queries
-from siftyard.operators.stored_index import Searchable, field_size
+from siftyard.operators.stored_index import Searchable
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
 from siftyard.plans.skew import lookup
@@ -53,18 +52,18 @@ def fuzzy_search(source: Searchable, queries: Mapping[str, FuzzyQuery]) -> DataF
         query = queries[name]
         for terms in slots.values():
             allowed = [(term, query.edits_for(term), query.swaps) for term in terms]
-            near_tests += allowed
+            near_tests += [(term, edits) for term, edits, _ in allowed]
             words_of[name].append(word := f"_word_{len(distances)}")
             distances[word] = F.array_min(F.array(*(edit_distance("term", *a) for a in allowed)))
 
-    def is_near(term: Column) -> Column:
-        return any_of(*(may_be_within(term, *allowed[:2]) for allowed in dict.fromkeys(near_tests)))
+    def may_be_near(term: Column) -> Column:
+        return any_of(*(may_be_within(term, *allowed) for allowed in dict.fromkeys(near_tests)))
 
-    documents, mean_length = map(F.lit, field_size(source, field))
-    near = materialize(source.postings(field, is_near).drop("positions"))
-    weight = idf(documents, F.col("count"))
-    vocabulary = evaluate_once(near.groupBy("term").count(), weight=weight, **distances)
-    score = bm25(F.col("weight"), F.col("tf"), F.col("length"), mean_length)
+    near, size = source.frequencies(field, may_be_near)
+    counted = near.groupBy("term").agg(size.weight(F.count("*")).alias("weight"))
+    is_near = any_of(*(F.col(word).isNotNull() for word in distances))
+    vocabulary = materialize(evaluate_once(counted, **distances).where(is_near))
+    score = size.score(F.col("weight"), F.col("tf"), F.col("length"))
     per_document = (
         lookup(near, vocabulary, "term", spread_by=source.key)
         .groupBy(source.key)

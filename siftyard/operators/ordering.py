@@ -1,203 +1,157 @@
 """Exact numbering, running totals, tiles and quantiles without sorting a group in one task.
 
 A window function sends each of its groups, or the whole table if it has none, to a single task.
-These operators instead cut the sort order into ranges at sampled keys, work inside the ranges in
-parallel and carry one value per range across the cuts. The sample only balances the work: results
-are exact. The cuts are fixed as literals, so a retried task sees the same ranges.
-
-The input is read several times; ``materialize`` it first if it is costly. Orders are ascending
-with nulls first, unless wrapped in ``descending`` or ``nulls_last``.
+These operators instead cut the order into pieces, work inside the pieces in parallel and carry one
+value per piece across the cuts.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from siftyard.functions.columns import ColumnOrName, as_column, let, total
-from siftyard.functions.predicates import none_of
-from siftyard.plans.evaluation import evaluate_once, union_all
-from siftyard.session import shuffle_partitions
-
-ROWS_PER_RANGE = 1_000_000
-# Bounds everything that is collected or broadcast here.
-MAX_RANGES = 32_768
-_SAMPLED_PER_RANGE = 16
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-Order = Sequence[ColumnOrName]
 
+from siftyard.functions.columns import ColumnOrName, total
+from siftyard.plans.scratch import materialize
 
-def nulls_last(value: ColumnOrName) -> Column:
-    """A sort key for ascending order with nulls at the end."""
-    return _sort_key([as_column(value).isNull(), value])
+# A running aggregate gives one task at most this many positions of a group.
+BLOCK_SIZE = 1 << 16
 
+# Values are counted in bands about 0.1% wide. Magnitudes beyond e to the 45th share the outermost
+# bands, so there are never more than 90,000 bands, and for salaries a thousand or two.
+_BANDS_PER_LOG, _LARGEST_LOG = 1_000, 45
 
-def descending(number: ColumnOrName) -> Column:
-    """A sort key for descending order of a number, with nulls at the end."""
-    return nulls_last(-as_column(number))
 
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[ColumnOrName], group: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1. Rows that tie are numbered in any order.
 
-def number_rows(rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1. The order must have no ties within a group."""
-    counted = sum_before(rows, name, F.lit(1), order, group)
-    return counted.withColumn(name, F.col(name) + 1)
+    The rows are sorted across the cluster and stored, so the numbers stay the same however often
+    the result is read. Each task numbers its own range, which is then shifted by those before it.
+    """
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    stored = materialize(
+        in_order.withColumns(
+            {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+        )
+    )
+    one_row_per_task = stored.groupBy("_range").agg(F.min("_number"), F.count("*")).collect()
+    shifts, passed = {0: 0}, 0
+    for task, first, size in sorted(one_row_per_task):
+        shifts[task], passed = passed + 1 - first, passed + size
+    listed = ", ".join(f"{shifts.get(task, 0)}L" for task in range(max(shifts) + 1))
+    numbered = stored.withColumn("_number", F.expr(f"_number + array({listed})[_range]"))
+    if group:
+        counted = sum_before(numbered, "_before", F.lit(1), "_number", group)
+        numbered = counted.withColumn("_number", F.col("_before") + 1)
+    return numbered.select(*rows.columns, F.col("_number").alias(name))
 
 
 def sum_before(
-    rows: DataFrame, name: str, value: Column, order: Order, group: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, position: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group; 0 without any."""
-    return _aggregate_before(rows, name, F.sum, lambda *parts: total(parts), value, order, group)
+    """Add the sum of ``value`` over the earlier rows of the group; 0 without any.
+
+    ``position`` is a whole number without ties in a group, such as one from ``number_rows``.
+    """
+    return _before(rows, name, F.sum, lambda *parts: total(parts), value, position, group)
 
 
 def max_before(
-    rows: DataFrame, name: str, value: Column, order: Order, group: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, position: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of the group; null without any."""
-    return _aggregate_before(rows, name, F.max, F.greatest, value, order, group)
+    """Like ``sum_before``, but the greatest ``value``; null without any."""
+    return _before(rows, name, F.max, F.greatest, value, position, group)
 
 
-def equal_count_tiles(rows: DataFrame, name: str, order: Order, tiles: int) -> DataFrame:
+def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: int) -> DataFrame:
     """SQL's ``ntile`` over the whole table: tiles of equal size, the earlier ones one row larger.
 
-    Rows that tie in the order must be copies of each other. The added column ``copies`` says how
-    many input rows an output row stands for. It is 1, except where copies straddle a tile edge and
-    come out as one row per tile. Only the keys next to an edge are ever shuffled.
+    The order is ascending with nulls first, and begins with a number or a time. A count of that
+    column settles the tile of nearly every row, and only the rows close to an edge are sorted.
     """
-    key, count = _sort_key(order), rows.count()
-    edges = [tile * (count // tiles) + min(tile, count % tiles) for tile in range(tiles + 1)]
-    openers = _runs_at(rows, key, count, [edge for edge in edges[1:] if edge < count])
-    straddling = {run.start: run for edge, run in zip(edges[1:], openers) if run.start < edge}
-    tile = total((key >= run.key).cast("int") for run in openers) + 1
-    whole = rows.where(none_of(*(key == run.key for run in straddling.values())))
-    parts = [whole.withColumns({name: tile, "copies": F.lit(1).cast("long")})]
-    for run in straddling.values():
-        overlaps = [min(run.end, end) - max(run.start, start) for start, end in pairwise(edges)]
-        shares = [
-            F.struct(F.lit(number).alias(name), F.lit(copies).cast("long").alias("copies"))
-            for number, copies in enumerate(overlaps, 1)
-            if copies > 0
-        ]
-        parts.append(rows.where(key == run.key).limit(1).select("*", F.inline(F.array(*shares))))
-    return union_all(parts)
-
-
-def quantile_bins(rows: DataFrame, value: ColumnOrName, bins: int) -> Column:
-    """Each row's bin, from 1, between the exact interpolated quantiles of ``value``.
+    bands = _Bands(rows, order[0])
+    size, larger = divmod(bands.count, tiles)
+    edges = [tile * size + min(tile, larger) for tile in range(1, min(tiles, bands.count))]
+    edge_bands = [bands.holding(edge) for edge in edges]
+    settled = rows.where(~bands.band.isin(edge_bands)).withColumn(name, _bin(bands.band, edge_bands))
+    close = bands.place_rows(rows, order, edge_bands)
+    return settled.union(close.select(*rows.columns, _bin(F.col("_place"), edges)))
+
+
+def quantile_bins(rows: DataFrame, value: str, bins: int) -> Column:
+    """Each row's bin, from 1, between the exact interpolated quantiles of a numeric column.
 
     Bins include their upper edge, equal values share a bin and nulls have none. An interpolated
     edge lies before the next greater value, so comparing with the value below it is the same.
     """
-    present = as_column(value).isNotNull()
-    key, values = _sort_key([value]), rows.where(present)
-    count = values.count()
-    places = [edge * (count - 1) // bins for edge in range(1, bins)] if count else []
-    passed = ((key > run.key).cast("int") for run in _runs_at(values, key, count, places))
-    return F.when(present, total(passed) + 1)
-
-
-@dataclass(frozen=True)
-class _Run:
-    """The rows with one key: they fill the places from ``start`` to before ``end``."""
-
-    key: Column
-    start: int
-    end: int
-
-
-def _runs_at(rows: DataFrame, key: Column, count: int, places: Sequence[int]) -> list[_Run]:
-    """The run at each of the given places, from 0, of the sorted rows."""
-    if not places:
-        return []
-    keys = rows.select(key.alias("key"), _range_number(rows, key, count).alias("range"))
-    range_starts, seen = {}, 0
-    for number, size in sorted(keys.groupBy("range").count().collect()):
-        if any(seen <= place < seen + size for place in places):
-            range_starts[number] = seen
-        seen += size
-    range_start = F.coalesce(*(F.when(keys["range"] == n, at) for n, at in range_starts.items()))
-    end = range_start + F.sum("count").over(Window.partitionBy("range").orderBy("key"))
-    found = (
-        keys.where(keys["range"].isin(list(range_starts)))
-        .groupBy("range", "key")
-        .count()
-        .withColumn("end", end)
-        .withColumn("start", F.col("end") - F.col("count"))
-        .where(F.exists(F.lit(list(places)), lambda at: at.between(F.col("start"), F.col("end") - 1)))
-        .select(F.to_json("key", _EXACT_TIMES), "start", "end")
-    )
-    key_type = keys.schema["key"].dataType
-    runs = [_Run(_literal(text, key_type), start, end) for text, start, end in found.collect()]
-    return [next(run for run in runs if run.start <= place < run.end) for place in places]
+    present = F.col(value).isNotNull()
+    values = rows.select(value).where(present)
+    bands = _Bands(values, value)
+    below = [edge * (bands.count - 1) // bins for edge in range(1, bins)] if bands.count else []
+    close = bands.place_rows(values, [value], [bands.holding(index) for index in below])
+    index = F.col("_place") - 1
+    value_at = dict(close.where(index.isin(below)).select(index, value).collect())
+    return F.when(present, _bin(F.col(value), [value_at[index] for index in below]))
+
+
+class _Bands:
+    """A table's row counts in narrow, ascending bands of a numeric column, with nulls lowest."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        value = F.nanvl(F.col(column).cast("double"), F.lit(float("inf")))
+        logarithm = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LARGEST_LOG))
+        self.band = F.floor(F.coalesce(logarithm, F.lit(-_LARGEST_LOG - 1)) * _BANDS_PER_LOG)
+        self._sizes = dict(sorted(rows.groupBy(self.band).count().collect()))
+        *starts, self.count = accumulate(self._sizes.values(), initial=0)
+        self._starts = dict(zip(self._sizes, starts))
+
+    def holding(self, index: int) -> int:
+        """The band of the row that has ``index`` rows before it."""
+        return list(self._starts)[bisect_right(list(self._starts.values()), index) - 1]
+
+    def place_rows(self, rows: DataFrame, order: Sequence[str], bands: Sequence[int]) -> DataFrame:
+        """The rows of some bands, each with its ``_place``, from 1, in the whole table."""
+        chosen = sorted(set(bands))
+        numbered = number_rows(rows.where(self.band.isin(chosen)), "_place", order)
+        numbered_before = accumulate((self._sizes[band] for band in chosen), initial=0)
+        left_out = total(
+            F.when(self.band == band, self._starts[band] - before)
+            for band, before in zip(chosen, numbered_before)
+        )
+        return numbered.withColumn("_place", F.col("_place") + left_out)
+
+
+def _bin(value: Column, edges: Sequence) -> Column:
+    """One plus the number of edges that the value exceeds."""
+    return total((value > edge).cast("int") for edge in edges) + 1
 
 
-def _aggregate_before(
+def _before(
     rows: DataFrame,
     name: str,
-    aggregate: Callable[[Column], Column],
+    aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
     value: Column,
-    order: Order,
+    position: str,
     group: Sequence[str],
 ) -> DataFrame:
-    key = _sort_key([*group, *order])
-    ranged = evaluate_once(rows, _range=_range_number(rows, key, rows.count()))
+    # Inside a struct, null group values join like any others.
+    piece = {"_block": F.expr(f"`{position}` DIV {BLOCK_SIZE}"), "_group": F.struct(*group)}
+    blocked = rows.withColumns(piece)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(*earlier)
-    piece = _sort_key(["_range", *group])
-    # Only a range's first group can have begun before it, so at most one row per range is left.
+    earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*piece).orderBy(position).rowsBetween(*earlier)
     carried = (
-        ranged.groupBy("_range", *group)
+        blocked.groupBy(*piece)
         .agg(aggregate(value).alias("_part"))
-        .select(piece.alias("_piece"), aggregate("_part").over(earlier_ranges).alias("_carried"))
+        .select(*piece, aggregate("_part").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        ranged.withColumn(name, aggregate(value).over(earlier_rows))
-        .join(F.broadcast(carried), piece == F.col("_piece"), "left")
-        .withColumn(name, combine(F.col("_carried"), F.col(name)))
-        .drop("_range", "_piece", "_carried")
-    )
-
-
-def _range_number(rows: DataFrame, key: Column, count: int) -> Column:
-    """A number that never falls as the key rises and that splits the rows about evenly."""
-    wanted = max(4 * shuffle_partitions(rows.sparkSession), count // ROWS_PER_RANGE)
-    fraction = min(1.0, min(wanted, MAX_RANGES) * _SAMPLED_PER_RANGE / max(count, 1))
-    sample = F.sort_array(F.collect_list("key"))
-    spaced = F.filter(sample, lambda _, index: (index + 1) % _SAMPLED_PER_RANGE == 0)
-    found = (
-        rows.select(key.alias("key"))
-        .sample(fraction, seed=0)
-        .agg(F.slice(spaced, 1, MAX_RANGES - 1).alias("cuts"))
+        blocked.withColumn("_own", aggregate(value).over(earlier_rows))
+        .join(carried, list(piece), "left")
+        .select(*rows.columns, combine(F.col("_carried"), F.col("_own")).alias(name))
     )
-    text, size = found.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    cuts = _literal(text, found.schema["cuts"].dataType)
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length() or 1))])
-
-    def binary_search(sought: Column) -> Column:
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(
-                F.try_element_at(cuts, passed + stride) <= sought, passed + stride
-            ).otherwise(passed),
-        )
-
-    return let(key, binary_search)
-
-
-def _sort_key(order: Order) -> Column:
-    return F.struct(*(as_column(part).alias(f"part_{i}") for i, part in enumerate(order)))
-
-
-def _literal(json_text: str, data_type: DataType) -> Column:
-    return F.from_json(F.lit(json_text), data_type, _EXACT_TIMES)

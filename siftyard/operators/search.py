@@ -11,7 +11,8 @@ Statistics are per field and cover all documents with a term in it, whatever is
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,11 @@ from siftyard.functions.columns import ColumnOrName, let, named, total
 from siftyard.functions.numbers import array_sum
 from siftyard.functions.phrases import PhraseWord, phrase_distances
 from siftyard.functions.predicates import all_of, any_of
-from siftyard.functions.scoring import best_of, bm25, idf
+from siftyard.functions.scoring import best_of
 from siftyard.functions.text import mark_words
 from siftyard.operators.analysis import STANDARD, Analyzer
-from siftyard.operators.corpus import Corpus
-from siftyard.operators.stored_index import Searchable, StoredIndex, field_size
+from siftyard.operators.corpus import Corpus, FieldSize
+from siftyard.operators.stored_index import Searchable, StoredIndex
 from siftyard.plans.evaluation import evaluate_constants, evaluate_once
 from siftyard.plans.scratch import materialize
 
@@ -56,7 +57,7 @@ class Evidence:
     positions: Mapping[str, Column]
     weights: Mapping[str, Column]
     length: Column
-    mean_length: Column
+    size: FieldSize
 
     def matches(self, operator: Operator = "or") -> Column:
         """Whether the field holds any, or all, of the query's words."""
@@ -95,7 +96,7 @@ class Evidence:
         return let(frequency, lambda found: F.when(found > 0, self._bm25(weight, found)))
 
     def _bm25(self, weight: Column, frequency: Column) -> Column:
-        return bm25(weight, frequency, self.length, self.mean_length)
+        return self.size.score(weight, frequency, self.length)
 
     def _positions_of_any(self, terms: Sequence[str]) -> Column:
         if len(terms) == 1:
@@ -141,21 +142,21 @@ def find(
         raise ValueError("an index holds only terms; join the found rows to the table instead")
     else:
         rows = _read_postings(source, layout, lengths)
-        sizes = {field: map(F.lit, field_size(source, field)) for field in layout}
+        sizes = {field: map(F.lit, size) for field, size in source.sizes().items()}
     figures = rows.agg(
         *(F.struct(*sizes[field]).alias(length) for field, length in lengths.items()),
         *(F.count(at).alias(at) for columns in layout.values() for at in columns.values()),
     ).first()
 
     def evidence(name: str, field: str) -> Evidence:
-        documents, mean_length = figures[lengths[field]]
+        size = FieldSize(*figures[lengths[field]])
         columns = {term: layout[field][term] for terms in slots[name].values() for term in terms}
         return Evidence(
             slots[name],
             {term: F.col(at) for term, at in columns.items()},
-            {term: idf(F.lit(documents), F.lit(figures[at])) for term, at in columns.items()},
+            {term: size.weight(figures[at]) for term, at in columns.items()},
             F.col(lengths[field]),
-            F.lit(mean_length).cast("double"),
+            size,
         )
 
     return Found(
@@ -179,10 +180,7 @@ def highlight(
     """
     slots = _analyse(rows.sparkSession, [(analyzer, query)])[0]
     sought = sorted({term for terms in slots.values() for term in terms})
-    narrowed = analyzer.narrowed(sought)
-    marked = mark_words(
-        text, lambda word: F.exists(narrowed.terms(word), lambda t: t.isin(sought)), before, after
-    )
+    marked = mark_words(text, lambda word: analyzer.gives(word, sought), before, after)
     return evaluate_once(rows, _marked=marked).select(
         *rows.columns, "_marked.hits", F.col("_marked.text").alias("highlighted")
     )
@@ -211,12 +209,10 @@ def _scan_texts(
     """One slim row per document. Of those without a sought term only the lengths are stored."""
     analysed, noted = {}, {}
     for name, columns in layout.items():
-        field = corpus.fields[name]
-        field = replace(field, analyzer=field.analyzer.narrowed(columns))
-        analysed[f"_found{lengths[name]}"] = field.occurrences()
-        found = F.col(f"_found{lengths[name]}")
-        noted[lengths[name]] = F.nullif(field.length(found), F.lit(0))
-        noted |= {at: _positions_of(found, term) for term, at in columns.items()}
+        field, label = corpus.fields[name], f"_field_{len(analysed)}"
+        analysed[label] = field.analysed(partial(field.analyzer.occurrences_of, sought=columns))
+        noted[lengths[name]] = F.nullif(F.col(label).length, F.lit(0))
+        noted |= {at: _positions_of(F.col(label).found, term) for term, at in columns.items()}
     sought = (F.col(at).isNotNull() for columns in layout.values() for at in columns.values())
     considered = any_of(F.lit(every_row), *sought)
     identity = {name: F.when(considered, F.col(name)) for name in (corpus.key, *keep)}

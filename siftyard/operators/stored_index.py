@@ -6,17 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.operators.corpus import Corpus, Field, TermTest
+from siftyard.operators.corpus import Corpus, Field, FieldSize, TermTest
 from siftyard.operators.requests import label_results
 from siftyard.sources.tables import write_table
 
+_SIZES = "field string, documents bigint, mean_length double"
+
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """Two Parquet tables under ``folder``: ``postings`` and ``lengths``.
+    """Three Parquet tables under ``folder``: ``postings``, ``lengths`` and ``sizes``.
 
-    Each file covers the documents of one input split, sorted by field and term. Building the
-    postings thus takes no shuffle, a common term is spread over all files, and Parquet's
+    Each postings file covers one field of the documents of one input split, sorted by term.
+    Building them thus takes no shuffle, a common term is spread over all files, and Parquet's
     statistics let a search skip to the pages of its own terms. ``fields`` must be those that the
     index was built with, since queries are analysed by them.
     """
@@ -29,17 +31,23 @@ class StoredIndex:
     @classmethod
     def build(cls, corpus: Corpus, folder: str) -> "StoredIndex":
         """Index all fields of the corpus, replacing any earlier index in the folder."""
-        postings = label_results({name: corpus.postings(name) for name in corpus.fields}, "field")
-        stored = write_table(postings.sortWithinPartitions("field", "term"), f"{folder}/postings")
-        write_table(stored.select("field", corpus.key, "length").distinct(), f"{folder}/lengths")
+        fields = {name: corpus.entries(name).sortWithinPartitions("term") for name in corpus.fields}
+        postings = write_table(label_results(fields, "field"), f"{folder}/postings")
+        lengths = postings.where("opens").select("field", corpus.key, "length")
+        sizes = (
+            write_table(lengths, f"{folder}/lengths")
+            .groupBy("field")
+            .agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length"))
+        )
+        write_table(sizes, f"{folder}/sizes")
         return cls(corpus.spark, folder, corpus.key, corpus.fields)
 
     def all_postings(self) -> DataFrame:
         """``(field, key, term, tf, positions, length)``."""
-        return self.spark.read.parquet(f"{self.folder}/postings")
+        return self.spark.read.parquet(f"{self.folder}/postings").drop("opens")
 
     def postings(self, name: str, wanted: TermTest | None = None) -> DataFrame:
-        """The same rows as ``Corpus.postings``."""
+        """The same rows as ``Corpus.postings``, or those of the ``wanted`` terms."""
         rows = self.all_postings().where(F.col("field") == name).drop("field")
         return rows.where(wanted(F.col("term"))) if wanted else rows
 
@@ -48,10 +56,15 @@ class StoredIndex:
         rows = self.spark.read.parquet(f"{self.folder}/lengths")
         return rows.where(F.col("field") == name).drop("field")
 
+    def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
+        """The same as ``Corpus.frequencies``."""
+        return self.postings(name, wanted).drop("positions"), self.sizes()[name]
 
-Searchable = Corpus | StoredIndex
+    def sizes(self) -> dict[str, FieldSize]:
+        """The size of each field."""
+        stored = self.spark.read.schema(_SIZES).parquet(f"{self.folder}/sizes").collect()
+        empty = dict.fromkeys(self.fields, FieldSize(0, None))
+        return empty | {name: FieldSize(*size) for name, *size in stored}
 
 
-def field_size(source: Searchable, name: str) -> tuple[int, float | None]:
-    """The number of documents with a term in the field, and their mean length."""
-    return tuple(source.lengths(name).agg(F.count("*"), F.avg("length")).first())
+Searchable = Corpus | StoredIndex

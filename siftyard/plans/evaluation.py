@@ -13,6 +13,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer pushes a filter below a projection by copying the projected expressions into it,
     which would parse a document once per condition. It cannot do so past a generator.
     """
+    if not columns:
+        return rows
     computed = rows.withColumns(columns)
     others = [f"`{name}`" for name in rows.columns if name not in columns]
     return computed.select(*others, F.inline(F.array(F.struct(*columns))))

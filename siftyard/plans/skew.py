@@ -1,11 +1,12 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import ColumnOrName
+from siftyard.plans.sizes import fits_broadcast
 from siftyard.session import shuffle_partitions
 
 # No more keys than this are ever collected and salted, whatever the table's size.
@@ -31,20 +32,23 @@ def lookup(
     *,
     spread_by: ColumnOrName,
     how: str = "inner",
-    hot: Sequence | None = None,
+    find_hot: Callable[[], Sequence] | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with few rows per key, salting the hot keys.
+    """Join many ``rows`` to a ``table`` with few rows per key, however unevenly the keys occur.
 
-    Rows with a hot key, or with none, are dealt out over the tasks by a hash of ``spread_by``, and
-    only the table's rows for those keys are copied. The salt depends on the data alone, so a
-    retried task deals alike. Spark still broadcasts the table if it measures it to be small.
+    A table within the session's broadcast limit is broadcast. Otherwise rows with a hot key, or
+    with none, are dealt out over the tasks by a hash of ``spread_by``, and only the table's rows
+    for those keys are copied. The salt depends on the data alone, so a retried task deals alike.
 
-    Finding the hot keys takes a pass over ``rows``; give ``hot`` if there is a cheaper way.
+    Finding the hot keys takes a pass over ``rows``; give ``find_hot`` if there is a cheaper way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the table's copied rows")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
     key, tasks = F.col(on), shuffle_partitions(rows.sparkSession)
-    salts = F.when(key.isin(list(hot_keys(rows, on) if hot is None else hot)), tasks).otherwise(1)
+    hot = find_hot() if find_hot else hot_keys(rows, on)
+    salts = F.when(key.isin(list(hot)), tasks).otherwise(1)
     salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), tasks).otherwise(salts)).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")

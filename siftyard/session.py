@@ -1,7 +1,11 @@
 """The Spark session that the command line uses. The library works in any other session too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -20,4 +24,15 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def configured(spark: SparkSession, option: str, value: str | int) -> Iterator[None]:
+    """Set a session option for the length of a block."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)

@@ -4,24 +4,20 @@ An action looks like ``{"update": {"_index": "products", "_id": 7, "if_seq_no":
 a document line too. Nothing here needs a file to fit into one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftyard.functions.json_values import (
-    as_long,
-    as_text,
-    coerce_long,
-    member,
-    members,
-    parse_object,
-)
+from siftyard.functions.json_values import as_long, as_text, coerce_long, is_object, parse_object
 from siftyard.functions.predicates import none_of
-from siftyard.operators.ordering import number_rows, sum_before
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
 from siftyard.sources.files import depth
 
 OPERATIONS = ("index", "create", "update", "delete")
+# A file's lines are paired in blocks of this many, so that a large file is shared among tasks.
+LINES_PER_BLOCK = 16_384
+
+_ACTION = "map<string, struct<_id: variant, _index: variant, if_seq_no: variant>>"
 
 
 def read_bulk_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +37,14 @@ def read_bulk_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     split = ["file_path", "file_block_start"]
     entry = F.split(F.parse_url("file_path", F.lit("PATH")), "/")[depth(spark, folder) + 1]
-    splits = (
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*split))
+    shifts = materialize(
         lines.groupBy(split)
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+        .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
         .withColumn("file_name", F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))))
+        .select(*split, "file_name", (last_line_no - F.col("last_row")).alias("shift"))
     )
-    offsets = sum_before(materialize(splits), "before", F.col("lines"), split, ["file_name"])
-    line_no = F.col("before") + F.col("row") - F.col("first_row") + 1
-    return lines.join(offsets, split).select("file_name", line_no.alias("line_no"), "line")
+    return lines.join(shifts, split).selectExpr("file_name", "row + shift AS line_no", "line")
 
 
 def parse_bulk_lines(lines: DataFrame, default_table: str) -> DataFrame:
@@ -59,36 +55,58 @@ def parse_bulk_lines(lines: DataFrame, default_table: str) -> DataFrame:
     bad_action, bad_document or ok. Only ok rows have ``op``, ``target_table``, ``id`` and, if the
     action states it, ``if_seq_no``.
     """
-    content = lines.where(F.col("line").rlike(r"(?U)\S"))
-    numbered = number_rows(content, "place", ["line_no"], ["file_name"])
-    is_action = F.col("place") % 2 == 1
-    pairs = numbered.groupBy("file_name", F.expr("(place + 1) DIV 2 AS action_no")).agg(
-        F.min("line_no").alias("line_no"),
-        F.max(F.when(is_action, F.col("line"))).alias("action"),
-        F.max(F.when(~is_action, F.col("line"))).alias("document"),
-    )
+    pairs = _pair_up(lines.where(F.col("line").rlike(r"(?U)\S")))
     parsed = evaluate_once(
-        pairs,
-        verbs=F.map_entries(members(parse_object("action"))),
-        has_object=parse_object("document").isNotNull(),
+        pairs, verbs=F.map_entries(parse_object("action", _ACTION)), sound=is_object("document")
     )
     verb = F.when(F.size("verbs") == 1, F.get("verbs", 0))
-    key = coerce_long(member(verb.value, "_id"))
+    details = {
+        "op": verb.key,
+        "target_table": F.coalesce(as_text(verb.value["_index"]), F.lit(default_table)),
+        "id": coerce_long(verb.value["_id"]),
+        "if_seq_no": as_long(verb.value["if_seq_no"]),
+    }
     status = (
         F.when(F.col("document").isNull(), "unpaired")
-        .when(none_of(verb.key.isin(*OPERATIONS) & key.isNotNull()), "bad_action")
-        .when(~F.col("has_object"), "bad_document")
+        .when(none_of(F.col("op").isin(*OPERATIONS) & F.col("id").isNotNull()), "bad_action")
+        .when(~F.col("sound"), "bad_document")
         .otherwise("ok")
     )
-    details = {
-        "op": verb.key,
-        "target_table": F.coalesce(as_text(member(verb.value, "_index")), F.lit(default_table)),
-        "id": key,
-        "if_seq_no": as_long(member(verb.value, "if_seq_no")),
-    }
-    is_ok = F.col("status") == "ok"
+    if_ok = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in details)
+    judged = evaluate_once(parsed, **details).withColumn("status", status)
+    return judged.select(*pairs.columns, "status", *if_ok)
+
+
+def _pair_up(lines: DataFrame) -> DataFrame:
+    """Every other line with the one after it.
+
+    All that a block needs from the rest of its file is how many lines came before it, and the
+    first line of the next block.
+    """
+    block = ["file_name", "block"]
+    blocked = lines.withColumn("block", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    surroundings = (
+        blocked.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.min_by("line", "line_no").alias("first_line"))
+        .select(
+            *block,
+            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
+            F.lead("first_line").over(in_file).alias("line_after"),
+        )
+    )
+    in_block = Window.partitionBy(*block).orderBy("line_no")
     return (
-        evaluate_once(parsed, status=status)
-        .withColumns({name: F.when(is_ok, value) for name, value in details.items()})
-        .drop("verbs", "has_object")
+        blocked.withColumns(
+            {"place": F.row_number().over(in_block), "next_line": F.lead("line").over(in_block)}
+        )
+        .join(surroundings, block)
+        .where("(lines_before + place) % 2 = 1")
+        .selectExpr(
+            "file_name",
+            "line_no",
+            "(lines_before + place + 1) DIV 2 AS action_no",
+            "line AS action",
+            "coalesce(next_line, line_after) AS document",
+        )
     )

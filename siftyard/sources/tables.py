@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 from siftyard.session import shuffle_partitions
 
 _SPLIT = 128 * 1024 * 1024
+# Readers load thousands of rows at once, but never more than a row group. Small groups therefore
+# keep rows of up to megabytes from filling their memory.
+_FOR_LARGE_ROWS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+}
 
 SCHEMAS = {
     "employee_records": """
@@ -81,10 +88,16 @@ def stream_table(
 
 
 def write_table(
-    rows: DataFrame, folder: str, *, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    *,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    large_rows: bool = False,
 ) -> DataFrame:
     """Write Parquet and return the table as it is then stored."""
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.options(**(_FOR_LARGE_ROWS if large_rows else {}))
+    writer.mode(mode).partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(rows.columns) if partition_by else stored
 

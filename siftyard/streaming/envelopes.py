@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from siftyard.functions.json_values import elements, member, parse_object
+from siftyard.functions.json_values import STRICT_SYNTAX, elements, parse_fields
 from siftyard.operators.packing import pack_json
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.sources.tables import SCHEMAS, as_struct
@@ -63,9 +63,7 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
                           records:array<{record.simpleString()}>>"""
     # The parser reaches the last field only if the payload is one well-formed JSON value.
     framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"well_formed":true}'))
-    parsed = F.from_json(
-        framed, f"envelope {envelope}, well_formed boolean", {"allowSingleQuotes": "false"}
-    )
+    parsed = F.from_json(framed, f"envelope {envelope}, well_formed boolean", STRICT_SYNTAX)
     records = F.when(
         F.col("parsed.well_formed"),
         F.coalesce("parsed.envelope.records", _parse_one_by_one(record)),
@@ -92,7 +90,7 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
 
 def _parse_one_by_one(record: StructType) -> Column:
     """The slower way, for arrays that the typed parser gives up on because of a stray element."""
-    found = elements(member(parse_object("payload"), "records"))
+    found = elements(parse_fields("payload", ["records"]).records)
     return F.transform(found, lambda element: F.from_json(F.to_json(element), record))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftyard.sources.files import matching, size_in_bytes
-from siftyard.sources.tables import empty_table
+from siftyard.sources.tables import as_struct, empty_table
 
-# The table is rewritten once the changes beside it have grown to this share of its size.
-_REWRITE_AT_SHARE = 0.25
+# The table is rewritten once the changes beside it reach this share of its size, or this number.
+_REWRITE_AT_SHARE, _MOST_PENDING = 0.25, 100
 
 
 @dataclass(frozen=True)
@@ -18,10 +18,10 @@ class MergedTable:
     """One row per key, kept current without rewriting the whole table for every micro-batch.
 
     ``reduce`` brings any rows down to one per key and must give the same answer however they are
-    grouped or ordered. A batch is reduced and stored beside the last full copy, and readers see
-    the two merged. A new full copy is written only when enough has changed to pay for it, so the
-    work per batch follows the size of the batch. Every step is a folder that counts only once it
-    is complete, and old steps are left to the retention rules of the store.
+    grouped or ordered. A batch is stored beside the last full copy, and readers see the two merged.
+    A new full copy is written only when enough has changed to pay for it, so the work per batch
+    follows the size of the batch. Every step is a folder that counts only once it is complete, and
+    old steps are left to the retention rules of the store.
     """
 
     spark: SparkSession
@@ -37,21 +37,24 @@ class MergedTable:
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Merge one micro-batch. Replaying a batch changes nothing."""
         step, live = batch_no + 1, self._live_steps()
-        if not live:
-            self._write(self.reduce(changes), step, "full")
-        elif step > int(live[-1].rsplit("-", 2)[1]):
-            self._write(self.reduce(changes), step, "changes")
-            full, *pending = (size_in_bytes(self.spark, path) for path in self._live_steps())
-            if sum(pending) >= full * _REWRITE_AT_SHARE:
-                self._write(self.read(), step, "full")
+        if live and step <= int(live[-1].rsplit("-", 2)[1]):
+            return
+        changes = changes.select(as_struct(self.schema).names)
+        sizes = [size_in_bytes(self.spark, path) for path in live]
+        if live and len(live) <= _MOST_PENDING and sum(sizes[1:]) < sizes[0] * _REWRITE_AT_SHARE:
+            self._write(changes, step, "changes")
+        else:
+            self._write(self.reduce(self._stored(live).union(changes)), step, "full")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_steps()
-        if not live:
+        return self.reduce(self._stored(live)) if len(live) > 1 else self._stored(live)
+
+    def _stored(self, steps: list[str]) -> DataFrame:
+        if not steps:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*live)
-        return rows if len(live) == 1 else self.reduce(rows)
+        return self.spark.read.schema(self.schema).parquet(*steps)
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/step-{step:012d}-{kind}")

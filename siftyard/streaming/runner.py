@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from siftyard.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from siftyard.sources.files import exists, touch
 from siftyard.sources.snapshots import SnapshotTable
 from siftyard.sources.tables import as_struct, empty_table
@@ -23,11 +24,15 @@ class StreamSettings:
     continues from there. Each output folder belongs to one checkpoint. ``start`` applies only to
     the very first run. With an ``interval`` such as "10 seconds" the job runs until it is stopped;
     without one it handles what has arrived and ends.
+
+    Running totals are added up in each task before they reach their state, which therefore needs
+    far fewer partitions than a shuffle of rows. ``state_partitions`` is the most that it gets.
     """
 
     checkpoint_dir: str
     start: Literal["earliest", "latest"] = "earliest"
     interval: str | None = None
+    state_partitions: int = 4
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
@@ -43,7 +48,10 @@ def publish_totals(totals: DataFrame, folder: str, settings: StreamSettings) ->
     """Write a running aggregation to a ``SnapshotTable`` after every micro-batch."""
     table = SnapshotTable(totals.sparkSession, folder, totals.schema)
     writer = totals.writeStream.outputMode("complete")
-    return _start(writer.foreachBatch(lambda current, _: table.write(current)), settings)
+    partitions = min(settings.state_partitions, shuffle_partitions(table.spark))
+    # A query copies the session's options when it starts.
+    with configured(table.spark, SHUFFLE_PARTITIONS, partitions):
+        return _start(writer.foreachBatch(lambda current, _: table.write(current)), settings)
 
 
 def for_each_batch(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siftyard.session import shuffle_partitions
 from siftyard.sources.snapshots import SnapshotTable
-from siftyard.sources.tables import SCHEMAS, stream_table
+from siftyard.sources.tables import SCHEMAS, stream_table, write_table
 from siftyard.streaming.runner import StreamSettings, append_batch
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
@@ -59,7 +59,7 @@ class FolderTopic:
             "payload",
         )
         if batch_no is None:
-            sent.write.mode("append").parquet(self.path)
+            write_table(sent, self.path, mode="append", large_rows=True)
         else:
             append_batch(sent, self.path, batch_no)
 

@@ -1,11 +1,13 @@
 import json
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siftyard.functions import json_values
-from siftyard.functions.json_values import field, leaves, member, parse_object
+from siftyard.functions.json_leaves import leaves
+from siftyard.functions.json_values import is_object, member, parse_fields, parse_object
 from tests.support import evaluate
 
 
@@ -14,13 +16,33 @@ def read(spark, reader, values):
     return evaluate(spark, lambda text: reader(member(parse_object(text), "v")), texts)
 
 
-def test_only_one_whole_object_parses(spark):
+@pytest.mark.parametrize(
+    "accepts",
+    [
+        is_object,
+        lambda text: parse_object(text).isNotNull(),
+        lambda text: parse_fields(text, ["a"]).isNotNull(),
+        lambda text: leaves(text).isNotNull(),
+    ],
+)
+def test_only_one_whole_object_parses(spark, accepts):
     good = ["{}", ' \n{"a": [1]} ']
     # Corrupted on purpose, for this test.
     bad = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1}, {}', '{"a": 1}]', '{"a": 1', "{'a': 1}"]
     bad += ['[{"a": 1}]', '"{}"', "42", "null", "", None]
-    parsed = evaluate(spark, lambda text: parse_object(text).isNotNull(), good + bad)
-    assert parsed == [True] * len(good) + [False] * len(bad)
+    bad += ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "x\n, "b": 1}', '{"b": "\\q"}']
+    bad += ['{"a": 1}, "b": 2', '{"b": [1}', '{"b": "tab\there"}']
+    assert evaluate(spark, accepts, good + bad) == [True] * len(good) + [False] * len(bad)
+
+
+def test_the_last_of_two_equal_keys_counts(spark):
+    text = ['{"a": 1, "A": 3, "a": 2}']
+    assert evaluate(spark, lambda t: json_values.as_long(parse_fields(t, ["a"]).a), text) == [2]
+    assert evaluate(spark, lambda t: leaves(t).value, text) == [["2", "3"]]
+
+
+def test_half_a_surrogate_pair_stops_nothing(spark):
+    assert evaluate(spark, lambda text: leaves(text).value, ['{"a": "x\\ud83c"}']) == [["x?"]]
 
 
 def test_strict_readers_accept_only_their_own_type(spark):
@@ -41,7 +63,8 @@ def test_coercion_of_strings(spark):
 
 def test_a_number_is_long_only_if_written_whole(spark):
     values = ["5", "-0", str(10**25), "5.0", "5e0", "0.25"]
-    assert read(spark, json_values.kind_of, values) == ["long"] * 3 + ["float"] * 3
+    found = evaluate(spark, lambda text: leaves(text)[0].kind, [f'{{"v": {v}}}' for v in values])
+    assert found == ["long"] * 3 + ["float"] * 3
 
 
 def test_dotted_and_nested_spellings_name_one_field(spark):
@@ -54,7 +77,7 @@ def test_dotted_and_nested_spellings_name_one_field(spark):
     ]
     found = evaluate(
         spark,
-        lambda text: json_values.as_long(field(parse_object(text), "a.b.c")),
+        lambda text: json_values.as_long(parse_fields(text, ["a.b.c"])["a.b.c"]),
         [json.dumps(document) for document in documents],
     )
     assert found == [1, 2, 3, 4, None]
@@ -71,10 +94,12 @@ def walk(value, path):
 
 KEYS = st.text('ab.["é', max_size=2)
 SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.floats(-9, 9) | st.text("x{[", max_size=2)
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner))
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3)
+)
 
 
-@given(st.lists(st.dictionaries(KEYS, VALUES), min_size=10, max_size=20))
+@given(st.lists(st.dictionaries(KEYS, VALUES, max_size=4), min_size=10, max_size=20))
 def test_leaves_equal_a_recursive_walk(spark, documents):
     found = evaluate(spark, leaves, [json.dumps(document) for document in documents])
     for document, listed in zip(documents, found):
@@ -84,4 +109,4 @@ def test_leaves_equal_a_recursive_walk(spark, documents):
 def test_leaves_are_found_at_any_depth(spark):
     deep = '{"k": [' * 60 + '"bottom"' + "]}" * 60
     found = evaluate(spark, lambda text: F.get(leaves(text), 0), [deep, "[]"])
-    assert found == [(".".join("k" * 60), "string", "bottom"), None]
+    assert found == [(".".join("k" * 60), "string", "bottom", False), None]

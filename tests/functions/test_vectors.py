@@ -25,7 +25,7 @@ def test_defective_vectors_have_no_score(spark):
 def test_short_and_long_vectors_agree_with_numpy(spark, dims):
     left, right = np.random.default_rng(dims).normal(size=(2, dims))
     rows = spark.createDataFrame([(left.tolist(), right.tolist())], ["left", "right"])
-    found = rows.select(cosine_score("left", right), squared_distance("left", "right", dims)).first()
+    found = rows.select(cosine_score("left", right), squared_distance("left", "right")).first()
     cosine = left @ right / np.linalg.norm(left) / np.linalg.norm(right)
     assert tuple(found) == pytest.approx((1 + cosine, ((left - right) ** 2).sum()))
 

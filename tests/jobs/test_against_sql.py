@@ -17,7 +17,7 @@ def queries_with_sql():
         statements = vars(import_module(f"siftyard.jobs.{name}_sql"))
         for query_name, query in inspect.getmembers(module, inspect.isfunction):
             takes_folder = list(inspect.signature(query).parameters) == ["spark", "data_dir"]
-            if takes_folder and query_name.upper() in statements:
+            if takes_folder and not query_name.startswith("_") and query_name.upper() in statements:
                 yield pytest.param(query, statements[query_name.upper()], id=query_name)
 
 

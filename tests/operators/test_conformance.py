@@ -47,7 +47,7 @@ def test_coercion_names_the_first_field_that_does_not_fit(spark):
 
 def test_a_body_is_parsed_once_whatever_is_filtered(spark):
     coerced = coerce(bodies(spark, {}), "body", {"a": "long", "b": "date"})
-    assert plan_of(coerced.where("status = 'ok' AND document.a > 1")).count("parseJson") == 1
+    assert plan_of(coerced.where("status = 'ok' AND document.a > 1")).count("from_json") == 1
 
 
 def test_each_object_has_its_own_policy(spark):

@@ -11,6 +11,13 @@ from siftyard.operators import ordering
 from tests.support import assert_same_rows, plan_of
 
 
+@pytest.fixture(autouse=True)
+def many_pieces(configure, monkeypatch):
+    """Cut even these small tables into many blocks and ranges."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ordering, "BLOCK_SIZE", 64)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     """3,000 rows, half of them in one group, with nulls and many ties."""
@@ -24,21 +31,20 @@ def rows(spark):
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_numbers_equal_a_window(rows, group):
     window = Window.partitionBy(*group).orderBy(F.desc_nulls_last("value"), "id")
-    numbered = ordering.number_rows(rows, "n", [ordering.descending("value"), "id"], group)
+    numbered = ordering.number_rows(rows, "n", [F.desc_nulls_last("value"), "id"], group)
     assert_same_rows(numbered.collect(), rows.withColumn("n", F.row_number().over(window)).collect())
 
 
 def test_running_aggregates_equal_a_window(rows):
     earlier = Window.partitionBy("team").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     rare = F.when(F.col("id") % 400 == 7, F.col("id"))
-    summed = ordering.sum_before(rows, "sum", F.col("value"), ["id"], ["team"])
-    found = ordering.max_before(summed, "max", rare, ["id"], ["team"])
+    summed = ordering.sum_before(rows, "sum", F.col("value"), "id", ["team"])
+    found = ordering.max_before(summed, "max", rare, "id", ["team"])
     total = F.coalesce(F.sum("value").over(earlier), F.lit(0))
     assert_same_rows(found.collect(), rows.select("*", total, F.max(rare).over(earlier)).collect())
 
 
-def test_a_hot_group_is_numbered_by_several_tasks(rows, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_hot_group_is_numbered_by_several_tasks(rows):
     hot = ordering.number_rows(rows, "n", ["id"], ["team"]).select("team", "n", F.spark_partition_id())
     per_task = Counter(task for team, _, task in hot.collect() if team == "hot")
     assert max(per_task.values()) < per_task.total() / 2
@@ -49,10 +55,7 @@ def tiles_by_window(frame, order, tiles):
 
 
 def tiles_by_operator(frame, order, tiles):
-    counted = Counter()
-    for *row, copies in ordering.equal_count_tiles(frame, "tile", order, tiles).collect():
-        counted[tuple(row)] += copies
-    return counted
+    return Counter(ordering.equal_count_tiles(frame, "tile", order, tiles).collect())
 
 
 @pytest.mark.parametrize("tiles", [1, 4, 7])
@@ -74,6 +77,13 @@ def test_tile_edges_are_exact_for_times_and_doubles(spark):
     assert tiles_by_operator(frame, order, 4) == tiles_by_window(frame, order, 4)
 
 
+def test_extreme_values_keep_their_order(spark):
+    values = [None, -np.inf, -1e300, -1.0, 0.0, 1e-300, 1e25, 1e300, np.inf, np.nan]
+    frame = spark.createDataFrame(list(enumerate(values, 1)), "id int, x double")
+    tiled = ordering.equal_count_tiles(frame, "tile", ["x"], len(values))
+    assert sorted(tiled.select("id", "tile").collect()) == [(n, n) for n in range(1, 11)]
+
+
 def test_tiling_shuffles_no_rows(rows):
     assert "Exchange" not in plan_of(ordering.equal_count_tiles(rows, "tile", ["value", "id"], 4))
 
