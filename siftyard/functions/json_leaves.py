@@ -9,7 +9,6 @@ from typing import Any, NoReturn
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from siftyard.functions.columns import ColumnOrName
 
@@ -25,7 +24,8 @@ def leaves(text: ColumnOrName) -> Column:
     long (a number without fraction or exponent), float or null, which also covers an empty object
     or array. ``value`` is text, and ``again`` says that the path has had a value before.
     """
-    return F.arrow_udf(_leaves_of_batch, from_arrow_type(_LEAVES))(text)
+    returned = "array<struct<path:string, kind:string, value:string, again:boolean>>"
+    return F.arrow_udf(_leaves_of_batch, returned)(text)
 
 
 def _leaves_of_batch(texts: pa.Array) -> pa.Array:

@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import ColumnOrName, as_column, let
 from siftyard.functions.dates import from_epoch_millis, parse_day_or_time
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _END_MARK = "siftyard_end_of_text"
 
 
-def parse_object(text: ColumnOrName, shape: str = "variant") -> Column:
-    """A text that is exactly one JSON object, as the DDL type ``shape``; null for anything else."""
+def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = False) -> Column:
+    """A text that is exactly one JSON object, as the DDL type ``shape``; null for anything else.
+
+    A value that does not fit the shape makes the whole null or, if ``lenient``, only itself.
+    """
     # The parser stops after the first value, so it is given a frame around the text. It reaches
     # the mark with one value in hand only if the text holds nothing else.
     framed = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_END_MARK}":true}}'))
     frame = f"found array<{shape}>, {_END_MARK} boolean, broken string"
 
     def only_value(parsed: Column) -> Column:
-        sound = parsed[_END_MARK] & parsed.broken.isNull() & (F.size(parsed.found) == 1)
-        return F.when(sound, parsed.found[0])
+        sound = parsed.broken.isNull() | is_object(text) if lenient else parsed.broken.isNull()
+        return F.when(parsed[_END_MARK] & (F.size(parsed.found) == 1) & sound, parsed.found[0])
 
-    parsed = F.from_json(framed, frame, STRICT_SYNTAX | {"columnNameOfCorruptRecord": "broken"})
+    parsed = F.from_json(framed, frame, _STRICT)
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), let(parsed, only_value))
 
 

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +23,16 @@ HTML_ENTITIES = {
     "&amp;": "&",
 }
 
-# Latin letters that Unicode does not decompose into a base letter and accents.
-STROKED_LETTERS = {"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L"}
-LIGATURES = {"æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ß": "ss", "ẞ": "SS"}
+# The Latin letters that are respelt although they have no accent to lose.
+SPECIAL_LETTERS = {
+    "æ": "ae",
+    "Æ": "AE",
+    "œ": "oe",
+    "Œ": "OE",
+    "ø": "o",
+    "Ø": "O",
+    "ß": "ss",
+}
 
 
 def split_words(text: ColumnOrName) -> Column:
@@ -48,18 +56,20 @@ def fold_accents(text: ColumnOrName) -> Column:
     """Spell Latin letters without accents and ligatures; other scripts stay as they are."""
     text = as_column(text)
     bases = _base_letters()
-    folded = _replace_each(F.translate(text, "".join(bases), "".join(bases.values())), LIGATURES)
+    plain = F.translate(text, "".join(bases), "".join(bases.values()))
+    # Some accents, such as those that a change of case splits off, are characters of their own.
+    folded = _replace_each(F.regexp_replace(plain, r"(\p{IsLatin})\p{M}+", "$1"), SPECIAL_LETTERS)
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, text).otherwise(folded)
 
 
+@cache
 def _base_letters() -> dict[str, str]:
     """Each accented Latin letter with its base letter, from the Unicode decompositions."""
     letters = (chr(code) for code in range(0xC0, 0x1F00))
     latin = (letter for letter in letters if unicodedata.name(letter, "").startswith("LATIN"))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in latin}
-    plain = {letter: STROKED_LETTERS.get(base, base) for letter, base in bases.items()}
-    return {letter: base for letter, base in plain.items() if letter != base}
+    return {letter: base for letter, base in bases.items() if letter != base}
 
 
 def _replace_each(text: Column, replacements: dict[str, str]) -> Column:

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from siftyard.functions.dates import utc_month_text
 from siftyard.functions.predicates import in_range
-from siftyard.jobs.document_loads import collection_requests
 from siftyard.operators.conformance import coerce
 from siftyard.operators.projection import nest, select_paths
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.files import matching
-from siftyard.sources.tables import SCHEMAS, empty_table, stream_table, table_path
+from siftyard.sources.tables import SCHEMAS, empty_table, read_collection, stream_table, table_path
 from siftyard.streaming.runner import (
     StreamSettings,
     append_batch,
@@ -130,7 +129,7 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_monthly_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, hits with a query string and distinct countries, per monthly table and domain."""
     tables_dir = scratch_folder(spark)
-    run_monthly_split(collection_requests(spark, data_dir, COLLECTION), tables_dir)
+    run_monthly_split(read_collection(spark, data_dir, COLLECTION), tables_dir)
     log = read_monthly_tables(spark, tables_dir)
     return log.groupBy("table_name", F.col("url.domain").alias("url_domain")).agg(
         F.count("*").alias("hits"),

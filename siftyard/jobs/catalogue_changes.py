@@ -15,7 +15,14 @@ from siftyard.functions.json_values import (
 )
 from siftyard.functions.predicates import all_of, none_of
 from siftyard.operators.action_log import apply_actions, judge_actions, judge_versions
-from siftyard.operators.changes import delete_where, surviving_rows, update_by_key, update_where
+from siftyard.operators.changes import (
+    delete_by_key,
+    delete_where,
+    patch_by_key,
+    surviving_rows,
+    update_by_key,
+    update_where,
+)
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_lines
@@ -156,6 +163,21 @@ def run_clearance(products: DataFrame, output_dir: str) -> ChangeReport:
     return ChangeReport(catalogue, {"deleted": products.count() - updated, "updated": updated})
 
 
+def run_sales_patch(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+    """Mark every ordered product active and give it a new field, the time of its last sale."""
+    sales = orders.select("purchased_at", F.explode("lines.product_id").alias(_KEY))
+    patches = sales.groupBy(_KEY).agg(
+        F.lit(True).alias("is_active"), F.max("purchased_at").alias("last_sold")
+    )
+    return write_table(patch_by_key(products, materialize(patches), _KEY), output_dir)
+
+
+def run_delisting(products: DataFrame, keys: DataFrame, output_dir: str) -> ChangeReport:
+    """Delete the products whose ``product_id`` is listed; unknown and repeated ids are ignored."""
+    catalogue = write_table(delete_by_key(products, keys, _KEY), output_dir)
+    return ChangeReport(catalogue, {"deleted": products.count() - catalogue.count()})
+
+
 def bulk_file_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of bulk lines with its status and, if it is valid, its action."""
     lines = read_table(spark, data_dir, "bulk_lines")
@@ -189,6 +211,20 @@ def products_change_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.catalogue.select(_KEY, "name", "is_active", "in_stock", _VERSION)
 
 
+def products_patch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with its ordered products marked active and their last sale added."""
+    patched = run_sales_patch(*_products_and_orders(spark, data_dir), scratch_folder(spark))
+    return patched.select(_KEY, "name", "is_active", "last_sold")
+
+
+def products_delete_returned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue without the products that are on any returned order."""
+    products, orders = _products_and_orders(spark, data_dir)
+    returned = _order_lines(orders.where(F.col("status") == "returned"))
+    report = run_delisting(products, returned, scratch_folder(spark))
+    return report.catalogue.select(_KEY, "name", "in_stock")
+
+
 def _products_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, TABLE_NAME), read_table(spark, data_dir, "shop_orders")
 

@@ -86,3 +86,17 @@ PRODUCTS_CHANGE_BY_QUERY = """
 SELECT product_id, name, is_active, in_stock::BIGINT - 1 AS in_stock, seq_no + 1 AS seq_no
 FROM products WHERE is_active IS NOT FALSE
 """
+
+PRODUCTS_PATCH_SALES = """
+WITH sold AS (
+    SELECT product_id, true AS ordered, max(purchased_at) AS last_sold
+    FROM (SELECT purchased_at, unnest(lines, recursive := true) FROM shop_orders) GROUP BY ALL
+)
+SELECT product_id, name, coalesce(ordered, is_active) AS is_active, last_sold
+FROM products LEFT JOIN sold USING (product_id)
+"""
+
+PRODUCTS_DELETE_RETURNED = f"""
+SELECT product_id, name, in_stock
+FROM products ANTI JOIN (FROM {_LINES} WHERE status = 'returned') USING (product_id)
+"""

@@ -12,7 +12,7 @@ from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.csv_files import read_csv
 from siftyard.sources.snapshots import SnapshotTable
-from siftyard.sources.tables import SCHEMAS, read_table, stream_table, table_path, write_table
+from siftyard.sources.tables import SCHEMAS, read_collection, read_table, stream_table, table_path, write_table
 from siftyard.streaming.merged_table import MergedTable
 from siftyard.streaming.runner import StreamSettings, append_batch, for_each_batch, persisted
 
@@ -35,11 +35,6 @@ _STORE_SCHEMA = """
     body string"""
 
 
-def collection_requests(spark: SparkSession, data_dir: str, index_name: str) -> DataFrame:
-    """The requests to store a document in one collection."""
-    return read_table(spark, data_dir, "raw_documents").where(F.col("index_name") == index_name)
-
-
 def run_csv_load(
     spark: SparkSession, input_dir: str, table_dir: str, multiline: bool = True
 ) -> DataFrame:
@@ -160,7 +155,7 @@ def vector_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and the typed values of every review request."""
-    requests = collection_requests(spark, data_dir, "reviews")
+    requests = read_collection(spark, data_dir, "reviews")
     return run_review_load(requests, scratch_folder(spark), scratch_folder(spark)).select(
         "request_id",
         "status",
@@ -172,7 +167,7 @@ def reviews_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-rated reviews in their new table."""
-    return run_review_reindex(collection_requests(spark, data_dir, "reviews"), scratch_folder(spark))
+    return run_review_reindex(read_collection(spark, data_dir, "reviews"), scratch_folder(spark))
 
 
 def _stored_id() -> Column:

@@ -8,8 +8,9 @@ from siftyard.operators.conformance import require_strings
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
 from siftyard.sources.json_arrays import append_json_arrays, read_json_arrays
-from siftyard.sources.tables import read_table
+from siftyard.sources.tables import read_topic
 
+FEEDBACK_TOPIC = "feedback"
 LOG_SCHEMA = "message_id bigint, query string, response string, feedback string"
 
 # A logged response is Python's text for a list in a list of {'label': ..., 'score': ...} entries.
@@ -49,14 +50,9 @@ def approval_by_prediction(entries: DataFrame) -> DataFrame:
     )
 
 
-def feedback_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the feedback topic."""
-    return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == "feedback")
-
-
 def feedback_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval per predicted sentiment, over all valid feedback."""
-    return approval_by_prediction(valid_entries(feedback_messages(spark, data_dir)))
+    return approval_by_prediction(valid_entries(read_topic(spark, data_dir, FEEDBACK_TOPIC)))
 
 
 def _top_prediction(response: Column) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.json_values import as_string, parse_fields
-from siftyard.jobs.document_loads import collection_requests
 from siftyard.operators.conformance import DeclaredFields, check_declared
 from siftyard.operators.field_types import (
     ANY_LENGTH,
@@ -16,7 +15,7 @@ from siftyard.operators.field_types import (
 )
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
-from siftyard.sources.tables import read_table, write_table
+from siftyard.sources.tables import read_collection, read_table, write_table
 
 MISSING_CITY = "N/A"
 
@@ -91,7 +90,7 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each computer document's status, undeclared paths and number of open fields."""
-    requests = collection_requests(spark, data_dir, "computers")
+    requests = read_collection(spark, data_dir, "computers")
     return run_strict_load(requests, scratch_folder(spark)).select(
         "request_id",
         "status",
@@ -102,10 +101,10 @@ def strict_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_template_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rule and type the values of each path among the people get."""
-    return run_rule_typing(collection_requests(spark, data_dir, "people"), scratch_folder(spark))
+    return run_rule_typing(read_collection(spark, data_dir, "people"), scratch_folder(spark))
 
 
 def people_derived_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived search fields of every person."""
-    people = with_search_fields(collection_requests(spark, data_dir, "people"))
+    people = with_search_fields(read_collection(spark, data_dir, "people"))
     return people.select("request_id", "full_name", "city", "bio")

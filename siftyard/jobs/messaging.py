@@ -143,8 +143,10 @@ def archive_contents(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def reply_to_user_turns(turns: DataFrame, load_model: Callable[[], ChatModel]) -> DataFrame:
-    """The assistant's reply to every user turn, sent alone; a failed turn gets no reply."""
+def run_chat_replies(
+    turns: DataFrame, load_model: Callable[[], ChatModel] = load_chat_stand_in
+) -> DataFrame:
+    """Send every user turn, alone, to a chat model and keep its reply; a failed turn gets none."""
     replied = chat(turns.where(F.col("role") == "user"), "text", load_model)
     return replied.select(
         "conv_id",
@@ -201,7 +203,7 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_batch_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply to every user turn of the stored conversations."""
-    return reply_to_user_turns(read_table(spark, data_dir, "conversations"), load_chat_stand_in)
+    return run_chat_replies(read_table(spark, data_dir, "conversations"))
 
 
 def _now() -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftyard.operators.relations import newest_listed
+from siftyard.operators.relations import listed_in, newest_listed
 from siftyard.sources.tables import read_table
 
 
@@ -12,3 +12,9 @@ def followed_stories_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     stories = read_table(spark, data_dir, "stories").withColumnRenamed("user_id", "author_id")
     feeds = newest_listed(members, "user_id", "following", stories, "author_id", "story_id")
     return feeds.withColumnRenamed("total", "feed_size")
+
+
+def stories_with_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that reach anyone: those whose author is on some member's list."""
+    members, stories = (read_table(spark, data_dir, name) for name in ("members", "stories"))
+    return listed_in(stories, "user_id", members, "following", "story_id")

@@ -9,52 +9,128 @@ from pyspark.sql import functions as F
 
 from siftyard.functions.predicates import all_of, in_range
 from siftyard.functions.scoring import best_of, bool_score, constant_score, demote
-from siftyard.jobs.text_indexing import description_corpus, product_corpus
+from siftyard.jobs.text_indexing import (
+    PRODUCT_FIELDS,
+    description_corpus,
+    product_corpus,
+    upper_case_analyzer,
+)
 from siftyard.operators.analysis import KEYWORD, LOWERCASE, STEM, Analyzer, synonyms
 from siftyard.operators.batch_search import batch_search
 from siftyard.operators.corpus import Corpus, Field
-from siftyard.operators.facets import histogram, terms_facet
+from siftyard.operators.facets import histogram, named_buckets, terms_facet
 from siftyard.operators.fuzzy_search import FuzzyQuery, fuzzy_search
 from siftyard.operators.ordering import number_rows
-from siftyard.operators.ranking import best_first, page, top_hits, top_hits_per_request
+from siftyard.operators.ranking import best_first, page, top_hits
 from siftyard.operators.requests import answer_each, label_results
-from siftyard.operators.search import Evidence, Query, find, highlight
+from siftyard.operators.search import Evidence, Operator, Query, find, highlight
+from siftyard.operators.search_requests import SearchRequest, answer_requests
+from siftyard.operators.stored_index import StoredIndex
 from siftyard.plans.evaluation import evaluate_once
+from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import read_table
 
 WORD_FORMS_ANALYZER = Analyzer([LOWERCASE, synonyms(["firm => company", "love, enjoy"]), STEM])
 PRICE_BUCKET = 25
 
 
+def run_product_search(products: DataFrame, request: SearchRequest) -> DataFrame:
+    """Search the catalogue itself, which takes one scan of the searched fields."""
+    corpus = Corpus(products, "product_id", PRODUCT_FIELDS)
+    return answer_requests(corpus, {"": request}).drop("request")
+
+
+def run_index_search(spark: SparkSession, index_dir: str, request: SearchRequest) -> DataFrame:
+    """Search a built index of the catalogue, which reads only the postings of the sought words."""
+    index = StoredIndex(spark, index_dir, "product_id", PRODUCT_FIELDS)
+    return answer_requests(index, {"": request}).drop("request")
+
+
+def run_fuzzy_search(
+    products: DataFrame,
+    text: str,
+    field: str = "name",
+    edits: int | None = None,
+    swaps: bool = True,
+    operator: Operator = "or",
+    size: int = 10,
+) -> DataFrame:
+    """Search the catalogue in spite of typos. By default, longer words allow more edits."""
+    query = FuzzyQuery(field, text, edits=edits, swaps=swaps, operator=operator)
+    hits = fuzzy_search(Corpus(products, "product_id", PRODUCT_FIELDS), {"": query})
+    return page(hits.drop("request"), best_first("score", "product_id"), size)
+
+
+def run_faceted_search(products: DataFrame, text: str) -> DataFrame:
+    """Search the names of the active products and return a whole result page.
+
+    Its sections are the ten best hits, the ten commonest tags of all matches and their prices.
+    """
+    corpus, query = Corpus(products, "product_id", ["name"]), {"query": Query("name", text)}
+    found = find(corpus, query, keep=["is_active", "tags", "price"])
+    matches = _matches(found.rows.where("is_active"), found["query"].match())
+    prices = histogram(matches, "price", PRICE_BUCKET, min_count=1)
+    prices = number_rows(prices, "rank", ["bucket_start"])
+
+    def section(rows: DataFrame, label: str, value: str) -> DataFrame:
+        return rows.selectExpr("int(rank) rank", f"string({label}) label", f"double({value}) value")
+
+    sections = {
+        "hit": section(page(matches, best_first("score", "product_id")), "product_id", "score"),
+        "tag": section(terms_facet(matches, "tags", many=True), "tags", "doc_count"),
+        "price": section(prices, "bucket_start", "doc_count"),
+    }
+    return label_results(sections, "section")
+
+
 def search_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best product names for one word, for either of two and for both."""
-    queries = {
-        "one_word": Query("name", "pasta"),
-        "any_word": Query("name", "PASTA CHICKEN"),
-        "all_words": Query("name", "pasta chicken"),
+    requests = {
+        "one_word": SearchRequest("pasta"),
+        "any_word": SearchRequest("PASTA CHICKEN"),
+        "all_words": SearchRequest("pasta chicken", operator="and"),
     }
-    found = find(product_corpus(spark, data_dir), queries)
-    scores = {name: found[name].match("and" if name == "all_words" else "or") for name in queries}
-    return top_hits_per_request(found.rows, "product_id", scores)
+    return answer_requests(product_corpus(spark, data_dir), requests)
 
 
 def search_multi_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best products by their best field: plain, with a boost and with a tie breaker."""
-    queries = {
-        "name": Query("name", "vegetable"),
-        "tags": Query("tags", "vegetable"),
-        "broth_name": Query("name", "vegetable broth"),
-        "broth_description": Query("description", "vegetable broth"),
+    short_texts, long_texts = ["name", "tags"], ["name", "description"]
+    requests = {
+        "best_field": SearchRequest("vegetable", short_texts),
+        "boosted": SearchRequest("vegetable", short_texts, boosts=[2, 1]),
+        "tie_tags": SearchRequest("vegetable", short_texts, tie_breaker=0.3),
+        "tie_description": SearchRequest("vegetable broth", long_texts, tie_breaker=0.3),
     }
-    found = find(product_corpus(spark, data_dir), queries)
-    name, tags, broth_name, broth_description = (found[query].match() for query in queries)
-    scores = {
-        "best_field": best_of([name, tags]),
-        "boosted": best_of([2 * name, tags]),
-        "tie_tags": best_of([name, tags], tie_breaker=0.3),
-        "tie_description": best_of([broth_name, broth_description], tie_breaker=0.3),
+    return answer_requests(product_corpus(spark, data_dir), requests)
+
+
+def indexed_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the names and tags once, and answer a phrase and two pages of hits from the index."""
+    fields = {name: PRODUCT_FIELDS[name] for name in ("name", "tags")}
+    corpus = Corpus(read_table(spark, data_dir, "products"), "product_id", fields)
+    requests = {
+        "phrase": SearchRequest("mango juice", slop=0),
+        "first_page": SearchRequest("pasta soup", list(fields), boosts=[2, 1]),
+        "second_page": SearchRequest("pasta soup", list(fields), boosts=[2, 1], offset=10),
     }
-    return top_hits_per_request(found.rows, "product_id", scores)
+    return answer_requests(StoredIndex.build(corpus, scratch_folder(spark)), requests)
+
+
+def search_query_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits for "that" among upper-cased descriptions, by how the query is analysed.
+
+    Analysed like the field, it finds them. Taken as one keyword, it must be typed in upper case.
+    """
+    corpus = description_corpus(read_table(spark, data_dir, "products"), upper_case_analyzer())
+    queries = {
+        "like_field": Query("description", "that"),
+        "keyword_lower": Query("description", "that", KEYWORD),
+        "keyword_upper": Query("description", "THAT", KEYWORD),
+    }
+    found = find(corpus, queries)
+    buckets = {name: found[name].matches() for name in queries}
+    return named_buckets(found.rows, buckets, label="request")
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,20 +239,7 @@ def search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faceted_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole result page for "pasta chicken": best active hits, and tag and price facets of all."""
-    query = {"query": Query("name", "pasta chicken")}
-    found = find(product_corpus(spark, data_dir), query, keep=["is_active", "tags", "price"])
-    matches = _matches(found.rows.where("is_active"), found["query"].match())
-    prices = histogram(matches, "price", PRICE_BUCKET, min_count=1)
-
-    def section(rows: DataFrame, label: str, value: str) -> DataFrame:
-        return rows.selectExpr("int(rank) rank", f"string({label}) label", f"double({value}) value")
-
-    sections = {
-        "hit": section(page(matches, best_first("score", "product_id")), "product_id", "score"),
-        "tag": section(terms_facet(matches, "tags", many=True), "tags", "doc_count"),
-        "price": section(number_rows(prices, "rank", ["bucket_start"]), "bucket_start", "doc_count"),
-    }
-    return label_results(sections, "section")
+    return run_faceted_search(read_table(spark, data_dir, "products"), "pasta chicken")
 
 
 def ingredient_product_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the ranked searches in DuckDB SQL."""
 
 from siftyard.jobs.shared_sql import bm25, has_word, idf, scored_terms, words
+from siftyard.jobs.text_indexing_sql import UPPER_CASE_VOCABULARY
 
 _SCORED = f"""
 WITH in_name AS ({scored_terms("products", "product_id", "name")}),
@@ -24,7 +25,7 @@ def _best_ten(**requests: str) -> str:
     SELECT request,
            row_number() OVER (PARTITION BY request ORDER BY round(score, 6) DESC, id)::INT AS rank,
            id AS product_id, score, count(*) OVER (PARTITION BY request) AS total_hits
-    FROM ({hits}) QUALIFY rank <= 10"""
+    FROM ({hits}) QUALIFY rank - if(request = 'second_page', 10, 0) BETWEEN 1 AND 10"""
 
 
 def _best_field(first: str, second: str, boost: int = 1, tie: float = 0) -> str:
@@ -69,6 +70,21 @@ SEARCH_PHRASE = f"""{_SCORED}
 {_phrase("browse", "description", "browse", "the", "internet")}
 """
 
+_PASTA_SOUP = _best_field(_match("name", "pasta", "soup"), _match("tags", "pasta", "soup"), boost=2)
+
+INDEXED_PRODUCT_SEARCH = _best_ten(
+    phrase=f"(SELECT product_id AS id, score FROM ({_phrase('', 'name', 'mango', 'juice')}))",
+    first_page=_PASTA_SOUP,
+    second_page=_PASTA_SOUP,
+)
+
+SEARCH_QUERY_ANALYZER = f"""
+SELECT request, coalesce(doc_freq, 0) AS doc_count
+FROM (VALUES ('like_field', 'THAT'), ('keyword_lower', 'that'), ('keyword_upper', 'THAT'))
+    AS sought(request, term)
+LEFT JOIN ({UPPER_CASE_VOCABULARY}) USING (term)
+"""
+
 _SPICY_DISTANCES = """
 SELECT id, min(abs(q - p - 1)) AS distance, min(spicy.idf + sauce.idf) AS weight
 FROM (SELECT id, idf, unnest(positions) AS p FROM in_title WHERE term = 'spicy') spicy

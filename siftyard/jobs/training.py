@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from siftyard.functions.json_values import as_double, as_string, parse_fields
 from siftyard.functions.vectors import is_valid_vector
-from siftyard.jobs.document_loads import VECTOR_DIMS, collection_requests
-from siftyard.jobs.feedback import feedback_messages
+from siftyard.jobs.document_loads import VECTOR_DIMS
+from siftyard.jobs.feedback import FEEDBACK_TOPIC
 from siftyard.models.adapters import (
     AdapterSettings,
     fine_tune,
@@ -16,7 +16,7 @@ from siftyard.models.adapters import (
     word_frequency_model,
 )
 from siftyard.models.classifiers import accuracy, fit_classifiers, predict_labels
-from siftyard.models.datasets import encode_words, hold_out, label_ids, word_ids
+from siftyard.models.datasets import encode_subwords, encode_words, hold_out, label_ids, word_ids
 from siftyard.models.images import read_pictures, to_model_inputs
 from siftyard.models.inference import generate
 from siftyard.models.sentiment import TextClassifier
@@ -24,7 +24,7 @@ from siftyard.operators.conformance import require_strings
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.plans.skew import lookup
-from siftyard.sources.tables import read_table, write_table
+from siftyard.sources.tables import read_collection, read_table, read_topic, write_table
 
 SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIVE_UP_TO, POSITIVE_FROM = 2, 4
@@ -43,6 +43,17 @@ def run_text_preparation(stories: DataFrame, output_dir: str, seed: int = 0) ->
     return write_table(examples, f"{output_dir}/examples", partition_by=["split"])
 
 
+def run_subword_preparation(
+    stories: DataFrame, output_dir: str, tokenizer_file: str, padding_id: int, seed: int = 0
+) -> DataFrame:
+    """Split the stories 90/10 and encode each with a model's own tokenizer."""
+    split = hold_out(_story_texts(stories), "story_id", seed=seed)
+    examples = encode_subwords(
+        split, "story_id", "content", tokenizer_file, padding_id, keep=["split"]
+    )
+    return write_table(examples, f"{output_dir}/examples", partition_by=["split"])
+
+
 def run_classifier_training(vectors: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
     """Per dataset: hold out a tenth of the labelled vectors, fit on the rest and measure accuracy.
 
@@ -147,8 +158,8 @@ def routed_label_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sentiment scores of every query on the feedback topic, ranked."""
-    classifier = fit_sentiment(collection_requests(spark, data_dir, "reviews"))
-    messages = require_strings(feedback_messages(spark, data_dir), "payload", ["query"])
+    classifier = fit_sentiment(read_collection(spark, data_dir, "reviews"))
+    messages = require_strings(read_topic(spark, data_dir, FEEDBACK_TOPIC), "payload", ["query"])
     scored = classifier.score(messages.where(F.col("error").isNull()), "query")
     ranked = scored.select("message_id", F.posexplode("scores").alias("place", "scored"))
     return ranked.selectExpr("message_id", "scored.*", "place + 1 AS rank")

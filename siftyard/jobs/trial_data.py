@@ -1,0 +1,24 @@
+"""Jobs that write invented employees, for sizing a cluster before real data arrives."""
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from siftyard.jobs.employee_streams import run_envelope_publish
+from siftyard.sources.csv_files import write_csv
+from siftyard.sources.synthetic import synthetic_employees
+from siftyard.streaming.topics import Topic
+
+
+def run_trial_export(
+    spark: SparkSession, output_dir: str, count: int, as_of: date, seed: int = 0
+) -> None:
+    """Add CSV files of invented employees to a folder, as input for the report suite."""
+    write_csv(synthetic_employees(spark, count, as_of, seed), output_dir, mode="append")
+
+
+def run_trial_envelopes(
+    spark: SparkSession, sink: Topic, count: int, as_of: date, seed: int = 0
+) -> None:
+    """Publish envelopes of invented employees, as input for the streaming jobs."""
+    run_envelope_publish(synthetic_employees(spark, count, as_of, seed), sink)

@@ -1,4 +1,4 @@
-"""Searches of the named vectors. Rows whose vector has no cosine take no part, even in statistics."""
+"""Searches of the named vectors. Rows without a usable vector take no part, even in statistics."""
 
 from collections.abc import Sequence
 
@@ -18,8 +18,16 @@ from siftyard.sources.tables import read_table
 QUERY_VECTOR = [0.7] * VECTOR_DIMS
 
 
-def hybrid_hits(vectors: DataFrame, text: str, vector: Sequence[float], size: int = 5) -> DataFrame:
-    """The best rows whose name matches the text, by BM25 plus 1 plus the cosine to the vector."""
+def run_vector_search(vectors: DataFrame, vector: Sequence[float], size: int = 5) -> DataFrame:
+    """Find the rows most similar to a vector, exactly. Scores are the cosine plus 1."""
+    hits = nearest(vectors, "vector_id", "vector", vector, size)
+    return hits.select("rank", "vector_id", "name", "score")
+
+
+def run_hybrid_search(
+    vectors: DataFrame, text: str, vector: Sequence[float], size: int = 5
+) -> DataFrame:
+    """Find the best rows whose name matches a text, by BM25 plus 1 plus the cosine to a vector."""
     scored = evaluate_once(vectors, vector_score=cosine_score("vector", vector))
     corpus = Corpus(scored.where(F.col("vector_score").isNotNull()), "vector_id", ["name"])
     found = find(corpus, {"text": Query("name", text)}, keep=["vector_score"])
@@ -30,14 +38,12 @@ def hybrid_hits(vectors: DataFrame, text: str, vector: Sequence[float], size: in
 
 def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stored vectors most similar to the query vector."""
-    vectors = read_table(spark, data_dir, "named_vectors")
-    hits = nearest(vectors, "vector_id", "vector", QUERY_VECTOR)
-    return hits.select("rank", "vector_id", "name", "score")
+    return run_vector_search(read_table(spark, data_dir, "named_vectors"), QUERY_VECTOR)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best vectors named "theta", by text relevance and similarity together."""
-    return hybrid_hits(read_table(spark, data_dir, "named_vectors"), "theta", QUERY_VECTOR)
+    return run_hybrid_search(read_table(spark, data_dir, "named_vectors"), "theta", QUERY_VECTOR)
 
 
 def vector_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,21 @@ parallel. Only model parameters, whose number the settings fix, are ever collect
 import itertools
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.text import words
 from siftyard.models.inference import TextModel
 from siftyard.operators.vocabulary import word_counts
-from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
 from siftyard.sources.tables import write_table
 
@@ -32,17 +33,22 @@ _BOUNDARY_ID, _UNKNOWN_ID = 0, 1
 _LONGEST_WORD = 64
 _CONTEXTS_PER_SHARD = 256
 _CACHED_CONTEXTS = 2_048
+_PAIR_COLUMNS = ["held_out", "previous", "next", "count"]
 
 
 @dataclass(frozen=True)
 class AdapterSettings:
-    """The adapter's size and how it is trained."""
+    """The adapter's size and how it is trained.
+
+    ``weight_penalty`` is in units of the sampling noise of the commonest token's count. At 1, the
+    adapter learns only patterns that stand out from that noise, however many texts there are.
+    """
 
     rank: int = 16
     epochs: int = 3
     steps_per_epoch: int = 20
     learning_rate: float = 0.05
-    weight_penalty: float = 10.0
+    weight_penalty: float = 1.0
     seed: int = 0
 
 
@@ -62,12 +68,13 @@ class AdaptedModel:
     down: np.ndarray
     up: np.ndarray
 
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
+    def probabilities(self, contexts: np.ndarray) -> np.ndarray:
         """For each previous token, the distribution of the next."""
-        frozen = self.base.logits if len(self.base.logits) == 1 else self.base.logits[contexts]
-        logits = frozen + self.down[contexts] @ self.up
+        logits = self.down[contexts] @ self.up
+        logits += self.base.logits if len(self.base.logits) == 1 else self.base.logits[contexts]
         logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        weights = np.exp(logits, out=logits)
+        return np.divide(weights, weights.sum(axis=1, keepdims=True), out=weights)
 
 
 @dataclass(frozen=True)
@@ -98,12 +105,15 @@ def fine_tune(
     the copies are averaged after each epoch. The loss is the mean cross-entropy per token.
     """
     pairs = materialize(_count_pairs(rows, text, base.tokens))
-    train, test = (pairs.where(F.col("split") == name).groupBy("shard") for name in ("train", "test"))
+    train, test = (_in_shards(pairs.where(pairs.held_out == flag), base.tokens) for flag in (0, 1))
     shape = (len(base.tokens), settings.rank)
     down = np.random.default_rng(settings.seed).normal(scale=settings.rank**-0.5, size=shape)
     models = [AdaptedModel(base, down.astype(np.float32), np.zeros(shape[::-1], np.float32))]
+    per_token = pairs.where("held_out = 0").groupBy("previous").agg(F.sum("count").alias("count"))
+    noise = per_token.agg(F.sqrt(F.max("count"))).first()[0] or 0.0
+    scaled = replace(settings, weight_penalty=settings.weight_penalty * noise)
     for _ in range(settings.epochs):
-        models.append(_train_epoch(train, models[-1], settings))
+        models.append(_train_epoch(train, models[-1], scaled))
     losses = _losses(test, models)
     best = settings.epochs if None in losses else int(np.argmin(losses))
     return FineTuning(models[best], best, losses)
@@ -115,7 +125,7 @@ def sampler(model: AdaptedModel, temperature: float = 0.7) -> TextModel:
 
     @lru_cache(_CACHED_CONTEXTS)
     def running_shares(previous: int) -> np.ndarray:
-        weights = np.exp(model.log_probabilities(np.array([previous]))[0] / temperature, dtype=float)
+        weights = model.probabilities(np.array([previous]))[0].astype(float) ** (1 / temperature)
         weights[_UNKNOWN_ID] = 0
         running = weights.cumsum()
         return running / running[-1]
@@ -149,23 +159,33 @@ def load_adapter(spark: SparkSession, base: BaseModel, folder: str) -> AdaptedMo
 
 
 def _count_pairs(rows: DataFrame, text: str, tokens: Sequence[str]) -> DataFrame:
-    """``(split, shard, previous, next, count)`` in token ids."""
-    vocabulary = rows.sparkSession.createDataFrame(pd.DataFrame(enumerate(tokens)))
-    neighbours = F.arrays_zip(
-        F.array_prepend("_words", BOUNDARY).alias("first"),
-        F.array_append("_words", BOUNDARY).alias("second"),
+    """``(held_out, previous, next, count)`` in token ids, with a boundary around each text."""
+    shape = (2, len(tokens), len(tokens))
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids = pc.index_in(batch["words"].flatten(), pa.array(tokens)).fill_null(_UNKNOWN_ID)
+            lengths = batch["words"].value_lengths().to_numpy()
+            sides = (
+                np.repeat(np.array(batch["held_out"], dtype=int), lengths + 1),
+                np.insert(ids, lengths.cumsum() - lengths, _BOUNDARY_ID),
+                np.insert(ids, lengths.cumsum(), _BOUNDARY_ID),
+            )
+            pairs, counts = np.unique(np.ravel_multi_index(sides, shape), return_counts=True)
+            yield pa.record_batch([*np.unravel_index(pairs, shape), counts], _PAIR_COLUMNS)
+
+    texts = rows.where(F.col(text).isNotNull()).select(
+        (F.col("split") == "test").alias("held_out"), words(text).alias("words")
     )
+    counted = texts.mapInArrow(count_batches, ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
+    return counted.groupBy("held_out", "previous", "next").agg(F.sum("count").alias("count"))
+
+
+def _in_shards(pairs: DataFrame, tokens: Sequence[str]) -> GroupedData:
+    """Groups that each fit into a dense matrix of a few hundred rows, whatever the texts."""
     shards = -(-len(tokens) // _CONTEXTS_PER_SHARD)
-    return (
-        evaluate_once(rows, _words=words(text))
-        .select("split", F.inline(neighbours))
-        .join(F.broadcast(vocabulary.toDF("previous", "first")), "first", "left")
-        .join(F.broadcast(vocabulary.toDF("next", "second")), "second", "left")
-        .fillna(_UNKNOWN_ID)
-        .groupBy("split", "previous", "next")
-        .count()
-        .withColumn("shard", F.col("previous") % shards)
-    )
+    dealt = pairs.withColumn("shard", (F.col("previous") % shards).cast("int"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard")
 
 
 def _as_matrix(pairs: pd.DataFrame, model: AdaptedModel) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +221,7 @@ def _descend(
     # Every shard trains ``up``, so each bears its share of that matrix's penalty.
     shared = len(contexts) / len(model.base.tokens)
     for _ in range(settings.steps_per_epoch):
-        error = np.exp(local.log_probabilities(contexts)) * totals - counts
+        error = local.probabilities(contexts) * totals - counts
         slopes = [
             error @ local.up.T + settings.weight_penalty * local.down[contexts],
             local.down[contexts].T @ error + settings.weight_penalty * shared * local.up,
@@ -215,7 +235,9 @@ def _descend(
 def _losses(shards: GroupedData, models: Sequence[AdaptedModel]) -> list[float | None]:
     def judge_shard(pairs: pd.DataFrame) -> pd.DataFrame:
         contexts, counts = _as_matrix(pairs, models[0])
-        surprise = [-(counts * model.log_probabilities(contexts)).sum() for model in models]
+        seen = counts > 0
+        chances = (model.probabilities(contexts)[seen].astype(float) for model in models)
+        surprise = [-counts[seen] @ np.log(chance) for chance in chances]
         return pd.DataFrame({"epoch": range(len(models)), "loss": surprise, "tokens": counts.sum()})
 
     judged = shards.applyInPandas(judge_shard, "epoch int, loss double, tokens double")

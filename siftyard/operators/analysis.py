@@ -5,7 +5,6 @@ Tokens are numbered from 0. A dropped token leaves a gap, and synonyms share a p
 """
 
 import json
-import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import indexes_where, let
+from siftyard.functions.predicates import any_of
 from siftyard.functions.stemming import porter_stem, stem_root
 from siftyard.functions.text import fold_accents, split_words
 from siftyard.sources.files import read_settings_file
@@ -24,6 +24,8 @@ ENGLISH_STOP_WORDS = """
     there these they this to was will with
 """.split()
 
+TermTest = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class TokenFilter:
@@ -116,17 +118,23 @@ class Analyzer:
 
     def occurrences_of(self, tokens: Column, sought: Collection[str]) -> Column:
         """The ``occurrences`` of a few terms, found much faster than all of them."""
+        early, is_candidate, late = self._split(sought)
 
-        def analyse_candidates(bound: Column) -> Column:
-            places = indexes_where(bound, lambda token: self._may_give(token, sought))
-            return F.flatten(F.transform(places, lambda pos: self._placed(bound[pos], pos)))
+        def finish_candidates(terms: Column) -> Column:
+            places = indexes_where(terms, is_candidate)
+            if not late.token_filters:
+                places = F.when(F.arrays_overlap(terms, F.lit(list(sought))), places)
+            return F.flatten(F.transform(places, lambda pos: late._placed(terms[pos], pos)))
 
-        return F.filter(let(tokens, analyse_candidates), lambda found: found.term.isin(*sought))
+        found = let(early._filtered(tokens), finish_candidates)
+        return F.filter(F.coalesce(found, F.array()), lambda each: each.term.isin(*sought))
 
     def gives(self, token: Column, sought: Collection[str]) -> Column:
         """Whether one token gives any of the sought terms."""
-        found = F.exists(self._terms_of(token), lambda term: term.isin(*sought))
-        return self._may_give(token, sought) & found
+        early, is_candidate, late = self._split(sought)
+        for step in early.token_filters:
+            token = step.rewrite(token)
+        return is_candidate(token) & F.exists(late._terms_of(token), lambda t: t.isin(*sought))
 
     def length(self, tokens: Column) -> Column:
         """The number of tokens, none of them null, that give a term; synonyms add nothing."""
@@ -141,23 +149,24 @@ class Analyzer:
     def _expands(self) -> bool:
         return any(step.expands for step in self.token_filters)
 
-    def _may_give(self, token: Column, sought: Collection[str]) -> Column:
-        """A quick test that traces the sought terms back through the last filters of the chain."""
+    def _split(self, sought: Collection[str]) -> tuple["Analyzer", TermTest, "Analyzer"]:
+        """The early filters, a quick test of their output, and the filters for what passes it."""
         steps, starts = list(self.token_filters), set(sought)
         while steps and steps[-1].origins:
             starts = steps.pop().origins(starts)
-        if any(step.expands for step in steps):
-            return F.lit(True)
-        for step in steps:
-            token = step.rewrite(token)
-        if len(steps) == len(self.token_filters):
-            return token.isin(*sought)
-        return token.rlike(rf"\A(?:{'|'.join(map(re.escape, sorted(starts)))})")
+        early, late = Analyzer(steps), Analyzer(self.token_filters[len(steps) :])
+        if early._expands:
+            return Analyzer([]), lambda token: token.isNotNull(), self
+        if not late.token_filters:
+            return early, lambda term: term.isin(*sought), late
+        return early, lambda term: any_of(*map(term.startswith, sorted(starts))), late
 
     def _placed(self, token: Column, pos: Column) -> Column:
         return F.transform(self._terms_of(token), lambda term: _occurrence(term, pos))
 
     def _terms_of(self, token: Column) -> Column:
+        if not self.token_filters:
+            return F.array(token)
         return F.array_distinct(F.array_compact(self._filtered(F.array(token))))
 
     def _filtered(self, terms: Column) -> Column:

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from siftyard.functions.columns import let, named
 from siftyard.functions.scoring import bm25, idf
-from siftyard.operators.analysis import STANDARD, Analyzer
+from siftyard.operators.analysis import STANDARD, Analyzer, TermTest
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize
 
-TermTest = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class Field:

@@ -9,10 +9,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import let
 from siftyard.functions.vectors import cosine_score, is_valid_vector
 from siftyard.operators.ranking import best_first, page, top_per_group
 from siftyard.plans.evaluation import evaluate_once
@@ -21,15 +20,17 @@ from siftyard.session import shuffle_partitions
 from siftyard.sources.tables import empty_table
 
 # Rows are compared in blocks, each with the rows up to this far before and after it.
-_BLOCK, _REACH = 256, 256
+_BLOCK, _REACH = 256, 384
 _PROBES = 400
 _FIRST_ORDERINGS, _ORDERINGS_PER_PASS, _MOST_ORDERINGS = 6, 24, 512
 # One level of a sort code: the nearest of this many random axes, and on which side.
 _AXES, _BITS_PER_LEVEL = 64, 7
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK, _VECTORS_PER_MERGE = 500_000, 2_000
 _TOLERANCE = 1e-6
 _HITS = "id bigint, hits array<struct<neighbor_id:bigint, score:double>>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest(
     vectors: DataFrame, key: str, column: str, query: Sequence[float], size: int = 5
@@ -52,22 +53,22 @@ def approximate_neighbors(
     share ``recall`` of the probes' rows is as good as exact. Scores are always the true ones. The
     key must be a whole number.
     """
-    points = vectors.where(is_valid_vector(column, dims))
-    points = materialize(points.select(F.col(key).cast("long").alias("id"), F.col(column)))
+    valid = vectors.where(is_valid_vector(column, dims))
+    points = valid.select(F.col(key).cast("long").alias("id"), F.col(column).alias("vector"))
+    points = materialize(points.mapInArrow(_pack, "id bigint, vector binary"))
     count = points.count()
     size = min(size, count - 1)
     if size < 1:
         columns = f"{key} bigint, rank int, neighbor_id bigint, score double"
         return empty_table(vectors.sparkSession, columns)
-    probes = points.orderBy(F.xxhash64("id")).limit(_PROBES).toArrow()
-    probe_ids, probe_units = _unpack(probes.combine_chunks().to_batches()[0])
+    probe_ids, probe_units = _unpack(points.orderBy(F.xxhash64("id")).limit(_PROBES).toArrow())
     bars = _exact_bars(points, probe_ids, probe_units, size)
 
     best, used, more = None, 0, _FIRST_ORDERINGS
     while more:
         orderings = range(used, used + more)
         found = _compare_nearby(points, count, orderings, probe_units.mean(axis=0), size)
-        best = materialize(_keep_best(found if best is None else found.union(best), size))
+        best = materialize(_keep_best(found if best is None else found.union(best), count, size))
         used += more
         more = _orderings_to_add(_measured_recall(best, bars, size), recall, used)
     return best.select("id", F.posexplode("hits").alias("place", "hit")).select(
@@ -75,10 +76,26 @@ def approximate_neighbors(
     )
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit-length vectors in a batch's first two columns."""
-    matrix = batch.column(1).flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
-    return batch.column(0).to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _pack(batches: Batches) -> Batches:
+    """Hold each vector as bytes, which Spark moves much faster than an array of numbers."""
+    for batch in filter(len, batches):
+        matrix = batch["vector"].flatten().to_numpy().astype("<f4").reshape(len(batch), -1)
+        yield pa.record_batch({"id": batch["id"], "vector": [row.tobytes() for row in matrix]})
+
+
+def _unpack(points: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the vectors, scaled to unit length."""
+    values = np.frombuffer(b"".join(points["vector"].to_numpy(zero_copy_only=False)), "<f4")
+    matrix = values.astype(np.float64).reshape(len(points), -1)
+    return points["id"].to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _hit_lists(
+    ids: np.ndarray, lengths: np.ndarray, neighbor_ids: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch:
+    hits = pa.StructArray.from_arrays([neighbor_ids, scores], ["neighbor_id", "score"])
+    offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+    return pa.record_batch({"id": ids, "hits": pa.ListArray.from_arrays(offsets, hits)})
 
 
 def _closest(
@@ -86,7 +103,8 @@ def _closest(
 ) -> pa.RecordBatch:
     """``(id, hits)``: for each vector, up to ``size`` of the others, but never itself."""
     similarity = units.astype(np.float32) @ others.astype(np.float32).T
-    similarity[ids[:, None] == other_ids] = -np.inf
+    _, *itself = np.intersect1d(ids, other_ids, return_indices=True)
+    similarity[*itself] = -np.inf
     rows, picks, usable = np.arange(len(ids)), [], []
     for _ in range(size):
         picks.append(similarity.argmax(axis=1))
@@ -94,18 +112,16 @@ def _closest(
         similarity[rows, picks[-1]] = -np.inf
     picks, usable = np.column_stack(picks), np.column_stack(usable)
     scores = np.clip(1 + (units[:, None, :] * others[picks]).sum(axis=2), 0, 2)
-    hits = pa.StructArray.from_arrays(
-        [other_ids[picks][usable], scores[usable]], ["neighbor_id", "score"]
-    )
-    offsets = np.append(0, usable.sum(axis=1).cumsum()).astype(np.int32)
-    return pa.record_batch({"id": ids, "hits": pa.ListArray.from_arrays(offsets, hits)})
+    return _hit_lists(ids, usable.sum(axis=1), other_ids[picks][usable], scores[usable])
 
 
-def _exact_bars(points: DataFrame, ids: np.ndarray, units: np.ndarray, size: int) -> dict[int, float]:
+def _exact_bars(
+    points: DataFrame, ids: np.ndarray, units: np.ndarray, size: int
+) -> dict[int, float]:
     """Each probe's true ``size``-th best score."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_closest(ids, units, *_unpack(batch), size) for batch in batches if batch.num_rows)
+    def scan(batches: Batches) -> Batches:
+        return (_closest(ids, units, *_unpack(batch), size) for batch in filter(len, batches))
 
     candidates = points.mapInArrow(scan, _HITS).select("id", F.inline("hits"))
     ranked = top_per_group(candidates, ["id"], [F.desc("score")], size)
@@ -118,35 +134,35 @@ def _compare_nearby(
     """``(id, hits)`` from each ordering."""
     levels = math.ceil(math.log2(count) / _BITS_PER_LEVEL)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            # Hashing directions from the centre keeps the codes diverse if all vectors lean one way.
+            # Directions from the centre keep the codes diverse even if all vectors lean one way.
             directions = (_unpack(batch)[1] - centre).astype(np.float32)
             for ordering in orderings:
                 codes = _sort_codes(directions, ordering, levels)
                 yield batch.append_column("code", pa.array(codes))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            ids, units = _unpack(batch)
-            for start in range(0, len(ids), _BLOCK):
-                block = slice(start, start + _BLOCK)
-                around = slice(max(0, start - _REACH), start + _BLOCK + _REACH)
-                other_ids, once = np.unique(ids[around], return_index=True)
-                yield _closest(ids[block], units[block], other_ids, units[around][once], size)
-
-    rows = count * len(orderings)
-    tasks = max(shuffle_partitions(points.sparkSession), rows // _ROWS_PER_TASK)
+            ordering = batch["code"].to_numpy() >> levels * _BITS_PER_LEVEL
+            cuts = np.flatnonzero(np.diff(ordering)) + 1
+            for ids, units in zip(*(np.split(whole, cuts) for whole in _unpack(batch))):
+                for start in range(0, len(ids), _BLOCK):
+                    block = slice(start, start + _BLOCK)
+                    around = slice(max(0, start - _REACH), start + _BLOCK + _REACH)
+                    yield _closest(ids[block], units[block], ids[around], units[around], size)
+
+    tasks = _tasks_for(points, count * len(orderings))
     return (
-        points.mapInArrow(encode, points.withColumn("code", F.col("id")).schema)
-        .repartitionByRange(min(tasks, 1 + rows // (8 * _BLOCK)), "code", "id")
+        points.mapInArrow(encode, "id bigint, vector binary, code bigint")
+        .repartitionByRange(tasks, "code", "id")
         .sortWithinPartitions("code", "id")
         .mapInArrow(compare, _HITS)
     )
 
 
 def _sort_codes(directions: np.ndarray, ordering: int, levels: int) -> np.ndarray:
-    """Numbers that begin with the ordering and share more leading bits the closer two vectors are."""
+    """Numbers that begin with the ordering and share more leading bits for closer vectors."""
     random, rows = np.random.default_rng(ordering), np.arange(len(directions))
     codes = np.full(len(directions), ordering, dtype=np.int64)
     for _ in range(levels):
@@ -157,25 +173,33 @@ def _sort_codes(directions: np.ndarray, ordering: int, levels: int) -> np.ndarra
     return codes
 
 
-def _keep_best(found: DataFrame, size: int) -> DataFrame:
+def _keep_best(found: DataFrame, count: int, size: int) -> DataFrame:
     """Merge each vector's lists, of which it has one per ordering, into one without repeats."""
-    keyed = F.transform(
-        F.flatten(F.collect_list("hits")), lambda hit: F.struct(-hit.score, hit.alias("hit"))
-    )
 
-    def firsts(hits: Column) -> Column:
-        leading = F.slice(F.array_distinct(hits.neighbor_id), 1, size)
-        return F.transform(
-            leading,
-            lambda other: F.element_at(hits, F.array_position(hits.neighbor_id, other).cast("int")),
-        )
+    def merge(lists: pa.Table) -> pa.Table:
+        hits = lists["hits"].combine_chunks()
+        ids, owner = np.unique(lists["id"], return_inverse=True)
+        columns = [owner[hits.value_parent_indices()], *map(np.array, hits.flatten().flatten())]
+        pairs = np.lexsort(columns[:2])
+        is_new = np.diff(np.stack(columns[:2])[:, pairs], prepend=-1).any(axis=0)
+        owner, neighbor, score = (column[pairs[is_new]] for column in columns)
+        ranked, lengths = np.lexsort([neighbor, -score, owner]), np.bincount(owner, None, len(ids))
+        kept = ranked[np.arange(len(ranked)) - (lengths.cumsum() - lengths)[owner[ranked]] < size]
+        return pa.table(_hit_lists(ids, lengths.clip(max=size), neighbor[kept], score[kept]))
+
+    shares = found.withColumn("share", F.pmod(F.xxhash64("id"), 1 + count // _VECTORS_PER_MERGE))
+    spread_out = shares.repartition(_tasks_for(found, count * _FIRST_ORDERINGS), "share")
+    return spread_out.groupBy("share").applyInArrow(merge, _HITS)
+
 
-    return found.groupBy("id").agg(let(F.sort_array(keyed).hit, firsts).alias("hits"))
+def _tasks_for(rows: DataFrame, count: int) -> int:
+    wanted = max(shuffle_partitions(rows.sparkSession), count // _ROWS_PER_TASK)
+    return min(wanted, 1 + count // (32 * _BLOCK))
 
 
 def _measured_recall(best: DataFrame, bars: dict[int, float], size: int) -> float:
     """The share of the probes' rows that reach their bar; 0 while any vector lacks neighbours."""
-    probed = F.when(F.col("id").isin(list(bars)), F.struct("id", "hits.score"))
+    probed = F.when(F.expr(f"id IN ({', '.join(map(str, bars))})"), F.struct("id", "hits.score"))
     shortest, probes = best.agg(F.min(F.size("hits")), F.collect_list(probed)).first()
     good = sum(score >= bars[id_] - _TOLERANCE for id_, scores in probes for score in scores)
     return good / (len(bars) * size) if shortest == size else 0.0

@@ -10,7 +10,7 @@ terms occur. Every score is then a column of that slim table::
 Statistics are per field and cover all documents with a term in it, whatever is filtered later.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -110,15 +110,15 @@ class Found:
     """The documents that a search considers, and each query's evidence as columns of them."""
 
     rows: DataFrame
-    evidence: Mapping[str, Evidence]
+    evidence: Mapping[Hashable, Evidence]
 
-    def __getitem__(self, query_name: str) -> Evidence:
+    def __getitem__(self, query_name: Hashable) -> Evidence:
         return self.evidence[query_name]
 
 
 def find(
     source: Searchable,
-    queries: Mapping[str, Query],
+    queries: Mapping[Hashable, Query],
     keep: Sequence[str] = (),
     every_row: bool = False,
 ) -> Found:
@@ -148,7 +148,7 @@ def find(
         *(F.count(at).alias(at) for columns in layout.values() for at in columns.values()),
     ).first()
 
-    def evidence(name: str, field: str) -> Evidence:
+    def evidence(name: Hashable, field: str) -> Evidence:
         size = FieldSize(*figures[lengths[field]])
         columns = {term: layout[field][term] for terms in slots[name].values() for term in terms}
         return Evidence(
@@ -186,7 +186,7 @@ def highlight(
     )
 
 
-def analyse_queries(source: Searchable, queries: Mapping[str, Query]) -> dict[str, Slots]:
+def analyse_queries(source: Searchable, queries: Mapping[Hashable, Query]) -> dict[Hashable, Slots]:
     """The terms of each query."""
     texts = [(q.analyzer or source.fields[q.field].analyzer, q.text) for q in queries.values()]
     return dict(zip(queries, _analyse(source.spark, texts)))

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.operators.corpus import Corpus, Field, FieldSize, TermTest
+from siftyard.operators.analysis import TermTest
+from siftyard.operators.corpus import Corpus, Field, FieldSize
 from siftyard.operators.requests import label_results
 from siftyard.sources.tables import write_table
 

@@ -20,18 +20,19 @@ class SnapshotTable:
 
     spark: SparkSession
     folder: str
-    schema: StructType | str
+    schema: StructType | str | None = None
 
     def exists(self) -> bool:
         """Whether a version has been completed."""
         return bool(self._complete_versions())
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        versions = self._complete_versions()
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(versions[-1])
+        """The current rows. A table with a declared schema is empty before its first write."""
+        if versions := self._complete_versions():
+            return self.spark.read.load(versions[-1], "parquet", self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"{self.folder} holds no complete version")
+        return empty_table(self.spark, self.schema)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make the rows the current version and return them as stored."""

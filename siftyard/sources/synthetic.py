@@ -1,0 +1,109 @@
+"""Invented tables of any size, for load tests and trial runs.
+
+Every value is drawn from a hash of the row number, the seed and the field's name, so a table does
+not depend on partitioning and a retried task makes the same rows.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from string import Formatter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftyard.functions.columns import named
+
+# Each department's lowest and highest salary and its positions.
+DEPARTMENTS = {
+    "Engineering": (65_000, 160_000, ["Developer", "Tester", "Architect", "Site Engineer"]),
+    "Finance": (52_000, 135_000, ["Bookkeeper", "Auditor", "Treasurer", "Tax Adviser"]),
+    "HR": (40_000, 95_000, ["Talent Scout", "Payroll Clerk", "Coach", "Mediator"]),
+    "Marketing": (44_000, 115_000, ["Copywriter", "Designer", "Researcher", "Publicist"]),
+    "Sales": (42_000, 140_000, ["Field Agent", "Bid Writer", "Key Account Lead", "Trader"]),
+}
+# Each office's time zone and country.
+OFFICES = {
+    "Lisbon": ("Europe/Lisbon", "Portugal"),
+    "Nairobi": ("Africa/Nairobi", "Kenya"),
+    "Osaka": ("Asia/Tokyo", "Japan"),
+    "Toronto": ("America/Toronto", "Canada"),
+    "Vancouver": ("America/Vancouver", "Canada"),
+}
+LEVELS = ["Junior", "Mid-level", "Senior", "Expert"]
+STATUSES = ["Full-time", "Part-time", "Contract", "Remote"]
+RATINGS = ["Needs Improvement", "Meets Expectations", "Exceeds Expectations", "Exceptional"]
+
+
+def synthetic_employees(spark: SparkSession, count: int, as_of: date, seed: int = 0) -> DataFrame:
+    """Rows of the ``employee_records`` table. Position and salary depend on the department."""
+    draw, number = _Draws(seed), F.col("id")
+
+    def days_ago(field: str, most: int) -> Column:
+        return F.date_sub(F.lit(as_of), draw.between(field, 0, most))
+
+    departments = [
+        F.struct(
+            F.lit(name).alias("title"),
+            draw.between("salary", lowest, highest).alias("salary"),
+            draw.one_of("position", positions).alias("position"),
+        )
+        for name, (lowest, highest, positions) in DEPARTMENTS.items()
+    ]
+    department = draw.one_of("department", departments)
+    office = draw.one_of("office", [[name, *place] for name, place in OFFICES.items()])
+    joined = days_ago("join_date", 3_650)
+    columns = {
+        "record_id": F.md5(F.format_string(f"{seed}:%d", number)),
+        "timestamp": (F.unix_date(F.lit(as_of)).cast("long") * 86_400_000 + number).cast("string"),
+        "version": F.lit("1"),
+        "data_center": draw.one_of("data_center", ["north", "south", "west"]),
+        "employee_id": F.concat(F.lit("E"), number),
+        "name": F.concat(F.lit("Employee "), number),
+        "email": F.concat(F.lit("e"), number, F.lit("@staff.example")),
+        "phone": F.concat(F.lit("+999-555-"), draw.between("phone", 1_000, 9_999)),
+        "department": department.title,
+        "position": department.position,
+        "experience_level": draw.one_of("level", LEVELS),
+        "employment_status": draw.one_of("status", STATUSES),
+        "salary": department.salary,
+        "bonus_eligible": draw.one_of("bonus", [False, True]),
+        "stock_options": draw.between("has_stock", 0, 1) * draw.between("stock", 0, 10_000),
+        "office": office[0],
+        "timezone": office[1],
+        "country": office[2],
+        "remote_work_eligible": draw.one_of("remote", [False, True]),
+        "join_date": joined.cast("string"),
+        "last_promotion_date": (joined + draw.between("promotion", 180, 1_000)).cast("string"),
+        "last_review_date": days_ago("review", 365).cast("string"),
+        "last_rating": draw.one_of("rating", RATINGS),
+        "rating_date": days_ago("rating_date", 180).cast("string"),
+        "projects_completed": draw.between("projects", 1, 20),
+    }
+    return spark.range(count).select(*named(columns))
+
+
+def templated_texts(
+    spark: SparkSession,
+    count: int,
+    template: str,
+    choices: Mapping[str, Sequence[str]],
+    seed: int = 0,
+) -> DataFrame:
+    """``(id, text)``: the template with each ``{slot}`` filled, the same way within one row."""
+    draw, pieces = _Draws(seed), []
+    for literal, slot, _, _ in Formatter().parse(template):
+        pieces += [F.lit(literal), draw.one_of(slot, choices[slot])] if slot else [F.lit(literal)]
+    return spark.range(count).withColumn("text", F.concat(*pieces))
+
+
+@dataclass(frozen=True)
+class _Draws:
+    seed: int
+
+    def between(self, field: str, lowest: int, highest: int) -> Column:
+        lot = F.xxhash64("id", F.lit(self.seed), F.lit(field))
+        return (lowest + F.pmod(lot, highest - lowest + 1)).cast("int")
+
+    def one_of(self, field: str, values: Sequence) -> Column:
+        return F.array(*map(F.lit, values))[self.between(field, 0, len(values) - 1)]

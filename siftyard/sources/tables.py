@@ -73,6 +73,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """The messages of one topic."""
+    return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+
+
+def read_collection(spark: SparkSession, data_dir: str, index_name: str) -> DataFrame:
+    """The requests to store a document in one collection."""
+    return read_table(spark, data_dir, "raw_documents").where(F.col("index_name") == index_name)
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

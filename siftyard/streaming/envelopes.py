@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from siftyard.functions.json_values import STRICT_SYNTAX, elements, parse_fields
+from siftyard.functions.json_values import elements, parse_fields, parse_object
 from siftyard.operators.packing import pack_json
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.sources.tables import SCHEMAS, as_struct
@@ -61,12 +61,9 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
     record = _record_schema(columns)
     envelope = f"""struct<batch_id:string, batch_timestamp:bigint, record_count:int,
                           records:array<{record.simpleString()}>>"""
-    # The parser reaches the last field only if the payload is one well-formed JSON value.
-    framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"well_formed":true}'))
-    parsed = F.from_json(framed, f"envelope {envelope}, well_formed boolean", STRICT_SYNTAX)
+    parsed = parse_object("payload", envelope, lenient=True)
     records = F.when(
-        F.col("parsed.well_formed"),
-        F.coalesce("parsed.envelope.records", _parse_one_by_one(record)),
+        F.col("parsed").isNotNull(), F.coalesce("parsed.records", _parse_one_by_one(record))
     )
     parts = {name: part for part, names in LAYOUT.items() for name in names.split()}
     header = ["batch_id", "batch_timestamp", "record_count"]
@@ -75,7 +72,7 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
         .select(
             "message_id",
             "sent_at",
-            *(f"parsed.envelope.{name}" for name in header),
+            *(f"parsed.{name}" for name in header),
             F.posexplode(records).alias("record_no", "record"),
         )
         .selectExpr(

@@ -151,3 +151,34 @@ def neighbor_recall(vectors, found, size=5):
         assert all(abs(score + scores[place[neighbor]]) < 1e-9 for score, neighbor in hits)
         good += sum(-score >= np.partition(scores, -size)[-size] - 1e-5 for score, _ in hits)
     return good / len(found)
+
+
+def is_usable(vector):
+    whole = vector is not None and len(vector) == 50 and None not in vector
+    return whole and all(map(math.isfinite, vector)) and any(vector)
+
+
+def nearest_mean_label(examples):
+    """A function that gives a vector the label with the nearest mean among ``(label, vector)``."""
+    vectors = defaultdict(list)
+    for label, vector in examples:
+        vectors[label].append(vector)
+    means = {label: np.mean(vectors[label], axis=0) for label in sorted(vectors)}
+    return lambda vector: min(means, key=lambda label: np.linalg.norm(means[label] - vector))
+
+
+def catalogue_after_bulk_load(products, lines):
+    """The ``(product_id, name, price, in_stock, tags)`` rows once the bulk lines are applied."""
+    types = {"name": str, "price": int, "in_stock": int, "tags": list}
+    table = {key: dict(zip(types, values)) for key, *values in products}
+    replay(table, bulk_actions(lines))
+
+    def typed(value, wanted):
+        if type(value) is not wanted:
+            return None
+        return [typed(tag, str) for tag in value] if wanted is list else value
+
+    return [
+        (key, *(typed(row.get(name), wanted) for name, wanted in types.items()))
+        for key, row in table.items()
+    ]

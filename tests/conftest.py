@@ -3,20 +3,21 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, settings
 
 from siftyard.session import build_session
+from siftyard.streaming.runner import StreamSettings
 
-settings.register_profile(
+hypothesis.settings.register_profile(
     "spark",
     max_examples=8,
     deadline=None,
     derandomize=True,
     database=None,
-    suppress_health_check=list(HealthCheck),
+    suppress_health_check=list(hypothesis.HealthCheck),
 )
-settings.load_profile("spark")
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -54,3 +56,16 @@ def configure(spark):
     yield set_option
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def at_scale(configure):
+    """Plan as for large tables: no automatic broadcasts, and no merging of small partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def settings(tmp_path):
+    """Stream settings with a checkpoint that lasts for one test."""
+    return StreamSettings(f"{tmp_path}/checkpoint")

@@ -34,6 +34,7 @@ def test_tags_go_before_entities_are_decoded_once(spark):
 
 def test_only_latin_letters_are_folded(spark):
     cases = {"crème": "creme", "BLÅBÆR": "BLABAER", "Straße": "Strasse", "søt": "sot", "йод": "йод"}
+    cases |= {"İz".lower(): "iz", "ǿ": "o"}
     assert evaluate(spark, fold_accents, list(cases)) == list(cases.values())
 
 

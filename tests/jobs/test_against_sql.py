@@ -1,26 +1,24 @@
-"""Every job that has a SQL statement of the same name returns what that statement returns."""
+"""Every question that has a SQL statement of the same name returns what that statement returns."""
 
-import inspect
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from siftyard import jobs
+from siftyard.cli import questions
 from tests.support import assert_matches_sql
 
 
-def queries_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(jobs.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        module = import_module(f"siftyard.jobs.{name}")
-        statements = vars(import_module(f"siftyard.jobs.{name}_sql"))
-        for query_name, query in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(query).parameters) == ["spark", "data_dir"]
-            if takes_folder and not query_name.startswith("_") and query_name.upper() in statements:
-                yield pytest.param(query, statements[query_name.upper()], id=query_name)
+def questions_with_sql():
+    for name, question in questions().items():
+        statements = f"{question.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(question, sql, id=name)
 
 
-@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("question, sql", list(questions_with_sql()))
+def test_answer_matches_sql(request, spark, configure, data_dir, question, sql):
+    if data_dir.endswith("odd"):
+        request.getfixturevalue("at_scale")
+        configure("spark.sql.session.timeZone", "America/St_Johns")
+    assert_matches_sql(question(spark, data_dir), data_dir, sql)

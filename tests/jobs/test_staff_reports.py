@@ -1,0 +1,64 @@
+from datetime import date
+
+from siftyard.jobs import staff_reports
+from siftyard.sources.csv_files import write_csv
+from tests.support import assert_rows, plan_of, table_of
+
+AS_OF = date(2025, 1, 1)
+
+
+def employees(spark, *rows):
+    numbered = ({"record_id": f"r{number}"} | row for number, row in enumerate(rows))
+    return table_of(spark, "employee_records", *numbered)
+
+
+def lines_in(folder):
+    return [line for path in folder.glob("*.csv") for line in path.read_text().splitlines()]
+
+
+def test_salaries_are_ranked_before_the_rating_is_looked_at(spark):
+    rows = [{"department": "A", "salary": salary, "last_rating": "Fair"} for salary in range(2, 11)]
+    for salary in (1, 1, 0, None):
+        rows.append({"department": "A", "salary": salary, "last_rating": "Exceptional"})
+    rows.append({"last_rating": "Exceeds Expectations", "projects_completed": 3})
+    report = staff_reports.top_performer_report(employees(spark, *rows))
+    assert_rows(report, [("A", 2, 1.0, 1, None, None), (None, 1, None, None, 3.0, 3)])
+
+
+def test_equal_salaries_share_a_quartile_but_not_a_tile(spark):
+    staff = employees(spark, *[{"department": "A", "salary": 5, "projects_completed": 1}] * 6)
+    tiles = staff_reports.salary_tile_report(staff).select("salary_tile", "total_projects")
+    assert_rows(tiles, [(1, 2), (2, 2), (3, 1), (4, 1)])
+    tiers = staff_reports.salary_quartile_report(staff).select("salary_tier", "total_projects")
+    assert_rows(tiers, [("Q1", 6), ("Q2", 0), ("Q3", 0), ("Q4", 0)])
+
+
+def test_a_department_without_salaries_has_four_empty_quartiles(spark):
+    report = staff_reports.salary_quartile_report(employees(spark, {"department": "A"}, {}))
+    assert_rows(report, [("A", f"Q{tier}", None, None, 0, None, None) for tier in (1, 2, 3, 4)])
+
+
+def test_a_rerun_replaces_the_reports(spark, tmp_path):
+    for department in ("Old", 'New, "quoted"'):
+        row = {"department": department, "salary": 10, "join_date": "2024-12-22"}
+        write_csv(employees(spark, row), f"{tmp_path}/export")
+        written = staff_reports.run_report_suite(spark, f"{tmp_path}/export", f"{tmp_path}/out", AS_OF)
+    assert len(list((tmp_path / "out").iterdir())) == 5
+    assert lines_in(tmp_path / "out/retention_analysis") == [
+        "department,mean_tenure_days,min_tenure_days,max_tenure_days,employee_count,mean_salary",
+        '"New, ""quoted""",10.0,10,10,1,10.0',
+    ]
+    assert ("performance_metrics", department, "1", 1) in written.collect()
+
+
+def test_adults_are_counted_from_csv_to_csv(spark, tmp_path):
+    people = tmp_path / "people.csv"
+    people.write_text("name,age,gender\nOna,19,F\nPia,44,F\nRuy,18,M\nSam,70,\nTom,,M\n")
+    counts = staff_reports.run_adult_count(spark, str(people), f"{tmp_path}/out")
+    assert_rows(counts, [("F", 2), (None, 1)])
+    assert sorted(lines_in(tmp_path / "out")) == [",1", "F,2"]
+
+
+def test_a_report_reads_only_its_own_columns(spark, data_dir):
+    plan = plan_of(staff_reports.salary_by_department_level(spark, data_dir))
+    assert "ReadSchema: struct<department:string,experience_level:string,salary:int>" in plan

@@ -1,0 +1,49 @@
+import struct
+
+import numpy as np
+
+from siftyard.jobs.training import run_picture_preparation
+from siftyard.models.images import to_model_inputs
+
+
+def ppm(pixels):
+    height, width, _ = pixels.shape
+    return b"P6 %d %d 255\n" % (width, height) + pixels.astype(np.uint8).tobytes()
+
+
+def converted(spark, picture, side):
+    rows = spark.createDataFrame([(1, picture)], "id int, picture binary")
+    return to_model_inputs(rows, "picture", side).first()
+
+
+def tensor_of(row, side):
+    return np.frombuffer(row.pixel_values, "<f4").reshape(3, side, side)
+
+
+def test_a_wide_picture_is_cropped_to_its_centre(spark):
+    pixels = np.random.default_rng(0).integers(0, 256, (4, 10, 3))
+    expected = pixels[:, 3:7].transpose(2, 0, 1) / 127.5 - 1
+    assert np.allclose(tensor_of(converted(spark, ppm(pixels), 4), 4), expected, atol=1e-6)
+
+
+def test_shrinking_averages_fine_stripes(spark):
+    stripes = np.zeros((60, 40, 3))
+    stripes[::2] = 255
+    assert np.allclose(tensor_of(converted(spark, ppm(stripes), 5), 5), 0, atol=0.02)
+
+
+def test_a_bad_picture_gets_an_error(spark):
+    # Corrupted on purpose, for this test.
+    for picture in (None, b"junk", ppm(np.zeros((2, 2, 3)))[:-1]):
+        row = converted(spark, picture, 2)
+        assert row.error and row.pixel_values is None
+
+
+def test_a_folder_of_labelled_bitmaps(spark, tmp_path):
+    header = struct.pack("<2sIIIIiiHH24x", b"BM", 66, 0, 54, 40, 4, 1, 1, 24)
+    (tmp_path / "in/label=red").mkdir(parents=True)
+    (tmp_path / "in/label=red/good.bmp").write_bytes(header + b"\x00\x00\xff" * 4)
+    (tmp_path / "in/label=red/bad.bmp").write_bytes(b"junk")
+    inputs = run_picture_preparation(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    bad, good = inputs.orderBy("path").collect()
+    assert bad.error and (good.label, good.channel_means) == ("red", [1, -1, -1])

@@ -1,0 +1,29 @@
+from datetime import date
+
+from siftyard.sources.synthetic import DEPARTMENTS, synthetic_employees, templated_texts
+from siftyard.sources.tables import SCHEMAS, as_struct
+
+AS_OF = date(2025, 1, 1)
+
+
+def test_invented_employees_fit_the_table_and_their_department(spark):
+    employees = synthetic_employees(spark, 500, AS_OF)
+    assert employees.schema.simpleString() == as_struct(SCHEMAS["employee_records"]).simpleString()
+    rows = employees.collect()
+    assert len({row.record_id for row in rows}) == 500
+    assert len({(row.department, row.position) for row in rows}) == 20
+    for row in rows:
+        lowest, highest, positions = DEPARTMENTS[row.department]
+        assert lowest <= row.salary <= highest and row.position in positions
+        assert row.join_date <= str(AS_OF) and row.join_date < row.last_promotion_date
+
+
+def test_a_row_depends_only_on_its_number_and_the_seed(spark):
+    few = synthetic_employees(spark, 20, AS_OF).collect()
+    assert few == synthetic_employees(spark, 300, AS_OF).take(20)
+    assert few != synthetic_employees(spark, 20, AS_OF, seed=1).collect()
+
+
+def test_a_slot_is_filled_alike_within_a_text(spark):
+    texts = templated_texts(spark, 100, "{a} {b}, {a}!", {"a": ["x", "y"], "b": ["1", "2"]})
+    assert {row.text for row in texts.collect()} == {"x 1, x!", "x 2, x!", "y 1, y!", "y 2, y!"}

@@ -1,5 +1,6 @@
 """Helpers for comparing DataFrames with SQL results and with hand-written rows."""
 
+import json
 import math
 from datetime import datetime
 from functools import cache
@@ -10,6 +11,8 @@ import regex
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from siftyard.sources.tables import SCHEMAS
+
 WORD = regex.compile(r"[\p{L}\p{N}_]+(?:['’.][\p{L}\p{N}_]+)*")
 
 
@@ -57,6 +60,26 @@ def evaluate(spark, function, values, data_type="string"):
     return [results[place] for place in range(len(values))]
 
 
+def table_of(spark, name, *rows):
+    """Rows of a declared table, given as dicts; the columns that they leave out are null."""
+    return spark.createDataFrame(list(rows), SCHEMAS[name])
+
+
+def deliver(spark, topic, payloads):
+    """Add ``{message_id: payload}`` to a folder topic as one file; dicts are sent as JSON."""
+    rows = [(key, None, json.dumps(p) if isinstance(p, dict) else p) for key, p in payloads.items()]
+    messages = spark.createDataFrame(rows, "message_id bigint, msg_key string, payload string")
+    topic.publish(messages.coalesce(1))
+
+
+def forget_last_commit(settings):
+    """Make a stream's checkpoint look as if it had failed just before finishing its last batch."""
+    commits = Path(settings.checkpoint_dir) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
