@@ -116,7 +116,10 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             if parameter.default is parameter.empty:
                 command.add_argument(flag, required=True, **option)
             else:
-                command.add_argument(flag, default=parameter.default, help="[%(default)s]", **option)
+                shown = "default: %(default)s" if parameter.default not in (None, ()) else None
+                command.add_argument(flag, default=parameter.default, help=shown, **option)
+        elif parameter.default is parameter.empty and parameter.annotation is not SparkSession:
+            raise TypeError(f"{target.__name__} needs {name}, which no option can give")
 
 
 def _call(target: Callable, spark: SparkSession, options: argparse.Namespace) -> Any:

@@ -99,7 +99,7 @@ def run_vector_load(
 
 
 def run_review_load(requests: DataFrame, table_dir: str, rejects_dir: str) -> DataFrame:
-    """Coerce raw reviews to their declared types and write the latest good one per id.
+    """Coerce raw reviews to their declared types and merge the latest good one per id into a table.
 
     Requests that do not fit go to ``rejects_dir`` with their body and the reason. Returns every
     request with its ``status``, ``strict_ok`` and typed ``document``.
@@ -108,7 +108,7 @@ def run_review_load(requests: DataFrame, table_dir: str, rejects_dir: str) -> Da
     coerced = coerce(requests.select("request_id", "doc_id", "body"), "body", REVIEW_MAPPING)
     checked = materialize(coerced.withColumn("body", F.when(~is_ok, F.col("body"))))
     reviews = checked.where(is_ok).select(_stored_id().alias("doc_id"), "request_id", "document.*")
-    write_table(latest_per_key(reviews, ["doc_id"], ["request_id"]), table_dir)
+    _merge_into(table_dir, latest_per_key(reviews, ["doc_id"], ["request_id"]), "doc_id")
     rejects = checked.where(~is_ok).selectExpr("request_id", "doc_id", "body", "status AS reason")
     write_table(rejects, rejects_dir)
     return checked.drop("body")

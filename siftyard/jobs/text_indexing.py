@@ -5,17 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftyard.functions.text import strip_html
-from siftyard.operators.analysis import (
-    FOLD_ACCENTS,
-    KEYWORD,
-    LOWERCASE,
-    UPPERCASE,
-    Analyzer,
-    language_stop_words,
-    stop_words,
-    synonyms_from_file,
-)
+from siftyard.operators.analysis import KEYWORD, Analyzer, AnalyzerSettings
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.stored_index import StoredIndex
 from siftyard.operators.vocabulary import stem_vocabulary
@@ -31,7 +21,12 @@ PRODUCT_FIELDS = {
     "tags.keyword": Field("tags", KEYWORD, many=True),
 }
 
-HTML_ANALYZER = Analyzer([LOWERCASE, stop_words(), FOLD_ACCENTS], char_filters=[strip_html])
+HTML_CHAIN = AnalyzerSettings(["lowercase", "stop", "fold"], strip_html=True)
+# Stop lists are in lower case, so in this order the list drops nothing.
+UPPER_CASE_CHAIN = AnalyzerSettings(
+    ["uppercase", "stop", "fold"], strip_html=True, stop_language="danish"
+)
+SYNONYM_CHAIN = AnalyzerSettings(["lowercase", "synonyms"], synonyms_file=SYNONYMS_FILE)
 
 
 def product_corpus(spark: SparkSession, data_dir: str) -> Corpus:
@@ -44,23 +39,17 @@ def description_corpus(products: DataFrame, analyzer: Analyzer) -> Corpus:
     return Corpus(products, "product_id", {"description": Field("description", analyzer)})
 
 
-def upper_case_analyzer(stop_language: str = "danish") -> Analyzer:
-    """Strip HTML, upper-case, apply a stop list and fold accents.
-
-    Stop lists are in lower case, so in this order the list drops nothing.
-    """
-    steps = [UPPERCASE, language_stop_words(stop_language), FOLD_ACCENTS]
-    return Analyzer(steps, char_filters=[strip_html])
-
-
 def run_index_build(products: DataFrame, index_dir: str) -> StoredIndex:
     """Write the catalogue's postings and field lengths, replacing any earlier index."""
     return StoredIndex.build(Corpus(products, "product_id", PRODUCT_FIELDS), index_dir)
 
 
-def run_description_reindex(products: DataFrame, index_dir: str, analyzer: Analyzer) -> DataFrame:
-    """Replace the description index by one built with ``analyzer``; return its vocabulary."""
-    index = StoredIndex.build(description_corpus(products, analyzer), index_dir)
+def run_description_reindex(
+    products: DataFrame, index_dir: str, chain: AnalyzerSettings
+) -> DataFrame:
+    """Replace the description index by one built with another chain; return its vocabulary."""
+    corpus = description_corpus(products, chain.build(products.sparkSession))
+    index = StoredIndex.build(corpus, index_dir)
     return (
         index.postings("description")
         .groupBy("term")
@@ -82,13 +71,13 @@ def product_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_html_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description terms without markup, stop words and accents."""
-    corpus = description_corpus(read_table(spark, data_dir, "products"), HTML_ANALYZER)
+    corpus = description_corpus(read_table(spark, data_dir, "products"), HTML_CHAIN.build(spark))
     return corpus.tokens("description").drop("token")
 
 
 def description_synonym_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description terms after the rules in the synonyms file, each with the word it came from."""
-    analyzer = Analyzer([LOWERCASE, synonyms_from_file(spark, SYNONYMS_FILE)])
+    analyzer = SYNONYM_CHAIN.build(spark)
     corpus = description_corpus(read_table(spark, data_dir, "products"), analyzer)
     return corpus.tokens("description").withColumn("source_word", F.lower("token")).drop("token")
 

@@ -11,9 +11,9 @@ from siftyard.functions.predicates import all_of, in_range
 from siftyard.functions.scoring import best_of, bool_score, constant_score, demote
 from siftyard.jobs.text_indexing import (
     PRODUCT_FIELDS,
+    UPPER_CASE_CHAIN,
     description_corpus,
     product_corpus,
-    upper_case_analyzer,
 )
 from siftyard.operators.analysis import KEYWORD, LOWERCASE, STEM, Analyzer, synonyms
 from siftyard.operators.batch_search import batch_search
@@ -122,7 +122,8 @@ def search_query_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Analysed like the field, it finds them. Taken as one keyword, it must be typed in upper case.
     """
-    corpus = description_corpus(read_table(spark, data_dir, "products"), upper_case_analyzer())
+    products = read_table(spark, data_dir, "products")
+    corpus = description_corpus(products, UPPER_CASE_CHAIN.build(spark))
     queries = {
         "like_field": Query("description", "that"),
         "keyword_lower": Query("description", "that", KEYWORD),

@@ -117,8 +117,8 @@ def run_picture_preparation(spark: SparkSession, pictures_dir: str, output_dir:
     return inputs.drop("pixel_values")
 
 
-def fit_sentiment(review_requests: DataFrame) -> TextClassifier:
-    """Learn sentiment from raw reviews that have a text and a numeric rating."""
+def run_sentiment_training(review_requests: DataFrame, model_dir: str) -> DataFrame:
+    """Learn sentiment from raw reviews that have a text and a numeric rating; save the weights."""
     reviews = evaluate_once(review_requests, review=parse_fields("body", ["content", "rating"]))
     rated = evaluate_once(
         reviews, content=as_string("review.content"), rating=as_double("review.rating")
@@ -130,7 +130,16 @@ def fit_sentiment(review_requests: DataFrame) -> TextClassifier:
         .when(rating.isNotNull(), neutral)
     )
     examples = rated.withColumn("sentiment", sentiment)
-    return TextClassifier.fit(examples, "content", "sentiment", SENTIMENTS)
+    classifier = TextClassifier.fit(examples, "content", "sentiment", SENTIMENTS)
+    return write_table(classifier.weights, model_dir)
+
+
+def run_sentiment_scoring(messages: DataFrame, weights: DataFrame) -> DataFrame:
+    """Score the ``query`` of each JSON message with saved weights; one ranked row per label."""
+    queries = require_strings(messages, "payload", ["query"]).where(F.col("error").isNull())
+    scored = TextClassifier(weights).score(queries, "message_id", "query")
+    ranked = scored.select("message_id", F.posexplode_outer("scores").alias("place", "scored"))
+    return ranked.selectExpr("message_id", "scored.*", "place + 1 AS rank")
 
 
 def text_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +167,9 @@ def routed_label_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sentiment scores of every query on the feedback topic, ranked."""
-    classifier = fit_sentiment(read_collection(spark, data_dir, "reviews"))
-    messages = require_strings(read_topic(spark, data_dir, FEEDBACK_TOPIC), "payload", ["query"])
-    scored = classifier.score(messages.where(F.col("error").isNull()), "query")
-    ranked = scored.select("message_id", F.posexplode("scores").alias("place", "scored"))
-    return ranked.selectExpr("message_id", "scored.*", "place + 1 AS rank")
+    reviews = read_collection(spark, data_dir, "reviews")
+    weights = run_sentiment_training(reviews, scratch_folder(spark))
+    return run_sentiment_scoring(read_topic(spark, data_dir, FEEDBACK_TOPIC), weights)
 
 
 def text_adapter_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,44 +1,59 @@
-"""A text classifier that scores every label: naive Bayes over hashed words.
+"""A text classifier that scores every label: naive Bayes over the distinct words of a text.
 
-Hashing fixes the model's size whatever the vocabulary, so scoring needs no join and no shuffle.
+Words are hashed to a fixed number of features. The model is therefore a table of bounded size,
+whatever the vocabulary, and scoring broadcasts it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftyard.functions.columns import total
 from siftyard.functions.text import words
+from siftyard.plans.scratch import materialize
 
-_FEATURES = 1 << 18
+FEATURES = 1 << 18
+# The feature that every text has once. Its weights are the labels' prior log-probabilities.
+_PRIOR = -1
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted model and the labels that its class numbers stand for."""
+    """A table with a ``feature`` column and one column of log-probabilities per label."""
 
-    labels: Sequence[str]
-    model: NaiveBayesModel
+    weights: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str, label: str, labels: Sequence[str]) -> "TextClassifier":
-        """Learn from the rows that have a text and one of the labels."""
-        number = F.array_position(F.lit(list(labels)), F.col(label)) - 1
-        examples = rows.select(number.alias("label"), F.col(text).alias("text"))
-        # One empty text per label keeps a label in the model even if no row has it.
-        blanks = rows.sparkSession.range(len(labels), numPartitions=1).select("id", F.lit(""))
-        usable = examples.where("label >= 0 AND text IS NOT NULL").union(blanks)
-        return cls(labels, NaiveBayes(featuresCol="_features").fit(_with_features(usable, "text")))
+        """Learn from the rows that have a text and one of the labels, with add-one smoothing."""
+        examples = rows.where(F.col(label).isin(*labels) & F.col(text).isNotNull())
+        counts = materialize(
+            _features(examples, text, label)
+            .groupBy("feature")
+            .agg(*(F.count_if(F.col(label) == name).alias(name) for name in labels))
+        )
+        is_prior = F.col("feature") == _PRIOR
+        sums = counts.where(~is_prior).agg(*(F.sum(counts[name] + 1) for name in labels)).first()
+        weights = (
+            F.log((counts[name] + 1) / F.when(is_prior, 1).otherwise(label_sum)).alias(name)
+            for name, label_sum in zip(labels, sums)
+        )
+        return cls(counts.select("feature", *weights))
 
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``scores``: every ``(label, score)``, best first and adding up to 1."""
-        scored = self.model.transform(_with_features(rows, text))
-        ranked = ranked_labels(self.labels, vector_to_array(F.col("probability")))
-        return scored.select(*rows.columns, ranked.alias("scores"))
+    def score(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        """``(key, scores)``: every ``(label, score)``, best first and adding up to 1."""
+        labels = self.weights.drop("feature").columns
+        evidence = (
+            _features(rows, text, key)
+            .join(F.broadcast(self.weights), "feature", "left")
+            .groupBy(key)
+            .agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in labels))
+        )
+        odds = [F.exp(evidence[name] - F.array_max(F.array(*labels))) for name in labels]
+        scores = F.array(*(own / total(odds) for own in odds))
+        return evidence.select(key, ranked_labels(labels, scores).alias("scores"))
 
 
 def ranked_labels(labels: Sequence[str], scores: Column) -> Column:
@@ -53,6 +68,8 @@ def ranked_labels(labels: Sequence[str], scores: Column) -> Column:
     return F.sort_array(keyed).pair
 
 
-def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    hasher = HashingTF(inputCol="_words", outputCol="_features", numFeatures=_FEATURES, binary=True)
-    return hasher.transform(rows.withColumn("_words", F.coalesce(words(text), F.array())))
+def _features(rows: DataFrame, text: str, keep: str) -> DataFrame:
+    """``(keep, feature)``: the prior, and one feature per distinct word of each text."""
+    entries = F.array_append(F.array_distinct(F.coalesce(words(text), F.array())), None)
+    feature = F.when(F.isnull("_word"), _PRIOR).otherwise(F.pmod(F.hash("_word"), FEATURES))
+    return rows.select(keep, F.explode(entries).alias("_word")).select(keep, feature.alias("feature"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import indexes_where, let
 from siftyard.functions.predicates import any_of
 from siftyard.functions.stemming import porter_stem, stem_root
-from siftyard.functions.text import fold_accents, split_words
+from siftyard.functions.text import fold_accents, split_words, strip_html
 from siftyard.sources.files import read_settings_file
 
 # The short English stop list that search engines customarily use.
@@ -143,7 +143,11 @@ class Analyzer:
             steps.pop()
         if not steps:
             return F.array_size(tokens)
-        return F.array_size(F.array_distinct(Analyzer(steps).occurrences(tokens).pos))
+        return self.positions_held(Analyzer(steps).occurrences(tokens))
+
+    def positions_held(self, occurrences: Column) -> Column:
+        """The ``length`` of a text whose ``occurrences`` are already known."""
+        return F.array_size(F.array_distinct(occurrences.pos) if self._expands else occurrences)
 
     @property
     def _expands(self) -> bool:
@@ -181,6 +185,33 @@ STANDARD = Analyzer()
 KEYWORD = Analyzer(token_filters=(), tokenizer=lambda text: F.when(text.isNotNull(), F.array(text)))
 
 
+@dataclass(frozen=True)
+class AnalyzerSettings:
+    """An analyzer described by plain values, as they come from a command line or a settings file.
+
+    The stop list is ``stop_words`` if given, else that of ``stop_language``, else the English one.
+    """
+
+    steps: Sequence[Literal["lowercase", "uppercase", "stop", "fold", "synonyms", "stem"]]
+    strip_html: bool = False
+    stop_words: Sequence[str] = ()
+    stop_language: str | None = None
+    synonyms_file: str | None = None
+
+    def build(self, spark: SparkSession) -> Analyzer:
+        """The analyzer, with its lists loaded."""
+        filters = {"lowercase": LOWERCASE, "uppercase": UPPERCASE, "fold": FOLD_ACCENTS, "stem": STEM}
+        if self.stop_language and not self.stop_words:
+            filters["stop"] = language_stop_words(self.stop_language)
+        else:
+            filters["stop"] = stop_words(self.stop_words or ENGLISH_STOP_WORDS)
+        if self.synonyms_file:
+            filters["synonyms"] = synonyms_from_file(spark, self.synonyms_file)
+        if unknown := [step for step in self.steps if step not in filters]:
+            raise ValueError(f"the step {unknown[0]!r} is unknown or lacks its file")
+        return Analyzer([filters[step] for step in self.steps], [strip_html] * self.strip_html)
+
+
 def _occurrence(term: Column, pos: Column) -> Column:
     return F.struct(term.alias("term"), pos.alias("pos"))
 

@@ -108,14 +108,15 @@ class Corpus:
         """
         field = self.fields[name]
 
-        def runs_of_terms(tokens: Column) -> Column:
-            found = field.analyzer.occurrences(tokens)
+        def describe(found: Column) -> Column:
             kept = F.filter(found, lambda occurrence: wanted(occurrence.term)) if wanted else found
-            return let(F.sort_array(kept), _runs)
+            length, runs = field.analyzer.positions_held(found), let(F.sort_array(kept), _runs)
+            return F.struct(length.alias("length"), runs.alias("runs"))
 
-        documents = evaluate_once(self.rows, _field=field.analysed(runs_of_terms))
+        described = let(field.analyzer.occurrences(field.tokens()), describe)
         return (
-            documents.select(self.key, "_field.length", "_field.found.*")
+            evaluate_once(self.rows, _field=described)
+            .select(self.key, "_field.length", "_field.runs.*")
             .where(F.col("length") > 0)
             .select("*", F.posexplode_outer("ends").alias("run", "end"))
             .withColumn("tf", F.expr("end - coalesce(get(ends, run - 1), 0)"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 # Below this many bytes per core, a table may have too few row groups to keep all cores busy.
-_FEW_SPLITS_BELOW = 8 * 1024 * 1024
-_LEAST_BYTES_PER_TASK = 128 * 1024
+_FEW_SPLITS_BELOW = 4 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,11 +18,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out over the cores by its unique key, ahead of costly work per row.
+def spread(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
+    """Deal a small table out over the cores by a well-mixed key, ahead of costly work per row.
 
-    A large table already has enough input splits and is left as it is.
+    A large table already has enough input splits and is left as it is. A stream has no estimate,
+    so its ``size`` in bytes must be given.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows) if size is None else size
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FEW_SPLITS_BELOW else rows

@@ -15,7 +15,7 @@ from siftyard.sources.files import depth
 
 OPERATIONS = ("index", "create", "update", "delete")
 # A file's lines are paired in blocks of this many, so that a large file is shared among tasks.
-LINES_PER_BLOCK = 16_384
+LINES_PER_BLOCK = 65_536
 
 _ACTION = "map<string, struct<_id: variant, _index: variant, if_seq_no: variant>>"
 

@@ -70,7 +70,7 @@ def test_a_rejected_review_replaces_nothing(spark, tmp_path):
     document_loads.run_review_load(
         requests(spark, "reviews", *rows), f"{tmp_path}/table", f"{tmp_path}/rejects"
     )
-    table = spark.read.parquet(f"{tmp_path}/table")
+    table = SnapshotTable(spark, f"{tmp_path}/table").read()
     assert_rows(table.select("doc_id", "rating", "author.first_name"), [("a", 4.5, "Ona")])
     rejects = spark.read.parquet(f"{tmp_path}/rejects")
     assert_rows(rejects, [(3, "a", '{"rating": "fine"}', "bad_rating")])

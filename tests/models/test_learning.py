@@ -31,8 +31,8 @@ def test_a_missing_prediction_is_a_miss(spark):
 def test_a_label_without_examples_is_still_scored(spark):
     rows = spark.createDataFrame([("Lovely", "yes"), ("awful", "no")] * 5, ["text", "label"])
     classifier = TextClassifier.fit(rows, "text", "label", ["maybe", "no", "yes"])
-    asked = spark.createDataFrame([("so lovely",), (None,)], "text string")
-    known, blank = (row.scores for row in classifier.score(asked, "text").collect())
+    asked = spark.createDataFrame([(1, "so lovely"), (2, None)], "id int, text string")
+    known, blank = (row.scores for row in sorted(classifier.score(asked, "id", "text").collect()))
     assert [label for label, _ in known] == ["yes", "no", "maybe"]
     assert [label for label, _ in blank] == ["no", "yes", "maybe"]
 

@@ -39,6 +39,16 @@ def test_an_index_answers_like_its_table(spark, tmp_path):
     assert_rows(from_index, from_table.collect())
 
 
+def test_an_analysis_chain_is_given_as_options(spark, tmp_path):
+    product = {"product_id": 1, "description": "<p>Sautéed and roasting</p>"}
+    table_of(spark, "products", product).write.parquet(f"{tmp_path}/products")
+    run(
+        f"description-reindex --products {tmp_path}/products --index-dir {tmp_path}/index"
+        f" --strip-html --steps lowercase stop fold stem --result-dir {tmp_path}/terms"
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/terms"), [("saute", 1, 1), ("roast", 1, 1)])
+
+
 def test_a_stream_takes_topics_and_a_model(spark, tmp_path):
     # The query is made up for this test.
     deliver(spark, FolderTopic(f"{tmp_path}/in", "queries"), {1: "Which tea?"})
