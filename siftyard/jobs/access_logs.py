@@ -18,13 +18,14 @@ from siftyard.operators.conformance import coerce
 from siftyard.operators.projection import nest, select_paths
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.files import matching
-from siftyard.sources.tables import SCHEMAS, empty_table, read_collection, stream_table, table_path
+from siftyard.sources.tables import SCHEMAS, empty_table, read_collection, table_path
 from siftyard.streaming.runner import (
     StreamSettings,
     append_batch,
     for_each_batch,
     persisted,
     read_output,
+    stream_table,
 )
 
 COLLECTION = "access-logs"
@@ -55,7 +56,11 @@ def parse_log_lines(requests: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def start_log_ingest(
-    spark: SparkSession, requests_dir: str, table_dir: str, rejects_dir: str, settings: StreamSettings
+    spark: SparkSession,
+    requests_dir: str,
+    table_dir: str,
+    rejects_dir: str,
+    settings: StreamSettings,
 ) -> StreamingQuery:
     """Stream log lines into a table partitioned by month; keep the rejected lines apart."""
 
@@ -65,7 +70,7 @@ def start_log_ingest(
             rejects = lines.where("reason IS NOT NULL").select("request_id", "body", "reason")
             append_batch(rejects, rejects_dir, batch_no)
 
-    requests = stream_table(spark, requests_dir, SCHEMAS["raw_documents"])
+    requests = stream_table(spark, requests_dir, SCHEMAS["raw_documents"], settings)
     lines = parse_log_lines(requests.where(F.col("index_name") == COLLECTION), TEMPLATE_FIELDS)
     return for_each_batch(lines, store, settings)
 
@@ -112,7 +117,9 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of all log lines, as stored by the stream."""
     folder, requests_dir = scratch_folder(spark), table_path(data_dir, "raw_documents")
     table_dir, settings = f"{folder}/log", StreamSettings(f"{folder}/checkpoint")
-    start_log_ingest(spark, requests_dir, table_dir, f"{folder}/rejects", settings).awaitTermination()
+    start_log_ingest(
+        spark, requests_dir, table_dir, f"{folder}/rejects", settings
+    ).awaitTermination()
     return read_log_table(spark, table_dir).selectExpr(
         "request_id",
         "event_time",

@@ -8,13 +8,19 @@ from siftyard.functions.json_values import as_text, coerce_double, is_object, pa
 from siftyard.functions.vectors import vector_defect
 from siftyard.operators.changes import latest_per_key, replace_by_key
 from siftyard.operators.conformance import coerce
-from siftyard.plans.evaluation import evaluate_once, union_all
+from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.csv_files import read_csv
 from siftyard.sources.snapshots import SnapshotTable
-from siftyard.sources.tables import SCHEMAS, read_collection, read_table, stream_table, table_path, write_table
+from siftyard.sources.tables import SCHEMAS, read_collection, read_table, table_path, write_table
 from siftyard.streaming.merged_table import MergedTable
-from siftyard.streaming.runner import StreamSettings, append_batch, for_each_batch, persisted
+from siftyard.streaming.runner import (
+    StreamSettings,
+    append_batch,
+    for_each_batch,
+    persisted,
+    stream_table,
+)
 
 MISSING_TEXT = "null"
 VECTOR_DIMS = 50
@@ -64,7 +70,11 @@ def document_store(spark: SparkSession, store_dir: str) -> MergedTable:
 
 
 def start_document_load(
-    spark: SparkSession, requests_dir: str, store_dir: str, rejects_dir: str, settings: StreamSettings
+    spark: SparkSession,
+    requests_dir: str,
+    store_dir: str,
+    rejects_dir: str,
+    settings: StreamSettings,
 ) -> StreamingQuery:
     """Stream store requests into the collections, replacing by id and assigning missing ids.
 
@@ -80,7 +90,8 @@ def start_document_load(
             )
             store.merge(documents, batch_no)
 
-    return for_each_batch(stream_table(spark, requests_dir, SCHEMAS["raw_documents"]), load, settings)
+    arriving = stream_table(spark, requests_dir, SCHEMAS["raw_documents"], settings)
+    return for_each_batch(arriving, load, settings)
 
 
 def run_vector_load(

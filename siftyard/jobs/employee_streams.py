@@ -19,7 +19,7 @@ from siftyard.jobs.staff_reports import AS_OF
 from siftyard.operators.changes import latest_per_key
 from siftyard.operators.ordering import number_rows
 from siftyard.plans.scratch import scratch_folder
-from siftyard.sources.tables import SCHEMAS, read_table, table_path
+from siftyard.sources.tables import SCHEMAS, read_table, read_texts, table_path
 from siftyard.streaming.backlog import run_to_end, totals_at_end
 from siftyard.streaming.envelopes import RECORD_COLUMNS, pack_envelopes, unpack_envelopes
 from siftyard.streaming.merged_table import MergedTable
@@ -190,7 +190,10 @@ def current_employees(spark: SparkSession, table_dir: str) -> MergedTable:
     millis = F.when(stamp.rlike(r"\A-?[0-9]+\z"), stamp.try_cast("decimal(38, 0)"))
     newness = [millis, "message_id", "record_no", "record_id"]
     return MergedTable(
-        spark, table_dir, _CURRENT_SCHEMA, lambda rows: latest_per_key(rows, ["employee_id"], newness)
+        spark,
+        table_dir,
+        _CURRENT_SCHEMA,
+        lambda rows: latest_per_key(rows, ["employee_id"], newness),
     )
 
 
@@ -269,7 +272,7 @@ def start_employee_upsert(
 def employee_envelope_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the employee table, and list the records as a consumer reads them back."""
     topic = FolderTopic(scratch_folder(spark))
-    run_envelope_publish(read_table(spark, data_dir, "employee_records"), topic)
+    run_envelope_publish(read_texts(spark, data_dir, "employee_records"), topic)
     columns = ["record_id", "employee_id", "name", "salary", "office", "join_date", "last_rating"]
     return unpack_envelopes(topic.read(spark), columns).select("batch_id", "record_count", *columns)
 
@@ -335,7 +338,9 @@ def stream_employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's current record once the stream is merged into the export."""
     table_dir, settings = scratch_folder(spark), StreamSettings(scratch_folder(spark))
     export = read_table(spark, data_dir, "employee_records")
-    start_employee_upsert(spark, export, _envelopes(data_dir), table_dir, settings).awaitTermination()
+    start_employee_upsert(
+        spark, export, _envelopes(data_dir), table_dir, settings
+    ).awaitTermination()
     current = current_employees(spark, table_dir).read()
     return current.select("employee_id", "record_id", "department", "position", "salary", "origin")
 

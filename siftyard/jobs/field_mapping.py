@@ -15,7 +15,7 @@ from siftyard.operators.field_types import (
 )
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
-from siftyard.sources.tables import read_collection, read_table, write_table
+from siftyard.sources.tables import read_collection, read_texts, write_table
 
 MISSING_CITY = "N/A"
 
@@ -60,7 +60,7 @@ def run_rule_typing(
 
 
 def with_search_fields(requests: DataFrame) -> DataFrame:
-    """Add ``full_name`` (the employer's name parts), ``city`` (never missing) and the alias ``bio``.
+    """Add the employer's ``full_name``, a ``city`` that is never missing and the alias ``bio``.
 
     Only JSON strings count, and requests whose body is no JSON object are left out.
     """
@@ -82,7 +82,7 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Strings are tried as numbers among the computers, and as dates everywhere else.
     """
     is_computer = F.col("index_name") == "computers"
-    requests = read_table(spark, data_dir, "raw_documents")
+    requests = read_texts(spark, data_dir, "raw_documents")
     return infer_types(
         requests, "body", ["index_name"], detect_numbers=is_computer, detect_dates=~is_computer
     )

@@ -31,7 +31,8 @@ WITH typed AS (
 )
 SELECT index_name, path,
        CASE WHEN count(DISTINCT leaf_type) = 1 THEN min(leaf_type)
-            WHEN bool_and(leaf_type IN ('long', 'float')) THEN 'float' ELSE 'text' END AS field_type,
+            WHEN bool_and(leaf_type IN ('long', 'float')) THEN 'float'
+            ELSE 'text' END AS field_type,
        count(*) AS value_count, count(DISTINCT request_id) AS doc_count
 FROM typed GROUP BY index_name, path
 """

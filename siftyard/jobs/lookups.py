@@ -32,7 +32,7 @@ from siftyard.operators.ranking import best_first, page
 from siftyard.operators.relations import nested_hits
 from siftyard.operators.requests import filter_each, label_results
 from siftyard.plans.evaluation import evaluate_once
-from siftyard.sources.tables import read_table
+from siftyard.sources.tables import read_table, read_texts
 
 
 def product_term_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def product_pattern_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_bool_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by nested required, forbidden and optional conditions."""
     products = evaluate_once(
-        read_table(spark, data_dir, "products"),
+        read_texts(spark, data_dir, "products"),
         named_beer=has_word("name", "beer"),
         described_beer=has_word("description", "beer"),
     )

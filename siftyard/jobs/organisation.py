@@ -1,6 +1,6 @@
-"""Jobs on the organisation tree, whose companies, departments, suppliers and staff share a table."""
+"""Jobs on the organisation tree: companies, departments, suppliers and staff in one table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.predicates import has_word, in_range
@@ -59,7 +59,7 @@ def employees_by_parent_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "by_word": constant_score(has_word("name", "sales")),
     }
     answers = {request: {"score": score} for request, score in scores.items()}
-    matching = answer_each(departments, [_KEY, "name", "budget"], answers).where("score IS NOT NULL")
+    matching = answer_each(departments, [_KEY, "name", "budget"], answers).dropna(subset="score")
     return has_parent(_relation(spark, data_dir, "employee"), matching, _KEY).selectExpr(
         "parent.request",
         "node_id AS employee_id",
@@ -83,7 +83,12 @@ def department_inner_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     departments = _relation(spark, data_dir, "department")
     hits = child_hits(departments, _seniors(spark, data_dir), _KEY, [F.desc("score"), _KEY])
     return hits.selectExpr(
-        "parent_id AS department_id", "rank", "node_id AS employee_id", "age", "score", "total_matches"
+        "parent_id AS department_id",
+        "rank",
+        "node_id AS employee_id",
+        "age",
+        "score",
+        "total_matches",
     )
 
 

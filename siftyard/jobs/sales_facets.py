@@ -103,14 +103,18 @@ def order_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_quantity": F.sum("quantity"),
     }
     per_product = nested_metrics(_orders(spark, data_dir), "lines", "product_id", metrics)
-    return per_product.withColumnsRenamed({"element_count": "line_count", "doc_count": "order_count"})
+    return per_product.withColumnsRenamed(
+        {"element_count": "line_count", "doc_count": "order_count"}
+    )
 
 
 def distinct_salesmen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and the estimated number of distinct salesmen, overall and per sales channel."""
     orders = _orders(spark, data_dir)
     measures = [F.count("*").alias("order_count"), distinct_count("salesman.id").alias("salesmen")]
-    scopes = {"channel": orders.groupBy("sales_channel").agg(*measures), "all": orders.agg(*measures)}
+    scopes = {
+        "channel": orders.groupBy("sales_channel").agg(*measures), "all": orders.agg(*measures)
+    }
     return label_results(scopes, "scope")
 
 

@@ -1,7 +1,8 @@
 """The story feeds in DuckDB SQL."""
 
 FOLLOWED_STORIES_FEED = """
-SELECT reader AS user_id, row_number() OVER (PARTITION BY reader ORDER BY story_id DESC)::INT AS rank,
+SELECT reader AS user_id,
+       row_number() OVER (PARTITION BY reader ORDER BY story_id DESC)::INT AS rank,
        story_id, author_id, count(*) OVER (PARTITION BY reader) AS feed_size
 FROM (SELECT DISTINCT user_id AS reader, unnest(following) AS author_id FROM members)
 JOIN stories ON stories.user_id = author_id QUALIFY rank <= 10

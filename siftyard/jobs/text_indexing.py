@@ -10,7 +10,7 @@ from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.stored_index import StoredIndex
 from siftyard.operators.vocabulary import stem_vocabulary
 from siftyard.plans.scratch import scratch_folder
-from siftyard.sources.tables import read_table
+from siftyard.sources.tables import read_texts
 
 SYNONYMS_FILE = f"file://{Path(__file__).resolve().with_name('synonyms.txt')}"
 
@@ -31,7 +31,7 @@ SYNONYM_CHAIN = AnalyzerSettings(["lowercase", "synonyms"], synonyms_file=SYNONY
 
 def product_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     """The catalogue with its four searchable fields."""
-    return Corpus(read_table(spark, data_dir, "products"), "product_id", PRODUCT_FIELDS)
+    return Corpus(read_texts(spark, data_dir, "products"), "product_id", PRODUCT_FIELDS)
 
 
 def description_corpus(products: DataFrame, analyzer: Analyzer) -> Corpus:
@@ -59,29 +59,29 @@ def run_description_reindex(
 
 def product_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of the catalogue's inverted index, as written."""
-    index = run_index_build(read_table(spark, data_dir, "products"), scratch_folder(spark))
+    index = run_index_build(read_texts(spark, data_dir, "products"), scratch_folder(spark))
     return index.all_postings().select("product_id", "field", "term", "tf", "positions")
 
 
 def product_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies, field sizes and weights that scoring names and descriptions needs."""
-    products = read_table(spark, data_dir, "products")
+    products = read_texts(spark, data_dir, "products")
     return Corpus(products, "product_id", ["name", "description"]).term_statistics()
 
 
 def description_html_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description terms without markup, stop words and accents."""
-    corpus = description_corpus(read_table(spark, data_dir, "products"), HTML_CHAIN.build(spark))
+    corpus = description_corpus(read_texts(spark, data_dir, "products"), HTML_CHAIN.build(spark))
     return corpus.tokens("description").drop("token")
 
 
 def description_synonym_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description terms after the rules in the synonyms file, each with the word it came from."""
     analyzer = SYNONYM_CHAIN.build(spark)
-    corpus = description_corpus(read_table(spark, data_dir, "products"), analyzer)
+    corpus = description_corpus(read_texts(spark, data_dir, "products"), analyzer)
     return corpus.tokens("description").withColumn("source_word", F.lower("token")).drop("token")
 
 
 def description_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English stem of every word in the descriptions, with how widely it is used."""
-    return stem_vocabulary(read_table(spark, data_dir, "products"), "product_id", "description")
+    return stem_vocabulary(read_texts(spark, data_dir, "products"), "product_id", "description")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.predicates import all_of, in_range
-from siftyard.functions.scoring import best_of, bool_score, constant_score, demote
+from siftyard.functions.scoring import bool_score, constant_score, demote
 from siftyard.jobs.text_indexing import (
     PRODUCT_FIELDS,
     UPPER_CASE_CHAIN,
@@ -28,7 +28,7 @@ from siftyard.operators.search_requests import SearchRequest, answer_requests
 from siftyard.operators.stored_index import StoredIndex
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import scratch_folder
-from siftyard.sources.tables import read_table
+from siftyard.sources.tables import read_table, read_texts
 
 WORD_FORMS_ANALYZER = Analyzer([LOWERCASE, synonyms(["firm => company", "love, enjoy"]), STEM])
 PRICE_BUCKET = 25
@@ -108,7 +108,7 @@ def search_multi_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the names and tags once, and answer a phrase and two pages of hits from the index."""
     fields = {name: PRODUCT_FIELDS[name] for name in ("name", "tags")}
-    corpus = Corpus(read_table(spark, data_dir, "products"), "product_id", fields)
+    corpus = Corpus(read_texts(spark, data_dir, "products"), "product_id", fields)
     requests = {
         "phrase": SearchRequest("mango juice", slop=0),
         "first_page": SearchRequest("pasta soup", list(fields), boosts=[2, 1]),
@@ -122,7 +122,7 @@ def search_query_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Analysed like the field, it finds them. Taken as one keyword, it must be typed in upper case.
     """
-    products = read_table(spark, data_dir, "products")
+    products = read_texts(spark, data_dir, "products")
     corpus = description_corpus(products, UPPER_CASE_CHAIN.build(spark))
     queries = {
         "like_field": Query("description", "that"),
@@ -226,21 +226,21 @@ def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_synonyms_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions that match "enjoy work" through synonyms and other word forms."""
-    corpus = description_corpus(read_table(spark, data_dir, "products"), WORD_FORMS_ANALYZER)
+    corpus = description_corpus(read_texts(spark, data_dir, "products"), WORD_FORMS_ANALYZER)
     found = find(corpus, {"query": Query("description", "enjoy work")})
     return found.rows.select("product_id", found["query"].match().alias("score"))
 
 
 def search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same descriptions in full, with the matching words marked."""
-    products = read_table(spark, data_dir, "products")
+    products = read_texts(spark, data_dir, "products")
     marked = highlight(products, "description", "enjoy work", WORD_FORMS_ANALYZER)
     return marked.where(F.col("hits") > 0).select("product_id", "hits", "highlighted")
 
 
 def faceted_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole result page for "pasta chicken": best active hits, and tag and price facets of all."""
-    return run_faceted_search(read_table(spark, data_dir, "products"), "pasta chicken")
+    """A whole result page for "pasta chicken": the best hits, with tag and price facets."""
+    return run_faceted_search(read_texts(spark, data_dir, "products"), "pasta chicken")
 
 
 def ingredient_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +255,6 @@ def _matches(rows: DataFrame, score: Column) -> DataFrame:
 
 
 def _spicy_sauce(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Evidence]:
-    titles = Corpus(read_table(spark, data_dir, "recipes"), "recipe_id", ["title"])
+    titles = Corpus(read_texts(spark, data_dir, "recipes"), "recipe_id", ["title"])
     found = find(titles, {"query": Query("title", "spicy sauce")})
     return found.rows, found["query"]

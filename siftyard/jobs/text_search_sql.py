@@ -102,7 +102,8 @@ nearby AS (
     FROM ({_SPICY_DISTANCES}) WHERE distance <= 5 GROUP BY id
 )
 SELECT id AS recipe_id, hit.score AS word_score,
-       coalesce({bm25("weight", "frequency")}, 0) AS phrase_score, word_score + phrase_score AS score
+       coalesce({bm25("weight", "frequency")}, 0) AS phrase_score,
+       word_score + phrase_score AS score
 FROM {_match("title", "spicy", "sauce")} hit
 JOIN (SELECT DISTINCT id, dl, avgdl FROM in_title) USING (id) LEFT JOIN nearby USING (id)
 """

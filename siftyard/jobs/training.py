@@ -24,7 +24,7 @@ from siftyard.operators.conformance import require_strings
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.plans.skew import lookup
-from siftyard.sources.tables import read_collection, read_table, read_topic, write_table
+from siftyard.sources.tables import read_collection, read_table, read_texts, read_topic, write_table
 
 SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIVE_UP_TO, POSITIVE_FROM = 2, 4
@@ -144,7 +144,7 @@ def run_sentiment_scoring(messages: DataFrame, weights: DataFrame) -> DataFrame:
 
 def text_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded train and test examples of all stories."""
-    return run_text_preparation(read_table(spark, data_dir, "stories"), scratch_folder(spark))
+    return run_text_preparation(read_texts(spark, data_dir, "stories"), scratch_folder(spark))
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_adapter_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completions and evaluation loss of an adapter tuned on the stories."""
-    stories = read_table(spark, data_dir, "stories")
+    stories = read_texts(spark, data_dir, "stories")
     return run_adapter_fine_tuning(spark, stories, scratch_folder(spark))
 
 
@@ -183,12 +183,16 @@ def _story_texts(stories: DataFrame) -> DataFrame:
 
 
 def _labelled(vectors: DataFrame) -> DataFrame:
-    usable = vectors.dropna(subset=["dataset", "label"]).where(is_valid_vector("vector", VECTOR_DIMS))
+    usable = vectors.dropna(subset=["dataset", "label"]).where(
+        is_valid_vector("vector", VECTOR_DIMS)
+    )
     return usable.select("vector_id", "dataset", "label", "vector")
 
 
 def _fit_and_save(labelled: DataFrame, models_dir: str) -> DataFrame:
-    return write_table(fit_classifiers(labelled, "dataset", "label", "vector", VECTOR_DIMS), models_dir)
+    return write_table(
+        fit_classifiers(labelled, "dataset", "label", "vector", VECTOR_DIMS), models_dir
+    )
 
 
 def _predict(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class AdaptedModel:
 
 @dataclass(frozen=True)
 class FineTuning:
-    """The model of the best epoch, and the loss on the test texts after each; epoch 0 is the base."""
+    """The model of the best epoch and the test loss after each; epoch 0 is the base model."""
 
     model: AdaptedModel
     best_epoch: int
@@ -196,11 +196,15 @@ def _as_matrix(pairs: pd.DataFrame, model: AdaptedModel) -> tuple[np.ndarray, np
     return contexts, counts
 
 
-def _train_epoch(shards: GroupedData, model: AdaptedModel, settings: AdapterSettings) -> AdaptedModel:
+def _train_epoch(
+    shards: GroupedData, model: AdaptedModel, settings: AdapterSettings
+) -> AdaptedModel:
     def train_shard(pairs: pd.DataFrame) -> pd.DataFrame:
         contexts, counts = _as_matrix(pairs, model)
         local = _descend(model, contexts, counts, settings)
-        return pd.DataFrame([(contexts, local.down[contexts].ravel(), local.up.ravel(), counts.sum())])
+        return pd.DataFrame(
+            [(contexts, local.down[contexts].ravel(), local.up.ravel(), counts.sum())]
+        )
 
     schema = "contexts array<bigint>, down array<float>, up array<float>, tokens float"
     trained = shards.applyInPandas(train_shard, schema).toArrow().to_pandas()

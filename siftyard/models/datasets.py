@@ -115,7 +115,7 @@ def encode_subwords(
     length: int = SEQUENCE_LENGTH,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The same columns from a model's own tokenizer, saved as JSON by the ``tokenizers`` package."""
+    """The same columns from a model's own tokenizer, as saved by the ``tokenizers`` package."""
     definition = read_settings_file(rows.sparkSession, tokenizer_file)
 
     @F.pandas_udf("array<int>")

@@ -72,4 +72,6 @@ def _features(rows: DataFrame, text: str, keep: str) -> DataFrame:
     """``(keep, feature)``: the prior, and one feature per distinct word of each text."""
     entries = F.array_append(F.array_distinct(F.coalesce(words(text), F.array())), None)
     feature = F.when(F.isnull("_word"), _PRIOR).otherwise(F.pmod(F.hash("_word"), FEATURES))
-    return rows.select(keep, F.explode(entries).alias("_word")).select(keep, feature.alias("feature"))
+    return rows.select(keep, F.explode(entries).alias("_word")).select(
+        keep, feature.alias("feature")
+    )

@@ -150,7 +150,9 @@ def _replay_as_chain(steps: DataFrame, key: str, order: Sequence[str]) -> DataFr
     matched = max_before(
         union_all([offering, seeking]), "_found", F.col("_offer"), "_backwards", [key, "_expected"]
     )
-    links = matched.where("_offer IS NULL AND _found IS NOT NULL").selectExpr("node", "-_found next")
+    links = matched.where(
+        "_offer IS NULL AND _found IS NOT NULL"
+    ).selectExpr("node", "-_found next")
     firsts = eligible.where("_expected = _start").groupBy(key).agg(F.min("node").alias("node"))
     applied = reachable(links, firsts).withColumn("_applied", F.lit(1))
     marked = materialize(numbered.join(applied, "node", "left"))

@@ -201,7 +201,9 @@ class AnalyzerSettings:
 
     def build(self, spark: SparkSession) -> Analyzer:
         """The analyzer, with its lists loaded."""
-        filters = {"lowercase": LOWERCASE, "uppercase": UPPERCASE, "fold": FOLD_ACCENTS, "stem": STEM}
+        filters = {
+            "lowercase": LOWERCASE, "uppercase": UPPERCASE, "fold": FOLD_ACCENTS, "stem": STEM
+        }
         if self.stop_language and not self.stop_words:
             filters["stop"] = language_stop_words(self.stop_language)
         else:

@@ -14,7 +14,9 @@ from siftyard.functions.predicates import none_of
 from siftyard.operators.ranking import top_per_group
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """For each key, the row that comes last in the order, in which null is lowest."""
     newest_first = [as_column(column).desc_nulls_last() for column in order]
     return top_per_group(rows, keys, newest_first, 1).drop("rank")

@@ -76,7 +76,9 @@ def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: i
     size, larger = divmod(bands.count, tiles)
     edges = [tile * size + min(tile, larger) for tile in range(1, min(tiles, bands.count))]
     edge_bands = [bands.holding(edge) for edge in edges]
-    settled = rows.where(~bands.band.isin(edge_bands)).withColumn(name, _bin(bands.band, edge_bands))
+    settled = rows.where(~bands.band.isin(edge_bands)).withColumn(
+        name, _bin(bands.band, edge_bands)
+    )
     close = bands.place_rows(rows, order, edge_bands)
     return settled.union(close.select(*rows.columns, _bin(F.col("_place"), edges)))
 

@@ -75,7 +75,9 @@ def _narrow(value: Column, current: DataType, wanted: DataType) -> Column:
     if current == wanted:
         return value
     if isinstance(wanted, ArrayType):
-        return F.transform(value, lambda item: _narrow(item, current.elementType, wanted.elementType))
+        return F.transform(
+            value, lambda item: _narrow(item, current.elementType, wanted.elementType)
+        )
     fields = (
         _narrow(value[f.name], current[f.name].dataType, f.dataType).alias(f.name) for f in wanted
     )

@@ -61,7 +61,9 @@ def children_of(children: DataFrame, parent_id: object) -> DataFrame:
 def has_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children of the given parents, each with the whole ``parent`` row, score and all."""
     attached = parents.select(F.col(key).alias("parent_id"), F.struct("*").alias("parent"))
-    return lookup(children, attached, "parent_id", spread_by=key).select(*children.columns, "parent")
+    return lookup(
+        children, attached, "parent_id", spread_by=key
+    ).select(*children.columns, "parent")
 
 
 def has_child(
@@ -117,7 +119,13 @@ def listed_in(rows: DataFrame, column: str, lists: DataFrame, array: str, key: s
 
 
 def newest_listed(
-    lists: DataFrame, owner: str, array: str, items: DataFrame, source: str, key: str, size: int = 10
+    lists: DataFrame,
+    owner: str,
+    array: str,
+    items: DataFrame,
+    source: str,
+    key: str,
+    size: int = 10,
 ) -> DataFrame:
     """For every list of sources, the items of those sources that have the highest keys.
 

@@ -39,7 +39,7 @@ _Layout = dict[str, dict[str, str]]
 
 @dataclass(frozen=True)
 class Query:
-    """A text to look for in a field. It is analysed like the field, unless ``analyzer`` is given."""
+    """A text to look for in a field, analysed like the field unless an ``analyzer`` is given."""
 
     field: str
     text: str
@@ -204,7 +204,11 @@ def _analyse(spark: SparkSession, texts: Sequence[tuple[Analyzer, str]]) -> list
 
 
 def _scan_texts(
-    corpus: Corpus, layout: _Layout, lengths: Mapping[str, str], keep: Sequence[str], every_row: bool
+    corpus: Corpus,
+    layout: _Layout,
+    lengths: Mapping[str, str],
+    keep: Sequence[str],
+    every_row: bool,
 ) -> DataFrame:
     """One slim row per document. Of those without a sought term only the lengths are stored."""
     analysed, noted = {}, {}

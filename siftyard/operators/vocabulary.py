@@ -26,11 +26,15 @@ def stem_vocabulary(rows: DataFrame, key: str, text: str) -> DataFrame:
     otherwise is the row's only one of its stem, and can be counted without shuffling the row's key.
     """
     vocabulary = materialize(word_counts(rows, text).withColumn("stem", porter_stem("word")))
-    roots = vocabulary.select("word", "stem", F.regexp_replace("stem", ADDED_ENDING, "").alias("root"))
+    roots = vocabulary.select(
+        "word", "stem", F.regexp_replace("stem", ADDED_ENDING, "").alias("root")
+    )
     uses = (
         evaluate_once(rows, _sorted=F.sort_array(F.array_distinct(words(text))))
         .select(key, "_sorted", F.posexplode("_sorted").alias("_at", "word"))
-        .selectExpr(key, "word", "get(_sorted, _at - 1) AS before", "get(_sorted, _at + 1) AS after")
+        .selectExpr(
+            key, "word", "get(_sorted, _at - 1) AS before", "get(_sorted, _at + 1) AS after"
+        )
     )
     common = partial(hottest, vocabulary, "word", "occurrences")
     in_doubt = F.startswith("before", "root") | F.startswith("after", "root")
@@ -42,4 +46,6 @@ def stem_vocabulary(rows: DataFrame, key: str, text: str) -> DataFrame:
         .groupBy("stem")
         .agg(F.sum("rows").alias("stem_doc_freq"))
     )
-    return vocabulary.join(stem_counts, "stem").select("word", "stem", "occurrences", "stem_doc_freq")
+    return vocabulary.join(stem_counts, "stem").select(
+        "word", "stem", "occurrences", "stem_doc_freq"
+    )

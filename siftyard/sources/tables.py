@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftyard.session import shuffle_partitions
+from siftyard.plans.sizes import spread
 
-_SPLIT = 128 * 1024 * 1024
 # Readers load thousands of rows at once, but never more than a row group. Small groups therefore
 # keep rows of up to megabytes from filling their memory.
 _FOR_LARGE_ROWS = {
@@ -73,28 +72,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is about to be parsed or analysed, shared among the cores even if small."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, rows.columns[0])
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """The messages of one topic."""
-    return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+    return read_texts(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
 
 
 def read_collection(spark: SparkSession, data_dir: str, index_name: str) -> DataFrame:
     """The requests to store a document in one collection."""
-    return read_table(spark, data_dir, "raw_documents").where(F.col("index_name") == index_name)
-
-
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet file, or a folder that files keep arriving in, as a stream.
-
-    A backlog is taken in micro-batches of ``files_per_batch`` files or, by default, of about one
-    input split per shuffle task.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _SPLIT).parquet(path)
+    return read_texts(spark, data_dir, "raw_documents").where(F.col("index_name") == index_name)
 
 
 def write_table(

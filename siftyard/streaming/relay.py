@@ -37,7 +37,9 @@ def start_relay(
             F.when(failed, "failed").otherwise("ok").alias("status"),
         )
         append_batch(outcomes, outcomes_dir, batch_no, partition_by=["status"])
-        stored = read_partition(spark, outcomes_dir, _OUTCOME_SCHEMA, status="ok", batch_no=batch_no)
+        stored = read_partition(
+            spark, outcomes_dir, _OUTCOME_SCHEMA, status="ok", batch_no=batch_no
+        )
         sink.publish(stored, batch_no)
 
     return for_each_batch(source.subscribe(spark, settings), handle, settings)

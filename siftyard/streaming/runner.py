@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from siftyard.plans.sizes import spread
 from siftyard.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
-from siftyard.sources.files import exists, touch
+from siftyard.sources.files import exists, size_in_bytes, touch
 from siftyard.sources.snapshots import SnapshotTable
 from siftyard.sources.tables import as_struct, empty_table
 
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -23,7 +26,8 @@ class StreamSettings:
     ``checkpoint_dir`` records the position reached; a job that is started again with the same one
     continues from there. Each output folder belongs to one checkpoint. ``start`` applies only to
     the very first run. With an ``interval`` such as "10 seconds" the job runs until it is stopped;
-    without one it handles what has arrived and ends.
+    without one it handles what has arrived and ends. A backlog of files is taken in micro-batches
+    of ``files_per_batch`` or, by default, of about one input split per shuffle task.
 
     Running totals are added up in each task before they reach their state, which therefore needs
     far fewer partitions than a shuffle of rows. ``state_partitions`` is the most that it gets.
@@ -32,6 +36,7 @@ class StreamSettings:
     checkpoint_dir: str
     start: Literal["earliest", "latest"] = "earliest"
     interval: str | None = None
+    files_per_batch: int | None = None
     state_partitions: int = 4
 
     def __post_init__(self) -> None:
@@ -39,6 +44,24 @@ class StreamSettings:
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, settings: StreamSettings
+) -> DataFrame:
+    """A Parquet file, or a folder that files keep arriving in, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if settings.files_per_batch:
+        reader.option("maxFilesPerTrigger", settings.files_per_batch)
+    else:
+        reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _SPLIT_BYTES)
+    stream = reader.parquet(path)
+    if settings.start == "latest":
+        written = F.unix_micros("_metadata.file_modification_time")
+        stream = stream.where(written > _end_at_first_run(spark, path, settings))
+    if settings.interval:
+        return stream
+    return spread(stream, stream.columns[0], size_in_bytes(spark, path))
+
+
 def append_to_table(stream: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
     """Append the stream's rows to a Parquet table."""
     return _start(stream.writeStream.format("parquet").option("path", folder), settings)
@@ -101,6 +124,15 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _end_at_first_run(spark: SparkSession, path: str, settings: StreamSettings) -> int:
+    """When the newest file had been written at the time of the job's first run."""
+    position = SnapshotTable(spark, f"{settings.checkpoint_dir}/subscribed-after", "micros bigint")
+    if not position.exists():
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        position.write(files.agg(F.max(F.unix_micros("modificationTime")).alias("micros")))
+    return position.read().first().micros or -1
+
+
 def _start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     return writer.option("checkpointLocation", settings.checkpoint_dir).trigger(**trigger).start()

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.session import shuffle_partitions
-from siftyard.sources.snapshots import SnapshotTable
-from siftyard.sources.tables import SCHEMAS, stream_table, write_table
-from siftyard.streaming.runner import StreamSettings, append_batch
+from siftyard.sources.tables import SCHEMAS, write_table
+from siftyard.streaming.runner import StreamSettings, append_batch, stream_table
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 _PARTITION_BITS = 16
@@ -39,14 +38,9 @@ class FolderTopic:
 
     path: str
     name: str | None = None
-    files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
-        stream = stream_table(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
-        if settings.start == "latest":
-            written = F.unix_micros("_metadata.file_modification_time")
-            stream = stream.where(written > self._first_seen_end(spark, settings.checkpoint_dir))
-        return self._own(stream)
+        return self._own(stream_table(spark, self.path, MESSAGE_SCHEMA, settings))
 
     def publish(self, messages: DataFrame, batch_no: int | None = None) -> None:
         sent = messages.select(
@@ -71,14 +65,6 @@ class FolderTopic:
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
-    def _first_seen_end(self, spark: SparkSession, checkpoint_dir: str) -> int:
-        """When the newest file had been written at the time of the first subscription."""
-        position = SnapshotTable(spark, f"{checkpoint_dir}/subscribed-after", "micros bigint")
-        if not position.exists():
-            files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-            position.write(files.agg(F.max(F.unix_micros("modificationTime")).alias("micros")))
-        return position.read().first().micros or -1
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -68,4 +68,4 @@ def at_scale(configure):
 @pytest.fixture
 def settings(tmp_path):
     """Stream settings with a checkpoint that lasts for one test."""
-    return StreamSettings(f"{tmp_path}/checkpoint")
+    return StreamSettings(f"{tmp_path}/checkpoint", files_per_batch=1)

@@ -45,7 +45,9 @@ def test_epoch_millis_outside_the_calendar_are_null(spark):
 
 
 def test_later_days_count_negative(spark):
-    days = evaluate(spark, lambda d: dates.days_until(date(2025, 1, 1), d), ["2024-12-30", "2025-01-04"])
+    days = evaluate(
+        spark, lambda d: dates.days_until(date(2025, 1, 1), d), ["2024-12-30", "2025-01-04"]
+    )
     assert days == [2, -3]
 
 

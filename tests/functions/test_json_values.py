@@ -93,7 +93,9 @@ def walk(value, path):
 
 
 KEYS = st.text('ab.["é', max_size=2)
-SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.floats(-9, 9) | st.text("x{[", max_size=2)
+SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.floats(-9, 9) | st.text(
+    "x{[", max_size=2
+)
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3)
 )

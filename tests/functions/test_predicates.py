@@ -14,7 +14,9 @@ def matching(spark, condition, values, data_type="string"):
 
 def test_negation_keeps_rows_without_a_value(spark):
     arrays = [["a"], ["b", None], [], None]
-    lacking = matching(spark, lambda v: p.none_of(p.contains_any(v, ["a"])), arrays, "array<string>")
+    lacking = matching(
+        spark, lambda v: p.none_of(p.contains_any(v, ["a"])), arrays, "array<string>"
+    )
     assert lacking == arrays[1:]
 
 

@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql
 def questions_with_sql():
     for name, question in questions().items():
         statements = f"{question.__module__}_sql"
-        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+        if find_spec(statements) and (
+            sql := getattr(import_module(statements), name.upper(), None)
+        ):
             yield pytest.param(question, sql, id=name)
 
 

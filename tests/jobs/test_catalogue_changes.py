@@ -34,7 +34,9 @@ def test_the_sample_bulk_files_equal_a_sequential_replay(spark, data_dir, tmp_pa
     for file_name, _, line in lines:
         with (tmp_path / "bulk" / file_name).open("a", encoding="utf-8") as file:
             file.write(line.replace("\n", "\t") + "\n")
-    changes.open_catalogue(spark, f"{tmp_path}/table").write(read_table(spark, data_dir, "products"))
+    changes.open_catalogue(spark, f"{tmp_path}/table").write(
+        read_table(spark, data_dir, "products")
+    )
     report = changes.run_bulk_load(spark, *(f"{tmp_path}/{n}" for n in ("bulk", "table", "bad")))
     columns = ["product_id", "name", "price", "in_stock", "tags"]
     before = sql_rows(data_dir, f"SELECT {', '.join(columns)} FROM products")
@@ -69,7 +71,9 @@ def test_stale_updates_go_to_the_conflict_table(spark, products, tmp_path):
     lines = []
     for expected, stock in ((0, 10), (0, 20), (1, 30), (5, 40)):
         lines += [{"update": {"_id": 1, "if_seq_no": expected}}, {"in_stock": stock}]
-    rows = (dict(file_name="a", line_no=n, line=json.dumps(line)) for n, line in enumerate(lines, 1))
+    rows = (
+        dict(file_name="a", line_no=n, line=json.dumps(line)) for n, line in enumerate(lines, 1)
+    )
     changes.run_versioned_updates(
         products, table_of(spark, "bulk_lines", *rows), f"{tmp_path}/table", f"{tmp_path}/stale"
     )

@@ -44,7 +44,9 @@ def test_late_and_replayed_batches_leave_the_store_right(spark, settings, tmp_pa
 
 
 def test_each_csv_load_appends_filled_documents_with_new_ids(spark, tmp_path):
-    export = table_of(spark, "employee_records", {"record_id": "r", "name": " Zoë, Z ", "phone": ""})
+    export = table_of(
+        spark, "employee_records", {"record_id": "r", "name": " Zoë, Z ", "phone": ""}
+    )
     write_csv(export, f"{tmp_path}/export")
     for _ in range(2):
         stored = document_loads.run_csv_load(spark, f"{tmp_path}/export", f"{tmp_path}/table")

@@ -10,7 +10,7 @@ from tests.support import assert_rows, deliver, forget_last_commit, table_of
 
 @pytest.fixture
 def topic(tmp_path):
-    return FolderTopic(f"{tmp_path}/topic", files_per_batch=1)
+    return FolderTopic(f"{tmp_path}/topic")
 
 
 def record(employee, salary, stamp="1", remote=None):

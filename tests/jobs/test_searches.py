@@ -42,7 +42,11 @@ def test_highlights_through_synonyms_and_stems(spark, data_dir):
         return bool(word_forms(word.lower()) & SOUGHT)
 
     expected = [
-        (key, hits, WORD.sub(lambda word: f"<em>{word[0]}</em>" if is_hit(word[0]) else word[0], text))
+        (
+            key,
+            hits,
+            WORD.sub(lambda word: f"<em>{word[0]}</em>" if is_hit(word[0]) else word[0], text),
+        )
         for key, text in texts(data_dir, "description").items()
         if (hits := sum(map(is_hit, words_of(text))))
     ]

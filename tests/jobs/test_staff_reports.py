@@ -42,7 +42,9 @@ def test_a_rerun_replaces_the_reports(spark, tmp_path):
     for department in ("Old", 'New, "quoted"'):
         row = {"department": department, "salary": 10, "join_date": "2024-12-22"}
         write_csv(employees(spark, row), f"{tmp_path}/export")
-        written = staff_reports.run_report_suite(spark, f"{tmp_path}/export", f"{tmp_path}/out", AS_OF)
+        written = staff_reports.run_report_suite(
+            spark, f"{tmp_path}/export", f"{tmp_path}/out", AS_OF
+        )
     assert len(list((tmp_path / "out").iterdir())) == 5
     assert lines_in(tmp_path / "out/retention_analysis") == [
         "department,mean_tenure_days,min_tenure_days,max_tenure_days,employee_count,mean_salary",

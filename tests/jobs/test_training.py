@@ -70,7 +70,9 @@ def test_sentiment_agrees_with_the_logged_model(spark, data_dir):
     ranked, agreements = defaultdict(list), []
     for key, label, score, rank in training.sentiment_scores(spark, data_dir).collect():
         ranked[key].append((-score, label, rank))
-    assert ranked.keys() == {k for k, body in messages.items() if isinstance(body.get("query"), str)}
+    assert ranked.keys() == {
+        k for k, body in messages.items() if isinstance(body.get("query"), str)
+    }
     for key, entries in ranked.items():
         negated, labels, ranks = zip(*sorted(entries))
         assert ranks == (1, 2, 3) and sorted(labels) == list(training.SENTIMENTS)

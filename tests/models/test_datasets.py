@@ -38,6 +38,8 @@ def test_a_tokenizer_file_gives_the_ids_of_its_model(spark, tmp_path):
     model = tokenizers.models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")])
     tokenizers.Tokenizer(model).save(f"{tmp_path}/tokenizer.json")
     rows = spark.createDataFrame(enumerate(["aab", "bbbb", None]), "id int, text string")
-    encoded = datasets.encode_subwords(rows, "id", "text", f"{tmp_path}/tokenizer.json", 9, length=3)
+    encoded = datasets.encode_subwords(
+        rows, "id", "text", f"{tmp_path}/tokenizer.json", 9, length=3
+    )
     expected = [(0, [0, 2, 9], [1, 1, 0]), (1, [1, 1, 1], [1, 1, 1]), (2, [9, 9, 9], [0, 0, 0])]
     assert_rows(encoded.drop("labels"), expected)

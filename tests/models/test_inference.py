@@ -25,7 +25,9 @@ def test_the_model_is_loaded_once_per_task(spark, configure, tmp_path):
             log.write("x")
         return lambda texts, _: texts
 
-    assert len(generate(prompts(spark, *"abcdefg"), "text", load_model).dropna("all").collect()) == 7
+    assert len(
+        generate(prompts(spark, *"abcdefg"), "text", load_model).dropna("all").collect()
+    ) == 7
     assert (tmp_path / "loads").read_text() == "x"
 
 

@@ -11,7 +11,9 @@ from tests.support import assert_rows, plan_of
 @pytest.mark.parametrize("most_shared", [0, 1_000])
 def test_each_row_is_labelled_by_its_own_model(spark, monkeypatch, most_shared):
     monkeypatch.setattr(classifiers, "MOST_SHARED_WEIGHTS", most_shared)
-    examples = [("a", "low", [0.0]), ("a", "low", [2.0]), ("a", "high", [5.0]), ("b", "only", [0.0])]
+    examples = [
+        ("a", "low", [0.0]), ("a", "low", [2.0]), ("a", "high", [5.0]), ("b", "only", [0.0])
+    ]
     labelled = spark.createDataFrame(examples, "kind string, label string, v array<float>")
     models = classifiers.fit_classifiers(labelled, "kind", "label", "v", 1)
     assert ("a", "low", 1, 2, [1.0]) in models.collect()
@@ -24,7 +26,9 @@ def test_each_row_is_labelled_by_its_own_model(spark, monkeypatch, most_shared):
 
 
 def test_a_missing_prediction_is_a_miss(spark):
-    rows = spark.createDataFrame([("a", "a"), ("b", "a"), (None, "a"), ("b", "b")], ["said", "label"])
+    rows = spark.createDataFrame(
+        [("a", "a"), ("b", "a"), (None, "a"), ("b", "b")], ["said", "label"]
+    )
     assert rows.agg(classifiers.accuracy("said", "label")).first()[0] == 0.5
 
 

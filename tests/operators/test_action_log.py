@@ -23,7 +23,10 @@ def test_actions_equal_a_sequential_replay(spark, table, count):
         (
             chance.choice(["index", "create", "delete", "update", "update", "update"]),
             chance.choice(KEYS),
-            {name: chance.choice([None, step]) for name in chance.sample("ab", chance.randint(0, 2))},
+            {
+                name: chance.choice([None, step])
+                for name in chance.sample("ab", chance.randint(0, 2))
+            },
         )
         for step in range(count)
     ]
@@ -47,7 +50,9 @@ def test_versioned_updates_equal_a_sequential_replay(spark, table, short_history
     updates, expected = [], []
     for step in range(600):
         key = chance.choice(KEYS)
-        wanted = chance.choice([2**63 - 1, *(versions.get(key, 0) + n for n in (-2, -1, 0, 0, 1, 2))])
+        wanted = chance.choice(
+            [2**63 - 1, *(versions.get(key, 0) + n for n in (-2, -1, 0, 0, 1, 2))]
+        )
         outcome = "missing" if key not in versions else "conflict"
         if versions.get(key) == wanted:
             outcome, versions[key] = "applied", wanted + 1

@@ -21,7 +21,9 @@ def test_roots_equal_a_walk_along_the_links(spark):
     for node in range(1_000, 1_400):
         parents[node] = chance.choice([5, chance.choice(list(parents))])
     nodes = spark.createDataFrame(list(parents.items()), "id int, parent int")
-    assert_rows(find_roots(nodes, "id", "parent"), [walk_to_root(parents, node) for node in parents])
+    assert_rows(
+        find_roots(nodes, "id", "parent"), [walk_to_root(parents, node) for node in parents]
+    )
 
 
 def test_an_empty_table_has_no_roots(spark):

@@ -18,7 +18,9 @@ def test_replacing_forgets_the_old_fields(spark, table):
 
 
 def test_a_patch_can_set_nulls_and_add_columns(spark, table):
-    patches = spark.createDataFrame([(1, None, "red"), (9, 1, "blue")], "id int, stock int, tint string")
+    patches = spark.createDataFrame(
+        [(1, None, "red"), (9, 1, "blue")], "id int, stock int, tint string"
+    )
     patched = changes.patch_by_key(table, patches, "id").where("id IN (1, 2, 9)")
     assert_rows(patched, [(1, "kettle", None, "red"), (2, "whisk", 0, None)])
 

@@ -23,7 +23,9 @@ def test_the_order_of_filters_matters(spark):
 def test_synonyms_apply_once_and_share_a_position(spark, tmp_path):
     rules = tmp_path / "rules.txt"
     rules.write_text("# drinks\n\ncola, soda => pop\npop => fizz, bang\n tea , chai\n")
-    corpus = one_text(spark, "Soda pop tea", LOWERCASE, analysis.synonyms_from_file(spark, str(rules)))
+    corpus = one_text(
+        spark, "Soda pop tea", LOWERCASE, analysis.synonyms_from_file(spark, str(rules))
+    )
     expected = [(0, "pop"), (1, "fizz"), (1, "bang"), (2, "tea"), (2, "chai")]
     assert_rows(corpus.tokens("text").select("pos", "term"), expected)
     assert_rows(corpus.lengths("text"), [(1, 3)])

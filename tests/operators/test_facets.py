@@ -27,9 +27,13 @@ def test_values_outside_the_query_can_be_listed_with_zero(spark):
 
 def test_named_buckets_overlap_and_may_be_empty(spark):
     value = F.col("value")
-    buckets = {"small": value < 3, "odd": value % 2 == 1, "missing": value.isNull(), "huge": value > 9}
+    buckets = {
+        "small": value < 3, "odd": value % 2 == 1, "missing": value.isNull(), "huge": value > 9
+    }
     found = facets.named_buckets(
-        column(spark, [1, 2, 3, None], "int"), buckets, lambda inside: facets.stats(inside(value), "x")
+        column(spark, [1, 2, 3, None], "int"),
+        buckets,
+        lambda inside: facets.stats(inside(value), "x"),
     )
     assert plan_of(found).count("Scan") == 1
     assert_rows(
@@ -50,7 +54,9 @@ def test_histogram_fills_pads_and_never_clips(spark):
     assert_rows(facets.histogram(rows, "value", 10, min_count=2), [(0, 2)])
     assert_rows(facets.histogram(rows, "value", 10, bounds=(5, 40)), [*filled, (40, 0)])
     assert_rows(facets.histogram(rows.limit(0), "value", 10), [])
-    assert_rows(facets.histogram(rows.limit(0), "value", 0.5, bounds=(1, 1.5)), [(1.0, 0), (1.5, 0)])
+    assert_rows(
+        facets.histogram(rows.limit(0), "value", 0.5, bounds=(1, 1.5)), [(1.0, 0), (1.5, 0)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -66,7 +72,9 @@ def test_histogram_fills_pads_and_never_clips(spark):
 def test_calendar_buckets_are_in_utc(spark, configure, unit, first, buckets):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     times = [datetime(1999, 12, 31, 23, tzinfo=UTC), datetime(2000, 4, 2, tzinfo=UTC), None]
-    found = sorted(facets.date_histogram(column(spark, times, "timestamp"), "value", unit).collect())
+    found = sorted(
+        facets.date_histogram(column(spark, times, "timestamp"), "value", unit).collect()
+    )
     assert found[0].bucket_start == first
     assert [row.doc_count for row in found] == [1, *[0] * (buckets - 2), 1]
 

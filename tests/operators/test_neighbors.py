@@ -12,7 +12,9 @@ DEFECTIVE = [(-1, None), (-2, [1.0]), (-3, [0.0] * 12), (-4, [float("nan")] * 12
 def recall_on(spark, matrix):
     vectors = {2**40 + number: row for number, row in enumerate(matrix.tolist())}
     rows = spark.createDataFrame([*vectors.items(), *DEFECTIVE], SCHEMA)
-    return neighbor_recall(vectors, approximate_neighbors(rows, "id", "vector", matrix.shape[1]).collect())
+    return neighbor_recall(
+        vectors, approximate_neighbors(rows, "id", "vector", matrix.shape[1]).collect()
+    )
 
 
 def test_nearest_ignores_magnitude(spark):
@@ -37,6 +39,8 @@ def test_recall_holds_without_any_clusters(spark):
 
 def test_recall_holds_when_a_third_of_the_vectors_are_copies(spark):
     chance = np.random.default_rng(1)
-    matrix = np.repeat(chance.normal(size=(600, 12)), 10, axis=0) + chance.normal(size=(6_000, 12)) / 5
+    matrix = np.repeat(
+        chance.normal(size=(600, 12)), 10, axis=0
+    ) + chance.normal(size=(6_000, 12)) / 5
     matrix[::3] = matrix[0]
     assert recall_on(spark, matrix) >= 0.9

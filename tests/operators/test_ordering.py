@@ -32,7 +32,9 @@ def rows(spark):
 def test_numbers_equal_a_window(rows, group):
     window = Window.partitionBy(*group).orderBy(F.desc_nulls_last("value"), "id")
     numbered = ordering.number_rows(rows, "n", [F.desc_nulls_last("value"), "id"], group)
-    assert_same_rows(numbered.collect(), rows.withColumn("n", F.row_number().over(window)).collect())
+    assert_same_rows(
+        numbered.collect(), rows.withColumn("n", F.row_number().over(window)).collect()
+    )
 
 
 def test_running_aggregates_equal_a_window(rows):
@@ -45,7 +47,9 @@ def test_running_aggregates_equal_a_window(rows):
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(rows):
-    hot = ordering.number_rows(rows, "n", ["id"], ["team"]).select("team", "n", F.spark_partition_id())
+    hot = ordering.number_rows(rows, "n", ["id"], ["team"]).select(
+        "team", "n", F.spark_partition_id()
+    )
     per_task = Counter(task for team, _, task in hot.collect() if team == "hot")
     assert max(per_task.values()) < per_task.total() / 2
 
@@ -64,7 +68,9 @@ def test_tiles_equal_ntile(rows, tiles):
     assert tiles_by_operator(rows, order, tiles) == tiles_by_window(rows, order, tiles)
 
 
-@pytest.mark.parametrize("values", [[], [5], [5, 5, 5], [None, 1] + [2] * 30 + [3], [1] * 9 + [2] * 9])
+@pytest.mark.parametrize(
+    "values", [[], [5], [5, 5, 5], [None, 1] + [2] * 30 + [3], [1] * 9 + [2] * 9]
+)
 def test_copies_may_straddle_tile_edges(spark, values):
     frame = spark.createDataFrame([(value,) for value in values], "value int")
     assert tiles_by_operator(frame, ["value"], 4) == tiles_by_window(frame, ["value"], 4)

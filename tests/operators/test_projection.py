@@ -8,7 +8,9 @@ from tests.support import assert_rows
 @pytest.fixture
 def rows(spark):
     schema = "id int, parts array<struct<name:string, size:int>>, box struct<low:int, high:int>"
-    return spark.createDataFrame([(1, [("a", 2), None], (1, 5)), (2, [], None), (3, None, None)], schema)
+    return spark.createDataFrame(
+        [(1, [("a", 2), None], (1, 5)), (2, [], None), (3, None, None)], schema
+    )
 
 
 def test_an_exclusion_beats_an_inclusion_and_nulls_stay(rows):

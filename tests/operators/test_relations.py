@@ -7,7 +7,9 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def parents(spark):
-    return spark.createDataFrame([("p", 2.0), ("q", 3.0), ("childless", 4.0)], "id string, weight double")
+    return spark.createDataFrame(
+        [("p", 2.0), ("q", 3.0), ("childless", 4.0)], "id string, weight double"
+    )
 
 
 @pytest.fixture
@@ -45,8 +47,14 @@ def test_nested_hits_keep_their_index(spark):
 
 
 def test_lists_match_each_item_once(spark):
-    lists = spark.createDataFrame([(1, [7, 7, 8, None, 99]), (2, []), (3, None)], "me int, ids array<int>")
-    items = spark.createDataFrame([(1, 7), (2, 8), (3, 7), (4, 7), (5, None), (6, 9)], "id int, by int")
-    assert_rows(relations.listed_in(items, "by", lists, "ids", "id"), [(1, 7), (2, 8), (3, 7), (4, 7)])
+    lists = spark.createDataFrame(
+        [(1, [7, 7, 8, None, 99]), (2, []), (3, None)], "me int, ids array<int>"
+    )
+    items = spark.createDataFrame(
+        [(1, 7), (2, 8), (3, 7), (4, 7), (5, None), (6, 9)], "id int, by int"
+    )
+    assert_rows(
+        relations.listed_in(items, "by", lists, "ids", "id"), [(1, 7), (2, 8), (3, 7), (4, 7)]
+    )
     newest = relations.newest_listed(lists, "me", "ids", items, "by", "id", size=3)
     assert_rows(newest, [(1, 1, 4, 7, 4), (1, 2, 3, 7, 4), (1, 3, 2, 8, 4)])

@@ -34,7 +34,10 @@ def hits(found, score):
 
 def random_texts(seed, count, longest):
     chance = random.Random(seed)
-    return [" ".join(chance.choices("aaaabbbccdefg", k=chance.randint(0, longest))) for _ in range(count)]
+    return [
+        " ".join(chance.choices("aaaabbbccdefg", k=chance.randint(0, longest)))
+        for _ in range(count)
+    ]
 
 
 TEXTS = [*random_texts(0, 150, 9), None]
@@ -67,7 +70,9 @@ def test_queries_without_known_words_match_nothing(source):
 
 
 def least_distances(text, phrase):
-    places = [[at for at, word in enumerate(words_of(text)) if word == term] for term in phrase.split()]
+    places = [
+        [at for at, word in enumerate(words_of(text)) if word == term] for term in phrase.split()
+    ]
     least = {}
     for chosen in product(*places):
         first_word = [at for at, term in zip(chosen, phrase.split()) if term == phrase[0]]
@@ -112,7 +117,10 @@ def test_a_dropped_stop_word_leaves_a_gap_in_a_phrase(spark):
 
 def test_a_gap_keeps_phrases_inside_one_element(spark):
     rows = spark.createDataFrame([(0, ["iced", None, "tea"]), (1, ["Iced Tea"])], ["id", "tags"])
-    found = find(Corpus(rows, "id", {"tags": Field("tags", many=True, gap=9)}), {"q": Query("tags", "iced tea")})
+    found = find(
+        Corpus(rows, "id", {"tags": Field("tags", many=True, gap=9)}),
+        {"q": Query("tags", "iced tea")},
+    )
     assert hits(found, found["q"].phrase(slop=3)).keys() == {1}
 
 

@@ -34,7 +34,9 @@ def test_a_large_csv_file_without_line_breaks_is_split(spark, configure, tmp_pat
 def test_json_array_files_stay_small(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(json_arrays, "ROWS_PER_FILE", 5)
     rows = list(enumerate(AWKWARD_TEXTS + LINE_BREAKS))
-    json_arrays.append_json_arrays(spark.createDataFrame(rows, "id int, text string"), str(tmp_path))
+    json_arrays.append_json_arrays(
+        spark.createDataFrame(rows, "id int, text string"), str(tmp_path)
+    )
     assert all(len(json.loads(path.read_text())) <= 5 for path in tmp_path.glob("part-*"))
     assert_rows(json_arrays.read_json_arrays(spark, str(tmp_path), "id int, text string"), rows)
 

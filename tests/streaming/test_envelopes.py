@@ -32,7 +32,9 @@ def test_unpacking_undoes_packing(spark, count):
 
 def test_unreadable_payloads_give_no_records(spark):
     # Corrupted on purpose, for this test.
-    payloads = [None, "", "junk", "{}", '{"records": {}}', '{"records": [{}, {', '[{"records": [{}]}]']
+    payloads = [
+        None, "", "junk", "{}", '{"records": {}}', '{"records": [{}, {', '[{"records": [{}]}]'
+    ]
     payloads += ['{"records": [{}]} x', '{"records": [{}]}, "x": 1', "{'records': [{}]}"]
     payloads += ['{"records": [{"employee": {"name": "a\n}}]}', '{"records": [{}], "x": NaN}']
     assert_rows(unpacked(spark, payloads, "name"), [])
@@ -41,7 +43,9 @@ def test_unreadable_payloads_give_no_records(spark):
 def test_a_mistyped_value_spoils_nothing_around_it(spark):
     salaries = ["5", "", 5.5, True, [5], {"salary": 5}, 2**31, None]
     records = [{"compensation": {"salary": s, "bonus_eligible": True}} for s in salaries]
-    records += [{"employee": part, "compensation": {"bonus_eligible": True}} for part in ("x", [{}])]
+    records += [
+        {"employee": part, "compensation": {"bonus_eligible": True}} for part in ("x", [{}])
+    ]
     found = unpacked(spark, [json.dumps({"records": records})], "name", "salary", "bonus_eligible")
     assert_rows(found, [(0, place, None, None, True) for place in range(len(records))])
 

@@ -13,7 +13,9 @@ def test_the_latest_position_is_fixed_by_the_first_run(spark, settings, tmp_path
     topic, latest = FolderTopic(f"{tmp_path}/topic"), replace(settings, start="latest")
     for key in (1, 2, 3):
         deliver(spark, topic, {key: "text"})
-        append_to_table(topic.subscribe(spark, latest), f"{tmp_path}/out", latest).awaitTermination()
+        append_to_table(
+            topic.subscribe(spark, latest), f"{tmp_path}/out", latest
+        ).awaitTermination()
     assert_rows(read_output(spark, f"{tmp_path}/out", "message_id long"), [(2,), (3,)])
 
 
@@ -38,7 +40,9 @@ def test_messages_survive_the_columns_of_kafka(spark):
 
 
 def test_addresses():
-    assert open_topic("kafka://a.example:1,b.example:1/t") == KafkaTopic("a.example:1,b.example:1", "t")
+    assert open_topic("kafka://a.example:1,b.example:1/t") == KafkaTopic(
+        "a.example:1,b.example:1", "t"
+    )
     assert open_topic("/messages#queries") == FolderTopic("/messages", "queries")
 
 
