@@ -18,6 +18,7 @@ from siftyard.functions.numbers import percentage
 from siftyard.jobs.staff_reports import AS_OF
 from siftyard.operators.changes import latest_per_key
 from siftyard.operators.ordering import number_rows
+from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import SCHEMAS, read_table, read_texts, table_path
 from siftyard.streaming.backlog import run_to_end, totals_at_end
@@ -49,13 +50,25 @@ class Analysis:
     groups: Sequence[str]
     measured: Sequence[str]
     measures: Callable[[], dict[str, Column]]
+    ranked_by: str | None = None
 
-    def __call__(self, records: DataFrame) -> DataFrame:
-        return records.groupBy(*self.groups).agg(*named(self.measures()))
+    def of_batch(self, records: DataFrame) -> DataFrame:
+        """The finished report over a table of records."""
+        return self.ranked(self._totals(records))
 
     def of_envelopes(self, messages: DataFrame) -> DataFrame:
-        """The report over raw messages, parsing only the columns that it needs."""
-        return self(unpack_envelopes(messages, [*self.groups, *self.measured]))
+        """The totals over a stream of messages, parsing only the columns that they need."""
+        return self._totals(unpack_envelopes(messages, [*self.groups, *self.measured]))
+
+    def ranked(self, report: DataFrame) -> DataFrame:
+        """Add a ``rank``, highest measure first, if the report is ranked by one."""
+        if self.ranked_by is None:
+            return report
+        order = [F.desc_nulls_last(self.ranked_by), *map(F.asc_nulls_last, self.groups)]
+        return number_rows(report, "rank", order).withColumn("rank", F.col("rank").cast("int"))
+
+    def _totals(self, records: DataFrame) -> DataFrame:
+        return records.groupBy(*self.groups).agg(*named(self.measures()))
 
 
 ANALYSES = {
@@ -68,6 +81,7 @@ ANALYSES = {
             "max_salary": F.max("salary"),
             "min_salary": F.min("salary"),
         },
+        ranked_by="avg_salary",
     ),
     "remote_share": Analysis(
         ["country", "office"],
@@ -77,6 +91,7 @@ ANALYSES = {
             "remote_eligible_count": F.count_if("remote_work_eligible"),
             "remote_eligible_percentage": percentage("remote_work_eligible"),
         },
+        ranked_by="total_employees",
     ),
     "rating_breakdown": Analysis(
         ["department", "experience_level", "last_rating"],
@@ -212,16 +227,19 @@ def start_microbatch_reports(
     """
     analyses = {name: ANALYSES[name] for name in PER_BATCH_ANALYSES}
     needed = {name for report in analyses.values() for name in (*report.groups, *report.measured)}
+    outputs = {name: analysis.of_batch for name, analysis in analyses.items()}
+    outputs["tenure_listing"] = lambda records: rank_by_tenure(tenure_listing(records, as_of))
+    outputs["summary"] = batch_summary
 
     def report(batch: DataFrame, batch_no: int) -> None:
-        with persisted(unpack_envelopes(batch, sorted({*needed, *_TENURE_COLUMNS}))) as records:
-            if records.count() == 0:
-                return
-            results = {name: analysis(records) for name, analysis in analyses.items()}
-            results["tenure_listing"] = rank_by_tenure(tenure_listing(records, as_of))
-            results["summary"] = batch_summary(records)
-            for name, result in results.items():
-                append_batch(result, f"{output_dir}/{name}", batch_no)
+        records = unpack_envelopes(batch, sorted({*needed, *_TENURE_COLUMNS}))
+
+        def write(name: str) -> None:
+            append_batch(outputs[name](records), f"{output_dir}/{name}", batch_no)
+
+        with persisted(records):
+            if records.count() > 0:
+                in_parallel(batch.sparkSession, write, outputs)
 
     return for_each_batch(source.subscribe(spark, settings), report, settings)
 
@@ -292,12 +310,12 @@ def stream_unpack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries by department and position, ranked by their mean."""
-    return _ranked_totals(spark, data_dir, "salary_by_role", "avg_salary")
+    return _final_totals(spark, data_dir, "salary_by_role")
 
 
 def stream_remote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remote-work eligibility by country and office, ranked by headcount."""
-    return _ranked_totals(spark, data_dir, "remote_share", "total_employees")
+    return _final_totals(spark, data_dir, "remote_share")
 
 
 def stream_rating_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,11 +375,6 @@ def _envelopes(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "employee_envelopes"))
 
 
-def _final_totals(spark: SparkSession, data_dir: str, analysis: str) -> DataFrame:
-    return totals_at_end(spark, _envelopes(data_dir), ANALYSES[analysis].of_envelopes)
-
-
-def _ranked_totals(spark: SparkSession, data_dir: str, analysis: str, measure: str) -> DataFrame:
-    order = [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ANALYSES[analysis].groups)]
-    ranked = number_rows(_final_totals(spark, data_dir, analysis), "rank", order)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+def _final_totals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    analysis = ANALYSES[name]
+    return analysis.ranked(totals_at_end(spark, _envelopes(data_dir), analysis.of_envelopes))

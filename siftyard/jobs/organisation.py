@@ -14,6 +14,7 @@ from siftyard.operators.relations import (
     with_relation,
 )
 from siftyard.operators.requests import answer_each, label_results
+from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import read_table, write_table
 
@@ -39,9 +40,13 @@ _KEY = "node_id"
 def run_relation_split(org_nodes: DataFrame, output_dir: str) -> DataFrame:
     """Write one table per relation, and return the verdict on every node's parent link."""
     nodes = with_relation(org_nodes)
-    for relation, fields in OWN_FIELDS.items():
-        rows = nodes.where(F.col("relation") == relation).select(_KEY, "name", "parent_id", *fields)
-        write_table(rows, f"{output_dir}/{relation}")
+
+    def write_relation(relation: str) -> None:
+        rows = nodes.where(F.col("relation") == relation)
+        own_columns = rows.select(_KEY, "name", "parent_id", *OWN_FIELDS[relation])
+        write_table(own_columns, f"{output_dir}/{relation}")
+
+    in_parallel(nodes.sparkSession, write_relation, OWN_FIELDS)
     return check_links(nodes.select(_KEY, "relation", "parent_id"), _KEY, BELONGS_UNDER)
 
 

@@ -5,6 +5,7 @@ and extremes skip nulls. Means are rounded half up to 2 decimals and ratios to 3
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from siftyard.functions.dates import days_until
 from siftyard.functions.numbers import share
 from siftyard.operators.ordering import equal_count_tiles, quantile_bins
 from siftyard.operators.ranking import top_per_group
-from siftyard.operators.requests import label_results
+from siftyard.plans.concurrency import in_parallel
+from siftyard.plans.evaluation import union_all
 from siftyard.plans.scratch import materialize
 from siftyard.sources.csv_files import read_csv, write_csv
 from siftyard.sources.tables import SCHEMAS, read_table
@@ -163,22 +165,26 @@ def run_report_suite(
     """
     export = read_csv(spark, input_dir, SCHEMAS["employee_records"], multiline=multiline)
     employees = materialize(export.select(_REPORTED_FIELDS))
+    # Each report with its number of group columns and the column that counts its people.
     reports = {
-        "dept_exp_salary": (salary_report(employees), 2, "salary_count"),
-        "retention_analysis": (retention_report(employees, as_of), 1, "employee_count"),
-        "performance_metrics": (salary_tile_report(employees), 2, "employee_count"),
-        "location_comp": (location_report(employees), 2, "employee_count"),
-        "top_performers": (top_performer_report(employees), 1, "employee_count"),
+        "dept_exp_salary": (salary_report, 2, "salary_count"),
+        "retention_analysis": (partial(retention_report, as_of=as_of), 1, "employee_count"),
+        "performance_metrics": (salary_tile_report, 2, "employee_count"),
+        "location_comp": (location_report, 2, "employee_count"),
+        "top_performers": (top_performer_report, 1, "employee_count"),
     }
-    headcounts = {}
-    for name, (report, group_count, headcount) in reports.items():
-        written = write_csv(report, f"{output_dir}/{name}")
+
+    def publish(name: str) -> DataFrame:
+        report, group_count, headcount = reports[name]
+        written = write_csv(report(employees), f"{output_dir}/{name}")
         groups = enumerate(written.columns[:group_count], 1)
-        headcounts[name] = written.select(
+        return written.select(
+            F.lit(name).alias("report"),
             *(F.col(group).cast("string").alias(f"group_{number}") for number, group in groups),
             F.col(headcount).alias("headcount"),
         )
-    return label_results(headcounts, "report")
+
+    return union_all(in_parallel(spark, publish, reports))
 
 
 def run_adult_count(

@@ -4,12 +4,17 @@ A written table outlives any executor, so losing one never forces a job back to
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftyard.sources.files import make_temporary_folder
+from siftyard.sources.files import TemporaryFolder
 from siftyard.sources.tables import write_table
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,8 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), "siftyard")
+    """A new, empty shared folder that lasts as long as the application or ``scratch_scope``."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends.
+
+    An application that runs for long should wrap each piece of work in this, and write or collect
+    the results inside it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

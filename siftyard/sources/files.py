@@ -52,10 +52,16 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    store, location = _locate(spark, path)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/siftyard-{uuid.uuid4().hex}"
+        self._store, self._location = _locate(spark, self.path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)

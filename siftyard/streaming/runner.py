@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from siftyard.plans.scratch import scratch_scope
 from siftyard.plans.sizes import spread
 from siftyard.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from siftyard.sources.files import exists, size_in_bytes, touch
@@ -81,7 +82,12 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], settings: StreamSettings
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_no)``. After a failure it is called again for the same batch."""
-    return _start(stream.writeStream.foreachBatch(handle), settings)
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_no)
+
+    return _start(stream.writeStream.foreachBatch(handle_and_tidy), settings)
 
 
 def append_batch(

@@ -15,7 +15,7 @@ def rows(spark):
 
 def test_an_exclusion_beats_an_inclusion_and_nulls_stay(rows):
     chosen = select_paths(rows, ["parts.*", "b?x"], ["*.name", "box.low"])
-    assert chosen.schema.simpleString() == "struct<parts:array<struct<size:int>>,box:struct<high:int>>"
+    assert chosen.dtypes == [("parts", "array<struct<size:int>>"), ("box", "struct<high:int>")]
     assert_rows(chosen, [([(2,), None], (5,)), ([], None), (None, None)])
 
 

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.evaluation import evaluate_once
-from siftyard.plans.scratch import materialize, shared_folder
+from siftyard.plans.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from siftyard.plans.sizes import spread
 from siftyard.plans.skew import lookup
+from siftyard.sources.files import exists
 from tests.support import assert_same_rows, plan_of
 
 
@@ -56,6 +58,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles()) and stored.count() == 5
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = in_parallel(spark, scratch_folder, [spark, spark])
+        assert all(exists(spark, folder) for folder in inside)
+    assert exists(spark, before) and not any(exists(spark, folder) for folder in inside)
+
+
+def test_parallel_actions_keep_their_order_and_their_errors(spark):
+    assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, lambda size: 1 / size, [1, 0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
