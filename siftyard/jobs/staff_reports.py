@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siftyard.functions.columns import ColumnOrName
 from siftyard.functions.dates import days_until
 from siftyard.functions.numbers import share
-from siftyard.operators.ordering import equal_count_tiles, quantile_bins
+from siftyard.operators.quantiles import equal_count_tiles, quantile_bins
 from siftyard.operators.ranking import top_per_group
 from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.evaluation import union_all

@@ -1,13 +1,11 @@
-"""Exact numbering, running totals, tiles and quantiles without sorting a group in one task.
+"""Exact row numbers and running aggregates without sorting a group in one task.
 
 A window function sends each of its groups, or the whole table if it has none, to a single task.
 These operators instead cut the order into pieces, work inside the pieces in parallel and carry one
 value per piece across the cuts.
 """
 
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +16,6 @@ from siftyard.plans.scratch import materialize
 # A running aggregate gives one task at most this many positions of a group.
 BLOCK_SIZE = 1 << 16
 
-# Values are counted in bands about 0.1% wide. Magnitudes beyond e to the 45th share the outermost
-# bands, so there are never more than 90,000 bands, and for salaries a thousand or two.
-_BANDS_PER_LOG, _LARGEST_LOG = 1_000, 45
-
 
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName], group: Sequence[str] = ()
@@ -31,7 +25,10 @@ def number_rows(
     The rows are sorted across the cluster and stored, so the numbers stay the same however often
     the result is read. Each task numbers its own range, which is then shifted by those before it.
     """
-    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    # Ties are told apart by the task that read them, so even a mass of copies is cut into ranges.
+    sourced = rows.withColumn("_range", F.spark_partition_id())
+    keys = [*group, *order]
+    in_order = sourced.repartitionByRange(*keys, "_range").sortWithinPartitions(*keys)
     stored = materialize(
         in_order.withColumns(
             {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
@@ -66,71 +63,6 @@ def max_before(
     return _before(rows, name, F.max, F.greatest, value, position, group)
 
 
-def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: int) -> DataFrame:
-    """SQL's ``ntile`` over the whole table: tiles of equal size, the earlier ones one row larger.
-
-    The order is ascending with nulls first, and begins with a number or a time. A count of that
-    column settles the tile of nearly every row, and only the rows close to an edge are sorted.
-    """
-    bands = _Bands(rows, order[0])
-    size, larger = divmod(bands.count, tiles)
-    edges = [tile * size + min(tile, larger) for tile in range(1, min(tiles, bands.count))]
-    edge_bands = [bands.holding(edge) for edge in edges]
-    settled = rows.where(~bands.band.isin(edge_bands)).withColumn(
-        name, _bin(bands.band, edge_bands)
-    )
-    close = bands.place_rows(rows, order, edge_bands)
-    return settled.union(close.select(*rows.columns, _bin(F.col("_place"), edges)))
-
-
-def quantile_bins(rows: DataFrame, value: str, bins: int) -> Column:
-    """Each row's bin, from 1, between the exact interpolated quantiles of a numeric column.
-
-    Bins include their upper edge, equal values share a bin and nulls have none. An interpolated
-    edge lies before the next greater value, so comparing with the value below it is the same.
-    """
-    present = F.col(value).isNotNull()
-    values = rows.select(value).where(present)
-    bands = _Bands(values, value)
-    below = [edge * (bands.count - 1) // bins for edge in range(1, bins)] if bands.count else []
-    close = bands.place_rows(values, [value], [bands.holding(index) for index in below])
-    index = F.col("_place") - 1
-    value_at = dict(close.where(index.isin(below)).select(index, value).collect())
-    return F.when(present, _bin(F.col(value), [value_at[index] for index in below]))
-
-
-class _Bands:
-    """A table's row counts in narrow, ascending bands of a numeric column, with nulls lowest."""
-
-    def __init__(self, rows: DataFrame, column: str):
-        value = F.nanvl(F.col(column).cast("double"), F.lit(float("inf")))
-        logarithm = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LARGEST_LOG))
-        self.band = F.floor(F.coalesce(logarithm, F.lit(-_LARGEST_LOG - 1)) * _BANDS_PER_LOG)
-        self._sizes = dict(sorted(rows.groupBy(self.band).count().collect()))
-        *starts, self.count = accumulate(self._sizes.values(), initial=0)
-        self._starts = dict(zip(self._sizes, starts))
-
-    def holding(self, index: int) -> int:
-        """The band of the row that has ``index`` rows before it."""
-        return list(self._starts)[bisect_right(list(self._starts.values()), index) - 1]
-
-    def place_rows(self, rows: DataFrame, order: Sequence[str], bands: Sequence[int]) -> DataFrame:
-        """The rows of some bands, each with its ``_place``, from 1, in the whole table."""
-        chosen = sorted(set(bands))
-        numbered = number_rows(rows.where(self.band.isin(chosen)), "_place", order)
-        numbered_before = accumulate((self._sizes[band] for band in chosen), initial=0)
-        left_out = total(
-            F.when(self.band == band, self._starts[band] - before)
-            for band, before in zip(chosen, numbered_before)
-        )
-        return numbered.withColumn("_place", F.col("_place") + left_out)
-
-
-def _bin(value: Column, edges: Sequence) -> Column:
-    """One plus the number of edges that the value exceeds."""
-    return total((value > edge).cast("int") for edge in edges) + 1
-
-
 def _before(
     rows: DataFrame,
     name: str,
