@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,7 @@ from siftyard.functions.text import words
 from siftyard.operators.ordering import number_rows
 from siftyard.operators.vocabulary import word_counts
 from siftyard.plans.scratch import materialize
-from siftyard.plans.skew import hottest, lookup
+from siftyard.plans.skew import lookup, lookup_words
 from siftyard.sources.files import read_settings_file
 
 SEQUENCE_LENGTH = 128
@@ -96,10 +95,9 @@ def encode_words(
     tokens = rows.select(
         key, *keep, F.posexplode_outer(F.slice(words(text), 1, length)).alias("pos", "word")
     )
-    common = partial(hottest, vocabulary, "word", "occurrences")
     known = F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))
     sequences = (
-        lookup(tokens, vocabulary, "word", spread_by=key, how="left", find_hot=common)
+        lookup_words(tokens, vocabulary, spread_by=key)
         .groupBy(key, *keep)
         .agg(F.sort_array(F.collect_list(known)).token_id.alias("ids"))
     )

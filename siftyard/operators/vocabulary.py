@@ -1,7 +1,5 @@
 """The distinct words of a text column, with their counts and stems."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from siftyard.functions.stemming import ADDED_ENDING, porter_stem
 from siftyard.functions.text import split_words, words
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
-from siftyard.plans.skew import hottest, lookup
+from siftyard.plans.skew import lookup_words
 
 
 def word_counts(rows: DataFrame, text: str) -> DataFrame:
@@ -25,27 +23,21 @@ def stem_vocabulary(rows: DataFrame, key: str, text: str) -> DataFrame:
     the stem's root, so in a row's sorted words they stand together. A word whose neighbours begin
     otherwise is the row's only one of its stem, and can be counted without shuffling the row's key.
     """
-    vocabulary = materialize(word_counts(rows, text).withColumn("stem", porter_stem("word")))
-    roots = vocabulary.select(
-        "word", "stem", F.regexp_replace("stem", ADDED_ENDING, "").alias("root")
-    )
+    stemmed = evaluate_once(word_counts(rows, text), stem=porter_stem("word"))
+    vocabulary = materialize(stemmed.withColumn("root", F.regexp_replace("stem", ADDED_ENDING, "")))
     uses = (
-        evaluate_once(rows, _sorted=F.sort_array(F.array_distinct(words(text))))
-        .select(key, "_sorted", F.posexplode("_sorted").alias("_at", "word"))
-        .selectExpr(
-            key, "word", "get(_sorted, _at - 1) AS before", "get(_sorted, _at + 1) AS after"
-        )
+        evaluate_once(rows, _words=F.sort_array(F.array_distinct(words(text))))
+        .select(key, "_words", F.posexplode("_words").alias("_at", "word"))
+        .selectExpr(key, "word", "get(_words, _at - 1) AS before", "get(_words, _at + 1) AS after")
     )
-    common = partial(hottest, vocabulary, "word", "occurrences")
     in_doubt = F.startswith("before", "root") | F.startswith("after", "root")
     stem_counts = (
-        lookup(uses, roots, "word", spread_by=key, find_hot=common)
+        lookup_words(uses, vocabulary, spread_by=key)
         .withColumn("row", F.when(in_doubt, F.col(key)))
         .groupBy("stem", "row")
         .agg(F.when(F.col("row").isNull(), F.count("*")).otherwise(1).alias("rows"))
         .groupBy("stem")
         .agg(F.sum("rows").alias("stem_doc_freq"))
     )
-    return vocabulary.join(stem_counts, "stem").select(
-        "word", "stem", "occurrences", "stem_doc_freq"
-    )
+    counted = vocabulary.join(stem_counts, "stem")
+    return counted.select("word", "stem", "occurrences", "stem_doc_freq")

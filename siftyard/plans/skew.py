@@ -1,16 +1,20 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import ColumnOrName
+from siftyard.plans.scratch import materialize
 from siftyard.plans.sizes import fits_broadcast
 from siftyard.session import shuffle_partitions
 
 # No more keys than this are ever collected and salted, whatever the table's size.
 _MOST_HOT_KEYS = 1_000
+# A word is common if it is at least one in this many, so there cannot be more common words.
+MOST_COMMON_WORDS = 500_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -54,5 +58,23 @@ def lookup(
     return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def lookup_words(uses: DataFrame, vocabulary: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Left-join every use of a ``word`` to a stored vocabulary that counts its ``occurrences``.
+
+    A vocabulary outgrows any broadcast, but a small part of it covers nearly all uses. That part is
+    broadcast, and only the uses of the other words are shuffled, at the price of a second pass.
+    """
+    if not fits_broadcast(vocabulary):
+        least = vocabulary.agg(F.sum("occurrences") / MOST_COMMON_WORDS).scalar()
+        common = materialize(vocabulary.where(F.col("occurrences") >= least))
+        if fits_broadcast(common):
+            joined = uses.join(F.broadcast(common), "word", "left")
+            is_rare = F.col("occurrences").isNull() & F.col("word").isNotNull()
+            rare = joined.where(is_rare).select(uses.columns).join(vocabulary, "word", "left")
+            return joined.where(~is_rare).union(rare)
+    find_hot = partial(hottest, vocabulary, "word", "occurrences")
+    return lookup(uses, vocabulary, "word", spread_by=spread_by, how="left", find_hot=find_hot)
+
+
 def _most_hot_keys(rows: DataFrame) -> int:
     return min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)

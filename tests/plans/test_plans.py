@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from siftyard.plans import skew
 from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder, scratch_scope, shared_folder
@@ -42,6 +43,18 @@ def test_a_small_table_is_broadcast_instead(skewed, table):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("limit, joins", [("-1", 1), ("4k", 3), ("10m", 1)])
+def test_words_are_looked_up_whatever_fits_a_broadcast(spark, configure, monkeypatch, limit, joins):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    monkeypatch.setattr(skew, "MOST_COMMON_WORDS", 10)
+    uses = spark.range(3_000).selectExpr("id", "array('the', md5(string(id)), null)[id % 3] word")
+    counts = uses.where("id > 9 AND word IS NOT NULL").groupBy("word").count()
+    vocabulary = materialize(counts.toDF("word", "occurrences"))
+    found = skew.lookup_words(uses, vocabulary, "id")
+    assert plan_of(found).count("Join") == joins
+    assert_same_rows(found.collect(), uses.join(vocabulary, "word", "left").collect())
+
+
 def test_only_a_table_with_few_splits_is_spread(spark):
     assert "Exchange" in plan_of(spread(spark.range(200_000), "id"))
     assert "Exchange" not in plan_of(spread(spark.range(10**12), "id"))
