@@ -79,26 +79,29 @@ def _replace_each(text: Column, replacements: dict[str, str]) -> Column:
 
 
 def mark_words(
-    text: ColumnOrName, is_hit: Callable[[Column], Column], before: str, after: str
+    text: ColumnOrName, choose: Callable[[Column], Column], before: str, after: str
 ) -> Column:
-    """``(hits, text)``: the text with each word that ``is_hit`` wrapped, and their number."""
-    judged = F.transform(
-        split_words(text), lambda word: F.struct(word.alias("word"), is_hit(word).alias("hit"))
-    )
+    """``(hits, text)``: the text with some of its words wrapped, and their number.
+
+    ``choose`` takes the array of words and returns the ascending indexes of those to wrap.
+    """
+    text = as_column(text)
+
+    def mark(spelt: Column, chosen: Column) -> Column:
+        def flags_up_to(index: Column, number: Column) -> Column:
+            skipped = index - F.coalesce(F.get(chosen, number - 1) + 1, F.lit(0))
+            return F.array_append(F.array_repeat(F.lit(False), skipped), True)
+
+        def wrap(word: Column, flag: Column) -> Column:
+            return F.when(flag, F.concat(F.lit(before), word, F.lit(after))).otherwise(word)
 
-    def rejoin(gap: Column, following: Column) -> Column:
-        wrapped = F.when(following.hit, F.concat(F.lit(before), following.word, F.lit(after)))
-        return F.concat_ws("", gap, F.coalesce(wrapped, following.word))
+        wrapped = F.zip_with(spelt, F.flatten(F.transform(chosen, flags_up_to)), wrap)
+        pieces = F.zip_with(F.split(text, WORD), wrapped, lambda gap, word: F.array(gap, word))
+        marked = F.array_join(F.flatten(pieces), "")
+        hits = F.size(chosen)
+        return F.struct(hits.alias("hits"), F.when(hits > 0, marked).otherwise(text).alias("text"))
 
     return let(
-        judged,
-        lambda found: F.struct(
-            F.size(F.filter(found, lambda word: word.hit)).alias("hits"),
-            F.when(
-                F.array_contains(found.hit, True),
-                F.array_join(F.zip_with(F.split(text, WORD), found, rejoin), ""),
-            )
-            .otherwise(as_column(text))
-            .alias("text"),
-        ),
+        split_words(text),
+        lambda spelt: let(F.array_distinct(choose(spelt)), lambda chosen: mark(spelt, chosen)),
     )

@@ -1,5 +1,6 @@
 """Jobs that change the product catalogue: bulk files, stock movements and changes by query."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ RETURN_STATUSES = ("cancelled", "returned")
 _KEY, _VERSION = "product_id", "seq_no"
 _FILE_ORDER = ["file_name", "line_no"]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChangeReport:
@@ -71,7 +74,7 @@ def run_bulk_load(
     accepted = judged.where(~failed)
     changed = apply_actions(products, _typed(accepted), _KEY, _FILE_ORDER, _VERSION)
     counts = {"succeeded": accepted.count(), "failed": rejects.count()}
-    return ChangeReport(catalogue.write(changed), counts)
+    return _reported(catalogue.write(changed), **counts)
 
 
 def run_bulk_validation(lines: DataFrame, changes_dir: str, rejects_dir: str) -> DataFrame:
@@ -160,7 +163,7 @@ def run_clearance(products: DataFrame, output_dir: str) -> ChangeReport:
     one_less = {"in_stock": F.col("in_stock").cast("long") - 1, _VERSION: F.col(_VERSION) + 1}
     catalogue = write_table(update_where(remaining, all_of(), one_less), output_dir)
     updated = catalogue.count()
-    return ChangeReport(catalogue, {"deleted": products.count() - updated, "updated": updated})
+    return _reported(catalogue, deleted=products.count() - updated, updated=updated)
 
 
 def run_sales_patch(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
@@ -175,7 +178,7 @@ def run_sales_patch(products: DataFrame, orders: DataFrame, output_dir: str) ->
 def run_delisting(products: DataFrame, keys: DataFrame, output_dir: str) -> ChangeReport:
     """Delete the products whose ``product_id`` is listed; unknown and repeated ids are ignored."""
     catalogue = write_table(delete_by_key(products, keys, _KEY), output_dir)
-    return ChangeReport(catalogue, {"deleted": products.count() - catalogue.count()})
+    return _reported(catalogue, deleted=products.count() - catalogue.count())
 
 
 def bulk_file_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +228,11 @@ def products_delete_returned(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.catalogue.select(_KEY, "name", "in_stock")
 
 
+def _reported(catalogue: DataFrame, **counts: int) -> ChangeReport:
+    _log.info("Changed the catalogue: %s", counts)
+    return ChangeReport(catalogue, counts)
+
+
 def _products_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, TABLE_NAME), read_table(spark, data_dir, "shop_orders")
 

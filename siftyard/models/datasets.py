@@ -11,14 +11,15 @@ from siftyard.functions.text import words
 from siftyard.operators.ordering import number_rows
 from siftyard.operators.vocabulary import word_counts
 from siftyard.plans.scratch import materialize
+from siftyard.plans.sizes import estimated_bytes
 from siftyard.plans.skew import lookup, lookup_words
 from siftyard.sources.files import read_settings_file
 
 SEQUENCE_LENGTH = 128
 PADDING_ID = 0
 
-# A group's random order is cut into 2 to the power of this many even slices.
-_SLICE_BITS = 16
+# A group's random order is cut into at most 2 to the power of this many even slices.
+_MOST_SLICE_BITS = 20
 
 
 def hold_out(
@@ -34,8 +35,10 @@ def hold_out(
     groups = [group] if group else []
     lot = F.xxhash64(key, F.lit(seed))
     draw = F.struct(lot.alias("lot"), F.col(key).alias("key"))
+    # About as many slices as there are rows in each.
+    slice_bits = min(max(estimated_bytes(rows).bit_length() // 2 - 3, 1), _MOST_SLICE_BITS)
     draws = rows.select(
-        *groups, F.shiftright(lot, 64 - _SLICE_BITS).alias("slice"), draw.alias("_last_drawn")
+        *groups, F.shiftright(lot, 64 - slice_bits).alias("slice"), draw.alias("_last_drawn")
     )
     size, whole_group = F.col("count"), Window.partitionBy(*groups)
     wanted = F.ceil(F.sum(size).over(whole_group) * F.lit(Decimal(str(share))))

@@ -3,6 +3,7 @@
 import io
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,12 +60,13 @@ def _convert(picture: bytes | dict | None, side: int) -> tuple:
         pixels = _decode(picture)
         height, width, _ = pixels.shape
         shrink = min(height, width) / side
-        planes = pixels.transpose(2, 0, 1).astype(np.float32) / 255
-        square = _resampling(height, shrink, side) @ planes @ _resampling(width, shrink, side).T
+        planes = (pixels.transpose(2, 0, 1) / np.float32(255) - CHANNEL_MEAN) / CHANNEL_DEVIATION
+        across = np.ascontiguousarray(planes) @ _resampling(width, shrink, side).T
+        square = _resampling(height, shrink, side) @ across
     except (ImportError, OSError, ValueError) as error:
         return None, None, f"{type(error).__name__}: {error}"
-    tensor = np.broadcast_to((square - CHANNEL_MEAN) / CHANNEL_DEVIATION, (3, side, side))
-    return tensor.astype("<f4").tobytes(), tensor.mean(axis=(1, 2)).tolist(), None
+    tensor = np.ascontiguousarray(np.broadcast_to(square, (3, side, side)), "<f4")
+    return tensor.data.cast("B"), tensor.mean(axis=(1, 2)).tolist(), None
 
 
 def _decode(picture: bytes | dict | None) -> np.ndarray:
@@ -83,6 +85,7 @@ def _decode(picture: bytes | dict | None) -> np.ndarray:
     return np.asarray(Image.open(io.BytesIO(picture)).convert("RGB"))
 
 
+@lru_cache(maxsize=32)
 def _resampling(length: int, shrink: float, side: int) -> np.ndarray:
     """Bilinear weights from an axis to its central ``side`` pixels, smoothing when shrinking."""
     centres = length / 2 + (np.arange(side) + 0.5 - side / 2) * shrink

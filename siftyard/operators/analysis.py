@@ -91,7 +91,7 @@ def synonyms_from_file(spark: SparkSession, path: str) -> TokenFilter:
     return synonyms(read_settings_file(spark, path).splitlines())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Analyzer:
     """A chain of text analysis steps. The default splits into words and lower-cases them."""
 
@@ -130,13 +130,6 @@ class Analyzer:
         found = let(early._filtered(tokens), finish_candidates)
         return F.filter(F.coalesce(found, F.array()), lambda each: each.term.isin(*sought))
 
-    def gives(self, token: Column, sought: Collection[str]) -> Column:
-        """Whether one token gives any of the sought terms."""
-        early, is_candidate, late = self._split(sought)
-        for step in early.token_filters:
-            token = step.rewrite(token)
-        return is_candidate(token) & F.exists(late._terms_of(token), lambda t: t.isin(*sought))
-
     def length(self, tokens: Column) -> Column:
         """The number of tokens, none of them null, that give a term; synonyms add nothing."""
         steps = list(self.token_filters)
@@ -202,7 +195,10 @@ class AnalyzerSettings:
     def build(self, spark: SparkSession) -> Analyzer:
         """The analyzer, with its lists loaded."""
         filters = {
-            "lowercase": LOWERCASE, "uppercase": UPPERCASE, "fold": FOLD_ACCENTS, "stem": STEM
+            "lowercase": LOWERCASE,
+            "uppercase": UPPERCASE,
+            "fold": FOLD_ACCENTS,
+            "stem": STEM,
         }
         if self.stop_language and not self.stop_words:
             filters["stop"] = language_stop_words(self.stop_language)

@@ -46,12 +46,16 @@ class Field:
             )
         )
 
-    def analysed(self, find: Callable[[Column], Column]) -> Column:
-        """``(length, found)``: how many positions hold a term, and ``find`` of the tokens."""
+    def analysed(self, **parts: Callable[[Column], Column]) -> Column:
+        """A struct of the given functions of the tokens, which are split off only once.
+
+        It begins with ``length``, the number of positions that hold a term, or null without any.
+        """
 
         def describe(tokens: Column) -> Column:
-            length = self.analyzer.length(F.array_compact(tokens) if self.many else tokens)
-            return F.struct(length.alias("length"), find(tokens).alias("found"))
+            held = self.analyzer.length(F.array_compact(tokens) if self.many else tokens)
+            length = let(held, lambda count: F.when(count > 0, count)).alias("length")
+            return F.struct(length, *(part(tokens).alias(name) for name, part in parts.items()))
 
         return let(self.tokens(), describe)
 
@@ -97,7 +101,7 @@ class Corpus:
 
     def lengths(self, name: str) -> DataFrame:
         """``(key, length)`` for each row that has a term in the field."""
-        analysed = evaluate_once(self.rows, _field=self.fields[name].analysed(F.array_size))
+        analysed = evaluate_once(self.rows, _field=self.fields[name].analysed())
         return analysed.select(self.key, "_field.length").where(F.col("length") > 0)
 
     def entries(self, name: str, wanted: TermTest | None = None) -> DataFrame:
@@ -148,9 +152,9 @@ class Corpus:
 
     def _term_counts(self, name: str) -> DataFrame:
         """Counts per term. Each document and its length are booked to its first term."""
-        field, every = self.fields[name], F.col("_field.found")
+        field, every = self.fields[name], F.col("_field.terms")
         # A row lists all its terms and then its distinct ones, so one explode serves both counts.
-        listed = evaluate_once(self.rows, _field=field.analysed(field.analyzer.terms)).select(
+        listed = evaluate_once(self.rows, _field=field.analysed(terms=field.analyzer.terms)).select(
             "_field.length",
             F.size(every).alias("distinct_from"),
             F.posexplode(F.concat(every, F.array_distinct(every))).alias("entry", "term"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import total
@@ -19,8 +19,8 @@ from siftyard.operators.ordering import number_rows
 # The first bands are about 1% wide: a few hundred cover all salaries, and 140,000 all doubles.
 _BANDS_PER_LOG, _LARGEST = 100, 1e300
 _FINER_BANDS = 2_000
-# Bands of up to this many rows are sorted rather than counted again.
-_WORTH_SORTING = 1_000_000
+# A larger band is counted again or, if it holds a single value, sorted across the cluster.
+_SORTED_IN_ONE_TASK = 200_000
 
 
 def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: int) -> DataFrame:
@@ -32,19 +32,19 @@ def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: i
     counts = _Histogram(rows, order[0])
     size, larger = divmod(counts.rows, tiles)
     edges = [tile * size + min(tile, larger) for tile in range(1, min(tiles, counts.rows))]
-    edge_bands = counts.bands_at(edges, _WORTH_SORTING)
+    edge_bands = counts.bands_at(edges, _SORTED_IN_ONE_TASK)
     is_close = any_of(*map(counts.is_in, edge_bands))
     settled_tile = _bin(counts.value, [band.high for band in edge_bands])
-
-    distinct = sorted(set(edge_bands))
-    numbered_before = accumulate((band.rows for band in distinct), initial=0)
-    place = F.col("_number") + total(
-        F.when(counts.is_in(band), counts.rows_below(band) - before)
-        for band, before in zip(distinct, numbered_before)
-    )
-    close = number_rows(rows.where(is_close), "_number", order)
     settled = rows.where(~is_close).withColumn(name, settled_tile)
-    return settled.union(close.select(*rows.columns, _bin(place, edges)))
+
+    below = total(F.when(counts.is_in(band), counts.rows_below(band)) for band in set(edge_bands))
+    close = rows.where(is_close).withColumn("_below", below)
+    if all(band.rows <= _SORTED_IN_ONE_TASK for band in edge_bands):
+        in_band = Window.partitionBy("_below").orderBy(*order)
+        numbered = close.withColumn("_number", F.row_number().over(in_band))
+    else:
+        numbered = number_rows(close, "_number", order, ["_below"])
+    return settled.union(numbered.select(*rows.columns, _bin(F.expr("_below + _number"), edges)))
 
 
 def quantile_bins(rows: DataFrame, value: str, bins: int) -> Column:

@@ -12,7 +12,7 @@ Statistics are per field and cover all documents with a term in it, whatever is
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +33,9 @@ from siftyard.plans.scratch import materialize
 Operator = Literal["or", "and"]
 # The alternative terms at each position of a query.
 Slots = Mapping[int, tuple[str, ...]]
-# For each field, its sought terms and the names of the columns that hold their positions.
-_Layout = dict[str, dict[str, str]]
+
+# The column that holds, for each searched field, its length and the positions of each sought term.
+_NOTES = "_notes"
 
 
 @dataclass(frozen=True)
@@ -54,32 +55,23 @@ class Evidence:
     """
 
     slots: Slots
-    positions: Mapping[str, Column]
-    weights: Mapping[str, Column]
-    length: Column
-    size: FieldSize
+    notes: Column
+    field_size: FieldSize
+    doc_freqs: Mapping[str, int]
 
     def matches(self, operator: Operator = "or") -> Column:
         """Whether the field holds any, or all, of the query's words."""
-        present = [
-            any_of(*(self.positions[term].isNotNull() for term in terms))
-            for terms in self.slots.values()
-        ]
-        combine = {"or": any_of, "and": all_of}[operator]
-        return combine(*present) if present else F.lit(False)
+        present = [any_of(*map(self._holds, terms)) for terms in self.slots.values()]
+        return {"or": any_of, "and": all_of}[operator](*present) if present else F.lit(False)
 
     def match(self, operator: Operator = "or") -> Column:
         """The summed BM25 of the query's words that are present."""
-        scores = (
-            best_of([self._bm25(self.weights[t], F.array_size(self.positions[t])) for t in terms])
-            for terms in self.slots.values()
-        )
-        return F.when(self.matches(operator), total(scores).cast("double"))
+        return F.when(self.matches(operator), self._word_scores)
 
     def rarity(self) -> Column:
         """The summed idf of the terms present: the score for exact values, which have no length."""
-        present = (F.when(at.isNotNull(), self.weights[t]) for t, at in self.positions.items())
-        return F.when(self.matches(), total(present).cast("double"))
+        weights = (F.when(self._holds(term), self._weight(term)) for term in _terms(self.slots))
+        return F.when(self.matches(), total(weights).cast("double"))
 
     def phrase_distances(self, slop: int = 0) -> Column:
         """The distance of each occurrence of the query as a phrase; 0 is an exact one."""
@@ -91,17 +83,31 @@ class Evidence:
 
     def phrase(self, slop: int = 0) -> Column:
         """One BM25 for the whole phrase, where an occurrence at distance d counts 1 / (1 + d)."""
-        weight = total(best_of([self.weights[t] for t in terms]) for terms in self.slots.values())
+        weight = total(best_of([*map(self._weight, terms)]) for terms in self.slots.values())
         frequency = array_sum(F.transform(self.phrase_distances(slop), lambda d: 1 / (1 + d)))
-        return let(frequency, lambda found: F.when(found > 0, self._bm25(weight, found)))
+        return let(frequency, lambda found: F.when(found > 0, self._score(weight, found)))
+
+    @cached_property
+    def _word_scores(self) -> Column:
+        def term_score(term: str) -> Column:
+            return self._score(self._weight(term), F.array_size(self.notes.positions[term]))
+
+        scores = (best_of([*map(term_score, terms)]) for terms in self.slots.values())
+        return total(scores).cast("double")
+
+    def _holds(self, term: str) -> Column:
+        return self.notes.positions[term].isNotNull()
 
-    def _bm25(self, weight: Column, frequency: Column) -> Column:
-        return self.size.score(weight, frequency, self.length)
+    def _weight(self, term: str) -> Column:
+        return self.field_size.weight(self.doc_freqs[term])
+
+    def _score(self, weight: Column, frequency: Column) -> Column:
+        return self.field_size.score(weight, frequency, self.notes.length)
 
     def _positions_of_any(self, terms: Sequence[str]) -> Column:
         if len(terms) == 1:
-            return self.positions[terms[0]]
-        lists = F.array_compact(F.array(*(self.positions[term] for term in terms)))
+            return self.notes.positions[terms[0]]
+        lists = F.array_compact(F.array(*(self.notes.positions[term] for term in terms)))
         return F.when(F.size(lists) > 0, F.sort_array(F.array_distinct(F.flatten(lists))))
 
 
@@ -127,42 +133,34 @@ def find(
     The rows are the documents that hold any sought term, with their key. From a ``Corpus`` they can
     also ``keep`` columns, and ``every_row`` adds the documents without any such term.
     """
-    slots = analyse_queries(source, queries)
-    layout: _Layout = {}
+    slots, sought = analyse_queries(source, queries), {}
     for name, query in queries.items():
-        columns = layout.setdefault(query.field, {})
-        for term in (term for terms in slots[name].values() for term in terms):
-            columns.setdefault(term, f"_at_{list(layout).index(query.field)}_{len(columns)}")
-    lengths = {field: f"_length_{number}" for number, field in enumerate(layout)}
+        sought[query.field] = sorted({*sought.get(query.field, ()), *_terms(slots[name])})
+    notes = {field: F.col(_NOTES)[field] for field in sought}
 
     if isinstance(source, Corpus):
-        rows = _scan_texts(source, layout, lengths, keep, every_row)
-        sizes = {f: (F.count(length), F.avg(length)) for f, length in lengths.items()}
+        rows = materialize(_scan_texts(source, sought, keep, every_row))
+        sizes = {field: [F.count(each.length), F.avg(each.length)] for field, each in notes.items()}
     elif keep or every_row:
         raise ValueError("an index holds only terms; join the found rows to the table instead")
     else:
-        rows = _read_postings(source, layout, lengths)
-        sizes = {field: map(F.lit, size) for field, size in source.sizes().items()}
-    figures = rows.agg(
-        *(F.struct(*sizes[field]).alias(length) for field, length in lengths.items()),
-        *(F.count(at).alias(at) for columns in layout.values() for at in columns.values()),
-    ).first()
-
-    def evidence(name: Hashable, field: str) -> Evidence:
-        size = FieldSize(*figures[lengths[field]])
-        columns = {term: layout[field][term] for terms in slots[name].values() for term in terms}
-        return Evidence(
+        rows = materialize(_read_postings(source, sought))
+        sizes = {field: [*map(F.lit, size)] for field, size in source.sizes().items()}
+
+    def statistics_of(field: str) -> Column:
+        doc_freqs = (F.count(notes[field].positions[term]) for term in sought[field])
+        return F.struct(*sizes[field], *doc_freqs).alias(field)
+
+    statistics, evidence = rows.agg(*map(statistics_of, sought)).first(), {}
+    for name, query in queries.items():
+        documents, mean_length, *doc_freqs = statistics[query.field]
+        evidence[name] = Evidence(
             slots[name],
-            {term: F.col(at) for term, at in columns.items()},
-            {term: size.weight(figures[at]) for term, at in columns.items()},
-            F.col(lengths[field]),
-            size,
+            notes[query.field],
+            FieldSize(documents, mean_length),
+            dict(zip(sought[query.field], doc_freqs)),
         )
-
-    return Found(
-        rows.where(F.col(source.key).isNotNull()),
-        {name: evidence(name, query.field) for name, query in queries.items()},
-    )
+    return Found(rows.where(F.col(source.key).isNotNull()), evidence)
 
 
 def highlight(
@@ -178,9 +176,10 @@ def highlight(
     A word matches if the analyzer's token filters turn it into one of the query's terms, so
     synonyms and other word forms are marked in their original spelling.
     """
-    slots = _analyse(rows.sparkSession, [(analyzer, query)])[0]
-    sought = sorted({term for terms in slots.values() for term in terms})
-    marked = mark_words(text, lambda word: analyzer.gives(word, sought), before, after)
+    sought = _terms(_analyse(rows.sparkSession, analyzer, [query])[query])
+    marked = mark_words(
+        text, lambda words: analyzer.occurrences_of(words, sought).pos, before, after
+    )
     return evaluate_once(rows, _marked=marked).select(
         *rows.columns, "_marked.hits", F.col("_marked.text").alias("highlighted")
     )
@@ -188,54 +187,62 @@ def highlight(
 
 def analyse_queries(source: Searchable, queries: Mapping[Hashable, Query]) -> dict[Hashable, Slots]:
     """The terms of each query."""
-    texts = [(q.analyzer or source.fields[q.field].analyzer, q.text) for q in queries.values()]
-    return dict(zip(queries, _analyse(source.spark, texts)))
+    analyzers = {name: q.analyzer or source.fields[q.field].analyzer for name, q in queries.items()}
+    texts = sorted({query.text for query in queries.values()})
+    analysed = {each: _analyse(source.spark, each, texts) for each in set(analyzers.values())}
+    return {name: analysed[analyzers[name]][query.text] for name, query in queries.items()}
 
 
-def _analyse(spark: SparkSession, texts: Sequence[tuple[Analyzer, str]]) -> list[Slots]:
+def _analyse(spark: SparkSession, analyzer: Analyzer, texts: list[str]) -> dict[str, Slots]:
     """Each text's terms by position, by the very expressions that analyse the documents."""
-    analysed = evaluate_constants(
-        spark, *(analyzer.occurrences(analyzer.tokens(F.lit(text))) for analyzer, text in texts)
+    (analysed,) = evaluate_constants(
+        spark, F.transform(F.lit(texts), lambda text: analyzer.occurrences(analyzer.tokens(text)))
     )
-    return [
-        {pos: tuple(sorted(term for term, at in found if at == pos)) for _, pos in found}
-        for found in analysed
-    ]
+    return {
+        text: {pos: tuple(sorted(term for term, at in found if at == pos)) for _, pos in found}
+        for text, found in zip(texts, analysed)
+    }
+
+
+def _terms(slots: Slots) -> list[str]:
+    return sorted({term for terms in slots.values() for term in terms})
 
 
 def _scan_texts(
-    corpus: Corpus,
-    layout: _Layout,
-    lengths: Mapping[str, str],
-    keep: Sequence[str],
-    every_row: bool,
+    corpus: Corpus, sought: Mapping[str, list[str]], keep: Sequence[str], every_row: bool
 ) -> DataFrame:
-    """One slim row per document. Of those without a sought term only the lengths are stored."""
-    analysed, noted = {}, {}
-    for name, columns in layout.items():
-        field, label = corpus.fields[name], f"_field_{len(analysed)}"
-        analysed[label] = field.analysed(partial(field.analyzer.occurrences_of, sought=columns))
-        noted[lengths[name]] = F.nullif(F.col(label).length, F.lit(0))
-        noted |= {at: _positions_of(F.col(label).found, term) for term, at in columns.items()}
-    sought = (F.col(at).isNotNull() for columns in layout.values() for at in columns.values())
-    considered = any_of(F.lit(every_row), *sought)
+    """One slim row per document. Of those without a sought term only the lengths are kept."""
+
+    def positions_by_term(field: str, tokens: Column) -> Column:
+        return let(corpus.fields[field].analyzer.occurrences_of(tokens, sought[field]), _by_term)
+
+    notes = {
+        field: corpus.fields[field].analysed(positions=partial(positions_by_term, field))
+        for field in sought
+    }
+    holds_any = (F.size(F.col(_NOTES)[field].positions) > 0 for field in sought)
+    considered = any_of(F.lit(every_row), *holds_any)
     identity = {name: F.when(considered, F.col(name)) for name in (corpus.key, *keep)}
-    slim = evaluate_once(evaluate_once(corpus.rows, **analysed), **noted)
-    return materialize(slim.select(*named(identity), *noted))
+    noted = evaluate_once(corpus.rows, **{_NOTES: F.struct(*named(notes))})
+    return noted.select(*named(identity), _NOTES)
+
 
+def _by_term(occurrences: Column) -> Column:
+    def with_positions(term: Column) -> Column:
+        return F.struct(term, F.filter(occurrences, lambda each: each.term == term).pos)
 
-def _positions_of(occurrences: Column, term: str) -> Column:
-    positions = F.filter(occurrences, lambda occurrence: occurrence.term == term).pos
-    return F.when(F.array_contains(occurrences.term, term), positions)
+    return F.map_from_entries(F.transform(F.array_distinct(occurrences.term), with_positions))
 
 
-def _read_postings(index: StoredIndex, layout: _Layout, lengths: Mapping[str, str]) -> DataFrame:
+def _read_postings(index: StoredIndex, sought: Mapping[str, list[str]]) -> DataFrame:
     """One slim row per document with a sought term."""
-    field, term, sought, noted = F.col("field"), F.col("term"), [], {}
-    for name, columns in layout.items():
-        sought.append((field == name) & term.isin(list(columns)))
-        noted[lengths[name]] = F.max(F.when(field == name, F.col("length")))
-        for text, at in columns.items():
-            noted[at] = F.max(F.when((field == name) & (term == text), F.col("positions")))
-    postings = index.all_postings().where(any_of(*sought))
-    return materialize(postings.groupBy(index.key).agg(*named(noted)))
+    in_field = {field: F.col("field") == field for field in sought}
+
+    def notes_of(field: str) -> Column:
+        one_per_term = F.collect_list(F.when(in_field[field], F.struct("term", "positions")))
+        length = F.max(F.when(in_field[field], F.col("length"))).alias("length")
+        return F.struct(length, F.map_from_entries(one_per_term).alias("positions")).alias(field)
+
+    wanted = any_of(*(in_field[field] & F.col("term").isin(sought[field]) for field in sought))
+    documents = index.all_postings().where(wanted).groupBy(index.key)
+    return documents.agg(F.struct(*map(notes_of, sought)).alias(_NOTES))

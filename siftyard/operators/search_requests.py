@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siftyard.functions.predicates import any_of
 from siftyard.functions.scoring import best_of
 from siftyard.operators.ranking import top_hits_per_request
-from siftyard.operators.search import Evidence, Operator, Query, find
+from siftyard.operators.search import Found, Operator, Query, find
 from siftyard.operators.stored_index import Searchable
 
 
@@ -36,27 +36,24 @@ class SearchRequest:
         if len(self.boosts) > len(self.fields):
             raise ValueError("there are more boosts than fields")
 
-    def score(self, fields: Sequence[Evidence]) -> Column:
-        """The score, given the evidence from each of the fields."""
+    def queries(self) -> list[Query]:
+        """One query per field."""
+        return [Query(field, self.text) for field in self.fields]
+
+    def score(self, found: Found) -> Column:
+        """The score column, given what ``find`` found for the queries."""
+        fields = (found[query] for query in self.queries())
         scores = [
-            (found.match(self.operator) if self.slop is None else found.phrase(self.slop)) * boost
-            for found, boost in zip_longest(fields, self.boosts, fillvalue=1.0)
+            (field.match(self.operator) if self.slop is None else field.phrase(self.slop)) * boost
+            for field, boost in zip_longest(fields, self.boosts, fillvalue=1.0)
         ]
         return best_of(scores, self.tie_breaker)
 
 
 def answer_requests(source: Searchable, requests: Mapping[str, SearchRequest]) -> DataFrame:
     """``(request, rank, key, score, total_hits)`` for all the requests, from one scan."""
-    queries = {
-        (name, field): Query(field, request.text)
-        for name, request in requests.items()
-        for field in request.fields
-    }
-    found = find(source, queries)
-    scores = {
-        name: request.score([found[name, field] for field in request.fields])
-        for name, request in requests.items()
-    }
+    found = find(source, {q: q for request in requests.values() for q in request.queries()})
+    scores = {name: request.score(found) for name, request in requests.items()}
     pages = {name: (r.offset + 1, r.offset + r.size) for name, r in requests.items()}
     on_page = ((F.col("request") == name) & F.col("rank").between(*pages[name]) for name in pages)
     deepest = max(last for _, last in pages.values())

@@ -34,11 +34,16 @@ class SnapshotTable:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
         return empty_table(self.spark, self.schema)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the current version and return them as stored."""
-        begun = matching(self.spark, f"{self.folder}/version-*")
-        number = int(begun[-1].rpartition("-")[2]) + 1 if begun else 0
-        return write_table(rows, f"{self.folder}/version-{number:012d}", mode="error")
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make the rows the current version and return them as stored.
+
+        A stream numbers the versions by its batches, so that a replay replaces its first attempt.
+        """
+        mode = "error" if version is None else "overwrite"
+        if version is None:
+            begun = matching(self.spark, f"{self.folder}/version-*")
+            version = int(begun[-1].rpartition("-")[2]) + 1 if begun else 0
+        return write_table(rows, f"{self.folder}/version-{version:012d}", mode=mode)
 
     def _complete_versions(self) -> list[str]:
         markers = matching(self.spark, f"{self.folder}/version-*/_SUCCESS")

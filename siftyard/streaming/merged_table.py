@@ -1,7 +1,7 @@
 """A keyed Parquet table that a stream merges its micro-batches into."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,56 +13,75 @@ from siftyard.sources.tables import as_struct, empty_table
 _REWRITE_AT_SHARE, _MOST_PENDING = 0.25, 100
 
 
-@dataclass(frozen=True)
+class _Step(NamedTuple):
+    """A folder of the table: a full copy, or the changes of one batch."""
+
+    number: int
+    kind: Literal["full", "changes"]
+
+
 class MergedTable:
     """One row per key, kept current without rewriting the whole table for every micro-batch.
 
     ``reduce`` brings any rows down to one per key and must give the same answer however they are
     grouped or ordered. A batch is stored beside the last full copy, and readers see the two merged.
     A new full copy is written only when enough has changed to pay for it, so the work per batch
-    follows the size of the batch. Every step is a folder that counts only once it is complete, and
-    old steps are left to the retention rules of the store.
+    follows the size of the batch. Every step is a folder that counts only once it is complete.
+    There is one writer at a time, and old steps are left to the retention rules of the store.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType | str
-    reduce: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        reduce: Callable[[DataFrame], DataFrame],
+    ):
+        self.spark, self.folder, self.schema, self.reduce = spark, folder, as_struct(schema), reduce
+        # A writer keeps track of the live steps and their sizes, and need not list the old ones.
+        self._sizes = {step: size_in_bytes(spark, self._path(step)) for step in self._live_steps()}
 
     def initialise(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it already has some."""
-        if not self._live_steps():
-            self._write(self.reduce(rows), 0, "full")
+        if not self._sizes:
+            self._write(self.reduce(rows), _Step(0, "full"))
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Merge one micro-batch. Replaying a batch changes nothing."""
-        step, live = batch_no + 1, self._live_steps()
-        if live and step <= int(live[-1].rsplit("-", 2)[1]):
+        number, changes = batch_no + 1, changes.select(self.schema.names)
+        if any(step.number >= number for step in self._sizes):
             return
-        changes = changes.select(as_struct(self.schema).names)
-        sizes = [size_in_bytes(self.spark, path) for path in live]
-        if live and len(live) <= _MOST_PENDING and sum(sizes[1:]) < sizes[0] * _REWRITE_AT_SHARE:
-            self._write(changes, step, "changes")
+        full, *pending = self._sizes.values() or [0]
+        if len(pending) < _MOST_PENDING and sum(pending) < full * _REWRITE_AT_SHARE:
+            self._write(changes, _Step(number, "changes"))
         else:
-            self._write(self.reduce(self._stored(live).union(changes)), step, "full")
+            merged = self.reduce(self._stored(list(self._sizes)).union(changes))
+            self._write(merged, _Step(number, "full"))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_steps()
         return self.reduce(self._stored(live)) if len(live) > 1 else self._stored(live)
 
-    def _stored(self, steps: list[str]) -> DataFrame:
+    def _stored(self, steps: list[_Step]) -> DataFrame:
         if not steps:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*steps)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, steps))
+
+    def _write(self, rows: DataFrame, step: _Step) -> None:
+        rows.write.mode("overwrite").parquet(self._path(step))
+        if step.kind == "full":
+            self._sizes.clear()
+        self._sizes[step] = size_in_bytes(self.spark, self._path(step))
 
-    def _write(self, rows: DataFrame, step: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/step-{step:012d}-{kind}")
+    def _path(self, step: _Step) -> str:
+        return f"{self.folder}/step-{step.number:012d}-{step.kind}"
 
-    def _live_steps(self) -> list[str]:
+    def _live_steps(self) -> list[_Step]:
         """The last complete full copy and the complete changes after it."""
         live = []
         for marker in matching(self.spark, f"{self.folder}/step-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            live = [path] if path.endswith("full") else [*live, path]
+            _, number, kind = marker.removesuffix("/_SUCCESS").rsplit("-", 2)
+            step = _Step(int(number), kind)
+            live = [step] if kind == "full" else [*live, step]
         return live

@@ -75,7 +75,7 @@ def publish_totals(totals: DataFrame, folder: str, settings: StreamSettings) ->
     partitions = min(settings.state_partitions, shuffle_partitions(table.spark))
     # A query copies the session's options when it starts.
     with configured(table.spark, SHUFFLE_PARTITIONS, partitions):
-        return _start(writer.foreachBatch(lambda current, _: table.write(current)), settings)
+        return _start(writer.foreachBatch(table.write), settings)
 
 
 def for_each_batch(

@@ -2,6 +2,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from siftyard.functions.columns import indexes_where
 from siftyard.functions.text import fold_accents, mark_words, strip_html, words
 from tests.support import WORD, evaluate, words_of
 
@@ -40,7 +41,10 @@ def test_only_latin_letters_are_folded(spark):
 
 @given(TEXTS)
 def test_marking_changes_nothing_but_the_hits(spark, texts):
-    marked = evaluate(spark, lambda t: mark_words(t, lambda w: w.contains("a"), "[", "]"), texts)
+    def choose(spelt):
+        return indexes_where(spelt, lambda word: word.contains("a"))
+
+    marked = evaluate(spark, lambda text: mark_words(text, choose, "[", "]"), texts)
     for text, (hits, result) in zip(texts, marked):
         assert result == WORD.sub(lambda m: f"[{m[0]}]" if "a" in m[0] else m[0], text)
         assert hits == result.count("[")

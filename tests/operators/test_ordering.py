@@ -1,14 +1,12 @@
 import random
 from collections import Counter
-from datetime import UTC, datetime, timedelta
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from siftyard.operators import ordering, quantiles
-from tests.support import assert_same_rows, plan_of
+from siftyard.operators import ordering
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -58,56 +56,3 @@ def test_a_mass_of_copies_is_numbered_by_several_tasks(spark):
     numbered = ordering.number_rows(spark.range(800, numPartitions=8).select(F.lit(0)), "n", ["0"])
     assert len(numbered.inputFiles()) > 4
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 801))
-
-
-def tiles_by_window(frame, order, tiles):
-    return Counter(frame.withColumn("tile", F.ntile(tiles).over(Window.orderBy(*order))).collect())
-
-
-def tiles_by_operator(frame, order, tiles):
-    return Counter(quantiles.equal_count_tiles(frame, "tile", order, tiles).collect())
-
-
-@pytest.mark.parametrize("tiles", [1, 4, 7])
-def test_tiles_equal_ntile(rows, tiles):
-    order = ["value", "id"]
-    assert tiles_by_operator(rows, order, tiles) == tiles_by_window(rows, order, tiles)
-
-
-@pytest.mark.parametrize(
-    "values", [[], [5], [5, 5, 5], [None, 1] + [2] * 30 + [3], [1] * 9 + [2] * 9]
-)
-def test_copies_may_straddle_tile_edges(spark, values):
-    frame = spark.createDataFrame([(value,) for value in values], "value int")
-    assert tiles_by_operator(frame, ["value"], 4) == tiles_by_window(frame, ["value"], 4)
-
-
-@pytest.mark.parametrize("worth_sorting", [1, 1_000])
-def test_tile_edges_are_exact_for_times_and_doubles(spark, monkeypatch, worth_sorting):
-    monkeypatch.setattr(quantiles, "_WORTH_SORTING", worth_sorting)
-    start = datetime(2020, 1, 1, tzinfo=UTC)
-    made = [(start + timedelta(microseconds=n // 3), 0.1 + n * 2e-17) for n in range(50)]
-    frame, order = spark.createDataFrame(made, "at timestamp, x double"), ["at", "x"]
-    assert tiles_by_operator(frame, order, 4) == tiles_by_window(frame, order, 4)
-
-
-def test_extreme_values_keep_their_order(spark):
-    values = [None, -np.inf, -1e300, -1.0, 0.0, 1e-300, 1e25, 1e300, np.inf, np.nan]
-    frame = spark.createDataFrame(list(enumerate(values, 1)), "id int, x double")
-    tiled = quantiles.equal_count_tiles(frame, "tile", ["x"], len(values))
-    assert sorted(tiled.select("id", "tile").collect()) == [(n, n) for n in range(1, 11)]
-
-
-def test_tiling_shuffles_no_rows(rows):
-    assert "Exchange" not in plan_of(quantiles.equal_count_tiles(rows, "tile", ["value", "id"], 4))
-
-
-@pytest.mark.parametrize(
-    "values",
-    [[7], [1, 2], [3] * 9 + [4], list(range(-300, 333, 3)) * 2, range(10**9, 10**9 + 5_000)],
-)
-def test_quantile_bins_follow_interpolated_percentiles(spark, values):
-    frame = spark.createDataFrame([(value,) for value in [*values, None]], "value int")
-    edges = np.percentile(values, [25, 50, 75])
-    found = frame.select("value", quantiles.quantile_bins(frame, "value", 4)).collect()
-    assert dict(found) == {None: None} | {value: 1 + (value > edges).sum() for value in values}

@@ -33,7 +33,8 @@ def test_replayed_and_unfinished_batches_count_once(spark, tmp_path):
     assert_rows(table.read(), [(0, 2)])
     max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert_rows(table.read(), [(0, 1)])
-    table.merge(hits(spark, 1), 1)
+    restarted = counters(spark, tmp_path)
+    restarted.merge(hits(spark, 1), 1)
     assert_rows(table.read(), [(0, 2)])
 
 
