@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import total
+from siftyard.functions.columns import let, total
+from siftyard.functions.numbers import array_sum
 from siftyard.functions.predicates import all_of, at_least, none_of
 
 # BM25 parameters (Robertson and Zaragoza 2009): term saturation and length normalisation.
@@ -61,8 +62,13 @@ def bool_score(
 
 def best_of(scores: Sequence[Column], tie_breaker: float = 0.0) -> Column:
     """The highest score plus ``tie_breaker`` times the others; any one of them may match."""
-    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    return best + tie_breaker * (total(scores) - best) if tie_breaker else best
+    if not tie_breaker:
+        return F.greatest(*scores) if len(scores) > 1 else scores[0]
+
+    def combine(matching: Column) -> Column:
+        return F.array_max(matching) + tie_breaker * (array_sum(matching) - F.array_max(matching))
+
+    return let(F.array_compact(F.array(*scores)), combine)
 
 
 def demote(score: Column, condition: Column, factor: float) -> Column:

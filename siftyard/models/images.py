@@ -3,7 +3,6 @@
 import io
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +84,6 @@ def _decode(picture: bytes | dict | None) -> np.ndarray:
     return np.asarray(Image.open(io.BytesIO(picture)).convert("RGB"))
 
 
-@lru_cache(maxsize=32)
 def _resampling(length: int, shrink: float, side: int) -> np.ndarray:
     """Bilinear weights from an axis to its central ``side`` pixels, smoothing when shrinking."""
     centres = length / 2 + (np.arange(side) + 0.5 - side / 2) * shrink

@@ -1,6 +1,7 @@
 """Fixtures: one local Spark session and the folders of sample tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import hypothesis
@@ -22,15 +23,14 @@ hypothesis.settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """A session that retries a failed task once, and whose workers cannot import the package."""
+    options = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
