@@ -36,7 +36,7 @@ def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = Fal
         return F.when(parsed[_END_MARK] & (F.size(parsed.found) == 1) & sound, parsed.found[0])
 
     parsed = F.from_json(framed, frame, _STRICT)
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), let(parsed, only_value))
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), let(parsed, only_value))
 
 
 def is_object(text: ColumnOrName) -> Column:

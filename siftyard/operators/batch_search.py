@@ -1,23 +1,23 @@
-"""Running a whole table of queries against a corpus.
+"""Running a whole table of queries against a corpus, exactly.
 
 Joining queries to postings by term would pair every query that has a common word with every
-document that has it. Instead, a query's terms are put in order from commonest to rarest, and each
-leading part of that list is one piece of work: score the documents that hold its last term by all
-its terms. A document gets its full score from the part that ends in its rarest matching term, so
-the best of each part include the best of the query. Parts that end in a common term hold only
-common terms; there are few of those, and all queries share them. The result is exact.
-"""
+document that has it. Instead, the terms of each query and each document are put in order from
+commonest to rarest, and both are cut into their leading parts, one ending in each term.
 
-from functools import partial
+A document's full score for a query depends only on their two parts that end in the rarest term they
+share. A part that ends in a common term holds only common terms, so there are few different ones.
+Queries with equal parts share the work, and of documents with equal parts only the first few can
+be hits. Both sides thus shrink most just where the join would otherwise grow.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.ranking import best_first, top_per_group
 from siftyard.operators.stored_index import Searchable
 from siftyard.plans.scratch import materialize
-from siftyard.plans.skew import hottest, lookup
+from siftyard.plans.skew import lookup
 
 
 def batch_search(
@@ -28,45 +28,45 @@ def batch_search(
     A document matches if it has any of the query's terms, and scores the summed BM25 of the
     distinct ones it has.
     """
-    key = source.key
+    key, order = source.key, best_first("score", source.key)
     texts = queries.select(text).where(F.col(text).isNotNull()).distinct()
     analysed = Corpus(texts, text, {field: Field(text, source.fields[field].analyzer)})
     query_terms = materialize(analysed.postings(field).select(text, "term"))
     postings, field_size = source.frequencies(field)
-    counts = postings.groupBy("term").count()
-    vocabulary = materialize(counts.join(query_terms.select("term").distinct(), "term"))
-    common = partial(hottest, vocabulary, "term", "count")
+    doc_freqs = postings.groupBy("term").agg(F.count("*").alias("doc_freq"))
+    vocabulary = materialize(doc_freqs.join(query_terms.select("term").distinct(), "term"))
 
-    term_score = field_size.score(field_size.weight(F.col("count")), F.col("tf"), F.col("length"))
-    scored_documents = (
-        lookup(postings, vocabulary, "term", spread_by=key, find_hot=common)
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", term_score))).alias("scores"))
-        .withColumn("term", F.explode(F.map_keys("scores")))
-    )
+    weight = field_size.weight(F.col("doc_freq"))
+    term_score = field_size.score(weight, F.col("tf"), F.col("length")).alias("score")
+    document_parts = _leading_parts(postings, vocabulary, key, term_score)
+    contenders = top_per_group(document_parts, ["term", "part"], [key], size)
+    query_parts = _leading_parts(query_terms, vocabulary, text)
+    query_parts = materialize(query_parts.select(text, "term", F.col("part.term").alias("sought")))
 
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "term")), asc=False).term
-    query_parts = materialize(
-        lookup(query_terms, vocabulary, "term", spread_by=text)
-        .groupBy(text)
-        .agg(commonest_first.alias("terms"))
-        .select(text, "terms", F.posexplode("terms").alias("last", "term"))
-        .select(text, F.slice("terms", 1, F.col("last") + 1).alias("part"), "term")
-    )
-    parts = query_parts.select("part", "term").distinct()
-    part_score = F.aggregate(
-        "part",
-        F.lit(0.0),
-        lambda score, term: score + F.coalesce(F.try_element_at("scores", term), F.lit(0.0)),
-    )
-    candidates = lookup(scored_documents, parts, "term", spread_by=key, find_hot=common)
-    order = best_first("score", key)
-    best_of_part = top_per_group(
-        candidates.select("part", key, part_score.alias("score")), ["part"], order, size
+    pairs = lookup(
+        materialize(contenders), query_parts.drop(text).distinct(), "term", spread_by=key
     )
-    hits = (
-        query_parts.join(materialize(best_of_part), "part")
-        .groupBy(text, key)
-        .agg(F.max("score").alias("score"))
+    scored = pairs.select("sought", key, _shared_score().alias("score"))
+    hits = query_parts.join(top_per_group(scored, ["sought"], order, size), "sought")
+    full_scores = hits.groupBy(text, key).agg(F.max("score").alias("score"))
+    return top_per_group(full_scores, [text], order, size).select(text, "rank", key, "score")
+
+
+def _leading_parts(
+    terms: DataFrame, vocabulary: DataFrame, owner: str, *extra: Column
+) -> DataFrame:
+    """``(owner, term, part)``: each known term, and an array of it and the commoner ones."""
+    entry = F.struct("doc_freq", "term", *extra)
+    return (
+        lookup(terms, vocabulary, "term", spread_by=owner)
+        .groupBy(owner)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+        .select(owner, "entries", F.posexplode("entries.term").alias("last", "term"))
+        .select(owner, "term", F.slice("entries", 1, F.col("last") + 1).alias("part"))
     )
-    return top_per_group(hits, [text], order, size).select(text, "rank", key, "score")
+
+
+def _shared_score() -> Column:
+    """The sum over the terms of a document's ``part`` that are also ``sought``."""
+    shared = F.filter("part", lambda entry: F.array_contains("sought", entry.term))
+    return F.aggregate(shared, F.lit(0.0), lambda score, entry: score + entry.score)
