@@ -7,23 +7,25 @@ from siftyard.functions.json_values import as_double, as_string, parse_fields
 from siftyard.functions.vectors import is_valid_vector
 from siftyard.jobs.document_loads import VECTOR_DIMS
 from siftyard.jobs.feedback import FEEDBACK_TOPIC
-from siftyard.models.adapters import (
-    AdapterSettings,
-    fine_tune,
+from siftyard.models.adapters import AdapterSettings, fine_tune
+from siftyard.models.classifiers import accuracy, fit_classifiers, predict_labels
+from siftyard.models.datasets import encode_subwords, encode_words, label_ids, word_ids
+from siftyard.models.images import read_pictures, to_model_inputs
+from siftyard.models.inference import generate
+from siftyard.models.next_word import (
     load_adapter,
-    sampler,
+    load_base,
     save_adapter,
+    save_base,
     word_frequency_model,
 )
-from siftyard.models.classifiers import accuracy, fit_classifiers, predict_labels
-from siftyard.models.datasets import encode_subwords, encode_words, hold_out, label_ids, word_ids
-from siftyard.models.images import read_pictures, to_model_inputs
-from siftyard.models.inference import generate
 from siftyard.models.sentiment import TextClassifier
+from siftyard.models.splits import hold_out
 from siftyard.operators.conformance import require_strings
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.plans.skew import lookup
+from siftyard.sources.files import exists
 from siftyard.sources.tables import read_collection, read_table, read_texts, read_topic, write_table
 
 SENTIMENTS = ("negative", "neutral", "positive")
@@ -86,21 +88,28 @@ def run_routed_prediction(spark: SparkSession, vectors: DataFrame, models_dir: s
 def run_adapter_fine_tuning(
     spark: SparkSession,
     stories: DataFrame,
+    base_dir: str,
     adapter_dir: str,
     settings: AdapterSettings = AdapterSettings(),
 ) -> DataFrame:
     """Fine-tune a low-rank adapter on nine tenths of the stories, save it and sample from it.
 
-    Returns the saved adapter's continuation of each held-out story, beside the loss on all of them
-    before and after tuning.
+    Many adapters can share the base model in ``base_dir``. If there is none yet, one is made from
+    the word frequencies of these stories. Returns the saved adapter's continuation of each held-out
+    story, beside the loss on all of them before and after tuning.
     """
     split = hold_out(_story_texts(stories), "story_id", seed=settings.seed)
-    base = word_frequency_model(split.where(F.col("split") == "train"), "content")
+    if exists(spark, f"{base_dir}/_SUCCESS"):
+        base = load_base(spark, base_dir)
+    else:
+        base = word_frequency_model(split.where(F.col("split") == "train"), "content")
+        save_base(spark, base, base_dir)
     tuning = fine_tune(split, "content", base, settings)
     save_adapter(spark, tuning.model, adapter_dir)
+
     model = load_adapter(spark, base, adapter_dir)
     held_out = split.where(F.col("split") == "test")
-    return generate(held_out, "content", lambda: sampler(model), COMPLETION_TOKENS).select(
+    return generate(held_out, "content", model.sampler, COMPLETION_TOKENS).select(
         "story_id",
         F.col("output").alias("completion"),
         F.lit(tuning.eval_losses[0]).cast("double").alias("base_eval_loss"),
@@ -110,6 +119,14 @@ def run_adapter_fine_tuning(
     )
 
 
+def run_text_completion(
+    spark: SparkSession, prompts: DataFrame, base_dir: str, adapter_dir: str, column: str = "prompt"
+) -> DataFrame:
+    """Continue every prompt of a table with a saved adapter on its base model."""
+    model = load_adapter(spark, load_base(spark, base_dir), adapter_dir)
+    return generate(prompts, column, model.sampler, COMPLETION_TOKENS)
+
+
 def run_picture_preparation(spark: SparkSession, pictures_dir: str, output_dir: str) -> DataFrame:
     """Write a folder of pictures as 224 by 224 model inputs; a bad file gets an error instead."""
     pictures = read_pictures(spark, pictures_dir).withColumn("path", F.col("image.origin"))
@@ -175,7 +192,7 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_adapter_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completions and evaluation loss of an adapter tuned on the stories."""
     stories = read_texts(spark, data_dir, "stories")
-    return run_adapter_fine_tuning(spark, stories, scratch_folder(spark))
+    return run_adapter_fine_tuning(spark, stories, scratch_folder(spark), scratch_folder(spark))
 
 
 def _story_texts(stories: DataFrame) -> DataFrame:
@@ -183,16 +200,13 @@ def _story_texts(stories: DataFrame) -> DataFrame:
 
 
 def _labelled(vectors: DataFrame) -> DataFrame:
-    usable = vectors.dropna(subset=["dataset", "label"]).where(
-        is_valid_vector("vector", VECTOR_DIMS)
-    )
-    return usable.select("vector_id", "dataset", "label", "vector")
+    labelled = vectors.select("vector_id", "dataset", "label", "vector").dropna()
+    return labelled.where(is_valid_vector("vector", VECTOR_DIMS))
 
 
 def _fit_and_save(labelled: DataFrame, models_dir: str) -> DataFrame:
-    return write_table(
-        fit_classifiers(labelled, "dataset", "label", "vector", VECTOR_DIMS), models_dir
-    )
+    models = fit_classifiers(labelled, "dataset", "label", "vector", VECTOR_DIMS)
+    return write_table(models, models_dir)
 
 
 def _predict(rows: DataFrame, models: DataFrame) -> DataFrame:

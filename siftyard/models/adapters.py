@@ -1,39 +1,28 @@
-"""Low-rank adapters (Hu et al. 2021) for a next-word language model.
+"""Training low-rank adapters (Hu et al. 2021) for a next-word model.
 
-The base model stays frozen, and two thin matrices learn a correction to its logits. The model looks
-back one word, so all that training needs from the texts is how often each word follows each other.
-Spark counts that over the whole texts once. Each epoch then trains on shards of the counts in
-parallel. Only model parameters, whose number the settings fix, are ever collected.
+The model looks back one word, so all that training needs from the texts is how often each word
+follows each other. Spark counts that over the whole texts once. Each epoch then trains on shards of
+the counts in parallel: a shard owns the rows of ``down`` for its previous tokens and works on its
+own copy of ``up``, and the copies are averaged. Only model parameters, whose number the settings
+fix, are ever collected.
 """
 
-import itertools
-import re
-import zlib
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
-from random import Random
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftyard.functions.text import words
-from siftyard.models.inference import TextModel
-from siftyard.operators.vocabulary import word_counts
+from siftyard.models.next_word import BOUNDARY_ID, UNKNOWN_ID, AdaptedModel, BaseModel
 from siftyard.plans.scratch import materialize
-from siftyard.sources.tables import write_table
 
-# The first two tokens of every vocabulary: the edge of a text, and any word that is not listed.
-BOUNDARY, UNKNOWN = "<boundary>", "<unknown>"
-_BOUNDARY_ID, _UNKNOWN_ID = 0, 1
-_LONGEST_WORD = 64
 _CONTEXTS_PER_SHARD = 256
-_CACHED_CONTEXTS = 2_048
-_PAIR_COLUMNS = ["held_out", "previous", "next", "count"]
 
 
 @dataclass(frozen=True)
@@ -52,31 +41,6 @@ class AdapterSettings:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class BaseModel:
-    """Frozen next-word logits: one row per previous token, or a single row for all of them."""
-
-    tokens: Sequence[str]
-    logits: np.ndarray
-
-
-@dataclass(frozen=True)
-class AdaptedModel:
-    """A base model whose logits are corrected by ``down @ up``."""
-
-    base: BaseModel
-    down: np.ndarray
-    up: np.ndarray
-
-    def probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        """For each previous token, the distribution of the next."""
-        logits = self.down[contexts] @ self.up
-        logits += self.base.logits if len(self.base.logits) == 1 else self.base.logits[contexts]
-        logits -= logits.max(axis=1, keepdims=True)
-        weights = np.exp(logits, out=logits)
-        return np.divide(weights, weights.sum(axis=1, keepdims=True), out=weights)
-
-
 @dataclass(frozen=True)
 class FineTuning:
     """The model of the best epoch and the test loss after each; epoch 0 is the base model."""
@@ -86,125 +50,75 @@ class FineTuning:
     eval_losses: list[float | None]
 
 
-def word_frequency_model(rows: DataFrame, text: str, size: int = 2_048) -> BaseModel:
-    """A base model that knows only how common each of the commonest words is."""
-    counts = materialize(word_counts(rows, text))
-    listed = counts.where(F.length("word") <= _LONGEST_WORD)
-    common = dict(listed.orderBy(F.desc("occurrences"), "word").take(size - 2))
-    unlisted = (counts.agg(F.sum("occurrences")).first()[0] or 0) - sum(common.values())
-    seen = 1.0 + np.array([[rows.count(), unlisted, *common.values()]])
-    return BaseModel([BOUNDARY, UNKNOWN, *common], np.log(seen / seen.sum()).astype(np.float32))
-
-
 def fine_tune(
     rows: DataFrame, text: str, base: BaseModel, settings: AdapterSettings = AdapterSettings()
 ) -> FineTuning:
     """Train an adapter on the rows whose ``split`` is "train" and judge it on the "test" rows.
 
-    A shard owns the rows of ``down`` for its previous tokens and works on its own copy of ``up``;
-    the copies are averaged after each epoch. The loss is the mean cross-entropy per token.
+    The loss is the mean cross-entropy per token.
     """
     pairs = materialize(_count_pairs(rows, text, base.tokens))
-    train, test = (_in_shards(pairs.where(pairs.held_out == flag), base.tokens) for flag in (0, 1))
-    shape = (len(base.tokens), settings.rank)
-    down = np.random.default_rng(settings.seed).normal(scale=settings.rank**-0.5, size=shape)
-    models = [AdaptedModel(base, down.astype(np.float32), np.zeros(shape[::-1], np.float32))]
-    per_token = pairs.where("held_out = 0").groupBy("previous").agg(F.sum("count").alias("count"))
-    noise = per_token.agg(F.sqrt(F.max("count"))).first()[0] or 0.0
-    scaled = replace(settings, weight_penalty=settings.weight_penalty * noise)
+    train, test = pairs.where("held_out = 0"), pairs.where("held_out = 1")
+    penalty = settings.weight_penalty * _sampling_noise(train)
+    models = [AdaptedModel.untrained(base, settings.rank, settings.seed)]
     for _ in range(settings.epochs):
-        models.append(_train_epoch(train, models[-1], scaled))
-    losses = _losses(test, models)
+        models.append(_train_epoch(_in_shards(train, base), models[-1], settings, penalty))
+    losses = _losses(_in_shards(test, base), models)
     best = settings.epochs if None in losses else int(np.argmin(losses))
     return FineTuning(models[best], best, losses)
 
 
-def sampler(model: AdaptedModel, temperature: float = 0.7) -> TextModel:
-    """A text model that draws continuations. The prompt seeds the draws, so they repeat."""
-    ids = {token: number for number, token in enumerate(model.base.tokens)}
-
-    @lru_cache(_CACHED_CONTEXTS)
-    def running_shares(previous: int) -> np.ndarray:
-        weights = model.probabilities(np.array([previous]))[0].astype(float) ** (1 / temperature)
-        weights[_UNKNOWN_ID] = 0
-        running = weights.cumsum()
-        return running / running[-1]
-
-    def continuation(prompt: str, max_tokens: int) -> str:
-        chance, sampled = Random(zlib.crc32(prompt.encode())), []
-        token = ids.get([BOUNDARY, *re.findall(r"\w+", prompt.lower())][-1], _UNKNOWN_ID)
-        for _ in range(max_tokens):
-            token = int(running_shares(token).searchsorted(chance.random()))
-            if token == _BOUNDARY_ID:
-                break
-            sampled.append(f" {model.base.tokens[token]}")
-        return "".join(sampled)
-
-    return lambda prompts, max_tokens: [continuation(prompt, max_tokens) for prompt in prompts]
-
-
-def save_adapter(spark: SparkSession, model: AdaptedModel, folder: str) -> None:
-    """Write the adapter's weights, without the base model, as one row per token."""
-    weights = zip(itertools.count(), model.base.tokens, model.down.tolist(), model.up.T.tolist())
-    schema = "token_id int, token string, down array<float>, up array<float>"
-    write_table(spark.createDataFrame(pd.DataFrame(weights), schema).coalesce(1), folder)
-
-
-def load_adapter(spark: SparkSession, base: BaseModel, folder: str) -> AdaptedModel:
-    """Put a saved adapter on the base model that it was trained for."""
-    saved = spark.read.parquet(folder).orderBy("token_id").limit(len(base.tokens) + 1).toPandas()
-    if list(saved.token) != list(base.tokens):
-        raise ValueError(f"the adapter in {folder} belongs to another vocabulary")
-    return AdaptedModel(base, np.stack(saved.down), np.stack(saved.up).T)
-
-
 def _count_pairs(rows: DataFrame, text: str, tokens: Sequence[str]) -> DataFrame:
     """``(held_out, previous, next, count)`` in token ids, with a boundary around each text."""
-    shape = (2, len(tokens), len(tokens))
+    pair, shape = ["held_out", "previous", "next"], (2, len(tokens), len(tokens))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            ids = pc.index_in(batch["words"].flatten(), pa.array(tokens)).fill_null(_UNKNOWN_ID)
+            ids = pc.index_in(batch["words"].flatten(), pa.array(tokens)).fill_null(UNKNOWN_ID)
             lengths = batch["words"].value_lengths().to_numpy()
-            sides = (
-                np.repeat(np.array(batch["held_out"], dtype=int), lengths + 1),
-                np.insert(ids, lengths.cumsum() - lengths, _BOUNDARY_ID),
-                np.insert(ids, lengths.cumsum(), _BOUNDARY_ID),
-            )
-            pairs, counts = np.unique(np.ravel_multi_index(sides, shape), return_counts=True)
-            yield pa.record_batch([*np.unravel_index(pairs, shape), counts], _PAIR_COLUMNS)
-
-    texts = rows.where(F.col(text).isNotNull()).select(
-        (F.col("split") == "test").alias("held_out"), words(text).alias("words")
+            held_out = np.repeat(np.array(batch["held_out"], dtype=int), lengths + 1)
+            previous = np.insert(ids, lengths.cumsum() - lengths, BOUNDARY_ID)
+            following = np.insert(ids, lengths.cumsum(), BOUNDARY_ID)
+            codes = np.ravel_multi_index((held_out, previous, following), shape)
+            distinct, counts = np.unique(codes, return_counts=True)
+            yield pa.record_batch([*np.unravel_index(distinct, shape), counts], [*pair, "count"])
+
+    return (
+        rows.where(F.col(text).isNotNull())
+        .select((F.col("split") == "test").alias("held_out"), words(text).alias("words"))
+        .mapInArrow(count_batches, "held_out long, previous long, next long, count long")
+        .groupBy(pair)
+        .agg(F.sum("count").alias("count"))
     )
-    counted = texts.mapInArrow(count_batches, ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
-    return counted.groupBy("held_out", "previous", "next").agg(F.sum("count").alias("count"))
 
 
-def _in_shards(pairs: DataFrame, tokens: Sequence[str]) -> GroupedData:
+def _sampling_noise(pairs: DataFrame) -> float:
+    per_token = pairs.groupBy("previous").agg(F.sum("count").alias("count"))
+    return math.sqrt(per_token.agg(F.max("count")).first()[0] or 0)
+
+
+def _in_shards(pairs: DataFrame, base: BaseModel) -> GroupedData:
     """Groups that each fit into a dense matrix of a few hundred rows, whatever the texts."""
-    shards = -(-len(tokens) // _CONTEXTS_PER_SHARD)
+    shards = math.ceil(len(base.tokens) / _CONTEXTS_PER_SHARD)
     dealt = pairs.withColumn("shard", (F.col("previous") % shards).cast("int"))
     return dealt.repartitionById(shards, "shard").groupBy("shard")
 
 
-def _as_matrix(pairs: pd.DataFrame, model: AdaptedModel) -> tuple[np.ndarray, np.ndarray]:
+def _as_matrix(pairs: pd.DataFrame, base: BaseModel) -> tuple[np.ndarray, np.ndarray]:
     """A shard's previous tokens, and how often each token followed each of them."""
     contexts, row = np.unique(pairs["previous"], return_inverse=True)
-    counts = np.zeros((len(contexts), len(model.base.tokens)), np.float32)
+    counts = np.zeros((len(contexts), len(base.tokens)), np.float32)
     counts[row, pairs["next"]] = pairs["count"]
     return contexts, counts
 
 
 def _train_epoch(
-    shards: GroupedData, model: AdaptedModel, settings: AdapterSettings
+    shards: GroupedData, model: AdaptedModel, settings: AdapterSettings, penalty: float
 ) -> AdaptedModel:
     def train_shard(pairs: pd.DataFrame) -> pd.DataFrame:
-        contexts, counts = _as_matrix(pairs, model)
-        local = _descend(model, contexts, counts, settings)
-        return pd.DataFrame(
-            [(contexts, local.down[contexts].ravel(), local.up.ravel(), counts.sum())]
-        )
+        contexts, counts = _as_matrix(pairs, model.base)
+        own = _descend(model, contexts, counts, settings, penalty)
+        return pd.DataFrame([(contexts, own.down[contexts].ravel(), own.up.ravel(), counts.sum())])
 
     schema = "contexts array<bigint>, down array<float>, up array<float>, tokens float"
     trained = shards.applyInPandas(train_shard, schema).toArrow().to_pandas()
@@ -217,28 +131,32 @@ def _train_epoch(
 
 
 def _descend(
-    model: AdaptedModel, contexts: np.ndarray, counts: np.ndarray, settings: AdapterSettings
+    model: AdaptedModel,
+    contexts: np.ndarray,
+    counts: np.ndarray,
+    settings: AdapterSettings,
+    penalty: float,
 ) -> AdaptedModel:
     """A few AdaGrad steps on one shard's penalised cross-entropy."""
-    local = replace(model, down=model.down.copy(), up=model.up.copy())
-    totals, squares = counts.sum(axis=1, keepdims=True), [1e-8, 1e-8]
+    own = replace(model, down=model.down.copy(), up=model.up.copy())
+    totals = counts.sum(axis=1, keepdims=True)
     # Every shard trains ``up``, so each bears its share of that matrix's penalty.
-    shared = len(contexts) / len(model.base.tokens)
+    up_penalty = penalty * len(contexts) / len(model.base.tokens)
+    down_squares = up_squares = 1e-8
     for _ in range(settings.steps_per_epoch):
-        error = local.probabilities(contexts) * totals - counts
-        slopes = [
-            error @ local.up.T + settings.weight_penalty * local.down[contexts],
-            local.down[contexts].T @ error + settings.weight_penalty * shared * local.up,
-        ]
-        squares = [total + slope**2 for total, slope in zip(squares, slopes)]
-        local.down[contexts] -= settings.learning_rate * slopes[0] / np.sqrt(squares[0])
-        local.up[:] -= settings.learning_rate * slopes[1] / np.sqrt(squares[1])
-    return local
+        error = own.probabilities(contexts) * totals - counts
+        down_slope = error @ own.up.T + penalty * own.down[contexts]
+        up_slope = own.down[contexts].T @ error + up_penalty * own.up
+        down_squares += down_slope**2
+        up_squares += up_slope**2
+        own.down[contexts] -= settings.learning_rate * down_slope / np.sqrt(down_squares)
+        own.up[:] -= settings.learning_rate * up_slope / np.sqrt(up_squares)
+    return own
 
 
 def _losses(shards: GroupedData, models: Sequence[AdaptedModel]) -> list[float | None]:
     def judge_shard(pairs: pd.DataFrame) -> pd.DataFrame:
-        contexts, counts = _as_matrix(pairs, models[0])
+        contexts, counts = _as_matrix(pairs, models[0].base)
         seen = counts > 0
         chances = (model.probabilities(contexts)[seen].astype(float) for model in models)
         surprise = [-counts[seen] @ np.log(chance) for chance in chances]

@@ -1,68 +1,20 @@
-"""Preparing tables for training: splits, label ids, vocabularies and fixed-length encodings."""
+"""Preparing tables for training: label ids, vocabularies and fixed-length encodings."""
 
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.functions.text import words
 from siftyard.operators.ordering import number_rows
 from siftyard.operators.vocabulary import word_counts
-from siftyard.plans.scratch import materialize
-from siftyard.plans.sizes import estimated_bytes
-from siftyard.plans.skew import lookup, lookup_words
+from siftyard.plans.skew import lookup_words
 from siftyard.sources.files import read_settings_file
 
 SEQUENCE_LENGTH = 128
 PADDING_ID = 0
 
-# A group's random order is cut into at most 2 to the power of this many even slices.
-_MOST_SLICE_BITS = 20
-
-
-def hold_out(
-    rows: DataFrame, key: str, group: str | None = None, share: float = 0.1, seed: int = 0
-) -> DataFrame:
-    """Add ``split``: "test" for exactly ``share`` of each group, rounded up, and else "train".
-
-    Rows are drawn in the order of a hash of their unique key, so the choice repeats for a seed and
-    does not depend on partitioning. Counts per slice of that order lead to the last row drawn, and
-    every row is then compared with it. Only one slice per group is sorted. The group must not be
-    null.
-    """
-    groups = [group] if group else []
-    lot = F.xxhash64(key, F.lit(seed))
-    draw = F.struct(lot.alias("lot"), F.col(key).alias("key"))
-    # About as many slices as there are rows in each.
-    slice_bits = min(max(estimated_bytes(rows).bit_length() // 2 - 3, 1), _MOST_SLICE_BITS)
-    draws = rows.select(
-        *groups, F.shiftright(lot, 64 - slice_bits).alias("slice"), draw.alias("_last_drawn")
-    )
-    size, whole_group = F.col("count"), Window.partitionBy(*groups)
-    wanted = F.ceil(F.sum(size).over(whole_group) * F.lit(Decimal(str(share))))
-    still_wanted = wanted - (F.sum(size).over(whole_group.orderBy("slice")) - size)
-    last_slices = (
-        draws.groupBy(*groups, "slice")
-        .count()
-        .withColumn("quota", still_wanted.cast("long"))
-        .where(F.col("quota").between(1, size))
-    )
-    place = F.row_number().over(Window.partitionBy(*groups, "slice").orderBy("_last_drawn"))
-    last_drawn = materialize(
-        draws.join(materialize(last_slices), [*groups, "slice"])
-        .withColumn("place", place)
-        .where("place = quota")
-        .select(*groups, "_last_drawn")
-    )
-    if group:
-        compared = lookup(rows, last_drawn, group, spread_by=key, how="left")
-    else:
-        compared = rows.withColumn("_last_drawn", last_drawn.scalar())
-    split = F.when(draw <= F.col("_last_drawn"), "test").otherwise("train")
-    return compared.select(*rows.columns, split.alias("split"))
-
 
 def label_ids(rows: DataFrame, group: str, label: str) -> DataFrame:
     """``(group, label, label_id, examples)`` for each label that occurs in each group."""

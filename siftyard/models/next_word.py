@@ -1,0 +1,129 @@
+"""A language model that looks back one word: a frozen base, and a low-rank correction to it."""
+
+import re
+import zlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from random import Random
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftyard.models.inference import TextModel
+from siftyard.operators.vocabulary import word_counts
+from siftyard.plans.scratch import materialize
+from siftyard.sources.tables import write_table
+
+# The first two tokens of every vocabulary: the edge of a text, and any word that is not listed.
+BOUNDARY, UNKNOWN = "<boundary>", "<unknown>"
+BOUNDARY_ID, UNKNOWN_ID = 0, 1
+VOCABULARY_SIZE = 2_048
+
+_LONGEST_WORD = 64
+_CACHED_CONTEXTS = 2_048
+
+
+@dataclass(frozen=True)
+class BaseModel:
+    """Frozen next-word logits: one row per previous token, or a single row for all of them."""
+
+    tokens: Sequence[str]
+    logits: np.ndarray
+
+
+@dataclass(frozen=True)
+class AdaptedModel:
+    """A base model whose logits are corrected by the adapter ``down @ up``."""
+
+    base: BaseModel
+    down: np.ndarray
+    up: np.ndarray
+
+    @classmethod
+    def untrained(cls, base: BaseModel, rank: int, seed: int) -> "AdaptedModel":
+        """An adapter that changes nothing yet, since one of its halves is zero."""
+        down = np.random.default_rng(seed).normal(scale=rank**-0.5, size=(len(base.tokens), rank))
+        return cls(base, down.astype(np.float32), np.zeros_like(down.T, np.float32, order="C"))
+
+    def probabilities(self, contexts: np.ndarray) -> np.ndarray:
+        """For each previous token, the distribution of the next."""
+        logits = self.down[contexts] @ self.up
+        logits += self.base.logits if len(self.base.logits) == 1 else self.base.logits[contexts]
+        logits -= logits.max(axis=1, keepdims=True)
+        weights = np.exp(logits, out=logits)
+        return np.divide(weights, weights.sum(axis=1, keepdims=True), out=weights)
+
+    def sampler(self, temperature: float = 0.7) -> TextModel:
+        """A text model that draws continuations. The prompt seeds the draws, so they repeat."""
+        ids = {token: number for number, token in enumerate(self.base.tokens)}
+
+        @lru_cache(_CACHED_CONTEXTS)
+        def running_shares(previous: int) -> np.ndarray:
+            weights = self.probabilities(np.array([previous]))[0].astype(float) ** (1 / temperature)
+            weights[UNKNOWN_ID] = 0
+            running = weights.cumsum()
+            return running / running[-1]
+
+        def continuation(prompt: str, max_tokens: int) -> str:
+            chance, sampled = Random(zlib.crc32(prompt.encode())), []
+            token = ids.get([BOUNDARY, *re.findall(r"\w+", prompt.lower())][-1], UNKNOWN_ID)
+            for _ in range(max_tokens):
+                token = int(running_shares(token).searchsorted(chance.random()))
+                if token == BOUNDARY_ID:
+                    break
+                sampled.append(f" {self.base.tokens[token]}")
+            return "".join(sampled)
+
+        return lambda prompts, max_tokens: [continuation(prompt, max_tokens) for prompt in prompts]
+
+
+def word_frequency_model(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> BaseModel:
+    """A base model that knows only how common each of the commonest words is."""
+    counts = materialize(word_counts(rows, text))
+    listed = counts.where(F.length("word") <= _LONGEST_WORD)
+    common = dict(listed.orderBy(F.desc("occurrences"), "word").take(size - 2))
+    unlisted = (counts.agg(F.sum("occurrences")).first()[0] or 0) - sum(common.values())
+    seen = 1.0 + np.array([[rows.count(), unlisted, *common.values()]])
+    return BaseModel([BOUNDARY, UNKNOWN, *common], np.log(seen / seen.sum()).astype(np.float32))
+
+
+def save_base(spark: SparkSession, base: BaseModel, folder: str) -> None:
+    """Write a base model as a table with one row per token."""
+    _save_weights(spark, folder, base.tokens, logits=base.logits.T)
+
+
+def load_base(spark: SparkSession, folder: str) -> BaseModel:
+    """The model that ``save_base`` wrote."""
+    tokens, (logits,) = _load_weights(spark, folder, "logits")
+    return BaseModel(tokens, logits.T)
+
+
+def save_adapter(spark: SparkSession, model: AdaptedModel, folder: str) -> None:
+    """Write the adapter, without the base model, as a table with one row per token."""
+    _save_weights(spark, folder, model.base.tokens, down=model.down, up=model.up.T)
+
+
+def load_adapter(spark: SparkSession, base: BaseModel, folder: str) -> AdaptedModel:
+    """Put a saved adapter on the base model that it was trained for."""
+    tokens, (down, up) = _load_weights(spark, folder, "down", "up")
+    if tokens != list(base.tokens):
+        raise ValueError(f"the adapter in {folder} belongs to another vocabulary")
+    return AdaptedModel(base, down, up.T)
+
+
+def _save_weights(
+    spark: SparkSession, folder: str, tokens: Sequence[str], **matrices: np.ndarray
+) -> None:
+    columns = {name: list(matrix.astype(np.float32)) for name, matrix in matrices.items()}
+    table = pa.table({"token_id": np.arange(len(tokens)), "token": tokens, **columns})
+    write_table(spark.createDataFrame(table), folder)
+
+
+def _load_weights(
+    spark: SparkSession, folder: str, *matrices: str
+) -> tuple[list[str], list[np.ndarray]]:
+    saved = spark.read.parquet(folder).toArrow().sort_by("token_id")
+    return saved["token"].to_pylist(), [np.stack(saved[name].to_numpy()) for name in matrices]

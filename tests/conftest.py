@@ -9,6 +9,7 @@ import pytest
 
 from siftyard.session import build_session
 from siftyard.streaming.runner import StreamSettings
+from tests.small_tables import write_small_tables
 
 hypothesis.settings.register_profile(
     "spark",
@@ -35,15 +36,34 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """The sample tables, once as they come and once with extra nulls and repeats."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.is_dir():
+def sample_folder(name):
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.is_dir():
         pytest.skip("there is no copy of the tables with odd rows")
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sample_dir(request):
+    """The sample tables, once as they come and once with extra nulls and repeats."""
+    return sample_folder(request.param)
+
+
+@pytest.fixture(scope="session")
+def tiny_sample_dir():
+    return sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["hand-built", "sf0.01", "odd"])
+def data_dir(request, spark, tmp_path_factory):
+    """Small hand-built tables, and then the sample tables."""
+    if request.param != "hand-built":
+        return sample_folder(request.param)
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_small_tables(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

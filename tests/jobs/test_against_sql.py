@@ -19,8 +19,8 @@ def questions_with_sql():
 
 
 @pytest.mark.parametrize("question, sql", list(questions_with_sql()))
-def test_answer_matches_sql(request, spark, configure, data_dir, question, sql):
-    if data_dir.endswith("odd"):
+def test_answer_matches_sql(request, spark, configure, sample_dir, question, sql):
+    if sample_dir.endswith("odd"):
         request.getfixturevalue("at_scale")
         configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(question(spark, data_dir), data_dir, sql)
+    assert_matches_sql(question(spark, sample_dir), sample_dir, sql)

@@ -28,7 +28,7 @@ def stock_in(spark, folder):
     return dict(spark.read.parquet(str(folder)).select("name", "in_stock").collect())
 
 
-def test_the_sample_bulk_files_equal_a_sequential_replay(spark, data_dir, tmp_path):
+def test_bulk_files_equal_a_sequential_replay(spark, data_dir, tmp_path):
     lines = sorted(sql_rows(data_dir, "FROM bulk_lines"))
     (tmp_path / "bulk").mkdir()
     for file_name, _, line in lines:

@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -5,7 +7,14 @@ import pytest
 from siftyard.jobs import employee_streams as streams
 from siftyard.sources.snapshots import SnapshotTable
 from siftyard.streaming.topics import FolderTopic
-from tests.support import assert_rows, deliver, forget_last_commit, table_of
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    deliver,
+    forget_last_commit,
+    sql_rows,
+    table_of,
+)
 
 
 @pytest.fixture
@@ -26,6 +35,16 @@ def envelope(*records):
     return {"records": records}
 
 
+def test_every_employee_is_published_once(spark, data_dir):
+    records = streams.employee_envelope_publish(spark, data_dir)
+    rows = records.collect()
+    expected = sql_rows(data_dir, f"SELECT {', '.join(records.columns[2:])} FROM employee_records")
+    assert_same_rows([row[2:] for row in rows], expected)
+    sizes = Counter(row.batch_id for row in rows)
+    assert all(row.record_count == sizes[row.batch_id] <= 1_000 for row in rows)
+    assert len(sizes) <= 2 * math.ceil(len(rows) / 1_000)
+
+
 def test_each_micro_batch_is_reported_once(spark, topic, settings, tmp_path):
     def run():
         streams.start_microbatch_reports(

@@ -1,4 +1,4 @@
-"""The searches that SQL cannot state, checked against plain Python on the sample tables."""
+"""The searches that SQL cannot state, checked against plain Python."""
 
 from collections import Counter
 

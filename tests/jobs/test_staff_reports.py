@@ -61,6 +61,6 @@ def test_adults_are_counted_from_csv_to_csv(spark, tmp_path):
     assert sorted(lines_in(tmp_path / "out")) == [",1", "F,2"]
 
 
-def test_a_report_reads_only_its_own_columns(spark, data_dir):
-    plan = plan_of(staff_reports.salary_by_department_level(spark, data_dir))
+def test_a_report_reads_only_its_own_columns(spark, tiny_sample_dir):
+    plan = plan_of(staff_reports.salary_by_department_level(spark, tiny_sample_dir))
     assert "ReadSchema: struct<department:string,experience_level:string,salary:int>" in plan

@@ -3,11 +3,12 @@ import math
 import pytest
 
 from siftyard.models import datasets
+from siftyard.models.splits import hold_out
 from tests.support import assert_rows
 
 
 def held_out(rows, **options):
-    split = datasets.hold_out(rows, "id", **options)
+    split = hold_out(rows, "id", **options)
     return {row.id for row in split.where("split = 'test'").collect()}
 
 
@@ -15,7 +16,7 @@ def test_each_group_gives_exactly_its_share(spark):
     sizes = {"one": 1, "ten": 10, "eleven": 11, "thirty": 30, "hot": 3_000}
     teams = [team for team, size in sizes.items() for _ in range(size)]
     rows = spark.createDataFrame(list(enumerate(teams)), "id long, team string")
-    counts = datasets.hold_out(rows, "id", "team").where("split = 'test'").groupBy("team").count()
+    counts = hold_out(rows, "id", "team").where("split = 'test'").groupBy("team").count()
     assert_rows(counts, [(team, math.ceil(size / 10)) for team, size in sizes.items()])
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from siftyard.jobs.employee_streams import run_envelope_publish
-from siftyard.models.datasets import hold_out
+from siftyard.models.splits import hold_out
 from siftyard.operators.ordering import number_rows
 from siftyard.plans.skew import lookup
 from siftyard.streaming.envelopes import unpack_envelopes

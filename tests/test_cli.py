@@ -60,6 +60,6 @@ def test_a_stream_takes_topics_and_a_model(spark, tmp_path):
     assert "Query: Which tea?" in FolderTopic(f"{tmp_path}/out").read(spark).first().payload
 
 
-def test_a_question_is_shown(spark, data_dir, capsys):
-    run(f"query order_amount_metrics --data-dir {data_dir}")
+def test_a_question_is_shown(spark, tiny_sample_dir, capsys):
+    run(f"query order_amount_metrics --data-dir {tiny_sample_dir}")
     assert "expensive" in capsys.readouterr().out

@@ -6,10 +6,10 @@ from siftyard import cli
 ROOT = Path(__file__).parents[1]
 
 
-def test_the_examples_in_the_readme_run(spark, data_dir):
+def test_the_examples_in_the_readme_run(spark, tiny_sample_dir):
     examples = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
     assert examples
-    exec("\n".join(examples), {"spark": spark, "data_dir": data_dir})
+    exec("\n".join(examples), {"spark": spark, "data_dir": tiny_sample_dir})
 
 
 def test_every_job_and_question_is_listed():
