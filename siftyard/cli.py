@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siftyard import jobs
 from siftyard.jobs.catalogue_changes import ChangeReport
 from siftyard.session import build_session
+from siftyard.sources.versions import read_current
 from siftyard.streaming.topics import Topic, open_topic
 
 # How an option's text becomes a parameter of each type, and what the help calls it.
@@ -31,7 +32,7 @@ _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Topic: {"type": open_topic, "metavar": "TOPIC"},
-    DataFrame: {"metavar": "PARQUET_PATH"},
+    DataFrame: {"metavar": "TABLE"},
     Callable: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }
 
@@ -128,7 +129,7 @@ def _call(target: Callable, spark: SparkSession, options: argparse.Namespace) ->
         if parameter.annotation is SparkSession:
             values[name] = spark
         elif parameter.annotation is DataFrame:
-            values[name] = spark.read.parquet(getattr(options, name))
+            values[name] = read_current(spark, getattr(options, name))
         elif _is_settings(parameter.annotation):
             values[name] = _call(parameter.annotation, spark, options)
         elif name in options:

@@ -83,11 +83,14 @@ def read_log_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_monthly_split(
     requests: DataFrame, tables_dir: str, added_fields: Mapping[str, str] = ADDED_FIELDS
 ) -> None:
-    """Write one table per month, named ``access-logs-yyyy-MM``, with the fields it had then.
+    """Add log lines to one table per month, ``access-logs-yyyy-MM``, with the fields it had then.
 
-    Only the months that occur are replaced. There is one write per schema, not per month.
+    Nothing is rewritten, and lines that are already stored are skipped. There is one write per
+    schema, not per month.
     """
-    lines = materialize(_accepted(parse_log_lines(requests, [*TEMPLATE_FIELDS, *added_fields])))
+    stored = read_monthly_tables(requests.sparkSession, tables_dir)
+    new_requests = requests.join(stored, "request_id", "left_anti")
+    lines = materialize(_accepted(parse_log_lines(new_requests, [*TEMPLATE_FIELDS, *added_fields])))
     for since, until in pairwise([None, *sorted(set(added_fields.values())), None]):
         not_yet = [path for path, first in added_fields.items() if first > (since or "")]
         tables = (
@@ -95,8 +98,7 @@ def run_monthly_split(
             .where(in_range("month", start=since, below=until))
             .withColumn("table_name", F.concat(F.lit(f"{COLLECTION}-"), "month"))
         )
-        writer = tables.drop("month").write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("table_name").parquet(tables_dir)
+        tables.drop("month").write.mode("append").partitionBy("table_name").parquet(tables_dir)
 
 
 def read_monthly_tables(

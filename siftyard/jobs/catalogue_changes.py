@@ -1,4 +1,7 @@
-"""Jobs that change the product catalogue: bulk files, stock movements and changes by query."""
+"""Jobs that change the product catalogue: bulk files, stock movements and changes by query.
+
+Each adds a version to ``catalogue_dir``, which may be the very folder that the products came from.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -27,8 +30,8 @@ from siftyard.operators.changes import (
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_lines
-from siftyard.sources.snapshots import SnapshotTable
-from siftyard.sources.tables import SCHEMAS, read_table, write_table
+from siftyard.sources.tables import SCHEMAS, read_table
+from siftyard.sources.versions import read_current, write_version
 
 TABLE_NAME = "products"
 # The row that a return creates for a product that the catalogue does not know.
@@ -49,11 +52,6 @@ class ChangeReport:
     counts: dict[str, int]
 
 
-def open_catalogue(spark: SparkSession, catalogue_dir: str) -> SnapshotTable:
-    """The versioned catalogue that bulk loads change."""
-    return SnapshotTable(spark, catalogue_dir, SCHEMAS[TABLE_NAME])
-
-
 def run_bulk_load(
     spark: SparkSession, bulk_dir: str, catalogue_dir: str, rejects_dir: str
 ) -> ChangeReport:
@@ -64,31 +62,32 @@ def run_bulk_load(
     catalogue changes in the last step and all at once.
     """
     pairs = materialize(parse_bulk_lines(read_bulk_lines(spark, bulk_dir), TABLE_NAME))
-    catalogue = open_catalogue(spark, catalogue_dir)
-    products = catalogue.read()
+    products = read_current(spark, catalogue_dir, SCHEMAS[TABLE_NAME])
     judged = judge_actions(products, _product_actions(pairs), _KEY, _FILE_ORDER)
     failed = F.col("error").isNotNull()
     broken_pairs = pairs.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     rejects = union_all([broken_pairs, judged.where(failed).withColumnRenamed("error", "reason")])
-    rejects = write_table(rejects.select(*_FILE_ORDER, "action", "document", "reason"), rejects_dir)
+    rejects = write_version(
+        rejects.select(*_FILE_ORDER, "action", "document", "reason"), rejects_dir
+    )
     accepted = judged.where(~failed)
     changed = apply_actions(products, _typed(accepted), _KEY, _FILE_ORDER, _VERSION)
     counts = {"succeeded": accepted.count(), "failed": rejects.count()}
-    return _reported(catalogue.write(changed), **counts)
+    return _reported(write_version(changed, catalogue_dir), **counts)
 
 
 def run_bulk_validation(lines: DataFrame, changes_dir: str, rejects_dir: str) -> DataFrame:
     """Write the valid pairs of bulk lines as a change table and the rest apart; return them all."""
     pairs = materialize(parse_bulk_lines(lines, TABLE_NAME).withColumnRenamed("id", _KEY))
     is_ok, place = F.col("status") == "ok", [*_FILE_ORDER, "action_no"]
-    write_table(pairs.where(is_ok).drop("action", "status"), changes_dir)
-    write_table(pairs.where(~is_ok).select(*place, "status", "action", "document"), rejects_dir)
+    write_version(pairs.where(is_ok).drop("action", "status"), changes_dir)
+    write_version(pairs.where(~is_ok).select(*place, "status", "action", "document"), rejects_dir)
     document = F.when(is_ok, F.col("document")).alias("document")
     return pairs.select(*place, "status", "op", "target_table", _KEY, document)
 
 
 def run_versioned_updates(
-    products: DataFrame, lines: DataFrame, output_dir: str, conflicts_dir: str
+    products: DataFrame, lines: DataFrame, catalogue_dir: str, conflicts_dir: str
 ) -> DataFrame:
     """Apply the bulk updates that state ``if_seq_no`` wherever that version is still current.
 
@@ -100,23 +99,23 @@ def run_versioned_updates(
     outcomes = materialize(outcomes.withColumnRenamed("version_after", "seq_no_after"))
     judged = updates.join(outcomes.drop(_KEY), _FILE_ORDER)
     applied = _typed(judged.where(F.col("outcome") == "applied"))
-    write_table(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), output_dir)
-    write_table(judged.where(F.col("outcome") == "conflict"), conflicts_dir)
+    write_version(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), catalogue_dir)
+    write_version(judged.where(F.col("outcome") == "conflict"), conflicts_dir)
     return outcomes.select(*_FILE_ORDER, _KEY, "outcome", "seq_no_after")
 
 
-def run_stock_subtraction(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+def run_stock_subtraction(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
     """Subtract all ordered quantities from the stock, which may go negative; null stays null."""
     sold = _order_lines(orders).groupBy(_KEY).agg(F.sum("quantity").alias("quantity_sold"))
     quantity = F.coalesce("quantity_sold", F.lit(0))
     updated = update_by_key(
         products, materialize(sold), _KEY, {"in_stock": F.col("in_stock") - quantity}
     )
-    write_table(surviving_rows(updated, products.columns), output_dir)
+    write_version(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, quantity.alias("quantity_sold"), "in_stock")
 
 
-def run_guarded_decrement(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+def run_guarded_decrement(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
     """Let each order line take one item while stock lasts; delete ordered products below zero.
 
     Each request judges the stock that it finds, but stock never falls below zero this way, so the
@@ -131,11 +130,11 @@ def run_guarded_decrement(products: DataFrame, orders: DataFrame, output_dir: st
         delete_if=stock < 0,
         skip_if=none_of(stock > 0),
     )
-    write_table(surviving_rows(updated, products.columns), output_dir)
+    write_version(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, "requests", "outcome", "in_stock").fillna({"requests": 0})
 
 
-def run_return_upserts(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+def run_return_upserts(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
     """Put one item back per cancelled or returned line.
 
     The first return of an unknown product inserts the default row, and the others add to it.
@@ -153,31 +152,31 @@ def run_return_upserts(products: DataFrame, orders: DataFrame, output_dir: str)
             _VERSION: F.lit(0),
         },
     )
-    write_table(surviving_rows(updated, products.columns), output_dir)
+    write_version(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, "name", "price", "in_stock", "outcome")
 
 
-def run_clearance(products: DataFrame, output_dir: str) -> ChangeReport:
+def run_clearance(products: DataFrame, catalogue_dir: str) -> ChangeReport:
     """Delete the products marked inactive, then take one item off the stock of all the others."""
     remaining = delete_where(products, ~F.col("is_active"))
     one_less = {"in_stock": F.col("in_stock").cast("long") - 1, _VERSION: F.col(_VERSION) + 1}
-    catalogue = write_table(update_where(remaining, all_of(), one_less), output_dir)
+    catalogue = write_version(update_where(remaining, all_of(), one_less), catalogue_dir)
     updated = catalogue.count()
     return _reported(catalogue, deleted=products.count() - updated, updated=updated)
 
 
-def run_sales_patch(products: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+def run_sales_patch(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
     """Mark every ordered product active and give it a new field, the time of its last sale."""
     sales = orders.select("purchased_at", F.explode("lines.product_id").alias(_KEY))
     patches = sales.groupBy(_KEY).agg(
         F.lit(True).alias("is_active"), F.max("purchased_at").alias("last_sold")
     )
-    return write_table(patch_by_key(products, materialize(patches), _KEY), output_dir)
+    return write_version(patch_by_key(products, materialize(patches), _KEY), catalogue_dir)
 
 
-def run_delisting(products: DataFrame, keys: DataFrame, output_dir: str) -> ChangeReport:
+def run_delisting(products: DataFrame, keys: DataFrame, catalogue_dir: str) -> ChangeReport:
     """Delete the products whose ``product_id`` is listed; unknown and repeated ids are ignored."""
-    catalogue = write_table(delete_by_key(products, keys, _KEY), output_dir)
+    catalogue = write_version(delete_by_key(products, keys, _KEY), catalogue_dir)
     return _reported(catalogue, deleted=products.count() - catalogue.count())
 
 

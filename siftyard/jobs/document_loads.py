@@ -11,8 +11,8 @@ from siftyard.operators.conformance import coerce
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.csv_files import read_csv
-from siftyard.sources.snapshots import SnapshotTable
 from siftyard.sources.tables import SCHEMAS, read_collection, read_table, table_path, write_table
+from siftyard.sources.versions import read_current, write_version
 from siftyard.streaming.merged_table import MergedTable
 from siftyard.streaming.runner import (
     StreamSettings,
@@ -103,7 +103,7 @@ def run_vector_load(
     """
     status = F.coalesce(vector_defect("vector", dims), F.lit("stored"))
     checked = evaluate_once(vectors.select("vector_id", "name", "vector"), status=status)
-    write_table(checked.where(F.col("status") != "stored"), rejects_dir)
+    write_version(checked.where(F.col("status") != "stored"), rejects_dir)
     accepted = checked.where(F.col("status") == "stored").drop("status")
     _merge_into(store_dir, accepted, "vector_id")
     return checked.select("vector_id", "name", F.array_size("vector").alias("dims"), "status")
@@ -121,7 +121,7 @@ def run_review_load(requests: DataFrame, table_dir: str, rejects_dir: str) -> Da
     reviews = checked.where(is_ok).select(_stored_id().alias("doc_id"), "request_id", "document.*")
     _merge_into(table_dir, latest_per_key(reviews, ["doc_id"], ["request_id"]), "doc_id")
     rejects = checked.where(~is_ok).selectExpr("request_id", "doc_id", "body", "status AS reason")
-    write_table(rejects, rejects_dir)
+    write_version(rejects, rejects_dir)
     return checked.drop("body")
 
 
@@ -188,5 +188,5 @@ def _stored_id() -> Column:
 
 
 def _merge_into(table_dir: str, rows: DataFrame, key: str) -> DataFrame:
-    table = SnapshotTable(rows.sparkSession, table_dir, rows.schema)
-    return table.write(replace_by_key(table.read(), rows, key))
+    table = read_current(rows.sparkSession, table_dir, rows.schema)
+    return write_version(replace_by_key(table, rows, key), table_dir)

@@ -15,7 +15,8 @@ from siftyard.operators.field_types import (
 )
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
-from siftyard.sources.tables import read_collection, read_texts, write_table
+from siftyard.sources.tables import read_collection, read_texts
+from siftyard.sources.versions import write_version
 
 MISSING_CITY = "N/A"
 
@@ -46,7 +47,7 @@ def run_strict_load(
     The rejected and malformed ones lie in partitions of their own, with the offending paths.
     """
     checked = check_declared(requests.select("request_id", "doc_id", "body"), "body", declared)
-    return write_table(checked, output_dir, partition_by=["status"])
+    return write_version(checked, output_dir, partition_by=["status"])
 
 
 def run_rule_typing(
@@ -55,7 +56,7 @@ def run_rule_typing(
     """Write the documents as a table typed by the rules; return how often each rule applied."""
     judged = apply_rules(requests.select("request_id", "doc_id", "body"), "body", rules)
     judged = materialize(judged.drop("body"))
-    write_table(typed_table(judged, rules), output_dir)
+    write_version(typed_table(judged, rules), output_dir)
     return rule_usage(judged)
 
 

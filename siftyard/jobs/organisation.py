@@ -16,7 +16,8 @@ from siftyard.operators.relations import (
 from siftyard.operators.requests import answer_each, label_results
 from siftyard.plans.concurrency import in_parallel
 from siftyard.plans.scratch import scratch_folder
-from siftyard.sources.tables import read_table, write_table
+from siftyard.sources.tables import read_table
+from siftyard.sources.versions import write_version
 
 # Each relation with the one that it belongs under.
 BELONGS_UNDER = {
@@ -44,7 +45,7 @@ def run_relation_split(org_nodes: DataFrame, output_dir: str) -> DataFrame:
     def write_relation(relation: str) -> None:
         rows = nodes.where(F.col("relation") == relation)
         own_columns = rows.select(_KEY, "name", "parent_id", *OWN_FIELDS[relation])
-        write_table(own_columns, f"{output_dir}/{relation}")
+        write_version(own_columns, f"{output_dir}/{relation}")
 
     in_parallel(nodes.sparkSession, write_relation, OWN_FIELDS)
     return check_links(nodes.select(_KEY, "relation", "parent_id"), _KEY, BELONGS_UNDER)

@@ -176,7 +176,7 @@ def run_report_suite(
 
     def publish(name: str) -> DataFrame:
         report, group_count, headcount = reports[name]
-        written = write_csv(report(employees), f"{output_dir}/{name}")
+        written = write_csv(report(employees), f"{output_dir}/{name}", mode="overwrite")
         groups = enumerate(written.columns[:group_count], 1)
         return written.select(
             F.lit(name).alias("report"),
@@ -190,14 +190,17 @@ def run_report_suite(
 def run_adult_count(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = True
 ) -> DataFrame:
-    """Count the people over 18 by gender, from CSV with a header to CSV without one."""
+    """Count the people over 18 by gender, from CSV with a header to CSV without one.
+
+    The counts replace whatever the output folder holds.
+    """
     people = read_csv(spark, input_dir, multiline=multiline)
     counts = (
         people.where(F.col("age").try_cast("double") > ADULT_ABOVE_AGE)
         .groupBy(F.col("gender").cast("string").alias("gender"))
         .agg(F.count("*").alias("people"))
     )
-    return write_csv(counts, output_dir, header=False)
+    return write_csv(counts, output_dir, header=False, mode="overwrite")
 
 
 def salary_by_department_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def run_product_search(products: DataFrame, request: SearchRequest) -> DataFrame
 
 def run_index_search(spark: SparkSession, index_dir: str, request: SearchRequest) -> DataFrame:
     """Search a built index of the catalogue, which reads only the postings of the sought words."""
-    index = StoredIndex(spark, index_dir, "product_id", PRODUCT_FIELDS)
+    index = StoredIndex.open(spark, index_dir, "product_id", PRODUCT_FIELDS)
     return answer_requests(index, {"": request}).drop("request")
 
 

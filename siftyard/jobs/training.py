@@ -25,8 +25,8 @@ from siftyard.operators.conformance import require_strings
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.plans.skew import lookup
-from siftyard.sources.files import exists
-from siftyard.sources.tables import read_collection, read_table, read_texts, read_topic, write_table
+from siftyard.sources.tables import read_collection, read_table, read_texts, read_topic
+from siftyard.sources.versions import current_version, read_current, write_version
 
 SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIVE_UP_TO, POSITIVE_FROM = 2, 4
@@ -39,10 +39,10 @@ def run_text_preparation(stories: DataFrame, output_dir: str, seed: int = 0) ->
     Writes ``vocabulary`` and ``examples``, which is partitioned by split and holds no raw text.
     """
     texts = _story_texts(stories)
-    vocabulary = write_table(word_ids(texts, "content"), f"{output_dir}/vocabulary")
+    vocabulary = write_version(word_ids(texts, "content"), f"{output_dir}/vocabulary")
     split = hold_out(texts, "story_id", seed=seed)
     examples = encode_words(split, "story_id", "content", vocabulary, keep=["split"])
-    return write_table(examples, f"{output_dir}/examples", partition_by=["split"])
+    return write_version(examples, f"{output_dir}/examples", partition_by=["split"])
 
 
 def run_subword_preparation(
@@ -53,7 +53,7 @@ def run_subword_preparation(
     examples = encode_subwords(
         split, "story_id", "content", tokenizer_file, padding_id, keep=["split"]
     )
-    return write_table(examples, f"{output_dir}/examples", partition_by=["split"])
+    return write_version(examples, f"{output_dir}/examples", partition_by=["split"])
 
 
 def run_classifier_training(vectors: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
@@ -66,7 +66,7 @@ def run_classifier_training(vectors: DataFrame, output_dir: str, seed: int = 0)
     predicted = materialize(_predict(split, models))
     tested = predicted.where(F.col("split") == "test").groupBy("dataset")
     scores = tested.agg(accuracy("predicted_label", "label").alias("accuracy"))
-    report = write_table(scores, f"{output_dir}/accuracy")
+    report = write_version(scores, f"{output_dir}/accuracy")
     reported = lookup(predicted, report, "dataset", spread_by="vector_id")
     return reported.select(*predicted.columns, "accuracy")
 
@@ -81,7 +81,7 @@ def run_routed_prediction(spark: SparkSession, vectors: DataFrame, models_dir: s
         .when(F.col("predicted_label").isNull(), "no_model")
         .otherwise("ok")
     )
-    predicted = _predict(rows, spark.read.parquet(models_dir))
+    predicted = _predict(rows, read_current(spark, models_dir))
     return predicted.select("vector_id", "dataset", status.alias("status"), "predicted_label")
 
 
@@ -99,7 +99,7 @@ def run_adapter_fine_tuning(
     story, beside the loss on all of them before and after tuning.
     """
     split = hold_out(_story_texts(stories), "story_id", seed=settings.seed)
-    if exists(spark, f"{base_dir}/_SUCCESS"):
+    if current_version(spark, base_dir):
         base = load_base(spark, base_dir)
     else:
         base = word_frequency_model(split.where(F.col("split") == "train"), "content")
@@ -130,7 +130,7 @@ def run_text_completion(
 def run_picture_preparation(spark: SparkSession, pictures_dir: str, output_dir: str) -> DataFrame:
     """Write a folder of pictures as 224 by 224 model inputs; a bad file gets an error instead."""
     pictures = read_pictures(spark, pictures_dir).withColumn("path", F.col("image.origin"))
-    inputs = write_table(to_model_inputs(pictures, "image"), output_dir, large_rows=True)
+    inputs = write_version(to_model_inputs(pictures, "image"), output_dir, large_rows=True)
     return inputs.drop("pixel_values")
 
 
@@ -148,7 +148,7 @@ def run_sentiment_training(review_requests: DataFrame, model_dir: str) -> DataFr
     )
     examples = rated.withColumn("sentiment", sentiment)
     classifier = TextClassifier.fit(examples, "content", "sentiment", SENTIMENTS)
-    return write_table(classifier.weights, model_dir)
+    return write_version(classifier.weights, model_dir)
 
 
 def run_sentiment_scoring(messages: DataFrame, weights: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def _labelled(vectors: DataFrame) -> DataFrame:
 
 def _fit_and_save(labelled: DataFrame, models_dir: str) -> DataFrame:
     models = fit_classifiers(labelled, "dataset", "label", "vector", VECTOR_DIMS)
-    return write_table(models, models_dir)
+    return write_version(models, models_dir)
 
 
 def _predict(rows: DataFrame, models: DataFrame) -> DataFrame:

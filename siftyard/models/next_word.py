@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siftyard.models.inference import TextModel
 from siftyard.operators.vocabulary import word_counts
 from siftyard.plans.scratch import materialize
-from siftyard.sources.tables import write_table
+from siftyard.sources.versions import read_current, write_version
 
 # The first two tokens of every vocabulary: the edge of a text, and any word that is not listed.
 BOUNDARY, UNKNOWN = "<boundary>", "<unknown>"
@@ -119,11 +119,11 @@ def _save_weights(
 ) -> None:
     columns = {name: list(matrix.astype(np.float32)) for name, matrix in matrices.items()}
     table = pa.table({"token_id": np.arange(len(tokens)), "token": tokens, **columns})
-    write_table(spark.createDataFrame(table), folder)
+    write_version(spark.createDataFrame(table), folder)
 
 
 def _load_weights(
     spark: SparkSession, folder: str, *matrices: str
 ) -> tuple[list[str], list[np.ndarray]]:
-    saved = spark.read.parquet(folder).toArrow().sort_by("token_id")
+    saved = read_current(spark, folder).toArrow().sort_by("token_id")
     return saved["token"].to_pylist(), [np.stack(saved[name].to_numpy()) for name in matrices]

@@ -10,13 +10,14 @@ from siftyard.operators.analysis import TermTest
 from siftyard.operators.corpus import Corpus, Field, FieldSize
 from siftyard.operators.requests import label_results
 from siftyard.sources.tables import write_table
+from siftyard.sources.versions import current_version, mark_complete, next_version
 
 _SIZES = "field string, documents bigint, mean_length double"
 
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """Three Parquet tables under ``folder``: ``postings``, ``lengths`` and ``sizes``.
+    """Three Parquet tables under ``path``: ``postings``, ``lengths`` and ``sizes``.
 
     Each postings file covers one field of the documents of one input split, sorted by term.
     Building them thus takes no shuffle, a common term is spread over all files, and Parquet's
@@ -25,27 +26,38 @@ class StoredIndex:
     """
 
     spark: SparkSession
-    folder: str
+    path: str
     key: str
     fields: Mapping[str, Field]
 
     @classmethod
     def build(cls, corpus: Corpus, folder: str) -> "StoredIndex":
-        """Index all fields of the corpus, replacing any earlier index in the folder."""
+        """Index the corpus. Once complete, this replaces the folder's earlier index."""
+        path = next_version(corpus.spark, folder)
         fields = {name: corpus.entries(name).sortWithinPartitions("term") for name in corpus.fields}
-        postings = write_table(label_results(fields, "field"), f"{folder}/postings")
+        postings = write_table(label_results(fields, "field"), f"{path}/postings")
         lengths = postings.where("opens").select("field", corpus.key, "length")
         sizes = (
-            write_table(lengths, f"{folder}/lengths")
+            write_table(lengths, f"{path}/lengths")
             .groupBy("field")
             .agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length"))
         )
-        write_table(sizes, f"{folder}/sizes")
-        return cls(corpus.spark, folder, corpus.key, corpus.fields)
+        write_table(sizes, f"{path}/sizes")
+        mark_complete(corpus.spark, path)
+        return cls(corpus.spark, path, corpus.key, corpus.fields)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, key: str, fields: Mapping[str, Field]
+    ) -> "StoredIndex":
+        """The index that was last built in the folder."""
+        if path := current_version(spark, folder):
+            return cls(spark, path, key, fields)
+        raise FileNotFoundError(f"{folder} holds no complete index")
 
     def all_postings(self) -> DataFrame:
         """``(field, key, term, tf, positions, length)``."""
-        return self.spark.read.parquet(f"{self.folder}/postings").drop("opens")
+        return self.spark.read.parquet(f"{self.path}/postings").drop("opens")
 
     def postings(self, name: str, wanted: TermTest | None = None) -> DataFrame:
         """The same rows as ``Corpus.postings``, or those of the ``wanted`` terms."""
@@ -54,7 +66,7 @@ class StoredIndex:
 
     def lengths(self, name: str) -> DataFrame:
         """The same rows as ``Corpus.lengths``."""
-        rows = self.spark.read.parquet(f"{self.folder}/lengths")
+        rows = self.spark.read.parquet(f"{self.path}/lengths")
         return rows.where(F.col("field") == name).drop("field")
 
     def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
@@ -63,7 +75,7 @@ class StoredIndex:
 
     def sizes(self) -> dict[str, FieldSize]:
         """The size of each field."""
-        stored = self.spark.read.schema(_SIZES).parquet(f"{self.folder}/sizes").collect()
+        stored = self.spark.read.schema(_SIZES).parquet(f"{self.path}/sizes").collect()
         empty = dict.fromkeys(self.fields, FieldSize(0, None))
         return empty | {name: FieldSize(*size) for name, *size in stored}
 

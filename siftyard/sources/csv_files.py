@@ -32,7 +32,7 @@ def read_csv(
 
 
 def write_csv(
-    rows: DataFrame, folder: str, *, header: bool = True, mode: str = "overwrite"
+    rows: DataFrame, folder: str, *, header: bool = True, mode: str = "error"
 ) -> DataFrame:
     """Write one CSV file per task and return the folder's content."""
     rows.write.mode(mode).options(**_DIALECT, header=header).csv(folder)

@@ -92,7 +92,7 @@ def write_table(
     rows: DataFrame,
     folder: str,
     *,
-    mode: str = "overwrite",
+    mode: str = "error",
     partition_by: Sequence[str] = (),
     large_rows: bool = False,
 ) -> DataFrame:

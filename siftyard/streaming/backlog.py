@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from siftyard.plans.scratch import scratch_folder
-from siftyard.sources.snapshots import SnapshotTable
+from siftyard.sources.versions import read_current
 from siftyard.streaming.runner import StreamSettings, append_to_table, publish_totals, read_output
 from siftyard.streaming.topics import Topic
 
@@ -25,4 +25,4 @@ def totals_at_end(spark: SparkSession, source: Topic, aggregate: Transformation)
     table_dir, settings = scratch_folder(spark), StreamSettings(scratch_folder(spark))
     totals = aggregate(source.subscribe(spark, settings))
     publish_totals(totals, table_dir, settings).awaitTermination()
-    return SnapshotTable(spark, table_dir, totals.schema).read()
+    return read_current(spark, table_dir, totals.schema)

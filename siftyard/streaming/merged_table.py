@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from siftyard.sources.files import matching, size_in_bytes
 from siftyard.sources.tables import as_struct, empty_table
+from siftyard.sources.versions import mark_complete
 
 # The table is rewritten once the changes beside it reach this share of its size, or this number.
 _REWRITE_AT_SHARE, _MOST_PENDING = 0.25, 100
@@ -70,6 +71,7 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, step: _Step) -> None:
         rows.write.mode("overwrite").parquet(self._path(step))
+        mark_complete(self.spark, self._path(step))
         if step.kind == "full":
             self._sizes.clear()
         self._sizes[step] = size_in_bytes(self.spark, self._path(step))

@@ -14,8 +14,14 @@ from siftyard.plans.scratch import scratch_scope
 from siftyard.plans.sizes import spread
 from siftyard.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from siftyard.sources.files import exists, size_in_bytes, touch
-from siftyard.sources.snapshots import SnapshotTable
 from siftyard.sources.tables import as_struct, empty_table
+from siftyard.sources.versions import (
+    current_version,
+    mark_complete,
+    read_current,
+    version_path,
+    write_version,
+)
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -69,13 +75,18 @@ def append_to_table(stream: DataFrame, folder: str, settings: StreamSettings) ->
 
 
 def publish_totals(totals: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
-    """Write a running aggregation to a ``SnapshotTable`` after every micro-batch."""
-    table = SnapshotTable(totals.sparkSession, folder, totals.schema)
-    writer = totals.writeStream.outputMode("complete")
-    partitions = min(settings.state_partitions, shuffle_partitions(table.spark))
+    """Write a running aggregation as a new version of a table after every micro-batch."""
+    spark = totals.sparkSession
+
+    def publish(current: DataFrame, batch_no: int) -> None:
+        # A replayed batch replaces its own first attempt.
+        current.write.mode("overwrite").parquet(version_path(folder, batch_no))
+        mark_complete(spark, version_path(folder, batch_no))
+
+    partitions = min(settings.state_partitions, shuffle_partitions(spark))
     # A query copies the session's options when it starts.
-    with configured(table.spark, SHUFFLE_PARTITIONS, partitions):
-        return _start(writer.foreachBatch(table.write), settings)
+    with configured(spark, SHUFFLE_PARTITIONS, partitions):
+        return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), settings)
 
 
 def for_each_batch(
@@ -132,11 +143,12 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
 
 def _end_at_first_run(spark: SparkSession, path: str, settings: StreamSettings) -> int:
     """When the newest file had been written at the time of the job's first run."""
-    position = SnapshotTable(spark, f"{settings.checkpoint_dir}/subscribed-after", "micros bigint")
-    if not position.exists():
+    position_dir = f"{settings.checkpoint_dir}/subscribed-after"
+    if not current_version(spark, position_dir):
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-        position.write(files.agg(F.max(F.unix_micros("modificationTime")).alias("micros")))
-    return position.read().first().micros or -1
+        newest = F.max(F.unix_micros("modificationTime")).alias("micros")
+        write_version(files.agg(newest), position_dir)
+    return read_current(spark, position_dir).first().micros or -1
 
 
 def _start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:

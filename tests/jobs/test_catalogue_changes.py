@@ -4,6 +4,7 @@ import pytest
 
 from siftyard.jobs import catalogue_changes as changes
 from siftyard.sources.tables import read_table
+from siftyard.sources.versions import read_current, write_version
 from tests.brute_force import catalogue_after_bulk_load
 from tests.support import assert_rows, sql_rows, table_of
 
@@ -25,7 +26,7 @@ def orders(spark):
 
 
 def stock_in(spark, folder):
-    return dict(spark.read.parquet(str(folder)).select("name", "in_stock").collect())
+    return dict(read_current(spark, str(folder)).select("name", "in_stock").collect())
 
 
 def test_bulk_files_equal_a_sequential_replay(spark, data_dir, tmp_path):
@@ -34,9 +35,7 @@ def test_bulk_files_equal_a_sequential_replay(spark, data_dir, tmp_path):
     for file_name, _, line in lines:
         with (tmp_path / "bulk" / file_name).open("a", encoding="utf-8") as file:
             file.write(line.replace("\n", "\t") + "\n")
-    changes.open_catalogue(spark, f"{tmp_path}/table").write(
-        read_table(spark, data_dir, "products")
-    )
+    write_version(read_table(spark, data_dir, "products"), f"{tmp_path}/table")
     report = changes.run_bulk_load(spark, *(f"{tmp_path}/{n}" for n in ("bulk", "table", "bad")))
     columns = ["product_id", "name", "price", "in_stock", "tags"]
     before = sql_rows(data_dir, f"SELECT {', '.join(columns)} FROM products")
@@ -56,7 +55,7 @@ def test_a_bulk_load_reports_what_failed(spark, products, tmp_path):
     ]
     (tmp_path / "bulk").mkdir()
     (tmp_path / "bulk/a.json").write_text("\n\n".join(map(json.dumps, lines)))
-    changes.open_catalogue(spark, f"{tmp_path}/table").write(products)
+    products.write.parquet(f"{tmp_path}/table")
     report = changes.run_bulk_load(spark, *(f"{tmp_path}/{n}" for n in ("bulk", "table", "bad")))
     assert report.counts == {"succeeded": 3, "failed": 4}
     assert_rows(
@@ -64,7 +63,7 @@ def test_a_bulk_load_reports_what_failed(spark, products, tmp_path):
         [(1, None, 2, 1), (2, "p2", 0, 0), (4, "p4", None, 0), (2**40, "new", None, 0)],
     )
     reasons = {5: "already_exists", 13: "missing", 21: "bad_action", 29: "unpaired"}
-    assert_rows(spark.read.parquet(f"{tmp_path}/bad").select("line_no", "reason"), reasons.items())
+    assert_rows(read_current(spark, f"{tmp_path}/bad").select("line_no", "reason"), reasons.items())
 
 
 def test_stale_updates_go_to_the_conflict_table(spark, products, tmp_path):
@@ -77,9 +76,9 @@ def test_stale_updates_go_to_the_conflict_table(spark, products, tmp_path):
     changes.run_versioned_updates(
         products, table_of(spark, "bulk_lines", *rows), f"{tmp_path}/table", f"{tmp_path}/stale"
     )
-    changed = spark.read.parquet(f"{tmp_path}/table").where("seq_no > 0")
+    changed = read_current(spark, f"{tmp_path}/table").where("seq_no > 0")
     assert_rows(changed.select("name", "in_stock", "seq_no"), [("p1", 30, 2)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/stale").select("line_no"), [(3,), (7,)])
+    assert_rows(read_current(spark, f"{tmp_path}/stale").select("line_no"), [(3,), (7,)])
 
 
 @pytest.mark.parametrize(
@@ -93,9 +92,21 @@ def test_stale_updates_go_to_the_conflict_table(spark, products, tmp_path):
 def test_stock_jobs_write_the_whole_catalogue(spark, products, orders, tmp_path, job, stock):
     job(products, orders, str(tmp_path))
     assert stock_in(spark, tmp_path) == stock
-    assert spark.read.parquet(str(tmp_path)).columns == products.columns
+    assert read_current(spark, str(tmp_path)).columns == products.columns
 
 
 def test_a_clearance_counts_its_changes(spark, products, tmp_path):
     assert changes.run_clearance(products, str(tmp_path)).counts == {"deleted": 1, "updated": 3}
     assert stock_in(spark, tmp_path) == dict(p2=-1, p3=-2, p4=None)
+
+
+def test_jobs_can_follow_each_other_on_one_folder(spark, products, orders, tmp_path):
+    folder = f"{tmp_path}/table"
+    products.write.parquet(folder)
+    for job in (changes.run_stock_subtraction, changes.run_sales_patch):
+        job(read_current(spark, folder), orders, folder)
+    (tmp_path / "bulk").mkdir()
+    (tmp_path / "bulk/a.json").write_text('{"update": {"_id": 4}}\n{"in_stock": 7}')
+    report = changes.run_bulk_load(spark, f"{tmp_path}/bulk", folder, f"{tmp_path}/bad")
+    assert stock_in(spark, folder) == dict(p1=-4, p2=-2, p3=-3, p4=7)
+    assert report.catalogue.columns == [*products.columns, "last_sold"]

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from siftyard.jobs import access_logs, document_loads
 from siftyard.sources.csv_files import write_csv
-from siftyard.sources.snapshots import SnapshotTable
+from siftyard.sources.versions import read_current
 from tests.brute_force import json_object
 from tests.support import assert_rows, assert_same_rows, forget_last_commit, sql_rows, table_of
 
@@ -60,9 +60,9 @@ def test_vectors_are_merged_into_their_store(spark, tmp_path):
         rows = ({"vector_id": key, "vector": vector} for key, vector in offered.items())
         vectors = table_of(spark, "named_vectors", *rows)
         document_loads.run_vector_load(vectors, f"{tmp_path}/store", f"{tmp_path}/rejects", dims=2)
-    store = SnapshotTable(spark, f"{tmp_path}/store").read()
+    store = read_current(spark, f"{tmp_path}/store")
     assert_rows(store, [(1, None, [1.0, 2.0]), (2, None, [5.0, 6.0])])
-    rejects = spark.read.parquet(f"{tmp_path}/rejects").select("vector_id", "status")
+    rejects = read_current(spark, f"{tmp_path}/rejects").select("vector_id", "status")
     assert_rows(rejects, [(1, "zero"), (3, "missing")])
 
 
@@ -72,9 +72,9 @@ def test_a_rejected_review_replaces_nothing(spark, tmp_path):
     document_loads.run_review_load(
         requests(spark, "reviews", *rows), f"{tmp_path}/table", f"{tmp_path}/rejects"
     )
-    table = SnapshotTable(spark, f"{tmp_path}/table").read()
+    table = read_current(spark, f"{tmp_path}/table")
     assert_rows(table.select("doc_id", "rating", "author.first_name"), [("a", 4.5, "Ona")])
-    rejects = spark.read.parquet(f"{tmp_path}/rejects")
+    rejects = read_current(spark, f"{tmp_path}/rejects")
     assert_rows(rejects, [(3, "a", '{"rating": "fine"}', "bad_rating")])
 
 
@@ -99,12 +99,12 @@ def test_a_late_log_line_joins_its_own_month(spark, settings, tmp_path):
     assert_rows(spark.read.parquet(folders[2]).drop("batch_no"), [(2, "{}", "bad_@timestamp")])
 
 
-def test_a_new_log_field_leaves_earlier_months_alone(spark, tmp_path):
-    for month in (1, 2):
+def test_monthly_tables_keep_their_own_fields_and_earlier_lines(spark, tmp_path):
+    for number, month in ((1, 1), (2, 2), (3, 1), (3, 1)):
         line = {"@timestamp": f"2023-0{month}-05T00:00:00Z", "url.query": "q"}
-        access_logs.run_monthly_split(requests(spark, "", (month, None, line)), str(tmp_path))
+        access_logs.run_monthly_split(requests(spark, "", (number, None, line)), str(tmp_path))
     january = spark.read.parquet(f"{tmp_path}/table_name=access-logs-2023-01")
     assert "query" not in january.schema["url"].dataType.names
     together = access_logs.read_monthly_tables(spark, str(tmp_path))
-    assert_rows(together.select("request_id", "url.query"), [(1, None), (2, "q")])
+    assert_rows(together.select("request_id", "url.query"), [(1, None), (2, "q"), (3, None)])
     assert access_logs.read_monthly_tables(spark, str(tmp_path), "*-2022-*").isEmpty()

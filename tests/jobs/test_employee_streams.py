@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from siftyard.jobs import employee_streams as streams
-from siftyard.sources.snapshots import SnapshotTable
+from siftyard.sources.versions import read_current
 from siftyard.streaming.topics import FolderTopic
 from tests.support import (
     assert_rows,
@@ -71,7 +71,7 @@ def test_running_totals_survive_restarts_and_replays(spark, topic, settings, tmp
             spark, topic, "department_stats", f"{tmp_path}/out", settings
         )
         query.awaitTermination()
-        return SnapshotTable(spark, f"{tmp_path}/out").read()
+        return read_current(spark, f"{tmp_path}/out")
 
     deliver(spark, topic, {1: envelope(record("a", 10), record("b", "mistyped"))})
     assert_rows(run(), [("A", 2, 10, 10.0, 10, 10)])

@@ -41,7 +41,7 @@ def test_a_department_without_salaries_has_four_empty_quartiles(spark):
 def test_a_rerun_replaces_the_reports(spark, tmp_path):
     for department in ("Old", 'New, "quoted"'):
         row = {"department": department, "salary": 10, "join_date": "2024-12-22"}
-        write_csv(employees(spark, row), f"{tmp_path}/export")
+        write_csv(employees(spark, row), f"{tmp_path}/export", mode="overwrite")
         written = staff_reports.run_report_suite(
             spark, f"{tmp_path}/export", f"{tmp_path}/out", AS_OF
         )

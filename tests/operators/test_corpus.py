@@ -58,6 +58,7 @@ def test_postings_split_each_text_once_and_need_no_shuffle(spark):
 
 def test_a_rebuild_leaves_no_earlier_term(spark, tmp_path):
     StoredIndex.build(one_text(spark, "That", LOWERCASE), str(tmp_path))
-    index = StoredIndex.build(one_text(spark, "That", UPPERCASE), str(tmp_path))
+    built = StoredIndex.build(one_text(spark, "That", UPPERCASE), str(tmp_path))
+    index = StoredIndex.open(spark, str(tmp_path), "id", built.fields)
     assert_rows(index.postings("text").select("term"), [("THAT",)])
     assert_rows(index.lengths("text"), [(1, 1)])

@@ -1,4 +1,4 @@
-"""CSV, JSON array and snapshot files."""
+"""CSV, JSON array and versioned Parquet files."""
 
 import json
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftyard.sources import json_arrays
 from siftyard.sources.csv_files import read_csv, write_csv
-from siftyard.sources.snapshots import SnapshotTable
+from siftyard.sources.versions import read_current, write_version
 from tests.support import assert_rows
 
 AWKWARD_TEXTS = [None, "", " ", "null", "\\N", " a, b ", '"', '""', "\\", '\\"', "#1", "é抹🙂", "\t"]
@@ -19,14 +19,14 @@ def test_csv_gives_back_what_was_written(spark, tmp_path):
     texts = AWKWARD_TEXTS + LINE_BREAKS
     rows = [(text, place or None, None, text) for place, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, number int, flag boolean, last string")
-    assert_rows(write_csv(frame.coalesce(2), str(tmp_path)), rows)
+    assert_rows(write_csv(frame.coalesce(2), f"{tmp_path}/csv"), rows)
 
 
 def test_a_large_csv_file_without_line_breaks_is_split(spark, configure, tmp_path):
     rows = list(enumerate(AWKWARD_TEXTS * 50))
-    write_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), str(tmp_path))
+    write_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), f"{tmp_path}/csv")
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    read = read_csv(spark, str(tmp_path), multiline=False)
+    read = read_csv(spark, f"{tmp_path}/csv", multiline=False)
     assert read.select(F.spark_partition_id()).distinct().count() > 3
     assert_rows(read, rows)
 
@@ -41,12 +41,19 @@ def test_json_array_files_stay_small(spark, monkeypatch, tmp_path):
     assert_rows(json_arrays.read_json_arrays(spark, str(tmp_path), "id int, text string"), rows)
 
 
-def test_a_failed_write_leaves_the_last_snapshot_readable(spark, tmp_path):
-    table = SnapshotTable(spark, f"{tmp_path}/table", "id long")
-    assert_rows(table.read(), [])
-    table.write(spark.range(2))
+def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
+    folder = f"{tmp_path}/table"
+    assert_rows(read_current(spark, folder, "id long"), [])
+    write_version(spark.range(2), folder)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull())
     with pytest.raises(PySparkException, match="stopped midway"):
-        table.write(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull()))
-    assert_rows(table.read(), [(0,), (1,)])
-    table.write(table.read().selectExpr("id + 5 AS id"))
-    assert_rows(table.read(), [(5,), (6,)])
+        write_version(failing, folder)
+    assert_rows(read_current(spark, folder), [(0,), (1,)])
+    write_version(read_current(spark, folder).selectExpr("id + 5 AS id"), folder)
+    assert_rows(read_current(spark, folder), [(5,), (6,)])
+
+
+def test_an_unfinished_first_version_is_not_read(spark, tmp_path):
+    write_version(spark.range(2), str(tmp_path))
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    assert_rows(read_current(spark, str(tmp_path), "id long"), [])
