@@ -35,8 +35,9 @@ def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = Fal
         sound = parsed.broken.isNull() | is_object(text) if lenient else parsed.broken.isNull()
         return F.when(parsed[_END_MARK] & (F.size(parsed.found) == 1) & sound, parsed.found[0])
 
-    parsed = F.from_json(framed, frame, _STRICT)
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), let(parsed, only_value))
+    value = let(F.from_json(framed, frame, _STRICT), only_value)
+    # Only an object fits a struct or a map, but anything fits a VARIANT.
+    return F.when(as_column(text).rlike(r"\A\s*+\{"), value) if shape == "variant" else value
 
 
 def is_object(text: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ be hits. Both sides thus shrink most just where the join would otherwise grow.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.operators.corpus import Corpus, Field
+from siftyard.operators.corpus import Corpus, Field, FieldSize
 from siftyard.operators.ranking import best_first, top_per_group
 from siftyard.operators.stored_index import Searchable
 from siftyard.plans.scratch import materialize
@@ -36,25 +36,19 @@ def batch_search(
     doc_freqs = postings.groupBy("term").agg(F.count("*").alias("doc_freq"))
     vocabulary = materialize(doc_freqs.join(query_terms.select("term").distinct(), "term"))
 
-    weight = field_size.weight(F.col("doc_freq"))
-    term_score = field_size.score(weight, F.col("tf"), F.col("length")).alias("score")
-    document_parts = _leading_parts(postings, vocabulary, key, term_score)
-    contenders = top_per_group(document_parts, ["term", "part"], [key], size)
+    document_parts = _leading_parts(postings, vocabulary, key, "tf", "length")
+    contenders = materialize(top_per_group(document_parts, ["term", "part"], [key], size))
     query_parts = _leading_parts(query_terms, vocabulary, text)
     query_parts = materialize(query_parts.select(text, "term", F.col("part.term").alias("sought")))
 
-    pairs = lookup(
-        materialize(contenders), query_parts.drop(text).distinct(), "term", spread_by=key
-    )
-    scored = pairs.select("sought", key, _shared_score().alias("score"))
+    pairs = lookup(contenders, query_parts.drop(text).distinct(), "term", spread_by=key)
+    scored = pairs.select("sought", key, _shared_score(field_size).alias("score"))
     hits = query_parts.join(top_per_group(scored, ["sought"], order, size), "sought")
     full_scores = hits.groupBy(text, key).agg(F.max("score").alias("score"))
     return top_per_group(full_scores, [text], order, size).select(text, "rank", key, "score")
 
 
-def _leading_parts(
-    terms: DataFrame, vocabulary: DataFrame, owner: str, *extra: Column
-) -> DataFrame:
+def _leading_parts(terms: DataFrame, vocabulary: DataFrame, owner: str, *extra: str) -> DataFrame:
     """``(owner, term, part)``: each known term, and an array of it and the commoner ones."""
     entry = F.struct("doc_freq", "term", *extra)
     return (
@@ -66,7 +60,11 @@ def _leading_parts(
     )
 
 
-def _shared_score() -> Column:
-    """The sum over the terms of a document's ``part`` that are also ``sought``."""
+def _shared_score(field_size: FieldSize) -> Column:
+    """The summed BM25 of the terms in a document's ``part`` that are also ``sought``."""
+
+    def add(score: Column, entry: Column) -> Column:
+        return score + field_size.score(field_size.weight(entry.doc_freq), entry.tf, entry.length)
+
     shared = F.filter("part", lambda entry: F.array_contains("sought", entry.term))
-    return F.aggregate(shared, F.lit(0.0), lambda score, entry: score + entry.score)
+    return F.aggregate(shared, F.lit(0.0), add)

@@ -5,7 +5,7 @@ again in finer ones. Each pass reads one column and returns one row per band.
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -36,15 +36,8 @@ def equal_count_tiles(rows: DataFrame, name: str, order: Sequence[str], tiles: i
     is_close = any_of(*map(counts.is_in, edge_bands))
     settled_tile = _bin(counts.value, [band.high for band in edge_bands])
     settled = rows.where(~is_close).withColumn(name, settled_tile)
-
-    below = total(F.when(counts.is_in(band), counts.rows_below(band)) for band in set(edge_bands))
-    close = rows.where(is_close).withColumn("_below", below)
-    if all(band.rows <= _SORTED_IN_ONE_TASK for band in edge_bands):
-        in_band = Window.partitionBy("_below").orderBy(*order)
-        numbered = close.withColumn("_number", F.row_number().over(in_band))
-    else:
-        numbered = number_rows(close, "_number", order, ["_below"])
-    return settled.union(numbered.select(*rows.columns, _bin(F.expr("_below + _number"), edges)))
+    close = _place_in_table(rows.where(is_close), order, counts, sorted(set(edge_bands)))
+    return settled.union(close.select(*rows.columns, _bin(F.col("_place"), edges)))
 
 
 def quantile_bins(rows: DataFrame, value: str, bins: int) -> Column:
@@ -106,6 +99,23 @@ class _Histogram:
         return [_Band(*figures) for _, *figures in counts.collect()]
 
 
+def _place_in_table(
+    rows: DataFrame, order: Sequence[str], counts: _Histogram, bands: Sequence[_Band]
+) -> DataFrame:
+    """Give the rows of some bands their ``_place``, from 1, in the order of the whole table."""
+
+    def by_band(values: Iterable[int]) -> Column:
+        return total(F.when(counts.is_in(band), value) for band, value in zip(bands, values))
+
+    below = by_band(map(counts.rows_below, bands))
+    if all(band.rows <= _SORTED_IN_ONE_TASK for band in bands):
+        in_band = F.row_number().over(Window.partitionBy(below).orderBy(*order))
+        return rows.withColumn("_place", below + in_band.cast("long"))
+    in_earlier_bands = by_band(accumulate((band.rows for band in bands), initial=0))
+    numbered = number_rows(rows, "_place", order)
+    return numbered.withColumn("_place", below + F.col("_place") - in_earlier_bands)
+
+
 def _bin(value: Column, edges: Sequence[float]) -> Column:
     """One plus the number of edges that the value exceeds."""
     return total((value > edge).cast("int") for edge in edges) + 1

@@ -10,10 +10,10 @@ terms occur. Every score is then a column of that slim table::
 Statistics are per field and cover all documents with a term in it, whatever is filtered later.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,14 @@ class Query:
     analyzer: Analyzer | None = None
 
 
+class _Term(NamedTuple):
+    """A sought term's idf, and its positions and BM25 in each document that has it."""
+
+    weight: Column
+    positions: Column
+    score: Column
+
+
 @dataclass(frozen=True)
 class Evidence:
     """What each document shows of one query, from which the methods build score columns.
@@ -55,22 +63,23 @@ class Evidence:
     """
 
     slots: Slots
-    notes: Column
+    terms: Mapping[str, _Term]
+    length: Column
     field_size: FieldSize
-    doc_freqs: Mapping[str, int]
 
     def matches(self, operator: Operator = "or") -> Column:
         """Whether the field holds any, or all, of the query's words."""
-        present = [any_of(*map(self._holds, terms)) for terms in self.slots.values()]
+        present = [score.isNotNull() for score in self._per_word(lambda term: term.score)]
         return {"or": any_of, "and": all_of}[operator](*present) if present else F.lit(False)
 
     def match(self, operator: Operator = "or") -> Column:
         """The summed BM25 of the query's words that are present."""
-        return F.when(self.matches(operator), self._word_scores)
+        scores = self._per_word(lambda term: term.score)
+        return F.when(self.matches(operator), total(scores).cast("double"))
 
     def rarity(self) -> Column:
         """The summed idf of the terms present: the score for exact values, which have no length."""
-        weights = (F.when(self._holds(term), self._weight(term)) for term in _terms(self.slots))
+        weights = (F.when(term.score.isNotNull(), term.weight) for term in self.terms.values())
         return F.when(self.matches(), total(weights).cast("double"))
 
     def phrase_distances(self, slop: int = 0) -> Column:
@@ -83,31 +92,20 @@ class Evidence:
 
     def phrase(self, slop: int = 0) -> Column:
         """One BM25 for the whole phrase, where an occurrence at distance d counts 1 / (1 + d)."""
-        weight = total(best_of([*map(self._weight, terms)]) for terms in self.slots.values())
+        weight = total(self._per_word(lambda term: term.weight))
         frequency = array_sum(F.transform(self.phrase_distances(slop), lambda d: 1 / (1 + d)))
-        return let(frequency, lambda found: F.when(found > 0, self._score(weight, found)))
-
-    @cached_property
-    def _word_scores(self) -> Column:
-        def term_score(term: str) -> Column:
-            return self._score(self._weight(term), F.array_size(self.notes.positions[term]))
-
-        scores = (best_of([*map(term_score, terms)]) for terms in self.slots.values())
-        return total(scores).cast("double")
-
-    def _holds(self, term: str) -> Column:
-        return self.notes.positions[term].isNotNull()
-
-    def _weight(self, term: str) -> Column:
-        return self.field_size.weight(self.doc_freqs[term])
+        return let(
+            frequency,
+            lambda found: F.when(found > 0, self.field_size.score(weight, found, self.length)),
+        )
 
-    def _score(self, weight: Column, frequency: Column) -> Column:
-        return self.field_size.score(weight, frequency, self.notes.length)
+    def _per_word(self, measure: Callable[[_Term], Column]) -> list[Column]:
+        return [best_of([measure(self.terms[t]) for t in terms]) for terms in self.slots.values()]
 
     def _positions_of_any(self, terms: Sequence[str]) -> Column:
         if len(terms) == 1:
-            return self.notes.positions[terms[0]]
-        lists = F.array_compact(F.array(*(self.notes.positions[term] for term in terms)))
+            return self.terms[terms[0]].positions
+        lists = F.array_compact(F.array(*(self.terms[term].positions for term in terms)))
         return F.when(F.size(lists) > 0, F.sort_array(F.array_distinct(F.flatten(lists))))
 
 
@@ -136,31 +134,31 @@ def find(
     slots, sought = analyse_queries(source, queries), {}
     for name, query in queries.items():
         sought[query.field] = sorted({*sought.get(query.field, ()), *_terms(slots[name])})
-    notes = {field: F.col(_NOTES)[field] for field in sought}
-
     if isinstance(source, Corpus):
-        rows = materialize(_scan_texts(source, sought, keep, every_row))
-        sizes = {field: [F.count(each.length), F.avg(each.length)] for field, each in notes.items()}
+        rows, known_sizes = materialize(_scan_texts(source, sought, keep, every_row)), {}
     elif keep or every_row:
         raise ValueError("an index holds only terms; join the found rows to the table instead")
     else:
-        rows = materialize(_read_postings(source, sought))
-        sizes = {field: [*map(F.lit, size)] for field, size in source.sizes().items()}
-
-    def statistics_of(field: str) -> Column:
-        doc_freqs = (F.count(notes[field].positions[term]) for term in sought[field])
-        return F.struct(*sizes[field], *doc_freqs).alias(field)
-
-    statistics, evidence = rows.agg(*map(statistics_of, sought)).first(), {}
-    for name, query in queries.items():
-        documents, mean_length, *doc_freqs = statistics[query.field]
-        evidence[name] = Evidence(
-            slots[name],
-            notes[query.field],
-            FieldSize(documents, mean_length),
-            dict(zip(sought[query.field], doc_freqs)),
-        )
-    return Found(rows.where(F.col(source.key).isNotNull()), evidence)
+        rows, known_sizes = materialize(_read_postings(source, sought)), source.sizes()
+    counted_sizes, doc_freqs = _statistics(rows, sought)
+    sizes = counted_sizes | known_sizes
+
+    # Each term is scored once, however many queries and clauses use it.
+    terms, scores = {}, {}
+    for (field, term), doc_freq in doc_freqs.items():
+        notes, weight = F.col(_NOTES)[field], sizes[field].weight(doc_freq)
+        positions, name = notes.positions[term], f"_score_{len(scores)}"
+        scores[name] = sizes[field].score(weight, F.array_size(positions), notes.length)
+        terms[field, term] = _Term(weight, positions, F.col(name))
+
+    def evidence(field: str, own: Slots) -> Evidence:
+        own_terms = {term: terms[field, term] for term in _terms(own)}
+        return Evidence(own, own_terms, F.col(_NOTES)[field].length, sizes[field])
+
+    return Found(
+        evaluate_once(rows.where(F.col(source.key).isNotNull()), **scores),
+        {name: evidence(query.field, slots[name]) for name, query in queries.items()},
+    )
 
 
 def highlight(
@@ -187,6 +185,8 @@ def highlight(
 
 def analyse_queries(source: Searchable, queries: Mapping[Hashable, Query]) -> dict[Hashable, Slots]:
     """The terms of each query."""
+    if unknown := {query.field for query in queries.values()} - source.fields.keys():
+        raise ValueError(f"there is no field {min(unknown)!r}, only {', '.join(source.fields)}")
     analyzers = {name: q.analyzer or source.fields[q.field].analyzer for name, q in queries.items()}
     texts = sorted({query.text for query in queries.values()})
     analysed = {each: _analyse(source.spark, each, texts) for each in set(analyzers.values())}
@@ -208,6 +208,19 @@ def _terms(slots: Slots) -> list[str]:
     return sorted({term for terms in slots.values() for term in terms})
 
 
+def _statistics(
+    rows: DataFrame, sought: Mapping[str, list[str]]
+) -> tuple[dict[str, FieldSize], dict[tuple[str, str], int]]:
+    """The size of each field among the rows, and how many of them have each term in each field."""
+    notes, terms = F.col(_NOTES), [(field, term) for field in sought for term in sought[field]]
+    lengths = [notes[field].length for field in sought]
+    sizes, doc_freqs = rows.agg(
+        F.array(*(F.struct(F.count(length), F.avg(length)) for length in lengths)),
+        F.array(*(F.count(notes[field].positions[term]) for field, term in terms)),
+    ).first()
+    return dict(zip(sought, map(FieldSize._make, sizes))), dict(zip(terms, doc_freqs))
+
+
 def _scan_texts(
     corpus: Corpus, sought: Mapping[str, list[str]], keep: Sequence[str], every_row: bool
 ) -> DataFrame:

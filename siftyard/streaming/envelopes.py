@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from siftyard.functions.columns import let
 from siftyard.functions.json_values import elements, parse_fields, parse_object
 from siftyard.operators.packing import pack_json
 from siftyard.plans.evaluation import evaluate_once
@@ -61,10 +62,11 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
     record = _record_schema(columns)
     envelope = f"""struct<batch_id:string, batch_timestamp:bigint, record_count:int,
                           records:array<{record.simpleString()}>>"""
-    parsed = parse_object("payload", envelope, lenient=True)
-    records = F.when(
-        F.col("parsed").isNotNull(), F.coalesce("parsed.records", _parse_one_by_one(record))
-    )
+
+    def with_all_records(found: Column) -> Column:
+        return found.withField("records", F.coalesce(found.records, _parse_one_by_one(record)))
+
+    parsed = let(parse_object("payload", envelope, lenient=True), with_all_records)
     parts = {name: part for part, names in LAYOUT.items() for name in names.split()}
     header = ["batch_id", "batch_timestamp", "record_count"]
     return (
@@ -73,7 +75,7 @@ def unpack_envelopes(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMN
             "message_id",
             "sent_at",
             *(f"parsed.{name}" for name in header),
-            F.posexplode(records).alias("record_no", "record"),
+            F.posexplode("parsed.records").alias("record_no", "record"),
         )
         .selectExpr(
             "message_id",

@@ -69,6 +69,11 @@ def test_queries_without_known_words_match_nothing(source):
         assert hits(found, F.coalesce(query.match(), query.match("and"), query.phrase())) == {}
 
 
+def test_an_unknown_field_is_named(source):
+    with pytest.raises(ValueError, match="no field 'title', only text"):
+        find(source, {"q": Query("title", "a")})
+
+
 def least_distances(text, phrase):
     places = [
         [at for at, word in enumerate(words_of(text)) if word == term] for term in phrase.split()
