@@ -119,9 +119,8 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of all log lines, as stored by the stream."""
     folder, requests_dir = scratch_folder(spark), table_path(data_dir, "raw_documents")
     table_dir, settings = f"{folder}/log", StreamSettings(f"{folder}/checkpoint")
-    start_log_ingest(
-        spark, requests_dir, table_dir, f"{folder}/rejects", settings
-    ).awaitTermination()
+    query = start_log_ingest(spark, requests_dir, table_dir, f"{folder}/rejects", settings)
+    query.awaitTermination()
     return read_log_table(spark, table_dir).selectExpr(
         "request_id",
         "event_time",

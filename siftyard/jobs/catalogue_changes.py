@@ -64,15 +64,12 @@ def run_bulk_load(
     pairs = materialize(parse_bulk_lines(read_bulk_lines(spark, bulk_dir), TABLE_NAME))
     products = read_current(spark, catalogue_dir, SCHEMAS[TABLE_NAME])
     judged = judge_actions(products, _product_actions(pairs), _KEY, _FILE_ORDER)
-    failed = F.col("error").isNotNull()
-    broken_pairs = pairs.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    rejects = union_all([broken_pairs, judged.where(failed).withColumnRenamed("error", "reason")])
-    rejects = write_version(
-        rejects.select(*_FILE_ORDER, "action", "document", "reason"), rejects_dir
-    )
-    accepted = judged.where(~failed)
+    accepted = judged.where("error IS NULL")
+    failed = judged.where("error IS NOT NULL").withColumnRenamed("error", "reason")
+    broken = pairs.where("status != 'ok'").withColumnRenamed("status", "reason")
+    rejects = union_all([broken, failed]).select(*_FILE_ORDER, "action", "document", "reason")
+    counts = {"succeeded": accepted.count(), "failed": write_version(rejects, rejects_dir).count()}
     changed = apply_actions(products, _typed(accepted), _KEY, _FILE_ORDER, _VERSION)
-    counts = {"succeeded": accepted.count(), "failed": rejects.count()}
     return _reported(write_version(changed, catalogue_dir), **counts)
 
 
@@ -99,8 +96,8 @@ def run_versioned_updates(
     outcomes = materialize(outcomes.withColumnRenamed("version_after", "seq_no_after"))
     judged = updates.join(outcomes.drop(_KEY), _FILE_ORDER)
     applied = _typed(judged.where(F.col("outcome") == "applied"))
-    write_version(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), catalogue_dir)
     write_version(judged.where(F.col("outcome") == "conflict"), conflicts_dir)
+    write_version(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), catalogue_dir)
     return outcomes.select(*_FILE_ORDER, _KEY, "outcome", "seq_no_after")
 
 

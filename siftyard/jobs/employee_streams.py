@@ -356,9 +356,8 @@ def stream_employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's current record once the stream is merged into the export."""
     table_dir, settings = scratch_folder(spark), StreamSettings(scratch_folder(spark))
     export = read_table(spark, data_dir, "employee_records")
-    start_employee_upsert(
-        spark, export, _envelopes(data_dir), table_dir, settings
-    ).awaitTermination()
+    query = start_employee_upsert(spark, export, _envelopes(data_dir), table_dir, settings)
+    query.awaitTermination()
     current = current_employees(spark, table_dir).read()
     return current.select("employee_id", "record_id", "department", "position", "salary", "origin")
 

@@ -94,9 +94,8 @@ def start_results_feed(
     spark: SparkSession, source: Topic, table_dir: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Append model results to a table in the form in which they are displayed."""
-    return append_to_table(
-        displayed_results(source.subscribe(spark, settings)), table_dir, settings
-    )
+    results = displayed_results(source.subscribe(spark, settings))
+    return append_to_table(results, table_dir, settings)
 
 
 def start_throughput_monitor(

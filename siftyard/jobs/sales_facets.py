@@ -15,7 +15,7 @@ from siftyard.operators.facets import (
     Metrics,
     Scope,
     date_histogram,
-    distinct_count,
+    distinct_sketch,
     histogram,
     named_buckets,
     nested_metrics,
@@ -110,12 +110,16 @@ def order_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_salesmen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and the estimated number of distinct salesmen, overall and per sales channel."""
-    orders = _orders(spark, data_dir)
-    measures = [F.count("*").alias("order_count"), distinct_count("salesman.id").alias("salesmen")]
-    scopes = {
-        "channel": orders.groupBy("sales_channel").agg(*measures), "all": orders.agg(*measures)
-    }
-    return label_results(scopes, "scope")
+    by_channel = _orders(spark, data_dir).groupBy("sales_channel")
+    channels = by_channel.agg(
+        F.count("*").alias("order_count"), distinct_sketch("salesman.id").alias("salesmen")
+    )
+    overall = channels.agg(
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"),
+        F.hll_union_agg("salesmen").alias("salesmen"),
+    )
+    scopes = label_results({"channel": channels, "all": overall}, "scope")
+    return scopes.withColumn("salesmen", F.hll_sketch_estimate("salesmen"))
 
 
 def recipe_named_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ Metrics = Mapping[str, Column]
 # Hides a value in the rows outside a bucket, so that an aggregate over it covers the bucket alone.
 Scope = Callable[[ColumnOrName], Column]
 
+_SKETCH_BITS = 15
 _MONTHS_PER_UNIT = {"month": 1, "quarter": 3, "year": 12}
 _DAYS_PER_UNIT = {"day": 1, "week": 7}
 # A Monday that also begins a year, so that all calendar buckets can be counted from it.
@@ -45,10 +46,12 @@ def distinct_count(value: ColumnOrName, *, exact: bool = False) -> Column:
     The estimate uses a sketch of fixed size with a standard error of about 0.6%, and is all but
     exact for a few hundred values.
     """
-    if exact:
-        return F.count_distinct(value)
-    hashed = F.when(as_column(value).isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 15))
+    return F.count_distinct(value) if exact else F.hll_sketch_estimate(distinct_sketch(value))
+
+
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """Metric: the sketch behind ``distinct_count``, which ``hll_union_agg`` can merge further."""
+    return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
 
 
 def terms_facet(

@@ -61,9 +61,8 @@ def children_of(children: DataFrame, parent_id: object) -> DataFrame:
 def has_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children of the given parents, each with the whole ``parent`` row, score and all."""
     attached = parents.select(F.col(key).alias("parent_id"), F.struct("*").alias("parent"))
-    return lookup(
-        children, attached, "parent_id", spread_by=key
-    ).select(*children.columns, "parent")
+    joined = lookup(children, attached, "parent_id", spread_by=key)
+    return joined.select(*children.columns, "parent")
 
 
 def has_child(

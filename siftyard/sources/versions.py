@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siftyard.sources.files import exists, matching, touch
+from siftyard.sources.files import matching, touch
 from siftyard.sources.tables import empty_table, write_table
 
 _COMPLETE = "_SUCCESS"
@@ -33,9 +33,9 @@ def read_current(
     """
     if version := current_version(spark, folder):
         return spark.read.parquet(version)
-    if first_schema is not None and not exists(spark, folder):
-        return empty_table(spark, first_schema)
-    return spark.read.load(folder, "parquet", first_schema)
+    if first_schema is None or matching(spark, f"{folder}/*.parquet"):
+        return spark.read.parquet(folder)
+    return empty_table(spark, first_schema)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from siftyard.sources.files import matching, size_in_bytes
 from siftyard.sources.tables import as_struct, empty_table
 from siftyard.sources.versions import mark_complete
+from siftyard.streaming.ownership import claim_output
 
 # The table is rewritten once the changes beside it reach this share of its size, or this number.
 _REWRITE_AT_SHARE, _MOST_PENDING = 0.25, 100
@@ -49,6 +50,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Merge one micro-batch. Replaying a batch changes nothing."""
+        claim_output(self.spark, self.folder)
         number, changes = batch_no + 1, changes.select(self.schema.names)
         if any(step.number >= number for step in self._sizes):
             return

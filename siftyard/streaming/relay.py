@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siftyard.streaming.runner import StreamSettings, append_batch, for_each_batch, read_partition
 from siftyard.streaming.topics import Topic
 
-_OUTCOME_SCHEMA = "message_id bigint, msg_key string, payload string, error string"
+_OUTCOMES = "message_id bigint, msg_key string, payload string, error string"
 
 
 def start_relay(
@@ -37,9 +37,7 @@ def start_relay(
             F.when(failed, "failed").otherwise("ok").alias("status"),
         )
         append_batch(outcomes, outcomes_dir, batch_no, partition_by=["status"])
-        stored = read_partition(
-            spark, outcomes_dir, _OUTCOME_SCHEMA, status="ok", batch_no=batch_no
-        )
+        stored = read_partition(spark, outcomes_dir, _OUTCOMES, status="ok", batch_no=batch_no)
         sink.publish(stored, batch_no)
 
     return for_each_batch(source.subscribe(spark, settings), handle, settings)
@@ -47,4 +45,4 @@ def start_relay(
 
 def read_failures(spark: SparkSession, outcomes_dir: str) -> DataFrame:
     """The messages that a relay could not answer, each with its payload and error."""
-    return read_partition(spark, outcomes_dir, _OUTCOME_SCHEMA, status="failed")
+    return read_partition(spark, outcomes_dir, _OUTCOMES, status="failed")

@@ -22,6 +22,7 @@ from siftyard.sources.versions import (
     version_path,
     write_version,
 )
+from siftyard.streaming.ownership import claim_output
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -79,6 +80,7 @@ def publish_totals(totals: DataFrame, folder: str, settings: StreamSettings) ->
     spark = totals.sparkSession
 
     def publish(current: DataFrame, batch_no: int) -> None:
+        claim_output(spark, folder)
         # A replayed batch replaces its own first attempt.
         current.write.mode("overwrite").parquet(version_path(folder, batch_no))
         mark_complete(spark, version_path(folder, batch_no))
@@ -108,6 +110,7 @@ def append_batch(
 
     A batch that is complete is not written again, and one that was cut short is replaced.
     """
+    claim_output(rows.sparkSession, folder)
     marker = f"{folder}/_batches/{batch_no}"
     if exists(rows.sparkSession, marker):
         return

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from siftyard.session import shuffle_partitions
 from siftyard.sources.tables import SCHEMAS, write_table
+from siftyard.streaming.ownership import stream_id
 from siftyard.streaming.runner import StreamSettings, append_batch, stream_table
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
@@ -33,7 +34,7 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages in Parquet files. With a ``name``, one of several topics that share the files.
 
-    A micro-batch is published exactly once.
+    Any number of streams may publish to it, each of their micro-batches exactly once.
     """
 
     path: str
@@ -55,7 +56,7 @@ class FolderTopic:
         if batch_no is None:
             write_table(sent, self.path, mode="append", large_rows=True)
         else:
-            append_batch(sent, self.path, batch_no)
+            append_batch(sent, f"{self.path}/stream={stream_id(sent.sparkSession)}", batch_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a table."""

@@ -1,10 +1,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from siftyard.streaming import topics
-from siftyard.streaming.runner import StreamSettings, append_to_table, read_output
+from siftyard.streaming.runner import (
+    StreamSettings,
+    append_batch,
+    append_to_table,
+    for_each_batch,
+    read_output,
+)
 from siftyard.streaming.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import assert_rows, deliver
 
@@ -30,6 +37,24 @@ def test_a_running_job_picks_up_its_own_topic_only(spark, settings, tmp_path):
     assert_rows(read_output(spark, f"{tmp_path}/out", "message_id long"), [(2,)])
 
 
+def test_two_streams_can_share_a_topic_but_not_a_table(spark, tmp_path):
+    source, sink = FolderTopic(f"{tmp_path}/in"), FolderTopic(f"{tmp_path}/out")
+    deliver(spark, source, {1: "text"})
+
+    def run(checkpoint):
+        def handle(batch, batch_no):
+            sink.publish(batch, batch_no)
+            append_batch(batch, f"{tmp_path}/table", batch_no)
+
+        settings = StreamSettings(f"{tmp_path}/{checkpoint}")
+        for_each_batch(source.subscribe(spark, settings), handle, settings).awaitTermination()
+
+    run("first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("second")
+    assert sink.read(spark).count() == 2
+
+
 def test_messages_survive_the_columns_of_kafka(spark):
     rows = [(None, "crème"), ("key", None)]
     records = topics.to_kafka_records(spark.createDataFrame(rows, "msg_key string, payload string"))
