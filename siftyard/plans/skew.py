@@ -19,8 +19,11 @@ MOST_COMMON_WORDS = 500_000
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Every key that would fill half a shuffle task or more, and perhaps a few lesser ones."""
-    support = 1 / _most_hot_keys(rows)
-    return rows.where(F.col(key).isNotNull()).freqItems([key], support).first()[0]
+    spark = rows.sparkSession
+    # One task merges the sketches of all others, so their number must not grow with the input.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    keys = rows.select(key).dropna().coalesce(tasks)
+    return keys.freqItems([key], support=1 / _most_hot_keys(rows)).first()[0]
 
 
 def hottest(counts: DataFrame, key: str, count: str) -> list:

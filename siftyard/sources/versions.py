@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siftyard.sources.files import matching, touch
+from siftyard.sources.files import exists, matching, touch
 from siftyard.sources.tables import empty_table, write_table
 
 _COMPLETE = "_SUCCESS"
@@ -33,7 +33,7 @@ def read_current(
     """
     if version := current_version(spark, folder):
         return spark.read.parquet(version)
-    if first_schema is None or matching(spark, f"{folder}/*.parquet"):
+    if first_schema is None or _holds_data(spark, folder, first_schema):
         return spark.read.parquet(folder)
     return empty_table(spark, first_schema)
 
@@ -58,3 +58,7 @@ def version_path(folder: str, number: int) -> str:
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Let readers see a version. Spark leaves the same mark, unless it is set up not to."""
     touch(spark, f"{path}/{_COMPLETE}")
+
+
+def _holds_data(spark: SparkSession, folder: str, schema: StructType | str) -> bool:
+    return exists(spark, folder) and bool(spark.read.schema(schema).parquet(folder).inputFiles())

@@ -57,3 +57,8 @@ def test_an_unfinished_first_version_is_not_read(spark, tmp_path):
     write_version(spark.range(2), str(tmp_path))
     max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert_rows(read_current(spark, str(tmp_path), "id long"), [])
+
+
+def test_a_plain_partitioned_table_counts_as_current(spark, tmp_path):
+    spark.range(2).selectExpr("id", "7 AS part").write.partitionBy("part").parquet(f"{tmp_path}/t")
+    assert_rows(read_current(spark, f"{tmp_path}/t", "id long"), [(0, 7), (1, 7)])
