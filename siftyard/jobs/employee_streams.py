@@ -247,7 +247,9 @@ def start_microbatch_reports(
 def start_running_analysis(
     spark: SparkSession, source: Topic, analysis: str, output_dir: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep one of the ``ANALYSES`` over the whole stream and publish it after each micro-batch."""
+    """Keep one named analysis over the whole stream and publish it after each micro-batch."""
+    if analysis not in ANALYSES:
+        raise ValueError(f"there is no analysis {analysis!r}, only {', '.join(ANALYSES)}")
     totals = ANALYSES[analysis].of_envelopes(source.subscribe(spark, settings))
     return publish_totals(totals, output_dir, settings)
 

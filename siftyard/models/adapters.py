@@ -53,7 +53,7 @@ class FineTuning:
 def fine_tune(
     rows: DataFrame, text: str, base: BaseModel, settings: AdapterSettings = AdapterSettings()
 ) -> FineTuning:
-    """Train an adapter on the rows whose ``split`` is "train" and judge it on the "test" rows.
+    """Train an adapter on the rows whose ``split`` is "train" and evaluate it on the "test" rows.
 
     The loss is the mean cross-entropy per token.
     """

@@ -4,7 +4,9 @@ import json
 from datetime import datetime
 
 from siftyard.jobs import feedback, messaging
+from siftyard.sources.versions import read_current
 from siftyard.streaming.relay import read_failures
+from siftyard.streaming.runner import StreamSettings
 from siftyard.streaming.topics import FolderTopic
 from tests.brute_force import json_object
 from tests.support import (
@@ -103,6 +105,19 @@ def test_an_archive_reads_only_what_it_has_not_stored(spark, settings, tmp_path)
     assert_rows(contents, [("news", 0, 3, 0, 4, 1, 3)])
 
 
+def test_the_feed_and_the_monitor_follow_a_topic(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", "results")
+    jobs = {"feed": messaging.start_results_feed, "figures": messaging.start_throughput_monitor}
+    for key, time in enumerate(["2024-05-06T07:08:09", "soon", None], 1):
+        deliver(spark, topic, {key: {"time": time, "query": "q", "response": "r"}})
+        for name, start in jobs.items():
+            settings = StreamSettings(f"{tmp_path}/{name}-checkpoint")
+            start(spark, topic, f"{tmp_path}/{name}", settings).awaitTermination()
+        assert read_current(spark, f"{tmp_path}/figures").first().total_messages == key
+    shown = spark.read.parquet(f"{tmp_path}/feed").select("message_id", "minute_second")
+    assert_rows(shown, [(1, "08:09"), (2, messaging.BAD_TIME_NOTICE)])
+
+
 def test_feedback_is_appended_once_to_a_log_that_may_be_missing(spark, tmp_path):
     entry = {"query": " Crème?\n", "response": "", "feedback": "Good"}
     sent = [entry | {"extra": 1}, entry | {"feedback": None}, entry]

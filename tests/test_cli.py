@@ -1,6 +1,7 @@
 import pytest
 
 from siftyard import cli
+from siftyard.sources.versions import read_current
 from siftyard.streaming.topics import FolderTopic
 from tests.support import assert_rows, deliver, table_of
 
@@ -26,6 +27,24 @@ def test_from_invented_employees_to_reports(spark, tmp_path):
     assert_rows(headcounts.groupBy("report").sum("headcount").drop("report"), [(400,)] * 4)
 
 
+def test_from_invented_envelopes_to_running_totals(spark, tmp_path):
+    run(f"trial-envelopes --sink {tmp_path}/topic --count 1500 --as-of 2025-01-01")
+    run(
+        f"running-analysis --source {tmp_path}/topic --analysis status_distribution"
+        f" --output-dir {tmp_path}/totals --checkpoint-dir {tmp_path}/checkpoint"
+    )
+    assert_rows(read_current(spark, f"{tmp_path}/totals").groupBy().sum(), [(1_500,)])
+
+
+def test_a_search_can_forgive_typos(spark, tmp_path):
+    products = (
+        {"product_id": key, "name": name} for key, name in enumerate(["Mint", "Tint", "Tea"])
+    )
+    table_of(spark, "products", *products).write.parquet(f"{tmp_path}/products")
+    run(f"fuzzy-search --products {tmp_path}/products --text mint --result-dir {tmp_path}/hits")
+    assert_rows(spark.read.parquet(f"{tmp_path}/hits").drop("score"), [(1, 0, 0), (2, 1, 1)])
+
+
 def test_an_index_answers_like_its_table(spark, tmp_path):
     names = ["Green tea", "Tea, green", "green mint tea", "coffee"]
     products = ({"product_id": key, "name": name} for key, name in enumerate(names))
