@@ -117,6 +117,18 @@ class Analyzer:
             return F.flatten(F.transform(tokens, lambda token, pos: self._placed(token, pos)))
         return F.filter(F.transform(self._filtered(tokens), _occurrence), _has_term)
 
+    def placed_terms(self, tokens: Column) -> Column:
+        """The ``occurrences`` as two arrays, ``term`` and ``pos``, which are cheaper to build.
+
+        They may also list positions without a term.
+        """
+        if self._expands:
+            return let(self.occurrences(tokens), lambda found: _occurrence(found.term, found.pos))
+        return let(
+            self._filtered(tokens),
+            lambda terms: _occurrence(terms, F.sequence(F.lit(0), F.array_size(terms))),
+        )
+
     def occurrences_of(self, tokens: Column, sought: Collection[str]) -> Column:
         """The ``occurrences`` of a few terms, found much faster than all of them."""
         early, is_candidate, late = self._split(sought)
@@ -137,11 +149,10 @@ class Analyzer:
             steps.pop()
         if not steps:
             return F.array_size(tokens)
-        return self.positions_held(Analyzer(steps).occurrences(tokens))
-
-    def positions_held(self, occurrences: Column) -> Column:
-        """The ``length`` of a text whose ``occurrences`` are already known."""
-        return F.array_size(F.array_distinct(occurrences.pos) if self._expands else occurrences)
+        held = Analyzer(steps)
+        if held._expands:
+            return F.array_size(F.array_distinct(held.occurrences(tokens).pos))
+        return F.array_size(held.terms(tokens))
 
     @property
     def _expands(self) -> bool:

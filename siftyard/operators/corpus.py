@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import let, named
+from siftyard.functions.columns import let
 from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.analysis import STANDARD, Analyzer, TermTest
 from siftyard.plans.evaluation import evaluate_once, union_all
@@ -97,48 +97,50 @@ class Corpus:
 
     def postings(self, name: str) -> DataFrame:
         """``(key, term, tf, positions, length)`` for each distinct term of each document."""
-        return self.entries(name).where(F.col("term").isNotNull()).drop("opens")
+        return self.entries(name).drop("opens")
 
     def lengths(self, name: str) -> DataFrame:
         """``(key, length)`` for each row that has a term in the field."""
         analysed = evaluate_once(self.rows, _field=self.fields[name].analysed())
-        return analysed.select(self.key, "_field.length").where(F.col("length") > 0)
+        return analysed.select(self.key, "_field.length").dropna()
 
-    def entries(self, name: str, wanted: TermTest | None = None) -> DataFrame:
-        """The ``postings``, or those of the ``wanted`` terms, and the lengths, from one scan.
+    def entries(self, name: str) -> DataFrame:
+        """The ``postings`` and a column ``opens`` that is true in one posting of each document.
 
-        Each document with a length has exactly one row in which ``opens`` is true. If it has no
-        wanted term, the term of that row is null.
+        A document's terms are sorted inside its row, and each run of equal ones is a posting.
         """
         field = self.fields[name]
-
-        def describe(found: Column) -> Column:
-            kept = F.filter(found, lambda occurrence: wanted(occurrence.term)) if wanted else found
-            length, runs = field.analyzer.positions_held(found), let(F.sort_array(kept), _runs)
-            return F.struct(length.alias("length"), runs.alias("runs"))
-
-        described = let(field.analyzer.occurrences(field.tokens()), describe)
+        placed = evaluate_once(self.rows, _placed=field.analyzer.placed_terms(field.tokens()))
+        pairs = F.arrays_zip("_placed.term", "_placed.pos")
+        by_term = evaluate_once(placed, _sorted=F.sort_array(pairs))
+        arrays = evaluate_once(by_term, terms=F.col("_sorted.term"), places=F.col("_sorted.pos"))
+        # The indexes at which the term changes. Nulls sort first, and lie before the first of them.
+        cuts = F.filter(
+            F.sequence(F.lit(0), F.array_size("terms")),
+            lambda index: ~F.get("terms", index).eqNullSafe(F.get("terms", index - 1)),
+        )
+        runs = evaluate_once(arrays.select(self.key, "terms", "places"), cuts=cuts)
+        held = F.array_distinct(F.slice("places", F.get("cuts", 0) + 1, F.array_size("places")))
         return (
-            evaluate_once(self.rows, _field=described)
-            .select(self.key, "_field.length", "_field.runs.*")
-            .where(F.col("length") > 0)
-            .select("*", F.posexplode_outer("ends").alias("run", "end"))
-            .withColumn("tf", F.expr("end - coalesce(get(ends, run - 1), 0)"))
+            evaluate_once(runs, length=F.array_size(held))
+            .select("*", F.posexplode(F.slice("cuts", 2, F.array_size("cuts"))).alias("run", "end"))
             .select(
                 self.key,
-                F.expr("terms[end - 1] AS term"),
-                "tf",
-                F.expr("slice(places, end - tf + 1, tf) AS positions"),
+                F.expr("terms[cuts[run]] AS term"),
+                F.expr("end - cuts[run] AS tf"),
+                F.expr("slice(places, cuts[run] + 1, end - cuts[run]) AS positions"),
                 "length",
-                F.expr("coalesce(run, 0) = 0 AS opens"),
+                F.expr("run = 0 AS opens"),
             )
         )
 
     def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
-        """A stored table of ``(key, term, tf, length)``, and the size of the whole field."""
-        entries = materialize(self.entries(name, wanted).drop("positions"))
-        size = FieldSize(*entries.where("opens").agg(F.count("*"), F.avg("length")).first())
-        return entries.where(F.col("term").isNotNull()).drop("opens"), size
+        """Stored ``(key, term, tf, length)`` rows of the ``wanted`` terms, and the field's size."""
+        is_wanted = wanted(F.col("term")) if wanted else F.lit(True)
+        entries = self.entries(name).drop("positions").withColumn("wanted", is_wanted)
+        stored = materialize(entries.where("wanted OR opens"))
+        size = FieldSize(*stored.where("opens").agg(F.count("*"), F.avg("length")).first())
+        return stored.where("wanted").drop("opens", "wanted"), size
 
     def term_statistics(self) -> DataFrame:
         """``(field, term, doc_freq, total_freq, field_docs, avg_length, idf)`` for all fields."""
@@ -167,12 +169,3 @@ class Corpus:
             F.sum(F.when(is_first, F.col("length"))).alias("lengths"),
         )
         return counts.select(F.lit(name).alias("field"), "*")
-
-
-def _runs(occurrences: Column) -> Column:
-    """Sorted occurrences as ``terms`` and ``places``, and the index at which each term ``ends``."""
-    ends = F.filter(
-        F.sequence(F.lit(1), F.size(occurrences)),
-        lambda i: ~F.get(occurrences, i).term.eqNullSafe(F.get(occurrences, i - 1).term),
-    )
-    return F.struct(*named({"terms": occurrences.term, "places": occurrences.pos, "ends": ends}))
