@@ -23,7 +23,7 @@ def vector_defect(vector: ColumnOrName, dims: int) -> Column:
     """Why no cosine exists: missing, wrong_length, bad_value or zero. Null for a good vector."""
     vector = as_column(vector)
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    # Whether an array holds a value that is not among its elements is unknown only if one is null.
+    # ``array_contains`` gives null instead of false if the array holds a null.
     has_null = F.array_contains(vector, F.lit(math.nan).cast("float")).isNull()
     return (
         F.when(vector.isNull(), "missing")

@@ -177,15 +177,19 @@ def _keep_best(found: DataFrame, count: int, size: int) -> DataFrame:
     """Merge each vector's lists, of which it has one per ordering, into one without repeats."""
 
     def merge(lists: pa.Table) -> pa.Table:
-        hits = lists["hits"].combine_chunks()
-        ids, owner = np.unique(lists["id"], return_inverse=True)
-        columns = [owner[hits.value_parent_indices()], *map(np.array, hits.flatten().flatten())]
-        pairs = np.lexsort(columns[:2])
-        is_new = np.diff(np.stack(columns[:2])[:, pairs], prepend=-1).any(axis=0)
-        owner, neighbor, score = (column[pairs[is_new]] for column in columns)
-        ranked, lengths = np.lexsort([neighbor, -score, owner]), np.bincount(owner, None, len(ids))
-        kept = ranked[np.arange(len(ranked)) - (lengths.cumsum() - lengths)[owner[ranked]] < size]
-        return pa.table(_hit_lists(ids, lengths.clip(max=size), neighbor[kept], score[kept]))
+        hits, owners = lists["hits"].combine_chunks(), lists["id"].to_numpy()
+        best = (
+            pa.Table.from_struct_array(hits.flatten())
+            .to_pandas()
+            .assign(id=owners[hits.value_parent_indices()])
+            .drop_duplicates(["id", "neighbor_id"])
+            .sort_values(["id", "score", "neighbor_id"], ascending=[True, False, True])
+            .groupby("id")
+            .head(size)
+        )
+        ids = np.unique(owners)
+        lengths = best["id"].value_counts().reindex(ids, fill_value=0)
+        return pa.table(_hit_lists(ids, *map(np.array, (lengths, best.neighbor_id, best.score))))
 
     shares = found.withColumn("share", F.pmod(F.xxhash64("id"), 1 + count // _VECTORS_PER_MERGE))
     spread_out = shares.repartition(_tasks_for(found, count * _FIRST_ORDERINGS), "share")
@@ -193,6 +197,7 @@ def _keep_best(found: DataFrame, count: int, size: int) -> DataFrame:
 
 
 def _tasks_for(rows: DataFrame, count: int) -> int:
+    """Enough tasks for so many rows, but none so small that its edges cut off many neighbours."""
     wanted = max(shuffle_partitions(rows.sparkSession), count // _ROWS_PER_TASK)
     return min(wanted, 1 + count // (32 * _BLOCK))
 

@@ -80,9 +80,11 @@ class _Histogram:
             self._split(too_wide)
 
     def is_in(self, band: _Band) -> Column:
+        """Whether a row lies in the band."""
         return self.value.between(band.low, band.high)
 
     def rows_below(self, band: _Band) -> int:
+        """The number of rows in all lower bands."""
         return sum(other.rows for other in self._bands if other < band)
 
     def _split(self, bands: set[_Band]) -> None:

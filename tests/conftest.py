@@ -8,6 +8,7 @@ import hypothesis
 import pytest
 
 from siftyard.session import build_session
+from siftyard.sources.tables import SCHEMAS, empty_table, table_path
 from siftyard.streaming.runner import StreamSettings
 from tests.small_tables import write_small_tables
 
@@ -64,6 +65,15 @@ def data_dir(request, spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """All tables, without any rows."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name, schema in SCHEMAS.items():
+        empty_table(spark, schema).write.parquet(table_path(folder, name))
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

@@ -3,7 +3,6 @@
 import pytest
 
 from siftyard.cli import questions
-from siftyard.sources.tables import SCHEMAS, empty_table, table_path
 
 # The answers that list their buckets even when these are empty.
 ROWS_WITHOUT_DATA = {
@@ -17,14 +16,6 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        empty_table(spark, schema).write.parquet(table_path(folder, name))
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", questions())
 def test_empty_tables_give_empty_answers(spark, empty_dir, name):
     assert len(questions()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
