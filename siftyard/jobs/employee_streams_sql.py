@@ -13,12 +13,13 @@ def _flag(path: str) -> str:
 
 STREAM_UNPACK_ENVELOPES = f"""
 WITH envelope AS (
-    SELECT *, {json_object("payload")} AS body, json_extract(body, '$.records[*]') AS records
+    SELECT *, {json_object("payload")} AS body, json_extract(body, '$.records[*]') AS records,
+           body ->> '$.batch_id' AS batch_id,
+           {json_whole("body", "batch_timestamp")} AS batch_timestamp
     FROM employee_envelopes
 ), record AS (
-    SELECT message_id, generate_subscripts(records, 1)::INT - 1 AS record_no, sent_at,
-           body ->> '$.batch_id' AS batch_id,
-           {json_whole("body", "batch_timestamp")} AS batch_timestamp, unnest(records) AS r
+    SELECT message_id, generate_subscripts(records, 1)::INT - 1 AS record_no, sent_at, batch_id,
+           batch_timestamp, unnest(records) AS r
     FROM envelope
 )
 SELECT * EXCLUDE (r), {_texts("metadata", "record_id")},
