@@ -13,6 +13,8 @@ from siftyard.session import shuffle_partitions
 
 # No more keys than this are ever collected and salted, whatever the table's size.
 _MOST_HOT_KEYS = 1_000
+# Salts are hashed to tasks, so it takes several per task to even out.
+_SALTS_PER_TASK, _MOST_SALTS = 8, 4_096
 # A word is common if it is at least one in this many, so there cannot be more common words.
 MOST_COMMON_WORDS = 500_000
 
@@ -53,10 +55,10 @@ def lookup(
         raise ValueError(f"a {how} join would return the table's copied rows")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    key, tasks = F.col(on), shuffle_partitions(rows.sparkSession)
+    key, ways = F.col(on), min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     hot = find_hot() if find_hot else hot_keys(rows, on)
-    salts = F.when(key.isin(list(hot)), tasks).otherwise(1)
-    salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), tasks).otherwise(salts)).cast("int")
+    salts = F.when(key.isin(list(hot)), ways).otherwise(1)
+    salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), ways).otherwise(salts)).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")
 
