@@ -31,6 +31,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return store.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path."""
     store, location = _locate(spark, path)
