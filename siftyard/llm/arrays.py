@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A task's working memory is a small multiple of this, or of its longest text if that is larger.
 BLOCK_BYTES = 1 << 20
@@ -94,3 +95,10 @@ class Characters:
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each position lies."""
         return np.searchsorted(self.bounds, positions, "right") - 1
+
+
+def among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:
+    """Which hashes of spans of lowered characters are those of the listed words."""
+    listed = Characters(words)
+    known = SpanHasher(listed.lowered())(listed.bounds[:-1], listed.bounds[1:] - 1)
+    return pc.is_in(pa.array(hashes), pa.array(known)).to_numpy(zero_copy_only=False)

@@ -1,20 +1,30 @@
 """Ready-made reports: each applies one operator to all ``documents`` of a data folder."""
 
+import os
+from collections.abc import Sequence
 from itertools import cycle
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftyard.llm import pii, secret_scan
+from siftyard.llm.decontamination import find_contamination
 from siftyard.llm.exact_dedup import find_exact_duplicates
 from siftyard.llm.flow import Source
 from siftyard.llm.frames import bytes_of, text_of
+from siftyard.llm.language_id import identify_languages, train_languages
 from siftyard.llm.mixing import Weights, mix_sources
 from siftyard.llm.simhash import find_near_duplicates
 from siftyard.llm.suffix_dedup import remove_repeated_passages
+from siftyard.llm.token_files import read_token_files, write_token_files
+from siftyard.llm.toxicity import score_toxicity, train_toxicity
+from siftyard.plans.scratch import scratch_folder
 from siftyard.plans.sizes import spread
 from siftyard.sources.tables import table_path
 
+TOKENIZER_NAME, END_ID = "byte_bpe_50k.json", 2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, shared among the cores even if it is small."""
@@ -67,3 +77,87 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds items of ``benchmark``, and how much of one."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return find_contamination(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("items").cast("long").alias("n_items"),
+        "matched_tokens",
+        "reparameterized",
+        F.concat_ws(",", F.col("items").cast("array<string>")).alias("items"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a fifth of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, folds=5)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the corpus's token files."""
+    return tokenize_and_verify(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def tokenize_and_verify(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, read them back, and give each document's place, length and CRC-32.
+
+    By default the files go to a scratch folder, and ``TOKENIZER_DIR`` names the tokenizer's folder.
+    """
+    folder = folder or scratch_folder(docs.sparkSession)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    write_token_files(docs, folder, tokenizer_file, end_id=END_ID)
+    stored = read_token_files(docs.sparkSession, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the patterns' finds."""
+    docs = read_documents(spark, data_dir)
+    found = pii.find_pii(docs, pii.train_pii(docs))
+    return _span_report(found, pii.PATTERN_KINDS, F.filter("spans", lambda span: span.by_pattern))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of secrets, with counts and a digest of the patterns' finds."""
+    found = secret_scan.find_secrets(read_documents(spark, data_dir))
+    by_pattern = F.filter("spans", lambda span: span.kind.isin(*secret_scan.PATTERN_KINDS))
+    return _span_report(found, secret_scan.PATTERN_KINDS, by_pattern)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw a quarter of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, folds=4)
+    labelled = identify_languages(docs, train_languages(docs.where(~held_out)))
+    spans = _listed(F.col("spans"), "lang").alias("spans")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", spans)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str], by_pattern: Column) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(by_pattern, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s[label], s.start, s.end)))
