@@ -58,10 +58,5 @@ def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: F.pow(x.cast("double") - y, 2)))
 
 
-def top_index(scores: ColumnOrName) -> Column:
-    """The index, from 0, of the first highest score; a model's predicted class."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-
-
 def _written_sum(terms: Iterable[str]) -> Column:
     return F.expr(" + ".join(terms))

@@ -40,17 +40,12 @@ def stats(value: ColumnOrName, name: str) -> dict[str, Column]:
     }
 
 
-def distinct_count(value: ColumnOrName, *, exact: bool = False) -> Column:
-    """Metric: the number of distinct non-null values.
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """Metric: a sketch of the distinct non-null values, for ``hll_sketch_estimate`` to count.
 
-    The estimate uses a sketch of fixed size with a standard error of about 0.6%, and is all but
-    exact for a few hundred values.
+    It has a fixed size and a standard error of about 0.6%, and is all but exact for a few hundred
+    values. ``hll_union_agg`` merges the sketches of several buckets.
     """
-    return F.count_distinct(value) if exact else F.hll_sketch_estimate(distinct_sketch(value))
-
-
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Metric: the sketch behind ``distinct_count``, which ``hll_union_agg`` can merge further."""
     return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
 
 

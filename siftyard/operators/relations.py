@@ -53,11 +53,6 @@ def check_links(nodes: DataFrame, key: str, belongs_under: Mapping[str, str | No
     return joined.select(*nodes.columns, link.alias("link"))
 
 
-def children_of(children: DataFrame, parent_id: object) -> DataFrame:
-    """The children that name one parent; a plain filter that reaches the scan."""
-    return children.where(F.col("parent_id") == parent_id)
-
-
 def has_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children of the given parents, each with the whole ``parent`` row, score and all."""
     attached = parents.select(F.col(key).alias("parent_id"), F.struct("*").alias("parent"))

@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 
 
 def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.is_dir():
         pytest.skip("there is no copy of the tables with odd rows")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from siftyard.functions.numbers import array_mean
-from siftyard.functions.vectors import cosine_score, squared_distance, top_index, vector_defect
+from siftyard.functions.vectors import cosine_score, squared_distance, vector_defect
 from tests.support import evaluate
 
 DEFECTIVE = [None, [1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, nan], [-inf, 1.0], [0.0, -0.0]]
@@ -35,10 +35,6 @@ def test_a_query_without_direction_is_refused(spark):
         cosine_score("vector", [0, 0])
 
 
-def test_top_index_takes_the_first_maximum(spark):
-    assert evaluate(spark, top_index, [[0.1, 0.7, 0.7], []], "array<double>") == [1, None]
-
-
 def test_array_mean_skips_unusable_elements(spark):
     arrays = [[1.0, None, nan, inf, 2.0], [nan], [], None]
     assert evaluate(spark, array_mean, arrays, "array<float>") == [1.5, None, None, None]

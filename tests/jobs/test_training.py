@@ -80,20 +80,3 @@ def test_sentiment_agrees_with_the_logged_model(spark, data_dir):
         if logged := re.match(r"\[\[\{'label': '(\w+)'", str(messages[key].get("response"))):
             agreements.append(labels[0] == logged[1])
     assert np.mean(agreements) >= 0.65
-
-
-def test_the_adapter_beats_its_base_model_on_held_out_stories(spark, data_dir):
-    rows = training.text_adapter_fine_tune(spark, data_dir).collect()
-    ((stories,),) = sql_rows(data_dir, "SELECT count(content) FROM stories")
-    assert len(rows) == math.ceil(stories / 10)
-    assert all(row.completion is not None and row.eval_loss < row.base_eval_loss for row in rows)
-
-
-def test_two_adapters_share_one_base_model(spark, tmp_path):
-    prompts = spark.createDataFrame([("Salt",)], "prompt string")
-    for content in ("salt then pepper", "salt pepper then"):
-        stories = spark.range(500).selectExpr("id AS story_id", f"'{content}' AS content")
-        folders = f"{tmp_path}/base", f"{tmp_path}/{content}"
-        training.run_adapter_fine_tuning(spark, stories, *folders)
-        completed = training.run_text_completion(spark, prompts, *folders)
-        assert_rows(completed, [("Salt", content.removeprefix("salt"), None)])

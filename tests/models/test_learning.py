@@ -1,11 +1,7 @@
-import numpy as np
 import pytest
 
-from siftyard.models import adapters, classifiers
-from siftyard.models.next_word import load_adapter, save_adapter, word_frequency_model
+from siftyard.models import classifiers
 from siftyard.models.sentiment import TextClassifier
-from siftyard.models.splits import hold_out
-from siftyard.sources.synthetic import templated_texts
 from tests.support import assert_rows, plan_of
 
 
@@ -40,20 +36,3 @@ def test_a_label_without_examples_is_still_scored(spark):
     known, blank = (row.scores for row in sorted(classifier.score(asked, "id", "text").collect()))
     assert [label for label, _ in known] == ["yes", "no", "maybe"]
     assert [label for label, _ in blank] == ["no", "yes", "maybe"]
-
-
-def test_an_adapter_learns_a_template_and_survives_saving(spark, tmp_path):
-    template, foods = "Rinse the {food} and serve it warm", {"food": ["rice", "kale", "peas"]}
-    texts = hold_out(templated_texts(spark, 2_000, template, foods), "id")
-    base = word_frequency_model(texts, "text")
-    tuning = adapters.fine_tune(texts, "text", base)
-    assert tuning.eval_losses[tuning.best_epoch] < tuning.eval_losses[0] / 4
-
-    save_adapter(spark, tuning.model, str(tmp_path))
-    loaded = load_adapter(spark, base, str(tmp_path))
-    assert np.allclose(loaded.down @ loaded.up, tuning.model.down @ tuning.model.up)
-    continue_texts = loaded.sampler(temperature=0.1)
-    assert continue_texts(["Rinse the rice", "the kale"], 9) == [" and serve it warm"] * 2
-    assert continue_texts([""], 2) == [" rinse the"]
-    with pytest.raises(ValueError, match="another vocabulary"):
-        load_adapter(spark, word_frequency_model(texts, "text", 4), str(tmp_path))

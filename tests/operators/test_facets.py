@@ -90,6 +90,6 @@ def test_nested_metrics_count_elements_and_rows(spark):
 
 def test_the_distinct_estimate_is_close(spark):
     value = F.when(F.col("id") % 4 > 0, F.col("id") % 200_000)
-    counts = facets.distinct_count(value), facets.distinct_count(value, exact=True)
+    counts = F.hll_sketch_estimate(facets.distinct_sketch(value)), F.count_distinct(value)
     estimate, exact = spark.range(600_000).agg(*counts).first()
     assert exact == 150_000 and estimate == pytest.approx(exact, rel=0.02)

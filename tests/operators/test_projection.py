@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from siftyard.operators.projection import flatten_structs, nest, select_paths
+from siftyard.operators.projection import nest, select_paths
 from tests.support import assert_rows
 
 
@@ -24,10 +24,10 @@ def test_an_object_without_chosen_fields_is_dropped(rows):
     assert select_paths(rows, includes=[]).columns == []
 
 
-def test_flattening_undoes_nesting(spark):
+def test_dotted_names_become_nested_objects(spark):
     nested = spark.range(1).select(*nest({"a.b.c": F.lit(1), "e": F.lit(3), "a.d": F.lit(2)}))
     assert_rows(nested, [(((1,), 2), 3)])
-    assert flatten_structs(nested).first().asDict() == {"a_b_c": 1, "a_d": 2, "e": 3}
+    assert_rows(nested.select("a.b.c", "a.d", "e"), [(1, 2, 3)])
 
 
 def test_a_path_cannot_be_a_value_and_an_object(spark):

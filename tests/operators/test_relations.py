@@ -21,7 +21,6 @@ def children(spark):
 def test_orphans_have_no_parent(parents, children):
     found = relations.has_parent(children, parents, "id")
     assert_rows(found.select("id", "parent.weight"), [("a", 2.0), ("b", 2.0), ("c", 3.0)])
-    assert_rows(relations.children_of(children, "p").select("id"), [("a",), ("b",)])
 
 
 @pytest.mark.parametrize("mode, score", [("sum", 6.0), ("avg", 3.0), ("min", 1.0), ("max", 5.0)])

@@ -1,11 +1,10 @@
 import json
 import math
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from siftyard.sources.synthetic import synthetic_employees
+from siftyard.sources.tables import read_table
 from siftyard.streaming.envelopes import RECORD_COLUMNS, pack_envelopes, unpack_envelopes
 from tests.support import assert_rows, assert_same_rows, table_of
 
@@ -17,9 +16,10 @@ def unpacked(spark, payloads, *columns):
 
 
 @pytest.mark.parametrize("count", [0, 7, 95])
-def test_unpacking_undoes_packing(spark, count):
+def test_unpacking_undoes_packing(spark, tiny_sample_dir, count):
     odd = table_of(spark, "employee_records", *[{"record_id": "r", "name": '"é",\n%s\\'}] * 3)
-    employees = synthetic_employees(spark, count, date(2025, 1, 1)).union(odd)
+    records = read_table(spark, tiny_sample_dir, "employee_records").take(count)
+    employees = table_of(spark, "employee_records", *records).union(odd)
     messages = pack_envelopes(employees, size=10).withColumn("sent_at", F.current_timestamp())
     envelopes = [json.loads(row.payload) for row in messages.collect()]
     assert len({envelope["batch_id"] for envelope in envelopes}) == len(envelopes)

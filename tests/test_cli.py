@@ -1,6 +1,8 @@
 import pytest
 
 from siftyard import cli
+from siftyard.sources.csv_files import write_csv
+from siftyard.sources.tables import read_table
 from siftyard.sources.versions import read_current
 from siftyard.streaming.topics import FolderTopic
 from tests.support import assert_rows, deliver, table_of
@@ -17,18 +19,20 @@ def test_every_command_explains_itself(capsys, command):
     assert f"usage: siftyard {command}" in capsys.readouterr().out
 
 
-def test_from_invented_employees_to_reports(spark, tmp_path):
-    run(f"trial-export --output-dir {tmp_path}/csv --count 400 --as-of 2025-01-01")
+def test_from_csv_files_to_reports(spark, tiny_sample_dir, tmp_path):
+    write_csv(read_table(spark, tiny_sample_dir, "employee_records").limit(300), f"{tmp_path}/csv")
     run(
         f"report-suite --input-dir {tmp_path}/csv --output-dir {tmp_path}/reports"
         f" --as-of 2025-01-01 --no-multiline --result-dir {tmp_path}/result"
     )
     headcounts = spark.read.parquet(f"{tmp_path}/result").where("report != 'top_performers'")
-    assert_rows(headcounts.groupBy("report").sum("headcount").drop("report"), [(400,)] * 4)
+    assert_rows(headcounts.groupBy("report").sum("headcount").drop("report"), [(300,)] * 4)
 
 
-def test_from_invented_envelopes_to_running_totals(spark, tmp_path):
-    run(f"trial-envelopes --sink {tmp_path}/topic --count 1500 --as-of 2025-01-01")
+def test_from_envelopes_to_running_totals(spark, tmp_path):
+    employees = table_of(spark, "employee_records", *[{"record_id": "r"}] * 1_500)
+    employees.write.parquet(f"{tmp_path}/employees")
+    run(f"envelope-publish --employees {tmp_path}/employees --sink {tmp_path}/topic")
     run(
         f"running-analysis --source {tmp_path}/topic --analysis status_distribution"
         f" --output-dir {tmp_path}/totals --checkpoint-dir {tmp_path}/checkpoint"
