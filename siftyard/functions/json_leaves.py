@@ -1,79 +1,81 @@
 """Listing all values of a JSON document whose shape is not known.
 
-Spark's expressions cannot recurse, so this one step runs in Python, on Arrow batches.
+Expressions cannot recurse, so a fold opens one level of objects and arrays per step. A first mark
+on every string tells it from the JSON text of other values, which the parser returns alike.
 """
 
-import json
-from typing import Any, NoReturn
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftyard.functions.columns import ColumnOrName
+from siftyard.functions.columns import ColumnOrName, let
+from siftyard.functions.json_values import is_object
 
-_LEAVES = pa.list_(
-    pa.struct({"path": pa.string(), "kind": pa.string(), "value": pa.string(), "again": pa.bool_()})
-)
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# As the start of a key, this mark is also what joins it to the path.
+_MARK = "."
 
 
 def leaves(text: ColumnOrName) -> Column:
-    """Every leaf of a JSON object as ``(path, kind, value, again)``; null for any other text.
+    """Every leaf of a JSON object as ``(path, kind, value)``, in order; null for any other text.
 
-    Paths join the keys with dots, and arrays add nothing to them. ``kind`` is string, boolean,
-    long (a number without fraction or exponent), float or null, which also covers an empty object
-    or array. ``value`` is text, and ``again`` says that the path has had a value before.
+    Paths join the keys with dots, and arrays add nothing to them. Of equal keys in one object the
+    last counts. ``kind`` is string, boolean, long (a number without fraction or exponent), float or
+    null, which also covers an empty object or array. ``value`` is text.
     """
-    returned = "array<struct<path:string, kind:string, value:string, again:boolean>>"
-    return F.arrow_udf(_leaves_of_batch, returned)(text)
+    top = _members(_node(F.lit(""), F.regexp_replace(text, _STRING, f'"{_MARK}$1"')))
+    most_levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[{\[]")) - 1)
+
+    def open_level(nodes: Column, _: Column) -> Column:
+        opened = F.flatten(F.transform(nodes, _contents))
+        return F.when(F.exists(nodes, _is_container), opened).otherwise(nodes)
+
+    return F.when(is_object(text), F.transform(F.aggregate(most_levels, top, open_level), _leaf))
+
+
+def _node(path: Column, json: Column) -> Column:
+    return F.struct(path.alias("path"), json.alias("json"))
+
+
+def _lead(node: Column) -> Column:
+    return F.substring(node.json, 1, 1)
+
 
+def _is_container(node: Column) -> Column:
+    return _lead(node).isin("{", "[")
 
-def _leaves_of_batch(texts: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(
-        parse_int=lambda written: ("long", written),
-        parse_float=lambda written: ("float", written),
-        parse_constant=_refuse,
+
+def _contents(node: Column) -> Column:
+    """What a container holds, one null if that is nothing, and any other node itself."""
+    elements = F.transform(F.from_json(node.json, "array<string>"), lambda e: _node(node.path, e))
+    inside = F.when(_lead(node) == "{", _members(node)).otherwise(elements)
+    nothing = F.array(_node(node.path, F.lit(None).cast("string")))
+    opened = let(inside, lambda found: F.when(F.size(found) > 0, found).otherwise(nothing))
+    return F.when(_is_container(node), opened).otherwise(F.array(node))
+
+
+def _members(node: Column) -> Column:
+    def last_of_each_key(entries: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(entries.key, place + 2, F.size(entries)), entry.key)
+
+        repeats = F.size(F.array_distinct(entries.key)) < F.size(entries)
+        return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+
+    entries = let(F.map_entries(F.from_json(node.json, "map<string, string>")), last_of_each_key)
+    return F.transform(entries, lambda entry: _node(F.concat(node.path, entry.key), entry.value))
+
+
+def _leaf(node: Column) -> Column:
+    is_string = _lead(node) == _MARK
+    kind = (
+        F.when(node.json.isNull(), "null")
+        .when(is_string, "string")
+        .when(node.json.isin("true", "false"), "boolean")
+        .when(node.json.rlike(r"\A-?[0-9]+\z"), "long")
+        .otherwise("float")
+    )
+    return F.struct(
+        F.substr(node.path, F.lit(2)).alias("path"),
+        kind.alias("kind"),
+        F.when(is_string, F.substr(node.json, F.lit(2))).otherwise(node.json).alias("value"),
     )
-    return pa.array([_leaves_of(text or "", decoder) for text in texts.to_pylist()], _LEAVES)
-
-
-def _leaves_of(text: str, decoder: json.JSONDecoder) -> list[tuple] | None:
-    found, filled = [], set()
-
-    def visit(path: str, value: Any) -> None:
-        if isinstance(value, str):
-            value = ("string", value)
-        elif isinstance(value, bool):
-            value = ("boolean", json.dumps(value))
-        if isinstance(value, tuple):
-            found.append((path, *value, path in filled))
-            filled.add(path)
-        elif not value:
-            found.append((path, "null", None, path in filled))
-        elif isinstance(value, dict):
-            for key, item in value.items():
-                visit(f"{path}.{key}", item)
-        else:
-            for item in value:
-                visit(path, item)
-
-    try:
-        document = decoder.decode(text)
-        if not isinstance(document, dict):
-            return None
-        for key, item in document.items():
-            visit(key, item)
-    except (ValueError, RecursionError):
-        return None
-    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-    if "\\ud" in text or "\\uD" in text:
-        return [(_encodable(path), kind, _encodable(v), again) for path, kind, v, again in found]
-    return found
-
-
-def _encodable(text: str | None) -> str | None:
-    return text and text.encode(errors="replace").decode()
-
-
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")

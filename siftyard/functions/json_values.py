@@ -5,35 +5,40 @@ trailing text. Validation has to tell these apart, so the functions here keep ea
 type.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.columns import ColumnOrName, as_column, let
 from siftyard.functions.dates import from_epoch_millis, parse_day_or_time
+from siftyard.session import accept_repeated_json_keys
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_END_MARK = "siftyard_end_of_text"
+# A key that no text can know, and so cannot forge.
+_MARK = f"mark_{uuid.uuid4().hex}"
 
 
 def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = False) -> Column:
     """A text that is exactly one JSON object, as the DDL type ``shape``; null for anything else.
 
-    A value that does not fit the shape makes the whole null or, if ``lenient``, only itself.
+    A value that does not fit the shape makes the whole null or, if ``lenient``, only itself. Of
+    equal keys the last counts. Spark's parser refuses nesting over a thousand levels deep.
     """
-    # The parser stops after the first value, so it is given a frame around the text. It reaches
-    # the mark with one value in hand only if the text holds nothing else.
-    framed = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_END_MARK}":true}}'))
-    frame = f"found array<{shape}>, {_END_MARK} boolean, broken string"
+    accept_repeated_json_keys(SparkSession.active())
+    # The parser stops after the first value, so the text is set into a map between two marks. That
+    # map has two entries and ends in the mark only if the text is one value and closes nothing.
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    frame = f"{_MARK} map<string, {shape}>, broken string"
 
     def only_value(parsed: Column) -> Column:
         sound = parsed.broken.isNull() | is_object(text) if lenient else parsed.broken.isNull()
-        return F.when(parsed[_END_MARK] & (F.size(parsed.found) == 1) & sound, parsed.found[0])
+        return F.when((F.map_keys(parsed[_MARK]) == F.lit(["", _MARK])) & sound, parsed[_MARK][""])
 
     value = let(F.from_json(framed, frame, _STRICT), only_value)
     # Only an object fits a struct or a map, but anything fits a VARIANT.
@@ -42,7 +47,7 @@ def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = Fal
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object. Builds no values."""
-    return parse_object(text, f"struct<{_END_MARK}: string>").isNotNull()
+    return parse_object(text, f"struct<{_MARK}: string>").isNotNull()
 
 
 def parse_fields(text: ColumnOrName, paths: Iterable[str]) -> Column:

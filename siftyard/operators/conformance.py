@@ -125,9 +125,8 @@ def check_declared(rows: DataFrame, body: str, declared: DeclaredFields) -> Data
     def is_usable(leaf: Column) -> Column:
         return leaf.value.isNotNull() & (leaf.verdict.isNull() | (leaf.verdict.policy == "admit"))
 
-    fields = F.transform(
-        F.filter("_leaves", is_usable), lambda leaf: leaf.dropFields("kind", "again", "verdict")
-    )
+    usable = F.filter("_leaves", is_usable)
+    fields = F.transform(usable, lambda leaf: leaf.dropFields("kind", "verdict"))
     judged = evaluate_once(rows, _leaves=F.transform(leaves(body), judge)).select(
         *rows.columns,
         fields.alias("fields"),

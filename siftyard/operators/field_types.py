@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftyard.functions.columns import let
 from siftyard.functions.dates import parse_day_or_time
 from siftyard.functions.json_leaves import leaves
-from siftyard.functions.predicates import all_of, any_of, fits_regexp, fits_wildcard, holds
+from siftyard.functions.predicates import all_of, any_of, fits_regexp, fits_wildcard, holds, none_of
 from siftyard.plans.evaluation import evaluate_once
 
-# A typed table gets a column for this many of the commonest paths. The rest share one column.
-MOST_TYPED_COLUMNS = 200
 ANY_LENGTH = 2**31 - 1
 
-_COLUMN_TYPES = {"integer": "int", "long": "bigint", "float": "double", "boolean": "boolean"}
+_KINDS = ("string", "long", "float", "boolean")
+_STORED_TYPES = {"integer": "bigint", "long": "bigint", "float": "double", "boolean": "boolean"}
 
 
 def infer_types(
@@ -42,12 +42,18 @@ def infer_types(
         .when(F.lit(detect_dates) & any_of(*(date.isNotNull() for date in dates)), "date")
         .otherwise("text")
     )
+
+    def mark_first(found: Column) -> Column:
+        def marked(leaf: Column, place: Column) -> Column:
+            return leaf.withField("first", ~F.get(found, place - 1).path.eqNullSafe(leaf.path))
+
+        return F.transform(found, marked)
+
     per_type = (
-        rows.select(*group, F.inline(leaves(body)))
-        .where(kind != "null")
+        rows.select(*group, F.inline(let(F.sort_array(_values(body)), mark_first)))
         .withColumn("type", value_type)
         .groupBy(*group, "path", "type")
-        .agg(F.count("*").alias("values"), F.count_if(~F.col("again")).alias("documents"))
+        .agg(F.count("*").alias("values"), F.count_if("first").alias("documents"))
     )
     field_type = (
         F.when(F.count("*") == 1, F.min("type"))
@@ -111,7 +117,7 @@ def apply_rules(rows: DataFrame, body: str, rules: Sequence[TypeRule]) -> DataFr
     def judge(leaf: Column) -> Column:
         return leaf.withField("verdict", F.coalesce(*(rule.verdict(leaf) for rule in rules)))
 
-    judged = F.transform(F.filter(leaves(body), lambda leaf: leaf.kind != "null"), judge)
+    judged = F.transform(_values(body), judge)
     return evaluate_once(rows, leaves=judged).where(F.col("leaves").isNotNull())
 
 
@@ -124,55 +130,47 @@ def rule_usage(judged: DataFrame) -> DataFrame:
 
 
 def typed_table(judged: DataFrame, rules: Sequence[TypeRule]) -> DataFrame:
-    """Turn the leaves of ``apply_rules`` into a struct ``fields`` with one typed field per path.
+    """Turn the leaves of ``apply_rules`` into one map per mapped type, from path to typed values.
 
-    A path takes the type that most of its values were given, and is an array if any document has
-    several values there. Nothing is lost: values that do not fit the type, and the paths beyond
-    the commonest, stay as text in ``other_fields``. Each ``copy_to`` target becomes a column.
+    The columns, such as ``integer_fields``, depend on the rules alone, however many paths the
+    documents have. A leaf that no rule fits, or whose value does not fit its type, stays as text in
+    ``untyped_fields``. Each ``copy_to`` target becomes a column.
     """
-    columns = _commonest_paths(judged)
-    types = {row.path: _COLUMN_TYPES.get(row.mapped_type, "string") for row in columns}
-
-    def values_of(row: Row) -> Column:
-        texts = F.filter("leaves", lambda leaf: leaf.path == row.path).value
-        values = F.array_compact(texts.try_cast(f"array<{types[row.path]}>"))
-        return (values if row.many else F.get(values, 0)).alias(row.path)
-
-    def is_left_over(leaf: Column) -> Column:
-        fitting = (
-            leaf.path.isin([path for path in types if types[path] == column_type])
-            & leaf.value.try_cast(column_type).isNotNull()
-            for column_type in sorted(set(types.values()))
-        )
-        return ~any_of(*fitting)
+    mapped = {t for r in rules for t in ([r.mapped_type] if r.mapped_type else r.kinds or _KINDS)}
+    stored = {name: _STORED_TYPES.get(name, "string") for name in sorted(mapped)}
+
+    def is_typed(name: str, leaf: Column) -> Column:
+        return (leaf.verdict.mapped_type == name) & leaf.value.try_cast(stored[name]).isNotNull()
+
+    def fields_of(name: str) -> Column:
+        own = F.filter("leaves", lambda leaf: is_typed(name, leaf))
+        return _by_path(own, stored[name]).alias(f"{name}_fields")
 
     def copies(target: str) -> Column:
         names = [rule.name for rule in rules if rule.copy_to == target]
         return F.filter("leaves", lambda leaf: leaf.verdict.rule.isin(names)).value.alias(target)
 
-    left_over = F.transform(
-        F.filter("leaves", is_left_over), lambda leaf: leaf.dropFields("again", "verdict")
-    )
+    untyped = F.filter("leaves", lambda leaf: none_of(*(is_typed(name, leaf) for name in stored)))
     return judged.select(
         "*",
-        *([F.struct(*map(values_of, columns)).alias("fields")] if columns else []),
+        *map(fields_of, stored),
+        _by_path(untyped, "string").alias("untyped_fields"),
         *map(copies, sorted({rule.copy_to for rule in rules if rule.copy_to})),
-        left_over.alias("other_fields"),
     ).drop("leaves")
 
 
-def _commonest_paths(judged: DataFrame) -> list[Row]:
-    """``(path, mapped_type, many)``. Names in a schema ignore case, so one spelling is chosen."""
-    paths = (
-        judged.select(F.inline("leaves"))
-        .groupBy("path")
-        .agg(
-            F.mode("verdict.mapped_type", deterministic=True).alias("mapped_type"),
-            F.bool_or("again").alias("many"),
-            F.count("*").alias("values"),
-        )
-    )
-    chosen = {}
-    for row in paths.orderBy(F.desc("values"), "path").take(MOST_TYPED_COLUMNS):
-        chosen.setdefault(row.path.lower(), row)
-    return sorted(row for row in chosen.values() if row.path)
+def _values(body: str) -> Column:
+    return F.filter(leaves(body), lambda leaf: leaf.kind != "null")
+
+
+def _by_path(found: Column, stored_type: str) -> Column:
+    """A map from each path of the leaves to its values, in their order."""
+
+    def gather(own: Column) -> Column:
+        paths = F.array_distinct(own.path)
+        several = F.transform(paths, lambda path: F.filter(own, lambda x: x.path == path).value)
+        single = F.transform(own, lambda leaf: F.array(leaf.value))
+        values = F.when(F.size(paths) < F.size(own), several).otherwise(single)
+        return F.map_from_arrays(paths, values.cast(f"array<array<{stored_type}>>"))
+
+    return let(found, gather)

@@ -1,4 +1,4 @@
-"""Reshaping nested rows: choosing paths by pattern, nesting dotted names and flattening."""
+"""Reshaping nested rows: choosing paths by pattern and nesting dotted names."""
 
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase

@@ -27,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of equal keys count in a VARIANT too, which only a session option can do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 @contextmanager
 def configured(spark: SparkSession, option: str, value: str | int) -> Iterator[None]:
     """Set a session option for the length of a block."""

@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 
 from siftyard.plans.scratch import scratch_scope
 from siftyard.plans.sizes import spread
-from siftyard.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
+from siftyard.session import (
+    SHUFFLE_PARTITIONS,
+    accept_repeated_json_keys,
+    configured,
+    shuffle_partitions,
+)
 from siftyard.sources.files import exists, size_in_bytes, touch
 from siftyard.sources.tables import as_struct, empty_table
 from siftyard.sources.versions import (
@@ -100,6 +105,8 @@ def for_each_batch(
         with scratch_scope():
             handle(batch, batch_no)
 
+    # Batches run in a copy of the session, which options that are set later do not reach.
+    accept_repeated_json_keys(stream.sparkSession)
     return _start(stream.writeStream.foreachBatch(handle_and_tidy), settings)
 
 

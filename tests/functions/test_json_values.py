@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siftyard.functions import json_values
 from siftyard.functions.json_leaves import leaves
 from siftyard.functions.json_values import is_object, member, parse_fields, parse_object
+from tests.brute_force import json_object
 from tests.support import evaluate
 
 
@@ -16,15 +17,30 @@ def read(spark, reader, values):
     return evaluate(spark, lambda text: reader(member(parse_object(text), "v")), texts)
 
 
-@pytest.mark.parametrize(
-    "accepts",
-    [
-        is_object,
-        lambda text: parse_object(text).isNotNull(),
-        lambda text: parse_fields(text, ["a"]).isNotNull(),
-        lambda text: leaves(text).isNotNull(),
-    ],
-)
+ACCEPTORS = [
+    is_object,
+    lambda text: parse_object(text).isNotNull(),
+    lambda text: parse_object(text, "struct<a: int>", lenient=True).isNotNull(),
+    lambda text: parse_fields(text, ["a"]).isNotNull(),
+    lambda text: leaves(text).isNotNull(),
+]
+# Whole documents, from which the tests cut and splice broken ones.
+WHOLE = [
+    '{"found":[{"a":1}],"tags":["a"],"a":{"b":[{},"}"],"b":2}}',
+    '[{"a":{"":{"a":null},"x":null}},{"a":[1.5e3,"\\"",true],"a":{}}]',
+]
+
+
+def test_cut_and_spliced_texts_are_judged_like_a_strict_parser_does(spark):
+    cuts = [(whole, at) for whole in WHOLE for at in range(len(whole) + 1)]
+    texts = {whole[at:][:end] for whole, at in cuts for end in range(len(whole))}
+    texts = sorted(texts | {head[:end] + tail[at:] for head, end in cuts for tail, at in cuts})
+    verdicts = evaluate(spark, lambda text: F.array(*(each(text) for each in ACCEPTORS)), texts)
+    wrong = [t for t, found in zip(texts, verdicts) if set(found) != {json_object(t) is not None}]
+    assert wrong == []
+
+
+@pytest.mark.parametrize("accepts", ACCEPTORS)
 def test_only_one_whole_object_parses(spark, accepts):
     good = ["{}", ' \n{"a": [1]} ']
     # Corrupted on purpose, for this test.
@@ -38,7 +54,13 @@ def test_only_one_whole_object_parses(spark, accepts):
 def test_the_last_of_two_equal_keys_counts(spark):
     text = ['{"a": 1, "A": 3, "a": 2}']
     assert evaluate(spark, lambda t: json_values.as_long(parse_fields(t, ["a"]).a), text) == [2]
-    assert evaluate(spark, lambda t: leaves(t).value, text) == [["2", "3"]]
+    assert evaluate(spark, lambda t: leaves(t).value, text) == [["3", "2"]]
+
+
+def test_the_last_of_two_equal_keys_counts_at_any_depth(spark):
+    text = ['{"a": {"b": {"c": 1, "c": 2}}}']
+    assert evaluate(spark, lambda t: parse_fields(t, ["a.b.c"])["a.b.c"].cast("int"), text) == [2]
+    assert evaluate(spark, leaves, text) == [[("a.b.c", "long", "2")]]
 
 
 def test_half_a_surrogate_pair_stops_nothing(spark):
@@ -109,6 +131,11 @@ def test_leaves_equal_a_recursive_walk(spark, documents):
 
 
 def test_leaves_are_found_at_any_depth(spark):
-    deep = '{"k": [' * 60 + '"bottom"' + "]}" * 60
+    deep = '{"k": [' * 400 + '"bottom"' + "]}" * 400
     found = evaluate(spark, lambda text: F.get(leaves(text), 0), [deep, "[]"])
-    assert found == [(".".join("k" * 60), "string", "bottom", False), None]
+    assert found == [(".".join("k" * 400), "string", "bottom"), None]
+
+
+def test_a_long_string_full_of_escapes_is_one_leaf(spark):
+    value = '{"\\[' * 100_000
+    assert evaluate(spark, leaves, [json.dumps({"a": [value]})]) == [[("a", "string", value)]]

@@ -52,7 +52,8 @@ def test_accepted_documents_keep_their_open_fields(spark, tmp_path, written):
 def test_people_are_written_with_the_types_of_their_rules(spark, tmp_path, written):
     person = {"age": 30, "employer": {"name": {"first_name": "Ona", "last_name": "Vey"}}}
     field_mapping.run_rule_typing(requests(spark, person), f"{tmp_path}/people")
-    assert_rows(written("people").select("fields.age", "full_name"), [(30, ["Ona", "Vey"])])
+    typed = written("people").select("integer_fields.age", "full_name")
+    assert_rows(typed, [([30], ["Ona", "Vey"])])
 
 
 def test_examples_are_written_without_their_text(spark, tmp_path, written):

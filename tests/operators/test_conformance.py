@@ -90,18 +90,29 @@ def test_rules_type_a_table_without_losing_values(spark):
     rows = bodies(
         spark,
         {"age": 7, "owner": {"first": "Ona"}, "tags": ["a", "long"]},
-        {"age": 8, "Age": 1.5},
-        {"age": "old"},
+        {"age": 2**53 + 1, "Age": [1.5, 3]},
+        {"age": "old", "huge": 10**30},
     )
     judged = apply_rules(rows, "body", rules).drop("body")
     assert ("tags", "rest", "string", 2, 1) in rule_usage(judged).collect()
-    table = typed_table(judged, rules)
-    assert dict(table.dtypes)["fields"] == "struct<age:int,owner.first:string,tags:array<string>>"
-    assert_rows(
-        table,
-        [
-            (0, (7, "Ona", ["a", "long"]), ["Ona"], []),
-            (1, (8, None, []), [], [("Age", "float", "1.5")]),
-            (2, (None, None, []), [], [("age", "string", "old")]),
-        ],
-    )
+    typed = [
+        {name: value for name, value in row.asDict().items() if value}
+        for row in typed_table(judged, rules).orderBy("id").drop("id").collect()
+    ]
+    assert typed == [
+        {
+            "integer_fields": {"age": [7]},
+            "string_fields": {"tags": ["a", "long"]},
+            "text_fields": {"owner.first": ["Ona"]},
+            "all_names": ["Ona"],
+        },
+        {"integer_fields": {"age": [2**53 + 1], "Age": [3]}, "float_fields": {"Age": [1.5]}},
+        {"string_fields": {"age": ["old"]}, "untyped_fields": {"huge": [str(10**30)]}},
+    ]
+
+
+def test_every_path_is_typed_however_many_there_are(spark):
+    rules, document = [TypeRule("whole", "integer")], {f"f{n}": n for n in range(1_000)}
+    table = typed_table(apply_rules(bodies(spark, document), "body", rules), rules)
+    assert table.first().integer_fields == {path: [value] for path, value in document.items()}
+    assert "Python" not in plan_of(table)
