@@ -156,7 +156,7 @@ def top_performer_report(employees: DataFrame) -> DataFrame:
 
 
 def run_report_suite(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date, multiline: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date, multiline: bool | None = None
 ) -> DataFrame:
     """Read the employee CSV files and publish the five staff reports, one CSV folder each.
 
@@ -188,7 +188,7 @@ def run_report_suite(
 
 
 def run_adult_count(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool | None = None
 ) -> DataFrame:
     """Count the people over 18 by gender, from CSV with a header to CSV without one.
 

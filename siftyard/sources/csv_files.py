@@ -3,13 +3,22 @@
 The dialect is RFC 4180. An unquoted empty field is null, and ``""`` is the empty text.
 """
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftyard.plans.evaluation import union_all
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads a field as null if it equals this text, which by default is the empty one.
 _NO_SUCH_TEXT = "\x00siftyard:null"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_csv(
@@ -18,17 +27,25 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     header: bool = True,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read CSV files. Without a schema, an extra pass infers the column types.
 
-    Values may hold line breaks only with ``multiline``, which gives each file to one task. Switch
-    it off to split very large files that have no such values.
+    A file with a line break inside a value must be read by one task, while any other is read in
+    splits. A quick scan, itself in splits, tells them apart. Give ``multiline`` to save that scan
+    if it is known whether the files have such values.
     """
-    reader = spark.read.options(
-        **_DIALECT, header=header, multiLine=multiline, nullValue=_NO_SUCH_TEXT
-    )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def read(files: Sequence[str], whole: bool, schema: StructType | str | None) -> DataFrame:
+        options = {"header": header, "multiLine": whole, "nullValue": _NO_SUCH_TEXT}
+        reader = spark.read.options(**_DIALECT, **options, inferSchema=schema is None)
+        return reader.csv(list(files), schema=schema)
+
+    groups = _by_line_breaks(spark, path) if multiline is None else {multiline: [path]}
+    if len(groups) < 2:
+        return read([path], any(groups), schema)
+    schema = schema or read([path], True, None).schema
+    return union_all(read(files, whole, schema) for whole, files in groups.items())
 
 
 def write_csv(
@@ -36,4 +53,14 @@ def write_csv(
 ) -> DataFrame:
     """Write one CSV file per task and return the folder's content."""
     rows.write.mode(mode).options(**_DIALECT, header=header).csv(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, header=header)
+    return read_csv(rows.sparkSession, folder, rows.schema, header=header, multiline=True)
+
+
+def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files by whether a value goes on past a line, which then has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(quotes % 2 == 1))
+    groups = defaultdict(list)
+    for uri, has_breaks in files.collect():
+        groups[has_breaks].append(_GLOB_SIGN.sub(r"\\\g<0>", unquote(uri)))
+    return groups

@@ -26,11 +26,25 @@ def test_a_large_csv_file_without_line_breaks_is_split(spark, configure, tmp_pat
     rows = list(enumerate(AWKWARD_TEXTS * 50))
     write_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), f"{tmp_path}/csv")
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    read = read_csv(spark, f"{tmp_path}/csv", multiline=False)
+    read = read_csv(spark, f"{tmp_path}/csv")
     assert read.select(F.spark_partition_id()).distinct().count() > 3
     assert_rows(read, rows)
 
 
+def test_only_the_files_with_line_breaks_are_read_whole(spark, configure, tmp_path):
+    plain, broken = list(enumerate(AWKWARD_TEXTS * 50)), list(enumerate(LINE_BREAKS * 200, 1_000))
+    for rows in (plain, broken):
+        frame = spark.createDataFrame(rows, "id int, text string").coalesce(1)
+        write_csv(frame, f"{tmp_path}/50% of é", mode="append")
+    for number, path in enumerate(sorted(tmp_path.glob("*/part-*"))):
+        path.rename(path.with_name(f"export [{number}].csv"))
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    read = read_csv(spark, f"{tmp_path}/50% of é", frame.schema)
+    tasks = read.select(F.col("id") < 1_000, F.spark_partition_id()).distinct().collect()
+    assert sum(is_plain for is_plain, _ in tasks) == len(tasks) - 1 > 3
+    assert_rows(read, plain + broken)
+
+
 def test_json_array_files_stay_small(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(json_arrays, "ROWS_PER_FILE", 5)
     rows = list(enumerate(AWKWARD_TEXTS + LINE_BREAKS))
