@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftyard.functions.json_values import as_text, coerce_double, is_object, parse_fields
 from siftyard.functions.vectors import vector_defect
-from siftyard.operators.changes import latest_per_key, replace_by_key
+from siftyard.operators.changes import delete_by_key, latest_per_key, replace_by_key
 from siftyard.operators.conformance import coerce
-from siftyard.plans.evaluation import evaluate_once
+from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.csv_files import read_csv
 from siftyard.sources.tables import SCHEMAS, read_collection, read_table, table_path, write_table
@@ -42,7 +42,7 @@ _STORE_SCHEMA = """
 
 
 def run_csv_load(
-    spark: SparkSession, input_dir: str, table_dir: str, multiline: bool = True
+    spark: SparkSession, input_dir: str, table_dir: str, multiline: bool | None = None
 ) -> DataFrame:
     """Append each row of the employee CSV files to a table as a document with a new ``doc_id``.
 
@@ -112,16 +112,21 @@ def run_vector_load(
 def run_review_load(requests: DataFrame, table_dir: str, rejects_dir: str) -> DataFrame:
     """Coerce raw reviews to their declared types and merge the latest good one per id into a table.
 
-    Requests that do not fit go to ``rejects_dir`` with their body and the reason. Returns every
-    request with its ``status``, ``strict_ok`` and typed ``document``.
+    The highest ``request_id`` wins, in whatever order loads come. Requests that do not fit are
+    added to ``rejects_dir`` with their body and the reason.
+
+    Returns every request with its ``status``, ``strict_ok`` and typed ``document``.
     """
     is_ok = F.col("status") == "ok"
     coerced = coerce(requests.select("request_id", "doc_id", "body"), "body", REVIEW_MAPPING)
     checked = materialize(coerced.withColumn("body", F.when(~is_ok, F.col("body"))))
     reviews = checked.where(is_ok).select(_stored_id().alias("doc_id"), "request_id", "document.*")
-    _merge_into(table_dir, latest_per_key(reviews, ["doc_id"], ["request_id"]), "doc_id")
+    stored = read_current(requests.sparkSession, table_dir, reviews.schema)
+    rivals = stored.join(reviews.select("doc_id").distinct(), "doc_id", "left_semi")
+    latest = latest_per_key(union_all([reviews, rivals]), ["doc_id"], ["request_id"])
+    write_version(union_all([delete_by_key(stored, reviews, "doc_id"), latest]), table_dir)
     rejects = checked.where(~is_ok).selectExpr("request_id", "doc_id", "body", "status AS reason")
-    write_version(rejects, rejects_dir)
+    _merge_into(rejects_dir, rejects, "request_id")
     return checked.drop("body")
 
 

@@ -16,7 +16,7 @@ from siftyard.operators.conformance import require_strings
 from siftyard.plans.scratch import scratch_folder
 from siftyard.sources.tables import read_table, table_path
 from siftyard.streaming.backlog import run_to_end, totals_at_end
-from siftyard.streaming.relay import read_failures, start_relay
+from siftyard.streaming.relay import read_failures, read_replies, start_relay
 from siftyard.streaming.runner import StreamSettings, append_to_table, publish_totals, read_output
 from siftyard.streaming.topics import MESSAGE_SCHEMA, FolderTopic, Topic
 
@@ -167,23 +167,23 @@ def notification_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every prompt request: the published result, or a failure."""
-    published, failures = _relay(spark, data_dir, "inference-requests", start_inference_worker)
+    published, outcomes_dir = _relay(spark, data_dir, "inference-requests", start_inference_worker)
     sent = F.json_tuple("payload", "query", "response", "time")
     answered = published.select(
         "message_id", F.lit("ok").alias("status"), sent.alias("query", "response", "answered_at")
     )
-    failed = failures.select("message_id", F.lit("failed").alias("status"))
+    failed = read_failures(spark, outcomes_dir).selectExpr("message_id", "'failed' AS status")
     return answered.unionByName(failed, allowMissingColumns=True)
 
 
 def text_query_responder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published answer lines, taken apart again."""
-    published, _ = _relay(spark, data_dir, "queries", start_query_responder)
-    queries = _topic(data_dir, "queries").read(spark).selectExpr("message_id", "payload AS query")
+    _, outcomes_dir = _relay(spark, data_dir, "queries", start_query_responder)
+    replies = read_replies(spark, outcomes_dir).withColumnRenamed("request", "query")
     # Nothing in a line is escaped, so only the query's length tells where the response begins.
     time = F.substring_index("payload", QUERY_MARK, 1)
     lead = F.length(time) + len(QUERY_MARK) + F.length("query") + len(RESPONSE_MARK)
-    return published.join(queries, "message_id").select(
+    return replies.select(
         "message_id",
         "query",
         F.substr("payload", lead + 1).alias("response"),
@@ -217,10 +217,10 @@ def _topic(data_dir: str, name: str | None = None) -> FolderTopic:
 
 def _relay(
     spark: SparkSession, data_dir: str, topic: str, start: Callable[..., StreamingQuery]
-) -> tuple[DataFrame, DataFrame]:
-    """Run a relay over a whole topic; return what it published and what it could not answer."""
+) -> tuple[DataFrame, str]:
+    """Run a relay over a whole topic; return what it published and the folder of its outcomes."""
     folder = scratch_folder(spark)
     sink, outcomes_dir = FolderTopic(f"{folder}/published"), f"{folder}/outcomes"
     settings = StreamSettings(f"{folder}/checkpoint")
     start(spark, _topic(data_dir, topic), sink, outcomes_dir, settings).awaitTermination()
-    return sink.read(spark), read_failures(spark, outcomes_dir)
+    return sink.read(spark), outcomes_dir

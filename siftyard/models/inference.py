@@ -35,10 +35,10 @@ def generate(
     def run_model(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model()
         for prompts in batches:
-            answers = {None: (None, "no prompt")}
-            for chunk in batched(prompts.dropna().unique(), PROMPTS_PER_CALL):
+            answers = {}
+            for chunk in batched(dict.fromkeys(prompts.dropna()), PROMPTS_PER_CALL):
                 answers.update(zip(chunk, _call(model, chunk, max_tokens)))
-            found = [answers.get(text, answers[None]) for text in prompts]
+            found = [(None, "no prompt") if pd.isna(text) else answers[text] for text in prompts]
             yield pd.DataFrame(found, columns=["output", "error"])
 
     # Marked as random so that the optimizer never calls the model twice for one row.

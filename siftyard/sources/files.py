@@ -62,11 +62,19 @@ class TemporaryFolder:
     """A new, uniquely named folder that is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/siftyard-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent.rstrip('/')}/siftyard-{uuid.uuid4().hex}"
         self._store, self._location = _locate(spark, self.path)
         self._store.mkdirs(self._location)
         self._store.deleteOnExit(self._location)
 
+    def publish(self, path: str) -> None:
+        """Make the folder last, by moving it to a path that is still free."""
+        _, target = _locate(self._spark, path)
+        self._store.mkdirs(target.getParent())
+        if self._store.exists(target) or not self._store.rename(self._location, target):
+            raise OSError(f"{self.path} could not be moved to {path}")
+        self._store.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._store.delete(self._location, True)

@@ -33,6 +33,7 @@ def start_relay(
             "message_id",
             "msg_key",
             F.when(failed, F.col("payload")).otherwise(F.col("reply")).alias("payload"),
+            F.when(~failed, F.col("payload")).alias("request"),
             "error",
             F.when(failed, "failed").otherwise("ok").alias("status"),
         )
@@ -46,3 +47,8 @@ def start_relay(
 def read_failures(spark: SparkSession, outcomes_dir: str) -> DataFrame:
     """The messages that a relay could not answer, each with its payload and error."""
     return read_partition(spark, outcomes_dir, _OUTCOMES, status="failed")
+
+
+def read_replies(spark: SparkSession, outcomes_dir: str) -> DataFrame:
+    """Each ``payload`` that a relay published, beside the ``request`` that it answers."""
+    return read_partition(spark, outcomes_dir, f"{_OUTCOMES}, request string", status="ok")

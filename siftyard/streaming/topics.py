@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.session import shuffle_partitions
+from siftyard.sources.files import TemporaryFolder, exists
 from siftyard.sources.tables import SCHEMAS, write_table
 from siftyard.streaming.ownership import stream_id
-from siftyard.streaming.runner import StreamSettings, append_batch, stream_table
+from siftyard.streaming.runner import StreamSettings, stream_table
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 _PARTITION_BITS = 16
@@ -34,7 +35,9 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages in Parquet files. With a ``name``, one of several topics that share the files.
 
-    Any number of streams may publish to it, each of their micro-batches exactly once.
+    Any number of streams may publish to it, each of their micro-batches exactly once. A batch is
+    written out of sight and committed by the one rename that shows it, so subscribers never see a
+    batch that a replay writes again. That takes a store whose renames are atomic, such as HDFS.
     """
 
     path: str
@@ -55,8 +58,13 @@ class FolderTopic:
         )
         if batch_no is None:
             write_table(sent, self.path, mode="append", large_rows=True)
-        else:
-            append_batch(sent, f"{self.path}/stream={stream_id(sent.sparkSession)}", batch_no)
+            return
+        spark = sent.sparkSession
+        batch_dir = f"{self.path}/stream={stream_id(spark)}/batch_no={batch_no}"
+        if not exists(spark, batch_dir):
+            hidden = TemporaryFolder(spark, f"{self.path}/_unpublished")
+            write_table(sent, hidden.path, mode="append", large_rows=True)
+            hidden.publish(batch_dir)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a table."""

@@ -78,6 +78,24 @@ def test_a_rejected_review_replaces_nothing(spark, tmp_path):
     assert_rows(rejects, [(3, "a", '{"rating": "fine"}', "bad_rating")])
 
 
+def test_a_late_load_neither_reverts_a_review_nor_drops_earlier_rejects(spark, tmp_path):
+    folders = f"{tmp_path}/table", f"{tmp_path}/rejects"
+    for number in (9, 2, 2):
+        rows = (number, "a", {"rating": number}), (number + 1, "a", {"rating": "fine"})
+        document_loads.run_review_load(requests(spark, "reviews", *rows), *folders)
+    assert_rows(read_current(spark, folders[0]).select("request_id", "rating"), [(9, 9.0)])
+    assert_rows(read_current(spark, folders[1]).select("request_id"), [(3,), (10,)])
+
+
+def test_a_fragment_of_json_replaces_no_document(spark, tmp_path):
+    # The second body is corrupted on purpose, for this test.
+    bodies = ['{"a":{"b":1,"b":2}}', '{"rating":1}],"tags":["a"']
+    rows = (dict(request_id=n, index_name="i", doc_id="d", body=b) for n, b in enumerate(bodies))
+    table_of(spark, "raw_documents", *rows).write.parquet(f"{tmp_path}/raw_documents.parquet")
+    stored = document_loads.document_store_load(spark, str(tmp_path))
+    assert_rows(stored.select("version", "body"), [(1, bodies[0])])
+
+
 def test_reindexing_replaces_by_id_and_can_be_repeated(spark, tmp_path):
     first = [(1, "a", {"rating": 4, "content": "old"}), (2, "b", {"rating": 5, "product_id": 7})]
     second = [(3, "a", {"rating": "5"}), (4, "c", {"rating": 5}), (5, "c", {"rating": 3})]

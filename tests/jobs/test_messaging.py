@@ -57,6 +57,23 @@ def test_every_user_turn_gets_a_reply(spark, data_dir):
         assert len((row.reply or "").split()) <= 50
 
 
+def test_a_nul_in_one_prompt_does_not_cost_another_its_answer(spark, tmp_path):
+    texts = ["hi\0x", "hi"]
+    sent = [("queries", t) for t in texts]
+    sent += [("inference-requests", json.dumps({"prompt": t})) for t in texts]
+    rows = (dict(message_id=n, topic=topic, payload=text) for n, (topic, text) in enumerate(sent))
+    turns = (dict(conv_id=1, turn=n, role="user", text=text) for n, text in enumerate(texts))
+    for name, content in (("topic_messages", rows), ("conversations", turns)):
+        table_of(spark, name, *content).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query, answer in (
+        (messaging.inference_worker, "response"),
+        (messaging.text_query_responder, "response"),
+        (messaging.chat_batch_reply, "reply"),
+    ):
+        answered = query(spark, str(tmp_path)).dropna(subset=answer)
+        assert_rows(answered.select("query"), [(text,) for text in texts])
+
+
 def test_a_worker_outlasts_bad_requests_model_errors_and_restarts(spark, settings, tmp_path):
     source, sink = FolderTopic(f"{tmp_path}/in"), FolderTopic(f"{tmp_path}/out")
 

@@ -17,6 +17,14 @@ def test_a_failing_prompt_does_not_spoil_its_batch(spark):
     assert_rows(answered.selectExpr("text", "output", "error IS NOT NULL"), expected)
 
 
+def test_prompts_that_differ_only_after_a_nul_are_both_answered(spark):
+    def load_model():
+        return lambda texts, limit: [str(len(text)) for text in texts]
+
+    answered = generate(prompts(spark, "hi\0x", "hi"), "text", load_model)
+    assert_rows(answered, [("hi\0x", "4", None), ("hi", "2", None)])
+
+
 def test_the_model_is_loaded_once_per_task(spark, configure, tmp_path):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
 

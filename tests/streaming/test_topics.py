@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from siftyard.sources.files import TemporaryFolder
 from siftyard.streaming import topics
 from siftyard.streaming.runner import (
     StreamSettings,
@@ -55,6 +56,31 @@ def test_two_streams_can_share_a_topic_but_not_a_table(spark, tmp_path):
     assert sink.read(spark).count() == 2
 
 
+@pytest.mark.parametrize("stops_before_showing", [True, False])
+def test_a_subscriber_gets_a_replayed_batch_once(
+    spark, settings, tmp_path, monkeypatch, stops_before_showing
+):
+    topic, show = FolderTopic(f"{tmp_path}/topic"), TemporaryFolder.publish
+    batch = spark.range(1).selectExpr("id AS message_id", "'k' AS msg_key", "'text' AS payload")
+
+    def stop(folder, path):
+        if not stops_before_showing:
+            show(folder, path)
+        raise InterruptedError
+
+    def consume():
+        stream = topic.subscribe(spark, settings)
+        append_to_table(stream, f"{tmp_path}/out", settings).awaitTermination()
+        return read_output(spark, f"{tmp_path}/out", "message_id long").count()
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(TemporaryFolder, "publish", stop)
+        topic.publish(batch, 0)
+    assert consume() == (0 if stops_before_showing else 1)
+    topic.publish(batch, 0)
+    assert consume() == topic.read(spark).count() == 1
+
+
 def test_messages_survive_the_columns_of_kafka(spark):
     rows = [(None, "crème"), ("key", None)]
     records = topics.to_kafka_records(spark.createDataFrame(rows, "msg_key string, payload string"))
