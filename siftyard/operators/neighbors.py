@@ -4,7 +4,6 @@ Scores are the cosine similarity plus 1. Vectors that have no cosine are left ou
 """
 
 import math
-import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +21,9 @@ from siftyard.sources.tables import empty_table
 # Rows are compared in blocks, each with the rows up to this far before and after it.
 _BLOCK, _REACH = 256, 384
 _PROBES = 400
-_FIRST_ORDERINGS, _ORDERINGS_PER_PASS, _MOST_ORDERINGS = 6, 24, 512
+_FIRST_ORDERINGS, _ORDERINGS_PER_PASS = 6, 24
+# The reach doubles whenever this many more orderings have not been enough.
+_ORDERINGS_PER_REACH = 128
 # One level of a sort code: the nearest of this many random axes, and on which side.
 _AXES, _BITS_PER_LEVEL = 64, 7
 _ROWS_PER_TASK, _VECTORS_PER_MERGE = 500_000, 2_000
@@ -50,9 +51,11 @@ def approximate_neighbors(
     buckets that could overflow: the work per vector is the same however many copies it has.
 
     A few hundred probes get their exact neighbours from one scan. Orderings are added until the
-    share ``recall`` of the probes' rows is as good as exact. Scores are always the true ones. The
-    key must be a whole number.
+    share ``recall`` of the probes' rows is as good as exact and no row lacks a neighbour, however
+    many that takes. Scores are always the true ones. The key must be a whole number.
     """
+    if not 0 < recall < 1:
+        raise ValueError("an approximate search needs a recall between 0 and 1")
     valid = vectors.where(is_valid_vector(column, dims))
     points = valid.select(F.col(key).cast("long").alias("id"), F.col(column).alias("vector"))
     points = materialize(points.mapInArrow(_pack, "id bigint, vector binary"))
@@ -133,6 +136,7 @@ def _compare_nearby(
 ) -> DataFrame:
     """``(id, hits)`` from each ordering."""
     levels = math.ceil(math.log2(count) / _BITS_PER_LEVEL)
+    reach = _REACH << orderings.start // _ORDERINGS_PER_REACH
 
     def encode(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -149,7 +153,7 @@ def _compare_nearby(
             for ids, units in zip(*(np.split(whole, cuts) for whole in _unpack(batch))):
                 for start in range(0, len(ids), _BLOCK):
                     block = slice(start, start + _BLOCK)
-                    around = slice(max(0, start - _REACH), start + _BLOCK + _REACH)
+                    around = slice(max(0, start - reach), start + _BLOCK + reach)
                     yield _closest(ids[block], units[block], ids[around], units[around], size)
 
     tasks = _tasks_for(points, count * len(orderings))
@@ -213,9 +217,6 @@ def _measured_recall(best: DataFrame, bars: dict[int, float], size: int) -> floa
 def _orderings_to_add(measured: float, wanted: float, used: int) -> int:
     if measured >= wanted:
         return 0
-    if used >= _MOST_ORDERINGS:
-        warnings.warn(f"recall is {measured:.2f} after {used} orderings", stacklevel=3)
-        return 0
     # Orderings are independent, so the share of misses falls about geometrically.
     needed = used * math.log(max(1 - wanted, 1e-3)) / math.log(1 - max(measured, 1e-3))
     return min(max(math.ceil(1.2 * needed) - used, 1), _ORDERINGS_PER_PASS)

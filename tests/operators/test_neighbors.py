@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from siftyard.operators import neighbors
 from siftyard.operators.neighbors import approximate_neighbors, nearest
 from tests.brute_force import neighbor_recall
 from tests.support import assert_rows
@@ -37,6 +38,12 @@ def test_recall_holds_without_any_clusters(spark):
     assert recall_on(spark, np.random.default_rng(0).normal(size=(8_000, 40))) >= 0.9
 
 
+def test_the_search_widens_until_recall_is_reached(spark, monkeypatch):
+    for name, value in {"_BLOCK": 2, "_REACH": 1, "_ORDERINGS_PER_REACH": 6}.items():
+        monkeypatch.setattr(neighbors, name, value)
+    assert recall_on(spark, np.random.default_rng(2).normal(size=(120, 40))) >= 0.9
+
+
 def test_recall_holds_when_a_third_of_the_vectors_are_copies(spark):
     chance = np.random.default_rng(1)
     matrix = np.repeat(
