@@ -1,8 +1,5 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +8,23 @@ from siftyard.plans.scratch import materialize
 from siftyard.plans.sizes import fits_broadcast
 from siftyard.session import shuffle_partitions
 
-# No more keys than this are ever collected and salted, whatever the table's size.
-_MOST_HOT_KEYS = 1_000
 # Salts are hashed to tasks, so it takes several per task to even out.
-_SALTS_PER_TASK, _MOST_SALTS = 8, 4_096
+_SALTS_PER_TASK = 8
 # A word is common if it is at least one in this many, so there cannot be more common words.
 MOST_COMMON_WORDS = 500_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Every key that would fill half a shuffle task or more, and perhaps a few lesser ones."""
-    spark = rows.sparkSession
-    # One task merges the sketches of all others, so their number must not grow with the input.
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    keys = rows.select(key).dropna().coalesce(tasks)
-    return keys.freqItems([key], support=1 / _most_hot_keys(rows)).first()[0]
-
+def hot_keys(counts: DataFrame) -> DataFrame | None:
+    """``(key, _salts)`` for each key of ``(key, count)`` that would fill half a task, if any does.
 
-def hottest(counts: DataFrame, key: str, count: str) -> list:
-    """Like ``hot_keys``, but from a table that already has each key's number of rows."""
-    leading = counts.orderBy(F.desc(count)).select(key).take(_most_hot_keys(counts))
-    return [row[key] for row in leading]
+    There can be at most two such keys per shuffle task, whatever the table's size. Each gets salts
+    in proportion to its count.
+    """
+    spark, (key, count) = counts.sparkSession, counts.columns
+    tasks_filled = F.col(count) * shuffle_partitions(spark) / counts.agg(F.sum(count)).scalar()
+    salted = counts.select(key, F.ceil(_SALTS_PER_TASK * tasks_filled).cast("int").alias("_salts"))
+    hot = salted.where(F.col("_salts") > _SALTS_PER_TASK // 2).toArrow()
+    return spark.createDataFrame(hot, salted.schema) if len(hot) else None
 
 
 def lookup(
@@ -41,7 +34,7 @@ def lookup(
     *,
     spread_by: ColumnOrName,
     how: str = "inner",
-    find_hot: Callable[[], Sequence] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, however unevenly the keys occur.
 
@@ -49,18 +42,24 @@ def lookup(
     with none, are dealt out over the tasks by a hash of ``spread_by``, and only the table's rows
     for those keys are copied. The salt depends on the data alone, so a retried task deals alike.
 
-    Finding the hot keys takes a pass over ``rows``; give ``find_hot`` if there is a cheaper way.
+    Finding the hot keys takes a pass over ``rows``; give ``counts`` per key if they are at hand.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the table's copied rows")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    key, ways = F.col(on), min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
-    hot = find_hot() if find_hot else hot_keys(rows, on)
-    salts = F.when(key.isin(list(hot)), ways).otherwise(1)
-    salt = F.pmod(F.xxhash64(spread_by), F.when(key.isNull(), ways).otherwise(salts)).cast("int")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows.groupBy(on).count() if counts is None else counts)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_salts", F.lit(1))
+        return side.join(F.broadcast(hot), on, "left").fillna(1, ["_salts"])
+
+    for_null = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ways = F.when(F.col(on).isNull(), for_null).otherwise(F.col("_salts"))
+    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copies = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return dealt.drop("_salts").join(copies.drop("_salts"), [on, "_salt"], how).drop("_salt")
 
 
 def lookup_words(uses: DataFrame, vocabulary: DataFrame, spread_by: ColumnOrName) -> DataFrame:
@@ -77,8 +76,8 @@ def lookup_words(uses: DataFrame, vocabulary: DataFrame, spread_by: ColumnOrName
             is_rare = F.col("occurrences").isNull() & F.col("word").isNotNull()
             rare = joined.where(is_rare).select(uses.columns).join(vocabulary, "word", "left")
             return joined.where(~is_rare).union(rare)
-    find_hot = partial(hottest, vocabulary, "word", "occurrences")
-    return lookup(uses, vocabulary, "word", spread_by=spread_by, how="left", find_hot=find_hot)
+    counts = vocabulary.select("word", "occurrences")
+    return lookup(uses, vocabulary, "word", spread_by=spread_by, how="left", counts=counts)
 
 
 def _most_hot_keys(rows: DataFrame) -> int:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -34,16 +35,22 @@ def test_a_salted_lookup_equals_a_join(at_scale, skewed, table, how):
 def test_hot_and_null_keys_are_shared_among_all_tasks(at_scale, skewed, table):
     found = lookup(skewed, table, "key", spread_by="id", how="left")
     per_task = Counter(task for task, _ in found.select(F.spark_partition_id(), "value").collect())
-    assert "Broadcast" not in plan_of(found)
+    assert re.search(r"SortMergeJoin \[key#\w+, _salt#", plan_of(found))
     assert max(per_task.values()) < per_task.total() / 4
 
 
+def test_all_hot_keys_get_salts_in_proportion_to_their_counts(spark, configure):
+    counts = spark.range(3_001, numPartitions=1).selectExpr("id", "if(id = 0, 1000, 1) AS count")
+    configure("spark.sql.shuffle.partitions", "4000")
+    assert Counter(salts for _, salts in skew.hot_keys(counts).collect()) == {8_000: 1, 8: 3_000}
+
+
 def test_a_small_table_is_broadcast_instead(skewed, table):
     plan = plan_of(lookup(skewed, table, "key", spread_by="id", how="left"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("limit, joins", [("-1", 1), ("4k", 3), ("10m", 1)])
+@pytest.mark.parametrize("limit, joins", [("-1", [1, 2]), ("4k", [1, 2]), ("10m", [0, 1])])
 def test_words_are_looked_up_whatever_fits_a_broadcast(spark, configure, monkeypatch, limit, joins):
     configure("spark.sql.autoBroadcastJoinThreshold", limit)
     monkeypatch.setattr(skew, "MOST_COMMON_WORDS", 10)
@@ -51,7 +58,9 @@ def test_words_are_looked_up_whatever_fits_a_broadcast(spark, configure, monkeyp
     counts = uses.where("id > 9 AND word IS NOT NULL").groupBy("word").count()
     vocabulary = materialize(counts.toDF("word", "occurrences"))
     found = skew.lookup_words(uses, vocabulary, "id")
-    assert plan_of(found).count("Join") == joins
+    plan = plan_of(found)
+    assert [plan.count(kind) for kind in ("SortMergeJoin", "BroadcastHashJoin")] == joins
+    assert ("_salt" in plan, "Union" in plan) == (limit == "-1", limit == "4k")
     assert_same_rows(found.collect(), uses.join(vocabulary, "word", "left").collect())
 
 
