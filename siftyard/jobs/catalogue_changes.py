@@ -1,12 +1,15 @@
 """Jobs that change the product catalogue: bulk files, stock movements and changes by query.
 
 Each adds a version to ``catalogue_dir``, which may be the very folder that the products came from.
+All write the catalogue's declared types, so the output of one job is the input of the next. With
+``advance_versions``, a stock job raises ``seq_no`` once for every change that it makes, and an
+update that still expects the earlier version is then a conflict.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftyard.functions.json_values import (
@@ -30,7 +33,7 @@ from siftyard.operators.changes import (
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
 from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_lines
-from siftyard.sources.tables import SCHEMAS, read_table
+from siftyard.sources.tables import SCHEMAS, as_struct, read_table
 from siftyard.sources.versions import read_current, write_version
 
 TABLE_NAME = "products"
@@ -46,10 +49,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ChangeReport:
-    """The catalogue as written, and how many actions or rows had each outcome."""
+    """The catalogue as written, and how many actions or rows had each outcome.
+
+    After a bulk load, ``touched`` has the ``product_id`` of every valid action.
+    """
 
     catalogue: DataFrame
     counts: dict[str, int]
+    touched: DataFrame | None = None
 
 
 def run_bulk_load(
@@ -70,7 +77,8 @@ def run_bulk_load(
     rejects = union_all([broken, failed]).select(*_FILE_ORDER, "action", "document", "reason")
     counts = {"succeeded": accepted.count(), "failed": write_version(rejects, rejects_dir).count()}
     changed = apply_actions(products, _typed(accepted), _KEY, _FILE_ORDER, _VERSION)
-    return _reported(write_version(changed, catalogue_dir), **counts)
+    report = _reported(_write_catalogue(changed, catalogue_dir), **counts)
+    return replace(report, touched=_product_actions(pairs).select(_KEY))
 
 
 def run_bulk_validation(lines: DataFrame, changes_dir: str, rejects_dir: str) -> DataFrame:
@@ -97,67 +105,107 @@ def run_versioned_updates(
     judged = updates.join(outcomes.drop(_KEY), _FILE_ORDER)
     applied = _typed(judged.where(F.col("outcome") == "applied"))
     write_version(judged.where(F.col("outcome") == "conflict"), conflicts_dir)
-    write_version(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), catalogue_dir)
+    _write_catalogue(apply_actions(products, applied, _KEY, _FILE_ORDER, _VERSION), catalogue_dir)
     return outcomes.select(*_FILE_ORDER, _KEY, "outcome", "seq_no_after")
 
 
-def run_stock_subtraction(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
+def run_stock_subtraction(
+    products: DataFrame, orders: DataFrame, catalogue_dir: str, advance_versions: bool = False
+) -> DataFrame:
     """Subtract all ordered quantities from the stock, which may go negative; null stays null."""
-    sold = _order_lines(orders).groupBy(_KEY).agg(F.sum("quantity").alias("quantity_sold"))
+    lines = _order_lines(orders).groupBy(_KEY)
+    sold = lines.agg(F.sum("quantity").alias("quantity_sold"), F.count("quantity").alias("sales"))
     quantity = F.coalesce("quantity_sold", F.lit(0))
-    updated = update_by_key(
-        products, materialize(sold), _KEY, {"in_stock": F.col("in_stock") - quantity}
-    )
-    write_version(surviving_rows(updated, products.columns), catalogue_dir)
+    values = {"in_stock": F.col("in_stock") - quantity} | _version(F.col("sales"), advance_versions)
+    updated = update_by_key(products, materialize(sold), _KEY, values)
+    _write_catalogue(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, quantity.alias("quantity_sold"), "in_stock")
 
 
-def run_guarded_decrement(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
+def run_guarded_decrement(
+    products: DataFrame, orders: DataFrame, catalogue_dir: str, advance_versions: bool = False
+) -> DataFrame:
     """Let each order line take one item while stock lasts; delete ordered products below zero.
 
     Each request judges the stock that it finds, but stock never falls below zero this way, so the
     number of requests alone decides the result.
     """
     stock = F.col("in_stock")
+    taken = F.least(stock, F.col("requests"))
     updated = update_by_key(
         products,
         materialize(_requests_per_product(orders)),
         _KEY,
-        {"in_stock": F.greatest(stock - F.col("requests"), F.lit(0)).cast("int")},
+        {"in_stock": stock - taken} | _version(taken, advance_versions),
         delete_if=stock < 0,
         skip_if=none_of(stock > 0),
     )
-    write_version(surviving_rows(updated, products.columns), catalogue_dir)
+    _write_catalogue(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, "requests", "outcome", "in_stock").fillna({"requests": 0})
 
 
-def run_return_upserts(products: DataFrame, orders: DataFrame, catalogue_dir: str) -> DataFrame:
+def run_return_upserts(
+    products: DataFrame, orders: DataFrame, catalogue_dir: str, advance_versions: bool = False
+) -> DataFrame:
     """Put one item back per cancelled or returned line.
 
     The first return of an unknown product inserts the default row, and the others add to it.
     """
     returns = _requests_per_product(orders.where(F.col("status").isin(*RETURN_STATUSES)))
+    requests = F.col("requests")
     updated = update_by_key(
         products,
         materialize(returns),
         _KEY,
-        {"in_stock": F.col("in_stock") + F.col("requests")},
+        {"in_stock": F.col("in_stock") + requests} | _version(requests, advance_versions),
         insert={
             "name": F.lit(DEFAULT_NAME),
             "price": F.lit(DEFAULT_PRICE),
-            "in_stock": F.col("requests") - 1 + DEFAULT_STOCK,
-            _VERSION: F.lit(0),
+            "in_stock": requests - 1 + DEFAULT_STOCK,
+            _VERSION: requests - 1 if advance_versions else F.lit(0),
         },
     )
-    write_version(surviving_rows(updated, products.columns), catalogue_dir)
+    _write_catalogue(surviving_rows(updated, products.columns), catalogue_dir)
     return updated.select(_KEY, "name", "price", "in_stock", "outcome")
 
 
+def run_stock_upkeep(
+    products: DataFrame, orders: DataFrame, lines: DataFrame, catalogue_dir: str, conflicts_dir: str
+) -> DataFrame:
+    """Take the ordered items off the stock, then apply the bulk updates that are still current.
+
+    Every decrement advances the product's version, so an update that was prepared before it goes to
+    ``conflicts_dir`` instead of overwriting the stock. Returns what became of each product.
+    """
+    spark = products.sparkSession
+    run_guarded_decrement(products, orders, catalogue_dir, advance_versions=True)
+    decremented = read_current(spark, catalogue_dir)
+    outcomes = run_versioned_updates(decremented, lines, catalogue_dir, conflicts_dir)
+    tallies = outcomes.groupBy(_KEY).agg(
+        F.count_if(F.col("outcome") == "applied").alias("applied"),
+        F.count_if(F.col("outcome") == "conflict").alias("conflicts"),
+    )
+    final = read_current(spark, catalogue_dir).select(_KEY, "in_stock", _VERSION)
+    decrements = F.col(_VERSION) - F.col("first_version") - F.col("applied")
+    return (
+        products.select(_KEY, F.col(_VERSION).alias("first_version"))
+        .join(final, _KEY, "left")
+        .join(tallies, _KEY, "left")
+        .fillna(0, ["applied", "conflicts"])
+        .select(
+            _KEY,
+            F.col(_VERSION).isNull().alias("deleted"),
+            F.coalesce(decrements, F.lit(0)).alias("decrements"),
+            *("applied", "conflicts", "in_stock", _VERSION),
+        )
+    )
+
+
 def run_clearance(products: DataFrame, catalogue_dir: str) -> ChangeReport:
     """Delete the products marked inactive, then take one item off the stock of all the others."""
     remaining = delete_where(products, ~F.col("is_active"))
     one_less = {"in_stock": F.col("in_stock").cast("long") - 1, _VERSION: F.col(_VERSION) + 1}
-    catalogue = write_version(update_where(remaining, all_of(), one_less), catalogue_dir)
+    catalogue = _write_catalogue(update_where(remaining, all_of(), one_less), catalogue_dir)
     updated = catalogue.count()
     return _reported(catalogue, deleted=products.count() - updated, updated=updated)
 
@@ -168,12 +216,12 @@ def run_sales_patch(products: DataFrame, orders: DataFrame, catalogue_dir: str)
     patches = sales.groupBy(_KEY).agg(
         F.lit(True).alias("is_active"), F.max("purchased_at").alias("last_sold")
     )
-    return write_version(patch_by_key(products, materialize(patches), _KEY), catalogue_dir)
+    return _write_catalogue(patch_by_key(products, materialize(patches), _KEY), catalogue_dir)
 
 
 def run_delisting(products: DataFrame, keys: DataFrame, catalogue_dir: str) -> ChangeReport:
     """Delete the products whose ``product_id`` is listed; unknown and repeated ids are ignored."""
-    catalogue = write_version(delete_by_key(products, keys, _KEY), catalogue_dir)
+    catalogue = _write_catalogue(delete_by_key(products, keys, _KEY), catalogue_dir)
     return _reported(catalogue, deleted=products.count() - catalogue.count())
 
 
@@ -196,7 +244,15 @@ def stock_subtract_sold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_guarded_decrement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the order lines, taken as guarded requests, did to each product."""
-    return run_guarded_decrement(*_products_and_orders(spark, data_dir), scratch_folder(spark))
+    outcomes = run_guarded_decrement(*_products_and_orders(spark, data_dir), scratch_folder(spark))
+    return outcomes.withColumn("in_stock", F.col("in_stock").cast("int"))
+
+
+def versioned_stock_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's decrements, applied and stale updates, and final stock and version."""
+    inputs = *_products_and_orders(spark, data_dir), read_table(spark, data_dir, "bulk_lines")
+    outcomes = run_stock_upkeep(*inputs, scratch_folder(spark), scratch_folder(spark))
+    return outcomes.withColumn("in_stock", F.col("in_stock").cast("int"))
 
 
 def stock_upsert_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +280,16 @@ def products_delete_returned(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.catalogue.select(_KEY, "name", "in_stock")
 
 
+def _write_catalogue(products: DataFrame, catalogue_dir: str) -> DataFrame:
+    declared = (field for field in as_struct(SCHEMAS[TABLE_NAME]) if field.name in products.columns)
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in declared}
+    return write_version(products.withColumns(typed), catalogue_dir)
+
+
+def _version(changes: Column, advance: bool) -> dict[str, Column]:
+    return {_VERSION: F.col(_VERSION) + changes} if advance else {}
+
+
 def _reported(catalogue: DataFrame, **counts: int) -> ChangeReport:
     _log.info("Changed the catalogue: %s", counts)
     return ChangeReport(catalogue, counts)

@@ -28,12 +28,14 @@ SELECT file_name, line_no, (place + 1) // 2 AS action_no, status,
 FROM ({_PAIRS})
 """
 
+_VERSIONED = f"""
+SELECT file_name, line_no, id AS product_id, {json_whole("spec", "if_seq_no")} AS expected, second
+FROM ({_PAIRS})
+WHERE status = 'ok' AND verbs[1] = 'update' AND target = 'products' AND expected IS NOT NULL
+"""
+
 VERSIONED_PRODUCT_UPDATES = f"""
-WITH versioned AS (
-    SELECT file_name, line_no, id AS product_id, {json_whole("spec", "if_seq_no")} AS expected
-    FROM ({_PAIRS})
-    WHERE status = 'ok' AND verbs[1] = 'update' AND target = 'products' AND expected IS NOT NULL
-), replayed AS (
+WITH versioned AS ({_VERSIONED}), replayed AS (
     SELECT *, list(expected) OVER (
                   PARTITION BY product_id ORDER BY file_name, line_no
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
@@ -69,6 +71,31 @@ FROM (
 )
 """
 
+VERSIONED_STOCK_UPKEEP = f"""
+WITH decremented AS (
+    SELECT product_id, outcome = 'deleted' AS deleted, changed.in_stock,
+           coalesce(products.in_stock - changed.in_stock, 0)::BIGINT AS decrements,
+           if(deleted, NULL, seq_no + decrements) AS seq_no
+    FROM ({STOCK_GUARDED_DECREMENT}) changed JOIN products USING (product_id)
+), replayed AS (
+    SELECT product_id, expected, second,
+           expected = list_reduce(list_concat([seq_no], list(expected) OVER (
+               PARTITION BY product_id ORDER BY file_name, line_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           ), lambda v, e: v + (v = e)::BIGINT) AS fits
+    FROM ({_VERSIONED}) JOIN decremented USING (product_id) WHERE NOT deleted
+), updates AS (
+    SELECT product_id, count(*) FILTER (fits) AS applied, count(*) FILTER (NOT fits) AS conflicts,
+           arg_max([{json_whole("second", "in_stock", "INT")}], expected)
+               FILTER (fits AND json_exists(second, '$.in_stock')) AS stated
+    FROM replayed GROUP BY ALL
+)
+SELECT product_id, deleted, decrements, coalesce(updates.applied, 0) AS applied,
+       coalesce(conflicts, 0) AS conflicts, if(stated IS NULL, in_stock, stated[1]) AS in_stock,
+       seq_no + coalesce(updates.applied, 0) AS seq_no
+FROM decremented LEFT JOIN updates USING (product_id)
+"""
+
 STOCK_UPSERT_RETURNS = f"""
 WITH returned AS (
     SELECT product_id, count(*) AS requests FROM {_LINES}
@@ -97,6 +124,6 @@ FROM products LEFT JOIN sold USING (product_id)
 """
 
 PRODUCTS_DELETE_RETURNED = f"""
-SELECT product_id, name, in_stock
+SELECT product_id, name, in_stock::BIGINT AS in_stock
 FROM products ANTI JOIN (FROM {_LINES} WHERE status = 'returned') USING (product_id)
 """

@@ -71,7 +71,8 @@ def product_range_filters(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_first": in_period("created", "%d/%m/%Y", start="01/01/2020", through="31/01/2020"),
     }
     products = read_table(spark, data_dir, "products")
-    return filter_each(products, ["product_id", "in_stock", "created"], requests)
+    found = filter_each(products, ["product_id", "in_stock", "created"], requests)
+    return found.withColumn("in_stock", F.col("in_stock").cast("int"))
 
 
 def product_pattern_filters(spark: SparkSession, data_dir: str) -> DataFrame:

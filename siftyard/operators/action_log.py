@@ -11,10 +11,9 @@ order the log without ties, and:
 The log is read more than once; ``materialize`` it first if it is costly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.operators.chains import reachable
@@ -24,8 +23,8 @@ from siftyard.plans.evaluation import union_all
 from siftyard.plans.scratch import materialize
 from siftyard.plans.skew import lookup
 
-# A key with up to this many versioned updates is replayed by one task.
-SHORT_HISTORY = 1_000_000
+# A key with up to this many versioned updates is replayed inside one row.
+SHORT_HISTORY = 2_000
 
 
 def judge_actions(
@@ -121,19 +120,17 @@ def judge_versions(
 
 
 def _replay_in_turn(steps: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_before``, the version that each update meets, in one pass over sorted histories."""
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = current = None
-        for batch in batches:
-            met, columns = [], batch.select([key, "_start", "_expected"]).to_pydict()
-            for this_key, start, expected in zip(*columns.values()):
-                met.append(current if this_key == last_key else start)
-                last_key, current = this_key, met[-1] + (expected == met[-1])
-            yield batch.append_column("_before", pa.array(met, pa.int64()))
-
-    in_order = steps.repartition(key).sortWithinPartitions(key, *order)
-    return in_order.mapInArrow(replay, steps.withColumn("_before", F.col("_start")).schema)
+    """Add ``_before``, the version that each update meets, by a fold over each key's history."""
+
+    def advance(met: Column, step: Column) -> Column:
+        current = F.element_at(met, -1)
+        return F.concat(met, F.array(current + (step["_expected"] == current).cast("long")))
+
+    history = F.sort_array(F.collect_list(F.struct(*order, "_expected"))).alias("_step")
+    versions = F.aggregate("_step", F.array("_start"), advance).alias("_before")
+    paired = F.slice(F.arrays_zip("_step", versions), 1, F.size("_step"))
+    replayed = steps.groupBy(key, "_start").agg(history).select(key, F.inline(paired))
+    return replayed.select(key, "_step.*", "_before")
 
 
 def _replay_as_chain(steps: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

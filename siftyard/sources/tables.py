@@ -36,7 +36,7 @@ SCHEMAS = {
     "raw_documents": """
         request_id bigint, index_name string, doc_id string, received_at timestamp, body string""",
     "products": """
-        product_id bigint, name string, description string, price int, in_stock int,
+        product_id bigint, name string, description string, price int, in_stock bigint,
         is_active boolean, tags array<string>, created timestamp, seq_no bigint""",
     "bulk_lines": "file_name string, line_no bigint, line string",
     "recipes": """

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from siftyard.jobs import catalogue_changes as changes
-from siftyard.sources.tables import read_table
+from siftyard.sources.tables import SCHEMAS, as_struct, read_table
 from siftyard.sources.versions import read_current, write_version
 from tests.brute_force import catalogue_after_bulk_load
 from tests.support import assert_rows, sql_rows, table_of
@@ -90,9 +90,56 @@ def test_stale_updates_go_to_the_conflict_table(spark, products, tmp_path):
     ],
 )
 def test_stock_jobs_write_the_whole_catalogue(spark, products, orders, tmp_path, job, stock):
-    job(products, orders, str(tmp_path))
+    job(products.withColumn("in_stock", products.in_stock.cast("int")), orders, str(tmp_path))
     assert stock_in(spark, tmp_path) == stock
-    assert read_current(spark, str(tmp_path)).columns == products.columns
+    assert read_current(spark, str(tmp_path)).schema == as_struct(SCHEMAS["products"])
+    assert_rows(read_current(spark, str(tmp_path)).select("seq_no").distinct(), [(0,)])
+
+
+@pytest.mark.parametrize(
+    "job, versions",
+    [
+        (changes.run_stock_subtraction, {1: 3, 2: 1, 3: 1, 4: 1}),
+        (changes.run_guarded_decrement, {1: 2, 2: 0, 4: 0}),
+        (changes.run_return_upserts, {1: 3, 2: 1, 3: 1, 4: 1, 9: 1}),
+    ],
+)
+def test_stock_jobs_can_advance_versions(spark, products, orders, tmp_path, job, versions):
+    job(products, orders, str(tmp_path), advance_versions=True)
+    assert_rows(read_current(spark, str(tmp_path)).select("product_id", "seq_no"), versions.items())
+
+
+def test_an_update_prepared_before_a_stock_change_is_a_conflict(spark, products, orders, tmp_path):
+    lines = []
+    for key, expected, stock in ((1, 0, 10), (1, 2, 20), (2, 0, None), (3, 0, 30)):
+        lines += [{"update": {"_id": key, "if_seq_no": expected}}, {"in_stock": stock}]
+    rows = (dict(file_name="a", line_no=n, line=json.dumps(x)) for n, x in enumerate(lines, 1))
+    folders = f"{tmp_path}/table", f"{tmp_path}/stale"
+    assert_rows(
+        changes.run_stock_upkeep(products, orders, table_of(spark, "bulk_lines", *rows), *folders),
+        [
+            (1, False, 2, 1, 1, 20, 3),
+            (2, False, 0, 1, 0, None, 1),
+            (3, True, 0, 0, 0, None, None),
+            (4, False, 0, 0, 0, None, 0),
+        ],
+    )
+    assert_rows(read_current(spark, folders[1]).select("line_no"), [(1,)])
+
+
+def test_stock_can_outgrow_32_bits(spark, orders, tmp_path):
+    full = table_of(spark, "products", dict(product_id=1, name="p1", in_stock=2**31 - 1, seq_no=0))
+    changes.run_return_upserts(full, orders, str(tmp_path))
+    assert stock_in(spark, tmp_path)["p1"] == 2**31 + 2
+
+
+def test_a_broken_action_line_deletes_nothing(spark, products, tmp_path):
+    (tmp_path / "bulk").mkdir()
+    # Corrupted on purpose, for this test.
+    (tmp_path / "bulk/a.json").write_text('{"delete":{"_id":1}}],"tags":["a"\n{}')
+    products.write.parquet(f"{tmp_path}/table")
+    report = changes.run_bulk_load(spark, *(f"{tmp_path}/{n}" for n in ("bulk", "table", "bad")))
+    assert (report.counts, report.catalogue.count()) == ({"succeeded": 0, "failed": 1}, 4)
 
 
 def test_a_clearance_counts_its_changes(spark, products, tmp_path):
@@ -109,4 +156,4 @@ def test_jobs_can_follow_each_other_on_one_folder(spark, products, orders, tmp_p
     (tmp_path / "bulk/a.json").write_text('{"update": {"_id": 4}}\n{"in_stock": 7}')
     report = changes.run_bulk_load(spark, f"{tmp_path}/bulk", folder, f"{tmp_path}/bad")
     assert stock_in(spark, folder) == dict(p1=-4, p2=-2, p3=-3, p4=7)
-    assert report.catalogue.columns == [*products.columns, "last_sold"]
+    assert report.catalogue.dtypes == [*products.dtypes, ("last_sold", "timestamp")]

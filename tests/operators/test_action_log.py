@@ -1,10 +1,11 @@
 import random
+import re
 
 import pytest
 
 from siftyard.operators.action_log import apply_actions, judge_actions, judge_versions
 from tests.brute_force import replay
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 # Half of all actions go to key 0. The table has only the even keys.
 KEYS = [0] * 60 + list(range(60))
@@ -61,3 +62,4 @@ def test_versioned_updates_equal_a_sequential_replay(spark, table, short_history
     frame = spark.createDataFrame(updates, "step int, id long, wanted long")
     judged = judge_versions(table, frame, "id", ["step"], "version", "wanted", short_history)
     assert_rows(judged.select("step", "outcome", "version_after"), expected)
+    assert not re.search("Python|Arrow", plan_of(judged))
