@@ -1,5 +1,7 @@
 """Jobs that prepare datasets, train models and apply them."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from siftyard.sources.versions import read_current, write_version
 
 SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIVE_UP_TO, POSITIVE_FROM = 2, 4
+# This vocabulary has no padding token, so its end-of-text token serves as one.
+SUBWORD_TOKENIZER, END_OF_TEXT_ID = "byte_bpe_50k.json", 50_256
 
 
 def run_text_preparation(stories: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
@@ -104,6 +108,13 @@ def text_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_text_preparation(read_texts(spark, data_dir, "stories"), scratch_folder(spark))
 
 
+def text_dataset_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same examples in the byte-level subwords of the tokenizer in ``TOKENIZER_DIR``."""
+    tokenizer_file = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{SUBWORD_TOKENIZER}"
+    stories = read_texts(spark, data_dir, "stories")
+    return run_subword_preparation(stories, scratch_folder(spark), tokenizer_file, END_OF_TEXT_ID)
+
+
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-way map between labels and ids of each labelled dataset."""
     return label_ids(read_table(spark, data_dir, "named_vectors"), "dataset", "label")

@@ -1,9 +1,11 @@
 import math
+import os
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from siftyard.jobs import training
 from tests.brute_force import is_usable, json_object, nearest_mean_label
@@ -37,6 +39,19 @@ def test_stories_are_split_and_encoded(spark, data_dir):
         assert row.attention_mask == [min(token, 1) for token in padded]
 
 
+def test_stories_are_encoded_as_subwords(spark, data_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{training.SUBWORD_TOKENIZER}")
+    sql = "SELECT story_id, content FROM stories WHERE content IS NOT NULL"
+    stories = dict(sql_rows(data_dir, sql))
+    rows = training.text_dataset_subwords(spark, data_dir).collect()
+    assert sorted(row.story_id for row in rows) == sorted(stories)
+    assert sum(row.split == "test" for row in rows) == math.ceil(len(rows) / 10)
+    for row in rows:
+        ids = tokenizer.encode(stories[row.story_id], add_special_tokens=False).ids
+        assert row.input_ids == row.labels == (ids + [50_256] * 128)[:128]
+        assert row.attention_mask == [int(place < len(ids)) for place in range(128)]
+
+
 def test_classifiers_learn_from_their_train_rows_alone(spark, data_dir):
     rows, expected = training.classifier_train_evaluate(spark, data_dir).collect(), []
     splits = {row.vector_id: row.split for row in rows}
