@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftyard import jobs
 from siftyard.jobs.catalogue_changes import ChangeReport
+from siftyard.operators.search import Query
 from siftyard.session import build_session
 from siftyard.sources.versions import read_current
 from siftyard.streaming.topics import Topic, open_topic
@@ -32,6 +33,7 @@ _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Topic: {"type": open_topic, "metavar": "TOPIC"},
+    Query: {"type": lambda clause: Query(*clause.split("=", 1)), "metavar": "FIELD=TEXT"},
     DataFrame: {"metavar": "TABLE"},
     Callable: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }

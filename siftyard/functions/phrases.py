@@ -84,7 +84,7 @@ def _can_place(word: PhraseWord, start: Column, width: Column, after: Column) ->
         found = _first_from(word.positions, F.greatest(start + offset, previous + 1))
         return F.when(previous.isNotNull() & (found <= start + offset + width), found)
 
-    return F.aggregate(F.lit(list(word.offsets)), after, place).isNotNull()
+    return F.aggregate(F.lit(list(word.offsets)), after.cast("long"), place).isNotNull()
 
 
 def _first_from(positions: Column, least: Column) -> Column:

@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftyard.jobs.catalogue_changes import run_bulk_load
 from siftyard.operators.analysis import KEYWORD, Analyzer, AnalyzerSettings
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.stored_index import StoredIndex
@@ -44,6 +45,19 @@ def run_index_build(products: DataFrame, index_dir: str) -> StoredIndex:
     return StoredIndex.build(Corpus(products, "product_id", PRODUCT_FIELDS), index_dir)
 
 
+def run_index_refresh(
+    spark: SparkSession, bulk_dir: str, catalogue_dir: str, rejects_dir: str, index_dir: str
+) -> StoredIndex:
+    """Apply bulk files to the catalogue, and analyse only the products they name for its index.
+
+    The index changes last and all at once. A run that stops before that leaves the earlier index
+    readable, and running it again catches up.
+    """
+    index = StoredIndex.open(spark, index_dir, "product_id", PRODUCT_FIELDS)
+    report = run_bulk_load(spark, bulk_dir, catalogue_dir, rejects_dir)
+    return index.refresh(report.catalogue, report.touched, index_dir)
+
+
 def run_description_reindex(
     products: DataFrame, index_dir: str, chain: AnalyzerSettings
 ) -> DataFrame:

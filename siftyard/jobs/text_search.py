@@ -4,7 +4,7 @@ Scores are BM25 and are returned unrounded. A list of best hits is ordered by th
 decimals and then by the lower id.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftyard.functions.predicates import all_of, in_range
@@ -14,17 +14,22 @@ from siftyard.jobs.text_indexing import (
     UPPER_CASE_CHAIN,
     description_corpus,
     product_corpus,
+    run_index_build,
 )
 from siftyard.operators.analysis import KEYWORD, LOWERCASE, STEM, Analyzer, synonyms
 from siftyard.operators.batch_search import batch_search
 from siftyard.operators.corpus import Corpus, Field
 from siftyard.operators.facets import histogram, named_buckets, terms_facet
 from siftyard.operators.fuzzy_search import FuzzyQuery, fuzzy_search
-from siftyard.operators.ordering import number_rows
 from siftyard.operators.ranking import best_first, page, top_hits
 from siftyard.operators.requests import answer_each, label_results
 from siftyard.operators.search import Evidence, Operator, Query, find, highlight
-from siftyard.operators.search_requests import SearchRequest, answer_requests
+from siftyard.operators.search_requests import (
+    FacetedRequest,
+    SearchRequest,
+    answer_faceted,
+    answer_requests,
+)
 from siftyard.operators.stored_index import StoredIndex
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import scratch_folder
@@ -34,10 +39,12 @@ WORD_FORMS_ANALYZER = Analyzer([LOWERCASE, synonyms(["firm => company", "love, e
 PRICE_BUCKET = 25
 
 
-def run_product_search(products: DataFrame, request: SearchRequest) -> DataFrame:
+def run_product_search(
+    products: DataFrame, request: SearchRequest, where: str | None = None
+) -> DataFrame:
     """Search the catalogue itself, which takes one scan of the searched fields."""
     corpus = Corpus(products, "product_id", PRODUCT_FIELDS)
-    return answer_requests(corpus, {"": request}).drop("request")
+    return answer_requests(corpus, {"": request}, where).drop("request")
 
 
 def run_index_search(spark: SparkSession, index_dir: str, request: SearchRequest) -> DataFrame:
@@ -46,6 +53,19 @@ def run_index_search(spark: SparkSession, index_dir: str, request: SearchRequest
     return answer_requests(index, {"": request}).drop("request")
 
 
+def run_index_facets(products: DataFrame, index_dir: str, request: FacetedRequest) -> DataFrame:
+    """Answer clauses, a filter and facets from a built index, without analysing any product text.
+
+    The ``section`` "hit" has the best products, and each facet has a section of its own name.
+    ``doc_count`` is the number of all matches for a hit, and of those in the bucket for a facet.
+    """
+    spark = products.sparkSession
+    index = StoredIndex.open(spark, index_dir, "product_id", PRODUCT_FIELDS, products)
+    result = answer_faceted(index, request)
+    hits = result.hits.withColumnRenamed("total_hits", "doc_count")
+    return label_results({"hit": hits, **result.facets}, "section")
+
+
 def run_fuzzy_search(
     products: DataFrame,
     text: str,
@@ -67,10 +87,10 @@ def run_faceted_search(products: DataFrame, text: str) -> DataFrame:
     Its sections are the ten best hits, the ten commonest tags of all matches and their prices.
     """
     corpus, query = Corpus(products, "product_id", ["name"]), {"query": Query("name", text)}
-    found = find(corpus, query, keep=["is_active", "tags", "price"])
-    matches = _matches(found.rows.where("is_active"), found["query"].match())
+    found = find(corpus, query, keep=["tags", "price"], where=F.col("is_active"))
+    matches = _matches(found.rows, found["query"].match())
     prices = histogram(matches, "price", PRICE_BUCKET, min_count=1)
-    prices = number_rows(prices, "rank", ["bucket_start"])
+    prices = prices.withColumn("rank", F.row_number().over(Window.orderBy("bucket_start")))
 
     def section(rows: DataFrame, label: str, value: str) -> DataFrame:
         return rows.selectExpr("int(rank) rank", f"string({label}) label", f"double({value}) value")
@@ -117,6 +137,23 @@ def indexed_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(StoredIndex.build(corpus, scratch_folder(spark)), requests)
 
 
+def indexed_search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best beers with at most 100 in stock, and their tags with prices, from a stored index."""
+    index_dir = scratch_folder(spark)
+    run_index_build(read_texts(spark, data_dir, "products"), index_dir)
+    request = FacetedRequest(
+        should=[Query("tags.keyword", "Beer"), Query("name", "beer")],
+        where="in_stock <= 100",
+        facets=["tags"],
+        measure="price",
+    )
+    return run_index_facets(read_table(spark, data_dir, "products"), index_dir, request).selectExpr(
+        "if(section = 'hit', section, 'tag') AS section",
+        *("rank", "product_id", "score", "tags AS tag", "doc_count"),
+        *("min_price", "max_price", "avg_price", "sum_price"),
+    )
+
+
 def search_query_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits for "that" among upper-cased descriptions, by how the query is analysed.
 

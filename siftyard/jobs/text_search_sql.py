@@ -124,6 +124,21 @@ LEFT JOIN {_match("description", "beer")} d ON d.id = product_id
 WHERE list_contains(tags, 'Alcohol') AND NOT list_contains(tags, 'Wine') AND in_stock <= 100
 """
 
+INDEXED_SEARCH_FACETS = f"""{_SCORED}, matches AS (
+    SELECT product_id, tags, price, {_tag_score("Beer")} + coalesce(n.score, 0) AS score
+    FROM products LEFT JOIN {_match("name", "beer")} n ON n.id = product_id
+    WHERE in_stock <= 100 AND (list_contains(tags, 'Beer') OR n.id IS NOT NULL)
+)
+SELECT 'hit' AS section, row_number() OVER (ORDER BY round(score, 6) DESC, product_id)::INT AS rank,
+       product_id, score, NULL AS tag, count(*) OVER () AS doc_count, NULL AS min_price,
+       NULL AS max_price, NULL AS avg_price, NULL AS sum_price
+FROM matches QUALIFY rank <= 10
+UNION ALL
+SELECT 'tag', row_number() OVER (ORDER BY count(*) DESC, tag)::INT AS rank, NULL, NULL, tag,
+       count(*), min(price), max(price), avg(price), coalesce(sum(price), 0)::BIGINT
+FROM (SELECT unnest(list_distinct(tags)) AS tag, price FROM matches) GROUP BY tag QUALIFY rank <= 10
+"""
+
 SEARCH_DEMOTE = f"""{_SCORED}
 SELECT row_number() OVER (ORDER BY round(score, 6) DESC, product_id)::INT AS rank, product_id,
        score, demoted, count(*) OVER () AS total_hits

@@ -15,36 +15,35 @@ from siftyard.functions.columns import let
 from siftyard.functions.scoring import bm25, idf
 from siftyard.operators.analysis import STANDARD, Analyzer, TermTest
 from siftyard.plans.evaluation import evaluate_once, union_all
-from siftyard.plans.scratch import materialize
+from siftyard.plans.scratch import materialize, materialize_with_totals
 
 
 @dataclass(frozen=True)
 class Field:
     """A searchable view of a string column or, with ``many``, of an array of strings.
 
-    Positions run on from one array element to the next. A ``gap`` leaves that many unused between
-    them, which keeps phrases with a smaller slop inside one element.
+    Positions run on from one array element to the next, but a phrase stays inside one element.
     """
 
     column: str
     analyzer: Analyzer = STANDARD
     many: bool = False
-    gap: int = 0
 
     def tokens(self) -> Column:
         """The row's tokens by position; an unused position holds null."""
         if not self.many:
             return self.analyzer.tokens(F.col(self.column))
-        unused = F.lit(None).cast("string")
-        # A null element takes up as many positions as an empty text would.
-        for_null = F.array_repeat(unused, F.size(self.analyzer.tokens(F.lit(""))))
-        gap = F.array_repeat(unused, self.gap)
-        return F.flatten(
-            F.transform(
-                self.column,
-                lambda text: F.concat(F.coalesce(self.analyzer.tokens(text), for_null), gap),
-            )
-        )
+        return F.flatten(F.transform(self.column, lambda text: self._element_tokens(text)))
+
+    def elements(self) -> Column:
+        """For each position, the index of the array element that it is in; null for a string."""
+        if not self.many:
+            return F.lit(None).cast("array<int>")
+
+        def repeated(text: Column, index: Column) -> Column:
+            return F.array_repeat(index, F.size(self._element_tokens(text)))
+
+        return F.flatten(F.transform(self.column, repeated))
 
     def analysed(self, **parts: Callable[[Column], Column]) -> Column:
         """A struct of the given functions of the tokens, which are split off only once.
@@ -59,6 +58,11 @@ class Field:
 
         return let(self.tokens(), describe)
 
+    def _element_tokens(self, text: Column) -> Column:
+        """A null element takes up as many positions as an empty text would."""
+        unused = F.array_repeat(F.lit(None).cast("string"), F.size(self.analyzer.tokens(F.lit(""))))
+        return F.coalesce(self.analyzer.tokens(text), unused)
+
 
 class FieldSize(NamedTuple):
     """The number of documents with a term in a field, and their mean length."""
@@ -66,6 +70,11 @@ class FieldSize(NamedTuple):
     documents: int
     mean_length: float | None
 
+    @staticmethod
+    def of(length: Column) -> Column:
+        """The aggregate of both figures over the lengths of documents."""
+        return F.struct(F.count(length).alias("documents"), F.avg(length).alias("mean_length"))
+
     def weight(self, documents_with_term: Column | int) -> Column:
         """The idf of a term."""
         return idf(F.lit(self.documents), F.lit(documents_with_term))
@@ -97,7 +106,7 @@ class Corpus:
 
     def postings(self, name: str) -> DataFrame:
         """``(key, term, tf, positions, length)`` for each distinct term of each document."""
-        return self.entries(name).drop("opens")
+        return self.entries(name).drop("opens", "elements")
 
     def lengths(self, name: str) -> DataFrame:
         """``(key, length)`` for each row that has a term in the field."""
@@ -105,9 +114,10 @@ class Corpus:
         return analysed.select(self.key, "_field.length").dropna()
 
     def entries(self, name: str) -> DataFrame:
-        """The ``postings`` and a column ``opens`` that is true in one posting of each document.
+        """The ``postings``, with the ``elements`` of their positions and a flag ``opens``.
 
-        A document's terms are sorted inside its row, and each run of equal ones is a posting.
+        A document's terms are sorted inside its row, and each run of equal ones is a posting. The
+        first of them opens the document.
         """
         field = self.fields[name]
         placed = evaluate_once(self.rows, _placed=field.analyzer.placed_terms(field.tokens()))
@@ -119,7 +129,10 @@ class Corpus:
             F.sequence(F.lit(0), F.array_size("terms")),
             lambda index: ~F.get("terms", index).eqNullSafe(F.get("terms", index - 1)),
         )
-        runs = evaluate_once(arrays.select(self.key, "terms", "places"), cuts=cuts)
+        arrays = arrays.select(self.key, "terms", "places", field.elements().alias("element_at"))
+        runs = evaluate_once(arrays, cuts=cuts)
+        positions = F.expr("slice(places, cuts[run] + 1, end - cuts[run])")
+        elements = F.transform(positions, lambda pos: F.col("element_at")[pos])
         held = F.array_distinct(F.slice("places", F.get("cuts", 0) + 1, F.array_size("places")))
         return (
             evaluate_once(runs, length=F.array_size(held))
@@ -128,7 +141,8 @@ class Corpus:
                 self.key,
                 F.expr("terms[cuts[run]] AS term"),
                 F.expr("end - cuts[run] AS tf"),
-                F.expr("slice(places, cuts[run] + 1, end - cuts[run]) AS positions"),
+                positions.alias("positions"),
+                (elements if field.many else F.col("element_at")).alias("elements"),
                 "length",
                 F.expr("run = 0 AS opens"),
             )
@@ -136,11 +150,12 @@ class Corpus:
 
     def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
         """Stored ``(key, term, tf, length)`` rows of the ``wanted`` terms, and the field's size."""
-        is_wanted = wanted(F.col("term")) if wanted else F.lit(True)
-        entries = self.entries(name).drop("positions").withColumn("wanted", is_wanted)
-        stored = materialize(entries.where("wanted OR opens"))
-        size = FieldSize(*stored.where("opens").agg(F.count("*"), F.avg("length")).first())
-        return stored.where("wanted").drop("opens", "wanted"), size
+        if wanted:
+            return self._picked_frequencies(self.fields[name], wanted)
+        entries = self.entries(name).drop("positions", "elements")
+        total = FieldSize.of(F.when(F.col("opens"), F.col("length")))
+        stored, [size] = materialize_with_totals(entries, lambda rows: rows.drop("opens"), total)
+        return stored, FieldSize(*size)
 
     def term_statistics(self) -> DataFrame:
         """``(field, term, doc_freq, total_freq, field_docs, avg_length, idf)`` for all fields."""
@@ -152,6 +167,19 @@ class Corpus:
         weighted = terms.drop("documents", "lengths").join(F.broadcast(one_row_per_field), "field")
         return weighted.withColumn("idf", idf(F.col("field_docs"), F.col("doc_freq")))
 
+    def _picked_frequencies(self, field: Field, wanted: TermTest) -> tuple[DataFrame, FieldSize]:
+        """Pick the few wanted terms out of each document before anything is sorted or exploded."""
+        picked = field.analysed(terms=lambda tokens: F.filter(field.analyzer.terms(tokens), wanted))
+
+        def count_each(documents: DataFrame) -> DataFrame:
+            tf = F.size("terms") - F.size(F.array_remove("terms", F.col("term")))
+            listed = documents.withColumn("term", F.explode(F.array_distinct("terms")))
+            return listed.select(self.key, "term", tf.alias("tf"), "length")
+
+        rows = evaluate_once(self.rows, _field=picked).select(self.key, "_field.*")
+        stored, [size] = materialize_with_totals(rows, count_each, FieldSize.of(F.col("length")))
+        return stored, FieldSize(*size)
+
     def _term_counts(self, name: str) -> DataFrame:
         """Counts per term. Each document and its length are booked to its first term."""
         field, every = self.fields[name], F.col("_field.terms")

@@ -28,7 +28,7 @@ from siftyard.operators.analysis import STANDARD, Analyzer
 from siftyard.operators.corpus import Corpus, FieldSize
 from siftyard.operators.stored_index import Searchable, StoredIndex
 from siftyard.plans.evaluation import evaluate_constants, evaluate_once
-from siftyard.plans.scratch import materialize
+from siftyard.plans.scratch import materialize_with_totals
 
 Operator = Literal["or", "and"]
 # The alternative terms at each position of a query.
@@ -36,6 +36,8 @@ Slots = Mapping[int, tuple[str, ...]]
 
 # The column that holds, for each searched field, its length and the positions of each sought term.
 _NOTES = "_notes"
+# In those positions, the elements of an array lie further apart than any phrase can reach.
+_ELEMENT_GAP = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -125,23 +127,20 @@ def find(
     queries: Mapping[Hashable, Query],
     keep: Sequence[str] = (),
     every_row: bool = False,
+    where: Column | None = None,
 ) -> Found:
     """Look for all the queries at once.
 
-    The rows are the documents that hold any sought term, with their key. From a ``Corpus`` they can
-    also ``keep`` columns, and ``every_row`` adds the documents without any such term.
+    The rows are the documents that hold any sought term and meet ``where``, with their key and the
+    columns to ``keep``. ``every_row`` adds those without any such term. For these options a stored
+    index must have been opened with its table, to which its candidates are then joined.
     """
     slots, sought = analyse_queries(source, queries), {}
     for name, query in queries.items():
         sought[query.field] = sorted({*sought.get(query.field, ()), *_terms(slots[name])})
-    if isinstance(source, Corpus):
-        rows, known_sizes = materialize(_scan_texts(source, sought, keep, every_row)), {}
-    elif keep or every_row:
-        raise ValueError("an index holds only terms; join the found rows to the table instead")
-    else:
-        rows, known_sizes = materialize(_read_postings(source, sought)), source.sizes()
-    counted_sizes, doc_freqs = _statistics(rows, sought)
-    sizes = counted_sizes | known_sizes
+    gather = _scan_texts if isinstance(source, Corpus) else _read_postings
+    rows, sizes, counts = gather(source, sought, keep, every_row, where)
+    doc_freqs = dict(zip(_field_terms(sought), counts))
 
     # Each term is scored once, however many queries and clauses use it.
     terms, scores = {}, {}
@@ -156,7 +155,7 @@ def find(
         return Evidence(own, own_terms, F.col(_NOTES)[field].length, sizes[field])
 
     return Found(
-        evaluate_once(rows.where(F.col(source.key).isNotNull()), **scores),
+        evaluate_once(rows, **scores),
         {name: evidence(query.field, slots[name]) for name, query in queries.items()},
     )
 
@@ -208,54 +207,85 @@ def _terms(slots: Slots) -> list[str]:
     return sorted({term for terms in slots.values() for term in terms})
 
 
-def _statistics(
-    rows: DataFrame, sought: Mapping[str, list[str]]
-) -> tuple[dict[str, FieldSize], dict[tuple[str, str], int]]:
-    """The size of each field among the rows, and how many of them have each term in each field."""
-    notes, terms = F.col(_NOTES), [(field, term) for field in sought for term in sought[field]]
-    lengths = [notes[field].length for field in sought]
-    sizes, doc_freqs = rows.agg(
-        F.array(*(F.struct(F.count(length), F.avg(length)) for length in lengths)),
-        F.array(*(F.count(notes[field].positions[term]) for field, term in terms)),
-    ).first()
-    return dict(zip(sought, map(FieldSize._make, sizes))), dict(zip(terms, doc_freqs))
+def _field_terms(sought: Mapping[str, list[str]]) -> list[tuple[str, str]]:
+    return [(field, term) for field in sought for term in sought[field]]
 
 
-def _scan_texts(
-    corpus: Corpus, sought: Mapping[str, list[str]], keep: Sequence[str], every_row: bool
-) -> DataFrame:
-    """One slim row per document. Of those without a sought term only the lengths are kept."""
+def _document_counts(sought: Mapping[str, list[str]]) -> Column:
+    """The aggregate of how many rows have each of the ``_field_terms``."""
+    counts = (F.count(F.col(_NOTES)[field].positions[term]) for field, term in _field_terms(sought))
+    return F.array(*counts).cast("array<long>")
+
+
+def _spaced(position: Column, element: Column) -> Column:
+    return position + F.coalesce(element, F.lit(0)) * _ELEMENT_GAP
 
-    def positions_by_term(field: str, tokens: Column) -> Column:
-        return let(corpus.fields[field].analyzer.occurrences_of(tokens, sought[field]), _by_term)
+
+def _scan_texts(
+    corpus: Corpus,
+    sought: Mapping[str, list[str]],
+    keep: Sequence[str],
+    every_row: bool,
+    where: Column | None,
+) -> tuple[DataFrame, dict[str, FieldSize], list[int]]:
+    """Store one slim row per candidate, and count all documents while they pass by."""
+
+    def positions_by_term(name: str, tokens: Column) -> Column:
+        field = corpus.fields[name]
+        occurrences = field.analyzer.occurrences_of(tokens, sought[name])
+        return let(occurrences, lambda found: _by_term(found, field.elements()))
 
     notes = {
         field: corpus.fields[field].analysed(positions=partial(positions_by_term, field))
         for field in sought
     }
     holds_any = (F.size(F.col(_NOTES)[field].positions) > 0 for field in sought)
-    considered = any_of(F.lit(every_row), *holds_any)
-    identity = {name: F.when(considered, F.col(name)) for name in (corpus.key, *keep)}
+    considered = any_of(F.lit(every_row), *holds_any) & (F.lit(True) if where is None else where)
     noted = evaluate_once(corpus.rows, **{_NOTES: F.struct(*named(notes))})
-    return noted.select(*named(identity), _NOTES)
+    rows, [counts, *sizes] = materialize_with_totals(
+        noted.select(corpus.key, *keep, _NOTES, considered.alias("_considered")),
+        lambda rows: rows.where("_considered").drop("_considered"),
+        _document_counts(sought),
+        *(FieldSize.of(F.col(_NOTES)[field].length) for field in sought),
+    )
+    return rows, dict(zip(sought, map(FieldSize._make, sizes))), counts
+
 
+def _by_term(occurrences: Column, elements: Column) -> Column:
+    def with_elements(element_at: Column) -> Column:
+        def with_positions(term: Column) -> Column:
+            own = F.filter(occurrences, lambda each: each.term == term).pos
+            return F.struct(term, F.transform(own, lambda pos: _spaced(pos, element_at[pos])))
 
-def _by_term(occurrences: Column) -> Column:
-    def with_positions(term: Column) -> Column:
-        return F.struct(term, F.filter(occurrences, lambda each: each.term == term).pos)
+        return F.map_from_entries(F.transform(F.array_distinct(occurrences.term), with_positions))
 
-    return F.map_from_entries(F.transform(F.array_distinct(occurrences.term), with_positions))
+    return let(F.when(F.size(occurrences) > 0, elements), with_elements)
 
 
-def _read_postings(index: StoredIndex, sought: Mapping[str, list[str]]) -> DataFrame:
-    """One slim row per document with a sought term."""
-    in_field = {field: F.col("field") == field for field in sought}
+def _read_postings(
+    index: StoredIndex,
+    sought: Mapping[str, list[str]],
+    keep: Sequence[str],
+    every_row: bool,
+    where: Column | None,
+) -> tuple[DataFrame, dict[str, FieldSize], list[int]]:
+    """Store one slim row per document with a sought term, and join the table if it is needed."""
+    needs_table = keep or every_row or where is not None
+    if needs_table and index.table is None:
+        raise ValueError("an index holds only terms; open it with its table to use other columns")
 
     def notes_of(field: str) -> Column:
-        one_per_term = F.collect_list(F.when(in_field[field], F.struct("term", "positions")))
-        length = F.max(F.when(in_field[field], F.col("length"))).alias("length")
+        in_field = F.col("field") == field
+        positions = F.zip_with("positions", F.coalesce("elements", F.array()), _spaced)
+        one_per_term = F.collect_list(F.when(in_field, F.struct("term", positions)))
+        length = F.max(F.when(in_field, F.col("length"))).alias("length")
         return F.struct(length, F.map_from_entries(one_per_term).alias("positions")).alias(field)
 
-    wanted = any_of(*(in_field[field] & F.col("term").isin(sought[field]) for field in sought))
-    documents = index.all_postings().where(wanted).groupBy(index.key)
-    return documents.agg(F.struct(*map(notes_of, sought)).alias(_NOTES))
+    documents = index.postings_of(sought).groupBy(index.key)
+    noted = documents.agg(F.struct(*map(notes_of, sought)).alias(_NOTES))
+    rows, [counts] = materialize_with_totals(noted, lambda rows: rows, _document_counts(sought))
+    if needs_table:
+        table = index.table if where is None else index.table.where(where)
+        how = "left" if every_row else "inner"
+        rows = table.select(index.key, *keep).join(rows, index.key, how)
+    return rows, index.sizes(), counts

@@ -6,12 +6,16 @@ from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from siftyard.functions.predicates import any_of
-from siftyard.functions.scoring import best_of
-from siftyard.operators.ranking import top_hits_per_request
+from siftyard.functions.scoring import best_of, bool_score
+from siftyard.operators.analysis import KEYWORD
+from siftyard.operators.facets import Metrics, Scope, stats, terms_facet
+from siftyard.operators.ranking import top_hits, top_hits_per_request
 from siftyard.operators.search import Found, Operator, Query, find
 from siftyard.operators.stored_index import Searchable
+from siftyard.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,75 @@ class SearchRequest:
         return best_of(scores, self.tie_breaker)
 
 
-def answer_requests(source: Searchable, requests: Mapping[str, SearchRequest]) -> DataFrame:
-    """``(request, rank, key, score, total_hits)`` for all the requests, from one scan."""
-    found = find(source, {q: q for request in requests.values() for q in request.queries()})
+@dataclass(frozen=True)
+class FacetedRequest:
+    """Scored clauses, a filter, and the facets wanted over all the documents that match.
+
+    A clause on an analysed field scores its BM25, and one on a keyword field its idf. Without a
+    ``must`` clause, one that ``should`` match has to. ``where`` is a SQL condition on the table; it
+    selects before ranking and changes no score. ``facets`` name columns of values or of arrays, and
+    ``measure`` a numeric column to describe in each of their buckets.
+    """
+
+    must: Sequence[Query] = ()
+    should: Sequence[Query] = ()
+    must_not: Sequence[Query] = ()
+    where: str | None = None
+    facets: Sequence[str] = ()
+    measure: str | None = None
+    size: int = 10
+    facet_size: int = 10
+
+
+@dataclass(frozen=True)
+class ResultPage:
+    """The best hits with the number of ``total_hits``, and the buckets of each facet."""
+
+    hits: DataFrame
+    facets: Mapping[str, DataFrame]
+
+
+def answer_faceted(source: Searchable, request: FacetedRequest) -> ResultPage:
+    """Find and score the matches once, and draw the hits and all facets from them."""
+    if not request.must and not request.should:
+        raise ValueError("a request needs a clause that must or should match")
+    shown = list(dict.fromkeys(filter(None, [*request.facets, request.measure])))
+    queries = {query: query for query in (*request.must, *request.should, *request.must_not)}
+    where = F.expr(request.where) if request.where else None
+    found = find(source, queries, keep=shown, where=where)
+
+    def score_of(query: Query) -> Column:
+        is_keyword = source.fields[query.field].analyzer is KEYWORD
+        return found[query].rarity() if is_keyword else found[query].match()
+
+    score = bool_score(
+        must=list(map(score_of, request.must)),
+        should=list(map(score_of, request.should)),
+        must_not=[found[query].matches() for query in request.must_not],
+    )
+    scored = found.rows.select(source.key, *shown, score.alias("score"))
+    matches = materialize(scored.where(F.col("score").isNotNull()))
+
+    def metrics(inside: Scope) -> Metrics:
+        return stats(inside(request.measure), request.measure) if request.measure else {}
+
+    def facet(column: str) -> DataFrame:
+        many = isinstance(matches.schema[column].dataType, ArrayType)
+        return terms_facet(matches, column, size=request.facet_size, many=many, metrics=metrics)
+
+    hits = top_hits(matches.select(source.key, "score"), source.key, F.col("score"), request.size)
+    return ResultPage(hits, {column: facet(column) for column in request.facets})
+
+
+def answer_requests(
+    source: Searchable, requests: Mapping[str, SearchRequest], where: str | None = None
+) -> DataFrame:
+    """``(request, rank, key, score, total_hits)`` for all the requests, from one scan.
+
+    ``where`` is a SQL condition on the table that every hit must meet.
+    """
+    queries = {query: query for request in requests.values() for query in request.queries()}
+    found = find(source, queries, where=F.expr(where) if where else None)
     scores = {name: request.score(found) for name, request in requests.items()}
     pages = {name: (r.offset + 1, r.offset + r.size) for name, r in requests.items()}
     on_page = ((F.col("request") == name) & F.col("rank").between(*pages[name]) for name in pages)

@@ -1,63 +1,93 @@
 """A corpus's postings, written once so that searches need not analyse the texts again."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from siftyard.functions.predicates import any_of
 from siftyard.operators.analysis import TermTest
+from siftyard.operators.changes import delete_by_key
 from siftyard.operators.corpus import Corpus, Field, FieldSize
 from siftyard.operators.requests import label_results
+from siftyard.plans.scratch import materialize
+from siftyard.plans.sizes import estimated_bytes
 from siftyard.sources.tables import write_table
 from siftyard.sources.versions import current_version, mark_complete, next_version
 
-_SIZES = "field string, documents bigint, mean_length double"
+_BYTES_PER_BUCKET, _FEWEST_BUCKETS, _MOST_BUCKETS = 64 << 20, 4, 4_096
+_SUMMARY = """
+    sizes map<string, struct<documents:bigint, mean_length:double>>, buckets int, schema string"""
 
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """Three Parquet tables under ``path``: ``postings``, ``lengths`` and ``sizes``.
+    """Two Parquet tables under ``path``: the ``postings``, and a ``summary`` of one row.
 
-    Each postings file covers one field of the documents of one input split, sorted by term.
-    Building them thus takes no shuffle, a common term is spread over all files, and Parquet's
-    statistics let a search skip to the pages of its own terms. ``fields`` must be those that the
-    index was built with, since queries are analysed by them.
+    Postings are partitioned by field and by a hash bucket of the term, and sorted by term, so a
+    search opens only the folders of its own terms and skips to their pages. Spark splits the bucket
+    of a common term over several tasks and files. Each posting has its document's field length.
+
+    ``fields`` must be those that the index was built with, since queries are analysed by them.
+    ``table`` is the indexed table, which only searches that filter or show its columns need.
     """
 
     spark: SparkSession
     path: str
     key: str
     fields: Mapping[str, Field]
+    table: DataFrame | None = None
 
     @classmethod
     def build(cls, corpus: Corpus, folder: str) -> "StoredIndex":
         """Index the corpus. Once complete, this replaces the folder's earlier index."""
-        path = next_version(corpus.spark, folder)
-        fields = {name: corpus.entries(name).sortWithinPartitions("term") for name in corpus.fields}
-        postings = write_table(label_results(fields, "field"), f"{path}/postings")
-        lengths = postings.where("opens").select("field", corpus.key, "length")
-        sizes = (
-            write_table(lengths, f"{path}/lengths")
-            .groupBy("field")
-            .agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length"))
-        )
-        write_table(sizes, f"{path}/sizes")
-        mark_complete(corpus.spark, path)
-        return cls(corpus.spark, path, corpus.key, corpus.fields)
+        wanted = estimated_bytes(corpus.rows) // _BYTES_PER_BUCKET
+        buckets = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        return cls._write(corpus, _entries(corpus), buckets, folder)
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, key: str, fields: Mapping[str, Field]
+        cls,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        fields: Mapping[str, Field],
+        table: DataFrame | None = None,
     ) -> "StoredIndex":
         """The index that was last built in the folder."""
         if path := current_version(spark, folder):
-            return cls(spark, path, key, fields)
+            return cls(spark, path, key, fields, table)
         raise FileNotFoundError(f"{folder} holds no complete index")
 
+    def refresh(self, table: DataFrame, touched: DataFrame, folder: str) -> "StoredIndex":
+        """The index of a changed table, analysing only the rows with a ``touched`` key.
+
+        The postings of all other rows are carried over. A touched key that the table lacks leaves
+        the index. Once complete, the result replaces the folder's earlier index.
+        """
+        keys = materialize(touched.select(self.key).distinct())
+        changed = materialize(table.join(keys, self.key, "left_semi"))
+        carried = delete_by_key(self._stored().drop("bucket"), keys, self.key)
+        entries = carried.unionByName(_entries(Corpus(changed, self.key, self.fields)))
+        corpus = Corpus(table, self.key, self.fields)
+        return self._write(corpus, entries, self._summary.buckets, folder)
+
     def all_postings(self) -> DataFrame:
-        """``(field, key, term, tf, positions, length)``."""
-        return self.spark.read.parquet(f"{self.path}/postings").drop("opens")
+        """``(key, term, tf, positions, length, field)``."""
+        return self._stored().drop("opens", "elements", "bucket")
+
+    def postings_of(self, sought: Mapping[str, Collection[str]]) -> DataFrame:
+        """The ``Corpus.entries`` of the given terms of each ``field``, from their buckets alone."""
+
+        def where(column: str, values: Mapping[str, Collection]) -> Column:
+            return any_of(*((F.col("field") == f) & F.col(column).isin(*values[f]) for f in values))
+
+        count = self._summary.buckets
+        buckets = {f: {crc32(term.encode()) % count for term in sought[f]} for f in sought}
+        return self._stored().where(where("bucket", buckets)).where(where("term", sought))
 
     def postings(self, name: str, wanted: TermTest | None = None) -> DataFrame:
         """The same rows as ``Corpus.postings``, or those of the ``wanted`` terms."""
@@ -66,8 +96,8 @@ class StoredIndex:
 
     def lengths(self, name: str) -> DataFrame:
         """The same rows as ``Corpus.lengths``."""
-        rows = self.spark.read.parquet(f"{self.path}/lengths")
-        return rows.where(F.col("field") == name).drop("field")
+        one_per_document = self._stored().where((F.col("field") == name) & F.col("opens"))
+        return one_per_document.select(self.key, "length")
 
     def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
         """The same as ``Corpus.frequencies``."""
@@ -75,9 +105,38 @@ class StoredIndex:
 
     def sizes(self) -> dict[str, FieldSize]:
         """The size of each field."""
-        stored = self.spark.read.schema(_SIZES).parquet(f"{self.path}/sizes").collect()
-        empty = dict.fromkeys(self.fields, FieldSize(0, None))
-        return empty | {name: FieldSize(*size) for name, *size in stored}
+        return {name: FieldSize(*size) for name, size in self._summary.sizes.items()}
+
+    @classmethod
+    def _write(cls, corpus: Corpus, entries: DataFrame, buckets: int, folder: str) -> "StoredIndex":
+        path = next_version(corpus.spark, folder)
+        arranged = (
+            entries.withColumn("bucket", (F.crc32("term") % buckets).cast("int"))
+            .hint("rebalance", "field", "bucket")
+            .sortWithinPartitions("field", "bucket", "term")
+        )
+        stored = write_table(arranged, f"{path}/postings", partition_by=["field", "bucket"])
+        lengths = (F.when(F.col("field") == name, F.col("length")) for name in corpus.fields)
+        sizes = F.map_from_arrays(F.lit(list(corpus.fields)), F.array(*map(FieldSize.of, lengths)))
+        summary = stored.where("opens").agg(
+            sizes.alias("sizes"),
+            F.lit(buckets).alias("buckets"),
+            F.lit(stored.schema.toNullable().toDDL()).alias("schema"),
+        )
+        write_table(summary, f"{path}/summary")
+        mark_complete(corpus.spark, path)
+        return cls(corpus.spark, path, corpus.key, corpus.fields, corpus.rows)
+
+    @cached_property
+    def _summary(self) -> Row:
+        return self.spark.read.schema(_SUMMARY).parquet(f"{self.path}/summary").first()
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self._summary.schema).parquet(f"{self.path}/postings")
 
 
 Searchable = Corpus | StoredIndex
+
+
+def _entries(corpus: Corpus) -> DataFrame:
+    return label_results({name: corpus.entries(name) for name in corpus.fields}, "field")

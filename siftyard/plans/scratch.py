@@ -4,12 +4,14 @@ A written table outlives any executor, so losing one never forces a job back to
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from siftyard.plans.evaluation import evaluate_constants
 from siftyard.sources.files import TemporaryFolder
 from siftyard.sources.tables import write_table
 
@@ -55,3 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     known and whose columns can be pruned.
     """
     return write_table(rows, scratch_folder(rows.sparkSession), mode="append")
+
+
+def materialize_with_totals(
+    rows: DataFrame, narrow: Callable[[DataFrame], DataFrame], *totals: Column
+) -> tuple[DataFrame, list]:
+    """Store only what ``narrow`` makes of the rows, but aggregate all of them in the same pass."""
+    observation, listed = Observation(), F.struct(*totals)
+    stored = materialize(narrow(rows.observe(observation, F.to_json(listed).alias("totals"))))
+    # Where the optimizer can tell that nothing is stored, it does not run the observed step.
+    if not observation._jo.getRow().length():
+        return stored, list(rows.agg(*totals).first())
+    parsed = F.from_json(F.lit(observation.get["totals"]), rows.agg(listed).schema[0].dataType)
+    return stored, list(evaluate_constants(rows.sparkSession, parsed)[0])

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from itertools import product
 
 import pytest
@@ -108,9 +109,20 @@ def test_batch_search_equals_scoring_every_pair(spark, source):
     assert_rows(batch_search(source, "text", table, "query", size=4), expected)
 
 
-def test_a_stored_index_is_read_by_term(spark, tmp_path):
+def test_a_stored_index_is_read_by_partition_and_term(spark, configure, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", "1000")
     index = StoredIndex.build(corpus_of(spark, TEXTS), str(tmp_path))
-    assert "EqualTo(term,a)" in plan_of(index.postings("text", lambda term: term == "a"))
+    plan = plan_of(index.postings_of({"text": ["a"]}))
+    assert re.search(r"PartitionFilters: \[[^]]*field#\d+ = text[^]]*bucket#\d+ = \d", plan)
+    assert "EqualTo(term,a)" in plan
+
+
+def test_a_filter_selects_without_changing_scores_and_only_candidates_are_kept(source):
+    found = find(source, {"q": Query("text", "g")}, keep=["text"], where=F.col("id") < 70)
+    expected = [(k, TEXTS[k], own["g"]) for k, own in SCORES.items() if "g" in own and k < 70]
+    assert_rows(found.rows.select("id", "text", found["q"].match()), expected)
+    assert find(source, {"q": Query("text", "g")}, every_row=True).rows.count() == len(TEXTS)
+    assert find(source, {"q": Query("text", "g")}, where=F.lit(False)).rows.isEmpty()
 
 
 def test_a_dropped_stop_word_leaves_a_gap_in_a_phrase(spark):
@@ -120,13 +132,14 @@ def test_a_dropped_stop_word_leaves_a_gap_in_a_phrase(spark):
     assert hits(found, found["q"].phrase()).keys() == {0, 1}
 
 
-def test_a_gap_keeps_phrases_inside_one_element(spark):
-    rows = spark.createDataFrame([(0, ["iced", None, "tea"]), (1, ["Iced Tea"])], ["id", "tags"])
-    found = find(
-        Corpus(rows, "id", {"tags": Field("tags", many=True, gap=9)}),
-        {"q": Query("tags", "iced tea")},
-    )
-    assert hits(found, found["q"].phrase(slop=3)).keys() == {1}
+@pytest.mark.parametrize("slop", [0, 3])
+def test_a_phrase_stays_inside_one_element(spark, tmp_path, slop):
+    tags = [(0, ["iced", None, "tea"]), (1, ["cold", "Iced Tea"]), (2, ["hot tea", "iced"])]
+    rows = spark.createDataFrame(tags, ["id", "tags"])
+    corpus = Corpus(rows, "id", {"tags": Field("tags", many=True)})
+    for searched in (corpus, StoredIndex.build(corpus, str(tmp_path))):
+        found = find(searched, {"q": Query("tags", "iced tea")})
+        assert hits(found, found["q"].phrase(slop)).keys() == {1}
 
 
 def test_a_query_may_use_another_analyzer(spark):

@@ -62,6 +62,23 @@ def test_an_index_answers_like_its_table(spark, tmp_path):
     assert_rows(from_index, from_table.collect())
 
 
+def test_an_index_answers_clauses_filters_and_facets(spark, tmp_path):
+    offers = [("Tea", ["hot"], 2), ("tea", ["cold"], 3), ("Tea cake", ["hot"], 4), ("tea", [], 9)]
+    products = (dict(product_id=k, name=n, tags=t, price=p) for k, (n, t, p) in enumerate(offers))
+    table_of(spark, "products", *products).write.parquet(f"{tmp_path}/products")
+    inputs = f"--products {tmp_path}/products --index-dir {tmp_path}/index"
+    run(f"index-build {inputs}")
+    run(
+        f"index-facets {inputs} --must name=tea --must-not tags.keyword=cold --where price<5"
+        f" --facets tags --measure price --size 1 --result-dir {tmp_path}/page"
+    )
+    page = spark.read.parquet(f"{tmp_path}/page")
+    assert_rows(
+        page.select("section", "product_id", "tags", "doc_count", "sum_price"),
+        [("hit", 0, None, 2, None), ("tags", None, "hot", 2, 6)],
+    )
+
+
 def test_an_analysis_chain_is_given_as_options(spark, tmp_path):
     product = {"product_id": 1, "description": "<p>Sautéed and roasting</p>"}
     table_of(spark, "products", product).write.parquet(f"{tmp_path}/products")
