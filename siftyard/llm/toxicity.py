@@ -48,7 +48,7 @@ class Dictionaries:
         return _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
 
     def evidence(self, spelled: Sequence[np.ndarray], thresholds: Sequence[int]) -> np.ndarray:
-        """For each threshold and text, the root of the excess gain per word in its worst stretch."""
+        """Per threshold and text, the root of the excess gain per word in its worst stretch."""
         cuts = [range(0, max(len(words), 1), WINDOW_WORDS) for words in spelled]
         windows = [words[at : at + WINDOW_WORDS] for words, cut in zip(spelled, cuts) for at in cut]
         bounds = bounds_of([len(cut) for cut in cuts])
@@ -94,8 +94,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` marks with 0 or 1; others are passed over.
 
-    Of each class at most ``sample_rows`` distinct texts of ``sample_bytes`` in all are used. Without
-    examples of both classes, the model gives every text the same score.
+    Of each class at most ``sample_rows`` distinct texts of ``sample_bytes`` in all are used.
+    Without examples of both classes, the model gives every text the same score.
     """
     marks = labels.select(column(key).alias("id"), column(label).cast("int").alias("label"))
     counts = dict(marks.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
@@ -133,7 +133,8 @@ def fit_toxicity(
     ``toxic_share`` is the share of toxic texts in the corpus, to which the sample is reweighted.
     """
     if not ordinary or not toxic:
-        return ToxicityModel(Dictionaries(b"", b""), 0, 0.0, np.log(toxic_share / (1 - toxic_share)))
+        log_odds = np.log(toxic_share / (1 - toxic_share))
+        return ToxicityModel(Dictionaries(b"", b""), threshold=0, slope=0.0, intercept=log_odds)
     ordinary, toxic = _spelled_without_copies(ordinary), _spelled_without_copies(toxic)
     spelled = np.fromiter(ordinary + toxic, object)
     is_toxic = np.arange(len(spelled)) >= len(ordinary)
@@ -165,8 +166,8 @@ def _spelled_without_copies(texts: Sequence[str]) -> list[np.ndarray]:
     for text in texts:
         [words] = spell([text])
         starts = np.arange(len(words) - _SHINGLE_WORDS + 1)
-        least = _distinct(SpanHasher(words[:, 1])(starts, starts + _SHINGLE_WORDS))[:5].tolist()
-        if 2 * len(seen.intersection(least)) <= len(least):
+        least = set(np.sort(SpanHasher(words[:, 1])(starts, starts + _SHINGLE_WORDS))[:5].tolist())
+        if 2 * len(seen & least) <= len(least):
             kept.append(words)
         seen.update(least)
     return kept
@@ -183,13 +184,9 @@ def _train_dictionaries(spelled: np.ndarray, is_toxic: np.ndarray, size: int) ->
 
 
 def _uses(spelled: np.ndarray) -> np.ndarray:
-    """The sorted codes, each once for every text that has it."""
-    return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_distinct, spelled)]))
-
-
-def _distinct(codes: np.ndarray) -> np.ndarray:
-    codes = np.sort(codes, axis=None)
-    return np.delete(codes, np.flatnonzero(codes[1:] == codes[:-1]))
+    """The sorted codes of each text's distinct words. A stem counts once for each of its forms."""
+    distinct = (words[np.unique(words[:, 1], return_index=True)[1]].ravel() for words in spelled)
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct]))
 
 
 def _by_typicality(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +197,8 @@ def _by_typicality(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     there = np.searchsorted(other, codes, "right") - np.searchsorted(other, codes)
     pooled = (here + there) / (len(own) + len(other))
     rate_here, rate_there = here / len(own), there / len(other)
-    evidence = here * np.log(rate_here / pooled) + there * np.log(rate_there / pooled + (there == 0))
+    evidence = here * np.log(rate_here / pooled)
+    evidence += there * np.log(np.where(there, rate_there / pooled, 1))
     typical = np.flatnonzero(rate_here >= _TYPICAL_RATIO * rate_there)
     ranking = typical[np.argsort(-evidence[typical], kind="stable")]
     return codes[ranking], evidence[ranking]
