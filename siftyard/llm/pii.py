@@ -20,8 +20,9 @@ from siftyard.llm.span_features import Tokens
 
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id", "iban")
 
-# A table of numbers has many candidates per token, so blocks are smaller here than elsewhere.
-_BLOCK_BYTES = 1 << 18
+# A table of numbers has many candidates per token, so blocks are smaller here than elsewhere. A
+# longer text is decoded in pieces, each with a margin of context on both sides.
+_BLOCK_BYTES, _MARGIN = 1 << 16, 1 << 11
 _LINE_WIDTH = 200
 _RESULT = "spans array<struct<kind:string, start:int, end:int, by_pattern:boolean>>"
 
@@ -86,7 +87,18 @@ def model_entities(model: SemiCrf, texts: Sequence[str]) -> list[list[Entity]]:
 
 
 def _scan(model: SemiCrf, texts: list[str]) -> list[tuple[list[Entity]]]:
-    return [(_combined(text, own),) for text, own in zip(texts, model_entities(model, texts))]
+    modelled = model_entities(model, texts) if len(texts) > 1 else [_by_pieces(model, *texts)]
+    return [(_combined(text, own),) for text, own in zip(texts, modelled)]
+
+
+def _by_pieces(model: SemiCrf, text: str) -> list[Entity]:
+    found = []
+    for first in range(0, len(text), _BLOCK_BYTES):
+        origin, after = max(0, first - _MARGIN), first + _BLOCK_BYTES
+        for kind, start, end, _ in model_entities(model, [text[origin : after + _MARGIN]])[0]:
+            if max(first, found[-1].end if found else 0) <= origin + start < after:
+                found.append(Entity(kind, origin + start, origin + end))
+    return found
 
 
 def _combined(text: str, modelled: list[Entity]) -> list[Entity]:

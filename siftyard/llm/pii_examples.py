@@ -7,7 +7,7 @@ one. Lines of the user's corpus are put around it, so that the model also learns
 import re
 from collections.abc import Iterator, Sequence
 from random import Random
-from string import ascii_uppercase, digits
+from string import ascii_uppercase, digits, hexdigits
 
 from siftyard.llm.pii_patterns import Entity, passes_luhn, pattern_entities
 from siftyard.llm.span_features import GIVEN_NAMES, STREET_TYPES
@@ -18,7 +18,9 @@ MONTHS = """
     January February March April May June July August September October November December
 """.split()
 # Surnames, streets and towns are put together from these.
-NAME_PARTS = "ab al ber car do el fen gar hol is ka lin mar no ov pe ri son ta ur vi wel zan".split()
+NAME_PARTS = """
+    ab al ber car do el fen gar hol is ka lin mar no ov pe ri son ta ur vi wel zan
+""".split()
 
 # How each field is written: # is a digit, % a hexadecimal digit, ^ a capital, and <...> a word.
 FORMATS = {
@@ -31,8 +33,18 @@ FORMATS = {
         "<word>[at]<word>.net",
         "<given>.<word> [at] <word>.com",
     ],
-    "ip": ["1##.##.#.1##", "##.1##.##.##", "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "2001:db8::%%%%:%%"],
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####"],
+    "ip": [
+        "1##.##.#.1##",
+        "##.1##.##.##",
+        "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%",
+        "2001:db8::%%%%:%%",
+    ],
+    "card": [
+        "4###############",
+        "5### #### #### ####",
+        "4###-####-####-####",
+        "4###.####.####.####",
+    ],
     "phone": [
         "(###) ###-####",
         "###-###-####",
@@ -57,7 +69,11 @@ FORMATS = {
     ],
     "birth_date": ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "# <Month> 19##", "<Month> 1#, 19##"],
     "national_id": ["###-##-####", "###-##-####", "^########", "^^ ## ## ## ^", "########^"],
-    "iban": ["^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"],
+    "iban": [
+        "^^## #### #### #### #### ##",
+        "^^####################",
+        "^^## ^^^^ #### #### #### ##",
+    ],
     "any_name": ["<Word>", "<Word> <Word>", "<Word> <Word>", "<Given> <Word>"],
     "place": ["<Word>", "<Word> <Word>", "<Word> <Word> <Word>", "New <Word>", "San <Word>"],
     "code": ["^^^^#^#^^^^^#^^##^^^", "^^^^^^##^^^#^^^^^^^^", "%%%%%%%%%%%%%%%%%%%%%%%%", "^^-####"],
@@ -68,7 +84,13 @@ SENTENCES = {
     "email": ["{email}", "Write to {email} for details.", "Email: {email}", "contact {email}"],
     "ip": ["{ip}", "Logged in from {ip} today.", "IP address: {ip}"],
     "card": ["{card}", "Card number: {card}", "Paid with {card} yesterday."],
-    "phone": ["{phone}", "Call me on {phone} tonight.", "Phone: {phone}", "Tel. {phone}", "at {phone}."],
+    "phone": [
+        "{phone}",
+        "Call me on {phone} tonight.",
+        "Phone: {phone}",
+        "Tel. {phone}",
+        "at {phone}.",
+    ],
     "name": [
         "My name is {any_name}.",
         "Dear {any_name}, thank you.",
@@ -89,7 +111,12 @@ SENTENCES = {
         "together with {name}.",
         "{name}",
     ],
-    "address": ["{address}", "I live at {address}.", "Address: {address}", "Send it to {address} by post."],
+    "address": [
+        "{address}",
+        "I live at {address}.",
+        "Address: {address}",
+        "Send it to {address} by post.",
+    ],
     "birth_date": [
         "I was born on {birth_date}.",
         "born {birth_date} in",
@@ -121,7 +148,7 @@ SENTENCES = {
         "Serial {serial}",
         "{serial}",
         "{code}",
-        "Reference {code} in {place}",
+        "Product {code} in {place}",
     ],
 }
 
@@ -152,7 +179,7 @@ def _invent(field: str, rng: Random) -> str:
 
     def fill(match: re.Match) -> str:
         if match[1] is None:
-            return rng.choice({"#": digits, "%": "0123456789abcdef", "^": ascii_uppercase}[match[0]])
+            return rng.choice({"#": digits, "%": hexdigits[:16], "^": ascii_uppercase}[match[0]])
         made_up = ["".join(rng.choices(NAME_PARTS, k=rng.randint(2, 3))).title()]
         lists = {"given": GIVEN_NAMES, "month": MONTHS, "street": STREET_TYPES, "word": made_up}
         word = rng.choice(lists[match[1].lower()])

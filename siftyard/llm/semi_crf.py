@@ -57,7 +57,8 @@ class SemiCrf:
             touching = (path for path in reaching if path.end == start)
             entries = ((path.score + self.transitions[path.kind, kind], path) for path in touching)
             score, before = max([(closed.score, closed), *entries])
-            reaching.append(_Path(score + scores.item(candidate, kind), end, candidate, kind, before))
+            score += scores.item(candidate, kind)
+            reaching.append(_Path(score, end, candidate, kind, before))
         best, labelling = max([closed, *reaching]), []
         while best.before:
             labelling.append((best.candidate, best.kind))
@@ -123,7 +124,7 @@ class Lattice:
 
 
 def fit_semi_crf(
-    candidates: Candidates, truth: np.ndarray, *, rounds: int = 30, penalty: float = 0.05
+    candidates: Candidates, truth: np.ndarray, *, passes: int = 30, penalty: float = 0.05
 ) -> SemiCrf:
     """Maximise the L2-penalised likelihood of ``truth``, which marks the right typed candidates."""
     kinds = truth.shape[1]
@@ -140,7 +141,7 @@ def fit_semi_crf(
     parameters = np.zeros((len(used) + kinds, kinds))
     strides, earlier = np.full_like(parameters, 0.1), np.zeros_like(parameters)
     model = SemiCrf(parameters[:-kinds], parameters[-kinds:])
-    for _ in range(rounds):
+    for _ in range(passes):
         segments, pairs = lattice.expectations(model.scores(features), model.transitions)
         errors = ((segments - truth)[:, kind].repeat(features.shape[1]) for kind in range(kinds))
         by_feature = np.column_stack([np.bincount(features.ravel(), each) for each in errors])

@@ -41,12 +41,13 @@ class Tokens:
         self._words = SpanHasher(characters.lowered())(starts, ends)
         self._signs = np.where(classes[starts] > 1, characters.codes[starts] + 1, 0)
         self._is_break = self._is_sign("\n")
-        self._is_glued = (starts == np.roll(ends, 1)) & ~np.roll(self._is_break, 1) & ~self._is_break
+        is_glued = (starts == np.roll(ends, 1)) & ~np.roll(self._is_break, 1) & ~self._is_break
 
         cases = characters.map(_case_of, np.uint8)
         self._digit_places = np.flatnonzero(cases == _DIGIT)
         self._cases = np.bitwise_or.reduceat(cases, starts) + _CAPITAL * (cases[starts] == _UPPER)
-        self._shapes = (self._signs * 16 + self._cases) * 2 + self._is_glued
+        self._shapes = (self._signs * 16 + self._cases) * 2 + is_glued
+        self._is_plain_word = (self._cases == _LOWER) & ~is_glued
         self._sizes = np.minimum(ends - starts, np.where(self._cases & _DIGIT, 31, 2))
 
     def candidates(self) -> Candidates:
@@ -79,7 +80,7 @@ class Tokens:
 
         shapes, words, lasts = self._shapes, self._words, ends - 1
         outline = SpanHasher(scramble(shapes))(starts, ends)
-        plain_words = np.minimum(count((self._cases == _LOWER) & ~self._is_glued), 3)
+        plain_words = np.minimum(count(self._is_plain_word), 3)
         at_signs = count(self._is_at())
         digits, passes_luhn = self._digits(starts, ends)
         yield (np.zeros_like(starts),)

@@ -115,7 +115,8 @@ def test_the_model_adds_what_no_pattern_finds(spark, model):
 
 
 def test_annotated_texts_teach_new_forms():
-    badges = [(f"badge X{n}-{n} only, not room {n}", [Entity("national_id", 6, 14)]) for n in range(100, 140)]
+    badge = [Entity("national_id", 6, 14)]
+    badges = [(f"badge X{n}-{n} only, not room {n}", badge) for n in range(100, 140)]
     found = model_entities(fit_pii(badges), ["show badge X777-123 in room 512"])
     assert found == [[Entity("national_id", 11, 19)]]
 
@@ -126,6 +127,12 @@ def test_an_entity_is_found_after_a_very_long_stretch(unit):
     assert Entity("email", len(text) - 15, len(text), True) in pattern_entities(text)
 
 
+def test_a_long_text_has_the_same_entities_in_pieces_as_whole(spark, model):
+    text = " ".join(f"{prose(n, n % 3)} call (415) 555-{n:04} or" for n in range(9_000))
+    [row] = find_pii(documents(spark, [text]), model).collect()
+    assert row.spans == model_entities(model, [text])[0] and len(row.spans) == 9_000
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs, model):
     result = find_pii(odd_docs, model)
     assert [row.spans for row in result.collect()] == [[]] * odd_docs.count()
