@@ -10,9 +10,9 @@ from siftyard.plans.skew import lookup
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one; the root is the smallest.
 
-    ``links`` has two columns of nodes. In each round every node takes its smallest neighbour as
+    ``links`` has two columns of nodes. In each pass every node takes its smallest neighbour as
     its parent, and the ends of all links move up to parents, until only stars are left (Liu and
-    Tarjan, 2019). Chains halve in each round, the links never grow in number, and the joins spread
+    Tarjan, 2019). Chains halve in each pass, the links never grow in number, and the joins spread
     the links of a hub over all tasks.
     """
     edges = _stored(links.toDF("one", "other").withColumn("moved", F.lit(True)))

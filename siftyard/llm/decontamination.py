@@ -157,7 +157,8 @@ def _cut_windows(
                 counts = np.maximum(sizes - width + 1, 0)
                 if bloom is None:
                     counts *= np.minimum(sizes, WINDOW_TOKENS) == width
-                for starts, hashes in templates.windows(ranges(templates.bounds[:-1], counts), width):
+                places = ranges(templates.bounds[:-1], counts)
+                for starts, hashes in templates.windows(places, width):
                     kept = slice(None) if bloom is None else _may_hold(bloom, hashes)
                     yield _window_rows(identities, templates, starts[kept], hashes[kept], width)
             identities = identities[len(block) :]

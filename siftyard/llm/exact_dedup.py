@@ -12,6 +12,7 @@ the corpus reaches its bucket as one record per batch.
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,14 @@ def find_exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options: Any
+) -> DataFrame:
+    """The whole rows, unchanged, that ``find_exact_duplicates`` keeps with these options."""
+    rows = docs.select(packed(docs, []), column(key).alias("doc_id"), column(text).alias("text"))
+    return find_exact_duplicates(rows, **options).where("kept").select("document.*")
+
+
 class CopyTable:
     """An open-addressing table with linear probing that counts the copies of each content.
 

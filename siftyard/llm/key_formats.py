@@ -1,6 +1,7 @@
 """Telling from decoded bytes whether they have the structure of a private key or a token."""
 
 import json
+import math
 import re
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -50,9 +51,8 @@ def _der_format(body: bytes) -> str | None:
     tags, values = _elements(body)
     versioned = tags[:1] == [_INTEGER] and values[0] in (b"\0", b"\1")
     if versioned and tags[:9] == [_INTEGER] * 9:
-        modulus, first_prime, second_prime = (int.from_bytes(values[at]) for at in (1, 4, 5))
-        is_factored = min(first_prime, second_prime) > 1 and not modulus % (first_prime * second_prime)
-        return "pkcs1" if is_factored else None
+        modulus, *primes = (int.from_bytes(values[at]) for at in (1, 4, 5))
+        return "pkcs1" if min(primes) > 1 and modulus % math.prod(primes) == 0 else None
     if versioned and tags == [_INTEGER] * 6 and len(values[1]) >= 64:
         return "dsa"
     if versioned and tags[1:2] == [_OCTETS] and 20 <= len(values[1]) <= 66:

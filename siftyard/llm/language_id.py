@@ -55,8 +55,8 @@ def train_languages(
     travels to every task, so more than ``max_languages`` are an error.
     """
     examples = docs.select(column(lang).cast("string").alias("lang"), text_of(text).alias("text"))
-    partial_counts = examples.dropna().mapInArrow(_count_features, "lang string, feature long, n long")
-    totals = materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+    per_task = examples.dropna().mapInArrow(_count_features, "lang string, feature long, n long")
+    totals = materialize(per_task.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"{lang} has more than {max_languages} values")
@@ -127,7 +127,8 @@ class _Words:
         scripts, self._lowered = characters.map(script_of, np.uint8), characters.lowered()
         starts, ends = runs(scripts)
         letters = np.add.reduceat(characters.map(str.isalpha, np.int32), starts)
-        self.starts, self.ends, self.letters = (each[letters > 0] for each in (starts, ends, letters))
+        is_word = letters > 0
+        self.starts, self.ends, self.letters = starts[is_word], ends[is_word], letters[is_word]
         encoded = pa.array(SpanHasher(self._lowered)(self.starts, self.ends)).dictionary_encode()
         # Each word's number among the distinct ones, and one place where each of those occurs.
         self.distinct = encoded.indices.to_numpy()
@@ -163,7 +164,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     np.add.at(own, buckets, np.repeat(uses, counts))
     for language, own in totals.items():
         seen = np.flatnonzero(own)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": own[seen]})
+        named = pa.repeat(language, len(seen))
+        yield pa.record_batch({"lang": named, "feature": seen, "n": own[seen]})
 
 
 def _label_texts(model: LanguageModel, switch_penalty: float, texts: list[str]) -> list[tuple]:

@@ -39,8 +39,9 @@ class Mix:
     def choices(self) -> DataFrame:
         """Every row once, plus its ``size`` and ``drawn_for``, the source of each copy taken."""
         results = ["size", "drawn_for"]
-        kept = names_besides(self._chosen.select("document.*"), results)
-        return self._chosen.select(*(F.col("document")[name].alias(name) for name in kept), *results)
+        names = names_besides(self._chosen.select("document.*"), results)
+        own = (F.col("document")[name].alias(name) for name in names)
+        return self._chosen.select(*own, *results)
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every row, unchanged, as many times as it is taken."""

@@ -160,4 +160,5 @@ def _span_report(found: DataFrame, kinds: Sequence[str], by_pattern: Column) ->
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s[label], s.start, s.end)))
+    written = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.concat_ws(",", written)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.llm.frames import column, text_of
@@ -37,7 +37,7 @@ def sample_texts(docs: DataFrame, *, text: str, max_rows: int, max_bytes: int) -
     return [texts[draw] for draw in draws]
 
 
-def _sized(docs: DataFrame, text: str, *more) -> DataFrame:
+def _sized(docs: DataFrame, text: str, *more: Column) -> DataFrame:
     content = text_of(text)
     return docs.select(F.xxhash64(content).alias("draw"), F.octet_length(content).alias("n"), *more)
 

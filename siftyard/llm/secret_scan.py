@@ -93,7 +93,7 @@ def _confirmed(text: str) -> Iterator[Secret]:
 
 
 def _inside(content: bytes, lines: list[re.Match], bits_per_character: int) -> Iterator[Secret]:
-    """The secrets in what these lines encode. Text is searched again, as it may be encoded twice."""
+    """The secrets in what the lines encode. Text is searched again, as it may be encoded twice."""
     start = lines[0].start(1)
     if key := private_key(content):
         key_format, size = key

@@ -26,9 +26,10 @@ NUMBER_WORDS = """
 """.split()
 # Units of length, mass, volume, time, money and degree; each also counts with a plural s.
 UNIT_WORDS = """
-    millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet
-    yard mile milligram gram kilogram ton tonne ounce pound milliliter millilitre liter litre cup
-    pint quart gallon second minute hour day week month year cent dollar euro yen rupee percent degree
+    millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot
+    feet yard mile milligram gram kilogram ton tonne ounce pound milliliter millilitre liter litre
+    cup pint quart gallon second minute hour day week month year cent dollar euro yen rupee percent
+    degree
 """.split()
 # Abbreviations and signs that are units only beside a number.
 UNIT_ABBREVIATIONS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l s sec min h hr hrs mph kph".split()

@@ -11,6 +11,7 @@ each in the whole corpus. Every attempt of a task writes under a name of its own
 is written last and names only attempts that succeeded, so a lost executor cannot spoil a shard.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -80,6 +81,11 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
     return manifest.repartitionById(max(manifest.count(), 1), "shard").mapInArrow(read, schema)
 
 
+def _open_store(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop spells it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 def _write_shard(
     folder: str, vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -88,13 +94,12 @@ def _write_shard(
     shard, encoder = TaskContext.get().partitionId(), Encoder(vocabulary)
     name = f"shard-{shard:07d}-{uuid.uuid4().hex[:12]}"
     token_bytes = 2 if max(vocabulary.largest_id, end_id) < 1 << 16 else 4
-    store, path = FileSystem.from_uri(folder)
+    store, path = _open_store(folder)
     store.create_dir(path)
     documents = written = 0
     with ExitStack() as files:
-        tokens, offsets, doc_ids = (
-            files.enter_context(store.open_output_stream(f"{path}/{name}.{part}")) for part in _PARTS
-        )
+        streams = (store.open_output_stream(f"{path}/{name}.{part}") for part in _PARTS)
+        tokens, offsets, doc_ids = map(files.enter_context, streams)
         offsets.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
             documents += len(batch)
@@ -118,7 +123,7 @@ def _write_shard(
 def _read_shards(
     folder: str, as_bytes: bool, manifest: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, path = FileSystem.from_uri(folder)
+    store, path = _open_store(folder)
     open_file = pa.memory_map if isinstance(store, LocalFileSystem) else store.open_input_file
     for shard in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with ExitStack() as files:

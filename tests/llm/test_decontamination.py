@@ -20,7 +20,7 @@ ITEMS = [
 CASES = {
     "verbatim": (ITEMS[0], [0], False),
     "other case and punctuation": (ITEMS[0].upper().replace(" ", "!! | "), [0], False),
-    "other slots": (WALK.format("Li", "1,200.5", "km", "Omar", "Li", "two", "km", "Omar"), [0], True),
+    "other slots": (WALK.format("Li", "1,200.5", "km", "Eve", "Li", "two", "km", "Eve"), [0], True),
     "no capitals": (WALK.format("tom", 7, "yards", "ann", "tom", 8, "yards", "ann"), [0], True),
     "one name split": (WALK.format("Li", 7, "km", "Omar", "Eve", 8, "km", "Omar"), [], False),
     "two names merged": (WALK.format("Li", 7, "km", "Li", "Li", 8, "km", "Li"), [], False),
@@ -39,7 +39,8 @@ def benchmark_of(spark, items):
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    texts = [f"{prose(1, 30, 'north')}. {text} {prose(2, 30, 'north')}" for text, *_ in CASES.values()]
+    before, after = prose(1, 30, "north"), prose(2, 30, "north")
+    texts = [f"{before}. {text} {after}" for text, *_ in CASES.values()]
     found = find_contamination(documents(spark, texts), benchmark_of(spark, enumerate(ITEMS)))
     return dict(zip(CASES, found.orderBy("doc_id").collect(), strict=True))
 
@@ -47,7 +48,8 @@ def verdicts(spark):
 @pytest.mark.parametrize("case", CASES)
 def test_what_counts_as_a_leak(verdicts, case):
     (_, items, reparameterized), row = CASES[case], verdicts[case]
-    assert (row.contaminated, row["items"], row.reparameterized) == (bool(items), items, reparameterized)
+    assert (row["items"], row.reparameterized) == (items, reparameterized)
+    assert row.contaminated == bool(items)
 
 
 def test_the_report_flags_the_sample_documents_that_hold_an_item(spark, sample_dir):

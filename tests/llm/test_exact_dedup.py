@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 
 from siftyard.llm import exact_dedup
-from siftyard.llm.exact_dedup import CopyTable, find_exact_duplicates
+from siftyard.llm.exact_dedup import CopyTable, drop_exact_duplicates, find_exact_duplicates
 from siftyard.llm.queries import exact_duplicate_groups
 from siftyard.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.llm.corpora import ODD_ROWS, assert_passes_columns_through, documents, prose
@@ -24,7 +24,8 @@ def verdicts_of(result):
 
 
 def test_the_report_matches_sql(spark, sample_dir):
-    assert_matches_sql(exact_duplicate_groups(spark, sample_dir), sample_dir, EXACT_DUPLICATE_GROUPS)
+    report = exact_duplicate_groups(spark, sample_dir)
+    assert_matches_sql(report, sample_dir, EXACT_DUPLICATE_GROUPS)
 
 
 def test_odd_rows_leave_exactly_one_row_per_text(odd_docs):
@@ -33,6 +34,12 @@ def test_odd_rows_leave_exactly_one_row_per_text(odd_docs):
     assert_passes_columns_through(result, besides=["kept", "keep_id"])
 
 
+def test_dropping_keeps_whole_rows(odd_docs):
+    kept = drop_exact_duplicates(odd_docs).collect()
+    assert set(kept) <= set(odd_docs.collect())
+    assert sorted(row.text or "" for row in kept) == sorted({row[1] or "" for row in ODD_ROWS})
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert find_exact_duplicates(no_docs).collect() == []
 

@@ -9,6 +9,7 @@ from tests.llm.test_toxicity import abusive
 
 CLEAN, TOXIC = range(100, 220), range(300, 340)
 COPY, NEAR_COPY, LEAK, UNLABELLED_TOXIC = 400, 401, 402, 403
+ITEM = prose(-5.5, 30)
 
 
 def write_tables(spark, folder, rows, labels, items):
@@ -28,9 +29,9 @@ def results(spark, tmp_path_factory):
     rows = [row(n, prose(n, 3 * n), source=f"site{n % 3}") for n in CLEAN]
     rows += [row(n, abusive(n, n)) for n in (*TOXIC, UNLABELLED_TOXIC)]
     rows += [row(COPY, prose(100, 300)), row(NEAR_COPY, prose(7, 60_000) + " more")]
-    rows += [row(LEAK, f"{prose(LEAK, 200)} {prose(-5.5, 30)}"), *ODD_ROWS]
+    rows += [row(LEAK, f"{prose(LEAK, 200)} {ITEM}"), *ODD_ROWS]
     labels = [(n, int(n in TOXIC)) for n in (*CLEAN, *TOXIC)]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(0, prose(-5.5, 30))])
+    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(0, ITEM)])
     frames = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in STAGES:
         frames.append(materialize(stage(spark, frames[-1], folder)))

@@ -15,11 +15,12 @@ from siftyard.llm.secret_scan import find_secrets, secrets_in
 from tests.llm.corpora import assert_passes_columns_through, documents, sample_texts
 
 PATTERNS = {
-    "assign": r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": "(?ia)(password|passwd|secret|token|api_?key)"
+    r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": "()(AKIA[A-Z0-9]+)",
     "hex": "()([0-9a-f]+)",
 }
-PIECES = ["Token", "api_KEY", "paſſwd", "secret", *" \"':=\né", "AKIA", "Z9Z9Z9", "0123456789abcdef"]
+PIECES = ["Token", "api_KEY", "paſſwd", "secret", *" \"':=\né", "AKIA", "Z9Z9Z9", "09af" * 4]
 
 
 def noise(size):
@@ -28,7 +29,8 @@ def noise(size):
 
 def der(tag, *parts):
     body = b"".join(parts)
-    return bytes([tag]) + (bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)) + body
+    size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
+    return bytes([tag]) + size + body
 
 
 def integers(*values):
@@ -93,7 +95,8 @@ def test_a_key_is_confirmed_however_it_is_written(name):
     for body in (wrapped, wrapped.replace("\n", "\r\n    "), wrapped.replace("\n", "\\n")):
         assert confirmed(f"é -----BEGIN KEY-----\n{body}\n-----END KEY-----") == [(name, body)]
         assert confirmed(f'"-----BEGIN KEY-----\\n{body}\\n-----END KEY-----"') == [(name, body)]
-    for body in (wrapped, KEYS[name].hex().upper(), b64encode(f"key:\n{wrapped}".encode()).decode()):
+    twice = b64encode(f"key:\n{wrapped}".encode()).decode()
+    for body in (wrapped, KEYS[name].hex().upper(), twice):
         assert confirmed(f"see {body} for more") == [(name, body)]
     assert confirmed(f"{wrapped}\nThe next line") == [(name, wrapped)]
 

@@ -96,7 +96,7 @@ def test_links_across_many_pages_connect_the_same_groups_as_all_pairs(spark, at_
 
 
 def test_the_upper_tree_prunes_pages_by_their_shared_bits(spark):
-    pages = spark.range(256).selectExpr("id AS page", "id << 8 AS in_all", "id << 8 | 255 AS in_any")
+    pages = spark.range(256).selectExpr("id page", "id << 8 in_all", "id << 8 | 255 in_any")
     expected = [(a, b) for a, b in close_pairs(range(256), 1) if a <= b]
     assert sorted(close_pages(pages, 256, 1).collect()) == expected
 

@@ -47,9 +47,10 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(both_encoders, texts):
 
 
 def test_the_report_equals_encoding_each_document(spark, sample_dir, encode):
-    ids = {key: np.array([*encode(text), 2], "<u4") for key, text in sample_texts(sample_dir).items()}
-    starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(key, start, len(own), crc32(own)) for (key, own), start in zip(ids.items(), starts)]
+    texts = sample_texts(sample_dir)
+    ids = [np.array([*encode(text), 2], "<u4") for text in texts.values()]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = list(zip(texts, starts, map(len, ids), map(crc32, ids)))
     assert sorted(token_checksums(spark, sample_dir).collect()) == expected
 
 
@@ -72,7 +73,9 @@ def test_odd_rows_make_the_round_trip_and_the_files_can_be_mapped(
     assert [row.start for row in rows[1:]] == list(accumulate(row.n_tokens for row in rows[:-1]))
 
 
-def test_files_of_a_failed_attempt_are_never_read(spark, tokenizer_file, encode, tmp_path, monkeypatch):
+def test_files_of_a_failed_attempt_are_never_read(
+    spark, tokenizer_file, encode, tmp_path, monkeypatch
+):
     write_shard = token_files._write_shard
 
     def fail_once(*arguments):
