@@ -50,13 +50,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
     """Compute the rows now and continue from a stored copy.
 
     This cuts the lineage, and unlike ``checkpoint()`` it leaves later steps a table whose size is
-    known and whose columns can be pruned.
+    known and whose columns can be pruned. ``large_rows`` is for rows of up to megabytes.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession), mode="append")
+    folder = scratch_folder(rows.sparkSession)
+    return write_table(rows, folder, mode="append", large_rows=large_rows)
 
 
 def materialize_with_totals(
