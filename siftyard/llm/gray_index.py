@@ -22,7 +22,7 @@ from siftyard.operators.ordering import number_rows
 from siftyard.plans.scratch import materialize
 
 _FAN_OUT = 8
-_SMALLEST_PAGE, _LARGEST_PAGE, _PAGES_PER_CORE = 1 << 11, 1 << 20, 4
+_SMALLEST_PAGE, _LARGEST_PAGE, _PAGES_PER_CORE = 1 << 11, 1 << 18, 4
 _PAIRS_AT_ONCE = 1 << 13
 _SIGN_BIT = -(1 << 63)
 
@@ -46,7 +46,8 @@ def hamming_links(
             F.sort_array(F.collect_list(F.struct("place", "fingerprint"))).fingerprint.alias("own"),
             F.bit_and("fingerprint").alias("in_all"),
             F.bit_or("fingerprint").alias("in_any"),
-        )
+        ),
+        large_rows=True,
     )
     page_count = max(1, -(-total // page_size))
     members = pages.select("page", "own")

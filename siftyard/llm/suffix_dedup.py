@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftyard.llm.arrays import flat_bytes
+from siftyard.llm.arrays import flat_bytes, scramble
 from siftyard.llm.frames import attach, bytes_of, column, with_fields
 from siftyard.llm.suffix_runs import ANCHOR_BYTES, SPAN, SuffixRuns, content_hashes
 from siftyard.plans.scratch import materialize
@@ -29,7 +29,7 @@ _LAST_ID = (1 << 63) - 1
 # A route is hot if it would fill a quarter of a run; a sample shows that by this many records.
 _HOT_IN_SAMPLE, _MOST_HOT_ROUTES = 32, 1 << 20
 _SPAN = "id long, variant long, start int, end int"
-# ``spans`` are the repeats found so far. They ride along with the runs to the last level.
+# A parcel has a run or, in a negative bucket of its own, spans that need no further merging.
 _PARCEL = "bucket long, sender long, run binary, spans binary"
 _PARCEL_TYPES = pa.schema(
     {"bucket": pa.int64(), "sender": pa.int64(), "run": pa.binary(), "spans": pa.binary()}
@@ -67,6 +67,7 @@ def remove_repeated_passages(
     variant = F.lit(0).cast("long") if ids_are_unique else F.xxhash64(content)
     identity = [doc_id.alias("id"), variant.alias("variant")]
     texts = docs.select(*identity, content.alias("content"))
+    texts = texts if ids_are_unique else texts.distinct()
 
     expected_suffixes = 2 * (total_bytes or 0) // (layout.reach + 2)
     buckets = max(expected_suffixes // run_size + 1, shuffle_partitions(docs.sparkSession))
@@ -90,8 +91,10 @@ def _repeated_spans(
         parcels = _merged_and_sent_on(parcels, layout, width, narrower)
 
     def report(bucket: pa.Table) -> pa.Table:
-        found, _ = layout.repeats(layout.merge(bucket["run"].to_pylist()))
-        spans = np.concatenate([_carried_spans(bucket), found])
+        if bucket["run"].null_count:
+            spans = np.frombuffer(b"".join(bucket["spans"].to_pylist()), SPAN)
+        else:
+            spans, _ = layout.repeats(layout.merge(bucket["run"].to_pylist()))
         return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
 
     return parcels.groupBy("bucket").applyInArrow(report, _SPAN)
@@ -103,8 +106,10 @@ def _merged_and_sent_on(
     """Merge the runs of each bucket in ``width`` groups, and deal them out to narrower buckets."""
 
     def forward(group: pa.Table) -> pa.Table:
+        if group["run"].null_count:
+            return group
         run = layout.merge(group["run"].to_pylist())
-        return _parcels(layout, run, _carried_spans(group), group["bucket"][0].as_py(), narrower)
+        return _parcels(layout, run, group["bucket"][0].as_py(), narrower)
 
     dealt = parcels.withColumn("sender", F.pmod("sender", F.lit(width)))
     return dealt.groupBy("bucket", "sender").applyInArrow(forward, _PARCEL)
@@ -164,30 +169,21 @@ def _send_runs(
 ) -> Iterator[pa.RecordBatch]:
     for run in map(layout.sort, _gather(layout, hot, run_size, batches)):
         run["route"] %= buckets
-        yield from _parcels(layout, run, np.zeros(0, SPAN), 0, width).to_batches()
+        yield from _parcels(layout, run, 0, width).to_batches()
 
 
-def _parcels(
-    layout: SuffixRuns, run: np.ndarray, carried: np.ndarray, first_bucket: int, width: int
-) -> pa.Table:
+def _parcels(layout: SuffixRuns, run: np.ndarray, first_bucket: int, width: int) -> pa.Table:
     """Deal out what is still open in a sorted run, whose routes count from ``first_bucket``."""
-    found, settled = layout.repeats(run)
+    spans, settled = layout.repeats(run)
+    sender = int(scramble(run["id"] ^ run["variant"] ^ run["position"]).sum() >> 1)
     run = run[~settled]
-    sender = int(content_hashes(run[:: len(run) // 16 + 1]).sum() >> 1)
     parts, run["route"] = np.divmod(run["route"], width)
-    coded = dict(layout.split(run, parts))
-    shares = np.array_split(np.concatenate([carried, found]), len(coded))
-    columns = {
-        "bucket": [first_bucket + part * width for part in coded],
-        "sender": [sender] * len(coded),
-        "run": list(coded.values()),
-        "spans": [share.tobytes() for share in shares],
-    }
-    return pa.table(columns, _PARCEL_TYPES)
-
-
-def _carried_spans(parcels: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["spans"].to_pylist()), SPAN)
+    parcels = [
+        {"bucket": first_bucket + part * width, "sender": sender, "run": coded}
+        for part, coded in layout.split(run, parts)
+    ]
+    parcels.append({"bucket": ~sender, "sender": sender, "spans": spans.tobytes()})
+    return pa.Table.from_pylist(parcels, _PARCEL_TYPES)
 
 
 def _cut_out(content: Column, spans: Column) -> Column:

@@ -21,7 +21,6 @@ ANCHOR_BYTES = 16
 # Bytes ``start`` to ``end`` of the document with the identity ``(id, variant)``.
 SPAN = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
-_PLACE = ("id", "variant", "position")
 _NUMBERS = {
     "id": "<i8",
     "variant": "<i8",
@@ -142,21 +141,18 @@ class SuffixRuns:
         group = run.take(chosen)
         by_context, context_shared = _sorted_with_prefixes(group["context"], group["behind"])
         context_rank = np.argsort(by_context)
-        by_place = np.lexsort([group[name] for name in reversed(_PLACE)])
-        placed = group[list(_PLACE)][by_place]
-        age = np.cumsum(placed != np.roll(placed, 1))
+        by_place = np.lexsort([group["position"], group["variant"], group["id"]])
         lowest, highest = self.length - group["ahead"][by_place], group["behind"][by_place]
         suffix_shared = group["shared"].copy()
 
         repeated = np.zeros((len(group), self.reach + 2), bool)
         for offset in range(self.reach + 1):
-            present = np.flatnonzero((lowest <= offset) & (offset <= highest))
-            members = by_place[present]
+            members = by_place[(lowest <= offset) & (offset <= highest)]
             ahead = np.cumsum(suffix_shared < self.length - offset)[members]
             behind = np.cumsum(context_shared < offset)[context_rank[members]]
             window = ahead * (len(group) + 1) + behind
-            _, earliest, kind = np.unique(window, return_index=True, return_inverse=True)
-            repeated[members, offset] = age[present] > age[present[earliest]][kind]
+            _, earliest = np.unique(window, return_index=True)
+            repeated[np.delete(members, earliest), offset] = True
 
         starts, ends = runs(repeated.ravel())
         rows, nearest = np.divmod(starts, repeated.shape[1])

@@ -4,13 +4,14 @@ from hashlib import sha256
 from itertools import accumulate
 from os.path import commonprefix
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siftyard.llm.loser_tree import merge_runs
 from siftyard.llm.queries import repeated_passages
-from siftyard.llm.suffix_dedup import hot_routes, remove_repeated_passages
+from siftyard.llm.suffix_dedup import _parcels, hot_routes, remove_repeated_passages
 from siftyard.llm.suffix_runs import SuffixRuns
 from tests.llm.corpora import assert_passes_columns_through, documents, prose, sample_texts
 
@@ -90,6 +91,16 @@ def test_a_common_line_is_hot_but_a_mass_of_copies_is_not(spark):
     assert not len(routes([prose(0, 60)] * 300))
 
 
+def test_a_run_of_copies_sends_one_of_them_to_the_buckets():
+    layout, text = SuffixRuns(100), prose(0, 100).encode()
+    content, ids = np.frombuffer(text * 50, np.uint8), np.arange(50)
+    [records] = layout.cut(content, np.arange(51) * len(text), ids, 0 * ids, hot_routes=ids[:0])
+    parcels = _parcels(layout, layout.sort(records), first_bucket=0, width=1 << 30).to_pylist()
+    sent = layout.merge([parcel["run"] for parcel in parcels if parcel["bucket"] >= 0])
+    assert set(sent["id"]) == {0} and len(sent) == len(records) / 50
+    assert all(parcel["bucket"] < 0 for parcel in parcels if parcel["spans"])
+
+
 def test_odd_rows_are_ordered_by_id_with_null_last(odd_docs):
     result = remove_repeated_passages(odd_docs)
     removed = [(row.doc_id, row.text, row.removed) for row in result.collect() if row.removed]
