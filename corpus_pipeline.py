@@ -6,6 +6,10 @@ Odd rows are treated as each operator describes: a null text is an empty one, ro
 share an id are judged by their text, extra columns pass through, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siftyard.llm.decontamination import drop_contaminated
@@ -13,8 +17,11 @@ from siftyard.llm.mixing import mix_sources
 from siftyard.llm.queries import read_documents, rotating_weights, tokenize_and_verify
 from siftyard.llm.simhash import drop_near_duplicates
 from siftyard.llm.toxicity import drop_toxic, train_toxicity
-from siftyard.plans.scratch import materialize
-from siftyard.sources.tables import table_path
+from siftyard.plans.scratch import scratch_folder, scratch_scope
+from siftyard.session import build_session
+from siftyard.sources.tables import table_path, write_table
+
+TOKEN_DIR = "spark.siftyard.tokenDir"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +46,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, and return the place, length and checksum of every row in them."""
-    return tokenize_and_verify(docs)
+    """Write token files, and return the place, length and checksum of every row in them.
+
+    They go to the folder that the session's ``TOKEN_DIR`` option names. Without one, they are
+    scratch files that last as long as the application.
+    """
+    return tokenize_and_verify(docs, spark.conf.get(TOKEN_DIR, None))
 
 
 STAGES = [
@@ -53,8 +64,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
+
+    The intermediate tables of a stage are removed as soon as its result is stored.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result_dir = scratch_folder(spark)
+        with nullcontext() if stage is write_tokens else scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), result_dir, mode="append")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and report how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--token-dir", required=True, help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    spark = build_session(settings={TOKEN_DIR: options.token_dir})
+    run(spark, options.data_dir).selectExpr("count(*) documents", "sum(n_tokens) tokens").show()
+
+
+if __name__ == "__main__":
+    main()
