@@ -2,7 +2,8 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, TOKEN_DIR, main, run
+from siftyard.llm.token_files import read_token_files
 from siftyard.plans.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, prose, row, with_clashing_columns
 from tests.llm.test_toxicity import abusive
@@ -63,3 +64,12 @@ def test_the_mix_takes_effect_and_all_of_it_is_encoded(results):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_the_command_leaves_token_files_of_the_sample(spark, tiny_sample_dir, tmp_path, capsys):
+    try:
+        main(["--data-dir", tiny_sample_dir, "--token-dir", str(tmp_path)])
+    finally:
+        spark.conf.unset(TOKEN_DIR)
+    written = read_token_files(spark, str(tmp_path)).count()
+    assert written > 100 and f" {written}|" in capsys.readouterr().out
