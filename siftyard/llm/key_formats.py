@@ -8,6 +8,11 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # Object identifiers of the password-based encryption schemes of PKCS #5 and PKCS #12 start so.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The bytes of the length of an OpenPGP secret-key packet by its first byte; None where they vary.
+_OPENPGP_SECRET_KEY = {0x94: 1, 0x95: 2, 0x96: 4, 0xC5: None}
+# OpenPGP algorithms whose public part begins with a large integer, and with the name of a curve.
+_OPENPGP_MODULAR, _OPENPGP_CURVED = (1, 2, 3, 16, 17), (18, 19, 22)
+_FIRST_BYTES = {_SEQUENCE, _OPENSSH_MAGIC[0], *_OPENPGP_SECRET_KEY}
 # Bytes in the signature of a JSON web token, by its algorithm (RFC 7518, RFC 8037).
 _SIGNATURE_SIZES = {
     "HS256": [32],
@@ -22,11 +27,18 @@ _SIGNATURE_SIZES = {
 _RSA_ALGORITHM, _RSA_SIGNATURE_SIZES = re.compile("[RP]S(256|384|512)"), range(128, 1_025, 32)
 
 
+def may_begin_key(head: bytes) -> bool:
+    """Whether these first bytes make it worth decoding the rest."""
+    return bool(head) and head[0] in _FIRST_BYTES
+
+
 def private_key(content: bytes) -> tuple[str, int] | None:
     """The format and length of the private key with which the bytes begin, if they do."""
     try:
         if content.startswith(_OPENSSH_MAGIC):
             return "openssh", _openssh_length(content)
+        if content and content[0] in _OPENPGP_SECRET_KEY:
+            return "openpgp", _openpgp_length(content)
         tag, body, length = _element(content, 0)
         found = tag == _SEQUENCE and _der_format(body)
         return (found, length) if found else None
@@ -103,6 +115,25 @@ def _openssh_length(content: bytes) -> int:
     return at
 
 
+def _openpgp_length(content: bytes) -> int:
+    """Check a secret-key packet of version 4 as far as its first public value (RFC 4880)."""
+    if width := _OPENPGP_SECRET_KEY[content[0]]:
+        written, at = _take(content, 1, width)
+        size = int.from_bytes(written)
+    else:
+        (first, second), _ = _take(content, 1, 2)
+        size, at = (first, 2) if first < 192 else ((first - 192 << 8) + second + 192, 3)
+    packet, end = _take(content, at, size)
+    (version, *_, algorithm, high, low, leading), _ = _take(packet, 0, 9)
+    bits = high << 8 | low
+    is_integer = 1_024 <= bits <= 8 * size and leading.bit_length() == (bits - 1) % 8 + 1
+    is_curve = 5 <= high <= 10 and low in (0x2A, 0x2B)
+    fits = algorithm in _OPENPGP_MODULAR and is_integer or algorithm in _OPENPGP_CURVED and is_curve
+    if version != 4 or not fits:
+        raise ValueError("the packet holds no key")
+    return end
+
+
 def _ssh_string(content: bytes, at: int) -> tuple[bytes, int]:
     size, at = _take(content, at, 4)
     return _take(content, at, int.from_bytes(size))

@@ -5,9 +5,12 @@ decoded and reported only if it parses as a private key, a signed token or a log
 pictures, certificates and public keys look alike from outside, and are left alone.
 """
 
+import math
 import re
 from base64 import b64decode
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from siftyard.llm.frames import per_text, text_of, with_fields
-from siftyard.llm.key_formats import private_key, token_algorithm
+from siftyard.llm.key_formats import may_begin_key, private_key, token_algorithm
 
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("private_key", "signed_token", "basic_auth")
@@ -28,12 +31,13 @@ _SHORTEST_VALUE = 8
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{12,}")
 _LOWER_HEX = re.compile("[0-9a-f]{32,}")
 
-# Encoded text may be wrapped, also with indents or with the escaped line breaks of a JSON string.
-_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_BASE64_LINE = re.compile(rf"(?:{_BREAK})?([\w+/-]+)(=*)", re.ASCII)
-_BASE64 = re.compile(rf"(?:\\n)?[\w+/-]{{40,}}+(?:{_BREAK}(?!--)[\w+/-]++)*+=*", re.ASCII)
-_HEX_LINE = re.compile(rf"(?:{_BREAK})?([0-9A-Fa-f]+)()")
-_HEX = re.compile(rf"[0-9A-Fa-f]{{40,}}+(?:{_BREAK}[0-9A-Fa-f]++)*+")
+# Encoded text may be wrapped, also with indents, with the escaped line breaks of a JSON string or
+# with blanks in their place.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n| )[ \t]*+"
+_BASE64_SIGN, _HEX_SIGN = r"[\w+/-]", "[0-9A-Fa-f]"
+_SHORTEST_LINE = 40
+# Enough characters for an RSA key of twice the largest size that common tools accept.
+_LONGEST_KEY = 40_000
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,}+)\.[\w-]*+\.([\w-]{40,})", re.ASCII)
 _BASIC_AUTH = re.compile(r"\b[Bb]asic ([A-Za-z0-9+/]{12,}={0,2})")
 _LOGIN = re.compile(rb"[\w.@+-]+:[!-~]{4,}")
@@ -83,34 +87,44 @@ def _confirmed(text: str) -> Iterator[Secret]:
     for match in _BASIC_AUTH.finditer(text):
         if _LOGIN.fullmatch(_from_base64(match[1])):
             yield Secret("basic_auth", *match.span(1), "user:password")
-    for stretch, line, decode, bits in (
-        (_BASE64, _BASE64_LINE, _from_base64, 6),
-        (_HEX, _HEX_LINE, _from_hex, 4),
-    ):
-        for match in stretch.finditer(text):
-            lines = list(line.finditer(text, *match.span()))
-            yield from _inside(decode("".join(each[1] for each in lines)), lines, bits)
-
-
-def _inside(content: bytes, lines: list[re.Match], bits_per_character: int) -> Iterator[Secret]:
-    """The secrets in what the lines encode. Text is searched again, as it may be encoded twice."""
-    start = lines[0].start(1)
-    if key := private_key(content):
-        key_format, size = key
-        characters = -(-8 * size // bits_per_character)
-        yield Secret("private_key", start, _end_after(lines, characters), key_format)
-    elif content[:24].isascii():
-        for inner in _confirmed(content.decode("latin-1")):
-            yield inner._replace(start=start, end=lines[-1].end())
-
-
-def _end_after(lines: list[re.Match], characters: int) -> int:
-    """Where so many encoded characters end, with their padding."""
-    for line in lines:
-        if characters <= len(line[1]):
-            break
-        characters -= len(line[1])
-    return line.end() if characters >= len(line[1]) else line.start(1) + characters
+    # The dashes around a PEM block would pass for signs of URL-safe base64.
+    unarmoured = text.replace("-----", "#####")
+    yield from _encoded(unarmoured, _BASE64_SIGN, _from_base64, bits_per_sign=6)
+    yield from _encoded(text, _HEX_SIGN, _from_hex, bits_per_sign=4)
+
+
+def _encoded(
+    text: str, sign: str, decode: Callable[[str], bytes], bits_per_sign: int
+) -> Iterator[Secret]:
+    """The keys that begin at any line of an encoded stretch, and the secrets in encoded text."""
+    wrapped = rf"(?:\\n)?{sign}{{{_SHORTEST_LINE},}}+(?:{_BREAK}{sign}++)*+=*"
+    line = re.compile(rf"(?:{_BREAK})?({sign}++)=*", re.ASCII)
+    for stretch in re.finditer(wrapped, text, re.ASCII):
+        yield from _inside(list(line.finditer(text, *stretch.span())), decode, bits_per_sign)
+
+
+def _inside(
+    lines: list[re.Match], decode: Callable[[str], bytes], bits_per_sign: int
+) -> Iterator[Secret]:
+    signs = "".join(line[1] for line in lines)
+    bounds = list(accumulate((len(line[1]) for line in lines), initial=0))
+
+    def end_of(first_sign: int, size: int) -> int:
+        """Where so many bytes end in the text, with their padding."""
+        last_sign = first_sign + math.ceil(8 * size / bits_per_sign)
+        after = bisect_left(bounds, last_sign)
+        unused = bounds[after] - last_sign
+        return lines[after - 1].end(1) - unused if unused else lines[after - 1].end()
+
+    end = 0
+    for line, at in zip(lines, bounds):
+        is_open = line.start(1) >= end and may_begin_key(decode(line[1][:4]))
+        if is_open and (key := private_key(decode(signs[at : at + _LONGEST_KEY]))):
+            key_format, size = key
+            yield Secret("private_key", line.start(1), end := end_of(at, size), key_format)
+    if not end and decode(signs[:_SHORTEST_LINE]).isascii():
+        for inner in _confirmed(decode(signs).decode("latin-1")):
+            yield inner._replace(start=lines[0].start(1), end=end_of(0, inner.end))
 
 
 def _from_base64(encoded: str) -> bytes:

@@ -54,6 +54,7 @@ KEYS = {
     "sec1": der(0x30, integers(1), der(4, noise(32))),
     "pkcs8": der(0x30, integers(0), ED25519, der(4, der(4, noise(32)))),
     "pkcs8-encrypted": der(0x30, PBES2, der(4, noise(64))),
+    "openpgp": b"\x94\x58\x04%b\x16\x09\x2b%b" % (noise(4), noise(80)),
     "openssh": b"openssh-key-v1\0%b\0\0\0\1%b"
     % (ssh(b"none", b"none", b""), ssh(ssh(b"ssh-ed25519", noise(32)), b"12341234" + noise(128))),
 }
@@ -92,7 +93,8 @@ def test_pattern_spans_equal_the_plain_patterns(text):
 @pytest.mark.parametrize("name", KEYS)
 def test_a_key_is_confirmed_however_it_is_written(name):
     wrapped = encodebytes(KEYS[name]).decode().strip()
-    for body in (wrapped, wrapped.replace("\n", "\r\n    "), wrapped.replace("\n", "\\n")):
+    for body in (wrapped.replace("\n", each) for each in ("\n", "\r\n    ", "\\n", " ", "")):
+        assert confirmed(f"-----BEGIN KEY-----{body}-----END KEY-----") == [(name, body)]
         assert confirmed(f"é -----BEGIN KEY-----\n{body}\n-----END KEY-----") == [(name, body)]
         assert confirmed(f'"-----BEGIN KEY-----\\n{body}\\n-----END KEY-----"') == [(name, body)]
     twice = b64encode(f"key:\n{wrapped}".encode()).decode()
@@ -106,6 +108,11 @@ def test_a_key_that_is_cut_short_is_none(name):
     assert not any(private_key(KEYS[name][:size]) for size in range(len(KEYS[name])))
 
 
+def test_keys_are_found_among_other_encoded_lines():
+    lines = [noise(30).hex(), *(key.hex() for key in KEYS.values()), noise(31).hex()]
+    assert confirmed("\n".join(lines)) == list(zip(KEYS, lines[1:]))
+
+
 def test_look_alikes_are_left_alone():
     public_key = der(0x30, ED25519, der(3, noise(33)))
     wrong_factors = der(0x30, integers(0, P * Q + 2, 65_537, 3**500, P, Q, 5, 7, 11))
