@@ -38,7 +38,8 @@ def parse_object(text: ColumnOrName, shape: str = "variant", lenient: bool = Fal
 
     def only_value(parsed: Column) -> Column:
         sound = parsed.broken.isNull() | is_object(text) if lenient else parsed.broken.isNull()
-        return F.when((F.map_keys(parsed[_MARK]) == F.lit(["", _MARK])) & sound, parsed[_MARK][""])
+        is_whole = F.map_keys(parsed[_MARK]).eqNullSafe(F.lit(["", _MARK]))
+        return F.when(is_whole & sound, parsed[_MARK][""])
 
     value = let(F.from_json(framed, frame, _STRICT), only_value)
     # Only an object fits a struct or a map, but anything fits a VARIANT.

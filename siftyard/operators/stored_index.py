@@ -25,7 +25,7 @@ _SUMMARY = """
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """Two Parquet tables under ``path``: the ``postings``, and a ``summary`` of one row.
+    """Three Parquet tables under ``path``: ``postings``, ``lengths`` and a ``summary`` row.
 
     Postings are partitioned by field and by a hash bucket of the term, and sorted by term, so a
     search opens only the folders of its own terms and skips to their pages. Spark splits the bucket
@@ -96,8 +96,8 @@ class StoredIndex:
 
     def lengths(self, name: str) -> DataFrame:
         """The same rows as ``Corpus.lengths``."""
-        one_per_document = self._stored().where((F.col("field") == name) & F.col("opens"))
-        return one_per_document.select(self.key, "length")
+        rows = self.spark.read.parquet(f"{self.path}/lengths")
+        return rows.where(F.col("field") == name).drop("field")
 
     def frequencies(self, name: str, wanted: TermTest | None = None) -> tuple[DataFrame, FieldSize]:
         """The same as ``Corpus.frequencies``."""
@@ -116,9 +116,10 @@ class StoredIndex:
             .sortWithinPartitions("field", "bucket", "term")
         )
         stored = write_table(arranged, f"{path}/postings", partition_by=["field", "bucket"])
-        lengths = (F.when(F.col("field") == name, F.col("length")) for name in corpus.fields)
-        sizes = F.map_from_arrays(F.lit(list(corpus.fields)), F.array(*map(FieldSize.of, lengths)))
-        summary = stored.where("opens").agg(
+        lengths = stored.where("opens").select("field", corpus.key, "length")
+        by_field = (F.when(F.col("field") == name, F.col("length")) for name in corpus.fields)
+        sizes = F.map_from_arrays(F.lit(list(corpus.fields)), F.array(*map(FieldSize.of, by_field)))
+        summary = write_table(lengths, f"{path}/lengths").agg(
             sizes.alias("sizes"),
             F.lit(buckets).alias("buckets"),
             F.lit(stored.schema.toNullable().toDDL()).alias("schema"),
