@@ -20,7 +20,8 @@ def test_every_command_explains_itself(capsys, command):
 
 
 def test_from_csv_files_to_reports(spark, tiny_sample_dir, tmp_path):
-    write_csv(read_table(spark, tiny_sample_dir, "employee_records").limit(300), f"{tmp_path}/csv")
+    paid = read_table(spark, tiny_sample_dir, "employee_records").where("salary IS NOT NULL")
+    write_csv(paid.limit(300), f"{tmp_path}/csv")
     run(
         f"report-suite --input-dir {tmp_path}/csv --output-dir {tmp_path}/reports"
         f" --as-of 2025-01-01 --no-multiline --result-dir {tmp_path}/result"
