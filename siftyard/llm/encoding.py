@@ -1,19 +1,21 @@
 """Encoding blocks of texts with a tokenizer of the ``tokenizers`` package."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siftyard.llm.arrays import bounds_of, flat_bytes
+from siftyard.llm.arrays import flat_bytes
 
 _REMEMBERED_PIECES = 1 << 19
-_PIECES_AT_ONCE = 1 << 12
+# Latin, Greek or Cyrillic letters, on which all versions of Unicode agree, after at most one blank.
+_ONE_WORD = r"^ ?[^\PL\x{0530}-\x{10FFFF}]+$"
 _BLANKS, _PUNCTUATION = " \n", ".,;:!?"
 _LAST_SPACE = 0x3000
 
@@ -47,7 +49,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._encode = partial(tokenizer.encode, add_special_tokens=False)
-        self._splits = vocabulary.splits_at_words
+        self._model, self._splits = tokenizer.model, vocabulary.splits_at_words
         self._pieces = pa.array([], pa.large_string())
         self._piece_ids = self._tokenize(self._pieces)
         self._cuts = _cut_table()
@@ -55,8 +57,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if not self._splits:
-            ids = [self._encode(text).ids for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+            encoded = self._tokenize(texts)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         content, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         for signs, allowed_after in self._cuts.items():
@@ -70,23 +72,41 @@ class Encoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces. The first ones seen are remembered, as they are the common."""
+        """The ids of distinct pieces. Those seen first, and so the common ones, are remembered."""
         places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        fresh = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(fresh))
-        known = pa.concat_arrays([self._piece_ids, self._tokenize(fresh)])
+        fresh = np.flatnonzero(places < 0)
+        is_word = np.array(pc.match_substring_regex(pieces.take(fresh), _ONE_WORD))
+        words, others = pieces.take(fresh[is_word]), pieces.take(fresh[~is_word])
+        words_first = np.append(fresh[is_word], fresh[~is_word])
+        places[words_first] = len(self._pieces) + np.arange(len(fresh))
+        known = pa.concat_arrays([self._piece_ids, self._merge(words), self._tokenize(others)])
         if len(self._pieces) < _REMEMBERED_PIECES:
-            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, fresh]), known
+            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, words, others]), known
         return known.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            part = pieces[first : first + _PIECES_AT_ONCE].to_pylist()
-            encoding = self._encode(part, is_pretokenized=True)
-            ids += encoding.ids
-            sizes += np.bincount(encoding.word_ids, minlength=len(part)).tolist()
-        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(ids, np.uint32))
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Single words need no splitting, and go straight to the tokenizer's model."""
+        content, bounds = flat_bytes(words)
+        spelled = _byte_letters().take(content).tobytes().decode("utf-16-le")
+        cut = (spelled[start:end] for start, end in pairwise(bounds.tolist()))
+        return _id_lists([token.id for token in self._model.tokenize(word)] for word in cut)
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        return _id_lists(self._encode(text).ids for text in texts.to_pylist())
+
+
+def _id_lists(ids: Iterable[list[int]]) -> pa.Array:
+    flat, bounds = [], [0]
+    for own in ids:
+        flat += own
+        bounds.append(len(flat))
+    return pa.LargeListArray.from_arrays(np.array(bounds), np.array(flat, np.uint32))
+
+
+def _byte_letters() -> np.ndarray:
+    """How a byte-level vocabulary spells bytes: visible ones as they are, the others from 256."""
+    hidden = np.array([not chr(byte).isprintable() or byte == ord(" ") for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
 
 
 def _cut_table() -> dict[str, np.ndarray]:
@@ -105,7 +125,7 @@ def _cut_table() -> dict[str, np.ndarray]:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, signs = definition["pre_tokenizer"] or {}, {*_BLANKS, *_PUNCTUATION}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -113,7 +133,7 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition["model"].get("dropout")
         and not any(
-            added["rstrip"] or added["single_word"] or set(added["content"]) & {*_BLANKS, *_PUNCTUATION}
+            added["rstrip"] or added["single_word"] or signs.intersection(added["content"])
             for added in definition["added_tokens"]
         )
     )
