@@ -17,12 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from siftyard.llm.arrays import flat_bytes, scramble
 from siftyard.llm.frames import attach, bytes_of, column, with_fields
-from siftyard.llm.suffix_runs import ANCHOR_BYTES, SPAN, SuffixRuns, content_hashes
+from siftyard.llm.suffix_runs import ANCHOR_BYTES, SPAN, SuffixRuns, content_hashes, joined
 from siftyard.plans.scratch import materialize
 from siftyard.session import shuffle_partitions
+from siftyard.sources.tables import as_struct
 
 _LONGEST_WINDOW = 1_024
 _LAST_ID = (1 << 63) - 1
@@ -73,7 +75,7 @@ def remove_repeated_passages(
     buckets = max(expected_suffixes // run_size + 1, shuffle_partitions(docs.sparkSession))
     spans = _repeated_spans(texts, layout, buckets, run_size, fan_out)
     per_document = spans.groupBy(F.struct("id", "variant").alias("identity")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")
+        F.collect_list(F.struct("start", "end")).alias("removed")
     )
     marked = attach(docs, F.struct(*identity), materialize(per_document))
     return with_fields(marked, _cut_out(content, F.col("removed")))
@@ -186,24 +188,22 @@ def _parcels(layout: SuffixRuns, run: np.ndarray, first_bucket: int, width: int)
     return pa.Table.from_pylist(parcels, _PARCEL_TYPES)
 
 
-def _cut_out(content: Column, spans: Column) -> Column:
-    """A struct of the sorted spans made maximal and of the bytes outside them."""
-    span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    result_type = pa.struct({"removed": pa.list_(span_type), "kept": pa.binary()})
+def _cut_out(content: Column, found: Column) -> Column:
+    """A struct of the spans made maximal and of the bytes outside them."""
+    schema = as_struct("removed array<struct<start:int, end:int>>, kept binary")
 
-    def cut(whole: pa.Scalar, found: pa.Scalar) -> tuple[list, bytes]:
+    def cut(whole: pa.Scalar, own: pa.Scalar) -> tuple[list, bytes]:
         whole = whole.as_py()
-        if not found.is_valid:
+        if not own.is_valid:
             return [], whole
-        starts, ends = (field.to_numpy() for field in found.values.flatten())
-        ends = np.maximum.accumulate(ends)
-        gaps = np.flatnonzero(starts[1:] > ends[:-1])
-        starts, ends = starts[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, -1)].tolist()
-        outside = (whole[start:end] for start, end in zip([0, *ends], [*starts, None]))
-        return list(zip(starts, ends)), b"".join(outside)
-
-    @F.arrow_udf("removed array<struct<start:int, end:int>>, kept binary")
+        spans = np.zeros(len(own), SPAN)
+        spans["start"], spans["end"] = own.values.flatten()
+        removed = joined(spans)[["start", "end"]].tolist()
+        gaps = pairwise([(0, 0), *removed, (len(whole), 0)])
+        return removed, b"".join(whole[before[1] : after[0]] for before, after in gaps)
+
+    @F.arrow_udf(schema)
     def cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(cut, contents, spans), result_type, size=len(contents))
+        return pa.array(map(cut, contents, spans), to_arrow_type(schema), size=len(contents))
 
-    return cut_out(content, spans)
+    return cut_out(content, found)

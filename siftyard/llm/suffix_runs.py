@@ -162,7 +162,7 @@ class SuffixRuns:
         spans["start"] = spans["end"] - self.length - (ends - starts - 1)
         settled = np.zeros(len(run), bool)
         settled[chosen] = repeated.sum(axis=1) + self.length > group["ahead"] + group["behind"]
-        return spans, settled
+        return joined(spans), settled
 
     def _least_hashes(self, piece: np.ndarray) -> np.ndarray:
         """For each window, its anchor's hash, with the anchor's position from 1 in the low bits."""
@@ -208,6 +208,20 @@ class SuffixRuns:
         return run
 
 
+def joined(spans: np.ndarray) -> np.ndarray:
+    """The spans in order, with those that overlap or touch within a document made one."""
+    spans = spans[np.lexsort([spans["start"], spans["variant"], spans["id"]])]
+    owners = spans[["id", "variant"]]
+    # Setting the documents far apart lets one running maximum serve them all.
+    origins = np.cumsum(owners != np.roll(owners, 1)) << 32
+    reached = np.maximum.accumulate(origins + spans["end"])
+    opens = np.ones(len(spans), bool)
+    opens[1:] = (origins + spans["start"])[1:] > reached[:-1]
+    merged = spans[opens]
+    merged["end"] = (reached - origins)[np.roll(opens, -1)]
+    return merged
+
+
 def content_hashes(records: np.ndarray) -> np.ndarray:
     """A hash of all the bytes of each record."""
     hashes = np.zeros(len(records), np.uint64)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from siftyard.llm.loser_tree import merge_runs
 from siftyard.llm.queries import repeated_passages
 from siftyard.llm.suffix_dedup import _parcels, hot_routes, remove_repeated_passages
-from siftyard.llm.suffix_runs import SuffixRuns
+from siftyard.llm.suffix_runs import SPAN, SuffixRuns
 from tests.llm.corpora import assert_passes_columns_through, documents, prose, sample_texts
 
 
@@ -98,7 +98,9 @@ def test_a_run_of_copies_sends_one_of_them_to_the_buckets():
     parcels = _parcels(layout, layout.sort(records), first_bucket=0, width=1 << 30).to_pylist()
     sent = layout.merge([parcel["run"] for parcel in parcels if parcel["bucket"] >= 0])
     assert set(sent["id"]) == {0} and len(sent) == len(records) / 50
-    assert all(parcel["bucket"] < 0 for parcel in parcels if parcel["spans"])
+    [(bucket, spans)] = ((each["bucket"], each["spans"]) for each in parcels if each["spans"])
+    assert bucket < 0
+    assert np.frombuffer(spans, SPAN).tolist() == [(key, 0, 0, len(text)) for key in ids[1:]]
 
 
 def test_odd_rows_are_ordered_by_id_with_null_last(odd_docs):
