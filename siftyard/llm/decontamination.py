@@ -41,8 +41,8 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. An item is found if matching windows cover
     ``min_tokens`` of its tokens or ``min_share`` of them, whatever the case and punctuation. Within
-    an alignment, names and units must be replaced one for one, or only its verbatim windows count.
-    Numbers are free, because two equal numbers of a question need not be one quantity.
+    an alignment, names and units must be replaced one for one, or the windows that replace any do
+    not count. Numbers are free, as two equal numbers of a question need not be one quantity.
 
     ``matched_tokens`` is the most for any item found, and ``reparameterized`` tells that one was
     found only through its template. Items of fewer than five tokens, such as null ones, identify
@@ -84,8 +84,10 @@ def _leaks(
     sought = _windows(benchmark, "item_id", "text", range(SHORTEST_ITEM, WINDOW_TOKENS + 1))
     count, widths = sought.agg(F.count("*"), F.collect_set(F.size("values"))).first()
     offered = _windows(docs, key, text, widths, _bloom_filter(sought, count))
+    # A window without names or units needs no alignment, so its repeats in a text count once.
+    place = F.when(F.exists("slots", _is_bound), F.col("position")).alias("place")
     matches = lookup(
-        offered.selectExpr("window", "identity", "position AS place", "values AS fillers"),
+        offered.select("window", "identity", place, F.col("values").alias("fillers")).distinct(),
         sought.withColumnRenamed("identity", "item"),
         "window",
         spread_by="identity",
@@ -93,7 +95,7 @@ def _leaks(
 
     places = F.sequence("position", F.col("position") + F.size("values") - 1)
     filled = F.arrays_zip("slots", "values", "fillers")
-    bound = F.filter(filled, lambda each: each["slots"].isin(int(Slot.NAME), int(Slot.UNIT)))
+    bound = F.filter(filled, lambda each: _is_bound(each["slots"]))
     alignments = matches.groupBy("identity", "item", "tokens", F.expr("place - position")).agg(
         _union(places).alias("covered"),
         _union(F.when(F.col("values") == F.col("fillers"), places)).alias("verbatim"),
@@ -112,6 +114,10 @@ def _leaks(
     )
 
 
+def _is_bound(slot: Column) -> Column:
+    return slot.isin(int(Slot.NAME), int(Slot.UNIT))
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

@@ -5,25 +5,13 @@ import pytest
 from corpus_pipeline import STAGES, TOKEN_DIR, main, run
 from siftyard.llm.token_files import read_token_files
 from siftyard.plans.scratch import materialize
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, prose, row, with_clashing_columns
-from tests.llm.test_toxicity import abusive
+from tests.llm.corpora import ODD_ROWS, abusive, prose, row, write_tables
 
 CLEAN, TOXIC = range(100, 220), range(300, 340)
 COPY, NEAR_COPY, LEAK, UNLABELLED_TOXIC = 400, 401, 402, 403
 ITEM = prose(-5.5, 30)
 
 
-def write_tables(spark, folder, rows, labels, items):
-    tables = {
-        "documents": with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)),
-        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
-        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
-    }
-    for name, table in tables.items():
-        table.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     """The documents, and then what each stage makes of the result before it."""

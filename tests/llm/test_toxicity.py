@@ -1,4 +1,3 @@
-import random
 from zlib import crc32
 
 import pytest
@@ -6,19 +5,9 @@ import pytest
 from siftyard.llm.queries import toxicity_scores
 from siftyard.llm.sampling import sample_by_label
 from siftyard.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, spell, train_toxicity
-from tests.llm.corpora import assert_passes_columns_through, documents, prose
+from tests.llm.corpora import abusive, assert_passes_columns_through, documents, prose
 from tests.support import sql_rows
 
-# Nonsense words that stand in for insults in these tests.
-INSULTS = ["grox", "blargh", "zzyxfool", "wretchkin", "dunderpate"]
-
-
-def abusive(seed, words):
-    rng, text = random.Random(seed), prose(seed, words).split()
-    for _ in range(max(3, words // 60)):
-        text.insert(rng.randrange(len(text)), rng.choice(INSULTS))
-    return " ".join(text)
-
 
 @pytest.fixture(scope="module")
 def model():
