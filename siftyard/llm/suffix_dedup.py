@@ -10,7 +10,6 @@ run, so a mass of copies never gathers in one bucket.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -86,9 +85,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """Spans ``(id, variant, start, end)``, possibly overlapping, that cover all repeats."""
     widths = _level_widths(buckets, fan_out)
-    hot = hot_routes(texts, layout, run_size)
-    send = partial(_send_runs, layout, hot, run_size, buckets, widths[0])
-    parcels = texts.mapInArrow(send, _PARCEL)
+    parcels = _sorted_and_sent(texts, layout, run_size, buckets, widths[0])
     for width, narrower in pairwise(widths):
         parcels = _merged_and_sent_on(parcels, layout, width, narrower)
 
@@ -102,6 +99,22 @@ def _repeated_spans(
     return parcels.groupBy("bucket").applyInArrow(report, _SPAN)
 
 
+def _sorted_and_sent(
+    texts: DataFrame, layout: SuffixRuns, run_size: int, buckets: int, width: int
+) -> DataFrame:
+    """Sort the suffixes of each task's texts into runs, and deal them out to the first buckets."""
+    hot = hot_routes(texts, layout, run_size)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in map(layout.sort, _gather(layout, hot, run_size, batches)):
+            run["route"] %= buckets
+            yield from _parcels(layout, run, 0, width).to_batches()
+
+    # After a lost executor, buckets may hold parcels of different attempts of one task. These fit
+    # together only if every attempt cuts the same runs, in whatever order its rows arrive.
+    return texts.sortWithinPartitions("id", "variant").mapInArrow(send, _PARCEL)
+
+
 def _merged_and_sent_on(
     parcels: DataFrame, layout: SuffixRuns, width: int, narrower: int
 ) -> DataFrame:
@@ -161,19 +174,6 @@ def _gather(
         yield np.concatenate(held)
 
 
-def _send_runs(
-    layout: SuffixRuns,
-    hot: np.ndarray,
-    run_size: int,
-    buckets: int,
-    width: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for run in map(layout.sort, _gather(layout, hot, run_size, batches)):
-        run["route"] %= buckets
-        yield from _parcels(layout, run, 0, width).to_batches()
-
-
 def _parcels(layout: SuffixRuns, run: np.ndarray, first_bucket: int, width: int) -> pa.Table:
     """Deal out what is still open in a sorted run, whose routes count from ``first_bucket``."""
     spans, settled = layout.repeats(run)

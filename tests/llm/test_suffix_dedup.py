@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 
 from siftyard.llm.loser_tree import merge_runs
 from siftyard.llm.queries import repeated_passages
-from siftyard.llm.suffix_dedup import _parcels, hot_routes, remove_repeated_passages
+from siftyard.llm.suffix_dedup import (
+    _parcels,
+    _sorted_and_sent,
+    hot_routes,
+    remove_repeated_passages,
+)
 from siftyard.llm.suffix_runs import SPAN, SuffixRuns
 from tests.llm.corpora import assert_passes_columns_through, documents, prose, sample_texts
 
@@ -103,6 +108,15 @@ def test_a_run_of_copies_sends_one_of_them_to_the_buckets():
     assert np.frombuffer(spans, SPAN).tolist() == [(key, 0, 0, len(text)) for key in ids[1:]]
 
 
+def test_a_repeated_task_sends_the_same_parcels_in_any_order_of_rows(spark):
+    def parcels(rows):
+        texts = spark.createDataFrame(rows, "id long, variant long, content binary").coalesce(1)
+        return _sorted_and_sent(texts, SuffixRuns(100), 128, buckets=4, width=1).collect()
+
+    rows = [(key, 0, prose(key % 7, 1_000).encode()) for key in range(40)]
+    assert parcels(rows) == parcels(rows[::-1])
+
+
 def test_odd_rows_are_ordered_by_id_with_null_last(odd_docs):
     result = remove_repeated_passages(odd_docs)
     removed = [(row.doc_id, row.text, row.removed) for row in result.collect() if row.removed]
