@@ -59,9 +59,9 @@ def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Add ``spans``: each secret's ``kind``, ``start``, ``end`` and confirmed ``format``.
 
     Spans count code points, end exclusively, and are ordered by start and then by kind. Those of
-    ``PATTERN_KINDS`` have no format: a value of 8 characters assigned to a name such as password,
-    a cloud access key, or 32 lower-case hexadecimal digits. Spans of different kinds may overlap.
-    A null or empty text has none, and each row is scanned by itself.
+    ``PATTERN_KINDS`` have no format: 8 or more characters assigned to a name such as password, a
+    cloud access key, or 32 or more lower-case hexadecimal digits. Spans of different kinds may
+    overlap. A null or empty text has none, and each row is scanned by itself.
     """
 
     def scan(texts: list[str]) -> list[tuple]:
