@@ -28,7 +28,9 @@ def bytes_of(name: str) -> Column:
 
 def identity_of(key: str, text: str) -> Column:
     """Tells documents apart even if ids are null or shared. Repeated rows share an identity."""
-    return F.struct(column(key).alias("id"), F.xxhash64(bytes_of(text)).alias("variant"))
+    # Being nullable, as it is once stored, spares joins a cast that would hide their partitioning.
+    variant = F.when(column(text).isNotNull(), F.xxhash64(column(text)))
+    return F.struct(column(key).alias("id"), variant.alias("variant"))
 
 
 def names_besides(docs: DataFrame, taken: Iterable[str]) -> list[str]:
