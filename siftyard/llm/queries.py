@@ -25,9 +25,20 @@ from siftyard.sources.tables import table_path
 
 TOKENIZER_NAME, END_ID = "byte_bpe_50k.json", 2
 
+_BATCH_BYTES_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both sides hold a batch several times over, outside the heap that Spark manages.
+    """
+    spark.conf.set(_BATCH_BYTES_OPTION, spark.conf.get(_BATCH_BYTES_OPTION, _BATCH_BYTES))
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, shared among the cores even if it is small."""
+    prefer_small_batches(spark)
     return spread(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
