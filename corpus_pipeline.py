@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftyard.llm.decontamination import drop_contaminated
 from siftyard.llm.mixing import mix_sources
-from siftyard.llm.queries import read_documents, rotating_weights, tokenize_and_verify
+from siftyard.llm.queries import (
+    prefer_small_batches,
+    read_documents,
+    rotating_weights,
+    tokenize_and_verify,
+)
 from siftyard.llm.simhash import drop_near_duplicates
 from siftyard.llm.toxicity import drop_toxic, train_toxicity
 from siftyard.plans.scratch import scratch_folder, scratch_scope
@@ -26,6 +31,7 @@ TOKEN_DIR = "spark.siftyard.tokenDir"
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on their labels takes for toxic."""
+    prefer_small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return drop_toxic(docs, train_toxicity(docs, labels))
 
