@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from siftyard.llm.arrays import Characters, SpanHasher, blocks, bounds_of, ranges, runs
 from siftyard.llm.frames import column, per_text, text_of, with_fields
 from siftyard.llm.scripts import OTHER_SCRIPT, script_of
-from siftyard.plans.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -55,12 +54,13 @@ def train_languages(
     travels to every task, so more than ``max_languages`` are an error.
     """
     examples = docs.select(column(lang).cast("string").alias("lang"), text_of(text).alias("text"))
-    per_task = examples.dropna().mapInArrow(_count_features, "lang string, feature long, n long")
-    totals = materialize(per_task.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
+    examples = examples.dropna()
+    if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang} has more than {max_languages} values")
-    table, counts = totals.toArrow(), np.zeros((_FEATURES, len(languages)), np.float32)
+    per_task = examples.mapInArrow(_count_features, "lang string, feature long, n long")
+    table = per_task.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
+    counts = np.zeros((_FEATURES, len(languages)), np.float32)
     columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[table["feature"].to_numpy(), columns] = table["n"].to_numpy()
 

@@ -1,10 +1,14 @@
-"""Every report returns one row per document, whatever the tables hold."""
+"""What all operators and their reports have in common, whatever the tables hold."""
 
 from collections import Counter
 
 import pytest
 
 from siftyard.llm import queries
+from siftyard.llm.decontamination import drop_contaminated
+from siftyard.llm.exact_dedup import drop_exact_duplicates
+from siftyard.llm.mixing import mix_sources
+from siftyard.llm.simhash import drop_near_duplicates
 from tests.llm.corpora import ODD_ROWS, prose, row, write_tables
 
 REPORTS = [
@@ -36,3 +40,21 @@ def test_every_document_is_reported(spark, corpus, report):
     rows, folder = corpus
     reported = Counter(each.doc_id for each in report(spark, folder).collect())
     assert reported == Counter(doc_id for doc_id, *_ in rows)
+
+
+def test_the_operators_take_other_column_names_and_carry_any_type(spark):
+    docs = spark.range(4).selectExpr(
+        "concat('page-', id) AS `page.key`",
+        "if(id < 2, 'the very same words', concat('other words ', id)) AS Body",
+        "map('k', array(id)) AS text",
+        "timestamp_micros(id) AS doc_id",
+        "decimal(id) AS price",
+    )
+    names = {"key": "page.key", "text": "Body"}
+    benchmark = spark.createDataFrame([("item", prose(1, 20))], ["item_id", "text"])
+    first, second, *others = rows = docs.collect()
+    assert sorted(drop_exact_duplicates(docs, **names).collect()) == [second, *others]
+    assert sorted(drop_near_duplicates(docs, **names).collect()) == [first, *others]
+    assert sorted(drop_contaminated(docs, benchmark, **names).collect()) == rows
+    mix = mix_sources(docs, {"0": 4, "1": 4, "2": 3, "3": 3}, sources="price", **names)
+    assert sorted(mix.documents().collect()) == rows
