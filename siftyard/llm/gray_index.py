@@ -8,6 +8,10 @@ that lies below it, once the sum exceeds the limit.
 
 The upper tree is a set of tables that joins descend. Its leaves are pages of equal size, however
 the fingerprints cluster, and a task descends the rest of the way for one pair of pages at a time.
+
+Close fingerprints cannot have over half the allowed differences in both their halves. There are
+therefore two trees, one led by each half, and pages meet only if the leading half keeps to its
+share. A hundred thousand pages then form about thirty pairs each rather than two hundred.
 """
 
 from collections.abc import Iterator
@@ -19,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftyard.operators.ordering import number_rows
+from siftyard.plans.concurrency import in_parallel
+from siftyard.plans.evaluation import union_all
 from siftyard.plans.scratch import materialize
 
 _FAN_OUT = 8
 _SMALLEST_PAGE, _LARGEST_PAGE, _PAGES_PER_CORE = 1 << 11, 1 << 18, 4
 _PAIRS_AT_ONCE = 1 << 13
-_SIGN_BIT = -(1 << 63)
+_SIGN_BIT, _LEADING_HALF = -1 << 63, -1 << 32
 
 
 def hamming_links(
@@ -36,11 +42,29 @@ def hamming_links(
     pairs that it finds to a spanning forest, so a dense cluster gives few links. By default pages
     are as large as keeps all cores busy; their size does not change what is connected.
     """
-    ordered = number_rows(with_gray_rank(fingerprints), "place", ["gray_rank"])
-    total = ordered.count()
+    spark, total = fingerprints.sparkSession, fingerprints.count()
     if page_size is None:
-        share = total // (_PAGES_PER_CORE * ordered.sparkSession.sparkContext.defaultParallelism)
+        share = total // (_PAGES_PER_CORE * spark.sparkContext.defaultParallelism)
         page_size = min(max(share, _SMALLEST_PAGE), _LARGEST_PAGE)
+    search = partial(_search_tree, max_distance, page_size, max(1, -(-total // page_size)))
+
+    def led_by(half: int) -> DataFrame:
+        if half == 0:
+            return search(fingerprints, max_distance // 2)
+        turned = _halves_swapped(fingerprints.select("fingerprint"))
+        return _halves_swapped(search(turned, (max_distance - 1) // 2))
+
+    return union_all(in_parallel(spark, led_by, (0, 1)))
+
+
+def _halves_swapped(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"{name} << 32 | {name} >>> 32 AS {name}" for name in rows.columns))
+
+
+def _search_tree(
+    max_distance: int, page_size: int, page_count: int, fingerprints: DataFrame, leading_share: int
+) -> DataFrame:
+    ordered = number_rows(with_gray_rank(fingerprints), "place", ["gray_rank"])
     pages = materialize(
         ordered.groupBy(F.expr(f"(place - 1) DIV {page_size}").alias("page")).agg(
             F.sort_array(F.collect_list(F.struct("place", "fingerprint"))).fingerprint.alias("own"),
@@ -49,10 +73,9 @@ def hamming_links(
         ),
         large_rows=True,
     )
-    page_count = max(1, -(-total // page_size))
     members = pages.select("page", "own")
     return (
-        close_pages(pages, page_count, max_distance)
+        close_pages(pages, page_count, max_distance, leading_share)
         .join(members.toDF("left", "left_page"), "left")
         .repartition(page_count, "right")
         .join(members.toDF("right", "right_page"), "right")
@@ -70,8 +93,14 @@ def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
     return ranked.withColumn("gray_rank", rank.bitwiseXOR(F.lit(_SIGN_BIT)))
 
 
-def close_pages(pages: DataFrame, page_count: int, max_distance: int) -> DataFrame:
-    """The pairs of pages, ``left <= right``, that the upper tree cannot rule out."""
+def close_pages(
+    pages: DataFrame, page_count: int, max_distance: int, leading_share: int
+) -> DataFrame:
+    """The pairs of pages, ``left <= right``, that the upper tree cannot rule out.
+
+    At most ``leading_share`` of their differences may lie in the leading half of the bits.
+    """
+    differing = "(a.pattern ^ b.pattern) & a.mask & b.mask"
     widths = [1]
     while widths[-1] * _FAN_OUT < page_count:
         widths.append(widths[-1] * _FAN_OUT)
@@ -86,11 +115,12 @@ def close_pages(pages: DataFrame, page_count: int, max_distance: int) -> DataFra
         pairs = (
             pairs.join(children.toDF("left", "a"), "left")
             .join(children.toDF("right", "b"), "right")
+            .where(f"bit_count({differing} & {_LEADING_HALF}) <= {leading_share}")
             .selectExpr(
                 "a.node",
                 "b.node",
                 "a.mask & b.mask",
-                "distance + bit_count((a.pattern ^ b.pattern) & a.mask & b.mask & ~settled)",
+                f"distance + bit_count({differing} & ~settled)",
             )
             .toDF(*state)
             .where((F.col("left") <= F.col("right")) & (F.col("distance") <= max_distance))

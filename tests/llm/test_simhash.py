@@ -96,9 +96,10 @@ def test_links_across_many_pages_connect_the_same_groups_as_all_pairs(spark, at_
 
 
 def test_the_upper_tree_prunes_pages_by_their_shared_bits(spark):
-    pages = spark.range(256).selectExpr("id page", "id << 8 in_all", "id << 8 | 255 in_any")
-    expected = [(a, b) for a, b in close_pairs(range(256), 1) if a <= b]
-    assert sorted(close_pages(pages, 256, 1).collect()) == expected
+    pages = spark.range(256).selectExpr("id page", "id << 28 in_all", "id << 28 | 255 in_any")
+    within = [(a, b) for a, b in close_pairs(range(256), 2) if a <= b]
+    expected = [(a, b) for a, b in within if ((a ^ b) >> 4).bit_count() <= 1]
+    assert sorted(close_pages(pages, 256, max_distance=2, leading_share=1).collect()) == expected
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
