@@ -22,9 +22,10 @@ from siftyard.llm.arrays import flat_bytes, scramble
 from siftyard.llm.frames import attach, bytes_of, column, with_fields
 from siftyard.llm.suffix_runs import ANCHOR_BYTES, SPAN, SuffixRuns, content_hashes, joined
 from siftyard.plans.scratch import materialize
-from siftyard.session import shuffle_partitions
+from siftyard.session import configured, shuffle_partitions
 from siftyard.sources.tables import as_struct
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LONGEST_WINDOW = 1_024
 _LAST_ID = (1 << 63) - 1
 # A route is hot if it would fill a quarter of a run; a sample shows that by this many records.
@@ -76,7 +77,10 @@ def remove_repeated_passages(
     per_document = spans.groupBy(F.struct("id", "variant").alias("identity")).agg(
         F.collect_list(F.struct("start", "end")).alias("removed")
     )
-    marked = attach(docs, F.struct(*identity), materialize(per_document))
+    # The runs are the largest data of the job. Their files go before the texts are shuffled.
+    with configured(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        per_document = materialize(per_document)
+    marked = attach(docs, F.struct(*identity), per_document)
     return with_fields(marked, _cut_out(content, F.col("removed")))
 
 
