@@ -28,6 +28,10 @@ def spark(tmp_path_factory):
     """A session that retries a failed task once, and whose workers cannot import the package."""
     options = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
