@@ -1,12 +1,13 @@
 """Sharing a budget among sources, and routing it from pools of documents at the least cost."""
 
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 
 Source = str | None
 # The sources to which each document of a pool belongs.
 Pattern = tuple[Source, ...]
+Arc = tuple[Pattern, Source]
 
 # Each pass over a pool is offered in this many steps of rising cost.
 STEPS_PER_EPOCH = 8
@@ -37,51 +38,69 @@ def cheapest_flow(
     therefore any path from the cheapest step that still has one, and successive shortest paths
     come down to opening the steps in order. The flow is the cheapest for any rising step costs.
     """
-    lacking = Counter(quotas)
-    drawn: dict[Source, Counter[Pattern]] = defaultdict(Counter)
-    unblocked = list(supply)
+    network, unblocked = _Network(quotas), list(supply)
     for step in range(max_epochs * STEPS_PER_EPOCH):
         pools, unblocked = unblocked, []
         for pool in pools:
             size = supply[pool]
             room = size * (step + 1) // STEPS_PER_EPOCH - size * step // STEPS_PER_EPOCH
-            while room and (path := _augmenting_path(pool, drawn, lacking)):
-                room -= _augment(path, room, drawn, lacking)
+            while room and (path := network.augmenting_path(pool)):
+                room -= network.augment(path, room)
             if not room:
                 unblocked.append(pool)
-    return {
-        pool: {source: drawn[source][pool] for source in pool if drawn[source][pool]}
-        for pool in supply
-    }
+    return {pool: network.routes(pool) for pool in supply}
 
 
-def _augmenting_path(
-    start: Pattern, drawn: Mapping[Source, Counter], lacking: Counter
-) -> list[tuple[Pattern, Source]]:
-    """Arcs from a pool to a source that lacks tokens. Each later pool leaves the source before."""
-    paths = {source: [(start, source)] for source in start}
-    queue = deque(start)
-    while queue:
-        if served := [source for source in queue if lacking[source]]:
-            return paths[max(served, key=lacking.get)]
-        source = queue.popleft()
-        for pool in +drawn[source]:
-            for other in pool:
-                if other not in paths:
-                    paths[other] = [*paths[source], (pool, other)]
-                    queue.append(other)
-    return []
+class _Network:
+    """The flow so far, with its residual graph contracted to the sources.
 
+    A search visits sources and not pools, of which there can be exponentially more.
+    """
+
+    def __init__(self, quotas: Mapping[Source, int]):
+        self._lacking = Counter(quotas)
+        self._drawn: Counter[Arc] = Counter()
+        # For two sources, the pools that gave to the first and could give to the second instead.
+        self._detours: dict[Source, dict[Source, list[Pattern]]] = defaultdict(dict)
+        # Sources that lead to no open quota. No path passes them, so they never will again.
+        self._closed: set[Source] = set()
+
+    def routes(self, pool: Pattern) -> dict[Source, int]:
+        """The tokens that the pool gives to each source that gets any."""
+        return {source: self._drawn[pool, source] for source in pool if self._drawn[pool, source]}
+
+    def augmenting_path(self, start: Pattern) -> list[Arc]:
+        """Arcs from a pool to a source that lacks tokens. Each later pool leaves the one before."""
+        level = {source: [(start, source)] for source in start if source not in self._closed}
+        seen = set(level)
+        while level:
+            neediest = max(level, key=lambda source: self._lacking[source])
+            if self._lacking[neediest]:
+                return level[neediest]
+            paths, level = level, {}
+            for source, path in paths.items():
+                for other, pools in self._detours[source].items():
+                    if other in seen or other in self._closed:
+                        continue
+                    while pools and not self._drawn[pools[-1], source]:
+                        pools.pop()
+                    if pools:
+                        seen.add(other)
+                        level[other] = [*path, (pools[-1], other)]
+        self._closed |= seen
+        return []
 
-def _augment(
-    path: list[tuple[Pattern, Source]], room: int, drawn: Mapping[Source, Counter], lacking: Counter
-) -> int:
-    undone = [(pool, source) for (_, source), (pool, _) in zip(path, path[1:])]
-    served = path[-1][1]
-    amount = min(room, lacking[served], *(drawn[source][pool] for pool, source in undone))
-    for pool, source in path:
-        drawn[source][pool] += amount
-    for pool, source in undone:
-        drawn[source][pool] -= amount
-    lacking[served] -= amount
-    return amount
+    def augment(self, path: list[Arc], room: int) -> int:
+        """Send as many tokens along the path as it takes, up to ``room``, and return how many."""
+        undone = [(pool, source) for (_, source), (pool, _) in zip(path, path[1:])]
+        served = path[-1][1]
+        amount = min(room, self._lacking[served], *(self._drawn[arc] for arc in undone))
+        for pool, source in path:
+            if not self._drawn[pool, source]:
+                for other in pool:
+                    self._detours[source].setdefault(other, []).append(pool)
+            self._drawn[pool, source] += amount
+        for arc in undone:
+            self._drawn[arc] -= amount
+        self._lacking[served] -= amount
+        return amount

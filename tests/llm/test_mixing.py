@@ -1,5 +1,6 @@
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -102,3 +103,21 @@ def test_no_documents_give_no_rows(no_docs):
 def test_too_many_patterns_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="combinations"):
         mix_sources(overlapping(spark), {"a": 1}, max_patterns=2)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_flow_through_a_thousand_pools_equals_the_smallest_cut(seed):
+    rng, names = Random(seed), "abcdefghijk"
+    subsets = [each for size in range(len(names) + 1) for each in combinations(names, size)]
+    supply = {pool: rng.randrange(100) for pool in subsets if len(pool) <= 5}
+    quotas = {name: rng.choice([500, 5_000, 45_000]) for name in names}
+
+    def cut(starved):
+        feeding = sum(size for pool, size in supply.items() if not starved.isdisjoint(pool))
+        return 2 * feeding + sum(due for name, due in quotas.items() if name not in starved)
+
+    flow = cheapest_flow(supply, quotas, max_epochs=2)
+    received = sum(map(Counter, flow.values()), Counter())
+    assert received <= Counter(quotas) and received.total() == min(map(cut, map(set, subsets)))
+    assert all(sum(flow[pool].values()) <= 2 * size for pool, size in supply.items())
+    assert all(amount > 0 for routes in flow.values() for amount in routes.values())
