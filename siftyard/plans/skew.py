@@ -78,7 +78,3 @@ def lookup_words(uses: DataFrame, vocabulary: DataFrame, spread_by: ColumnOrName
             return joined.where(~is_rare).union(rare)
     counts = vocabulary.select("word", "occurrences")
     return lookup(uses, vocabulary, "word", spread_by=spread_by, how="left", counts=counts)
-
-
-def _most_hot_keys(rows: DataFrame) -> int:
-    return min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
