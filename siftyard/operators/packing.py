@@ -1,9 +1,9 @@
 """Packing rows into JSON arrays of bounded length."""
 
 from collections.abc import Iterator
-from itertools import batched, chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 
@@ -12,14 +12,24 @@ def pack_json(rows: DataFrame, json_text: Column, size: int, separator: str = ",
 
     Each task packs its own rows, so nothing is shuffled and repeated rows cannot pile up. A task
     leaves at most one array short, and there are never more tasks than full arrays, so the arrays
-    number at most twice the minimum.
+    number at most twice the minimum. Arrow's kernels join the texts, since grouping them in Spark
+    would shuffle them all.
     """
 
+    def as_array(texts: pa.ChunkedArray) -> pa.RecordBatch:
+        group = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string()).combine_chunks())
+        packed = pc.binary_join_element_wise("[", pc.binary_join(group, separator), "]", "")
+        return pa.record_batch({"row_count": [len(texts)], "packed": packed})
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = chain.from_iterable(batch.column(0).to_pylist() for batch in batches)
-        for group in batched(texts, size):
-            packed = f"[{separator.join(group)}]"
-            yield pa.record_batch({"row_count": [len(group)], "packed": [packed]})
+        waiting = pa.chunked_array([], pa.string())
+        for batch in batches:
+            waiting = pa.chunked_array([*waiting.chunks, batch.column(0)])
+            while len(waiting) >= size:
+                yield as_array(waiting[:size])
+                waiting = waiting[size:]
+        if len(waiting):
+            yield as_array(waiting)
 
     texts = rows.select(json_text).coalesce(max(1, rows.count() // size))
     return texts.mapInArrow(pack, "row_count bigint, packed string")
