@@ -32,7 +32,7 @@ from siftyard.operators.changes import (
 )
 from siftyard.plans.evaluation import evaluate_once, union_all
 from siftyard.plans.scratch import materialize, scratch_folder
-from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_lines
+from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_files
 from siftyard.sources.tables import SCHEMAS, as_struct, read_table
 from siftyard.sources.versions import read_current, write_version
 
@@ -68,7 +68,7 @@ def run_bulk_load(
     a reason. Actions on other tables are left alone, and mistyped values become null. The
     catalogue changes in the last step and all at once.
     """
-    pairs = materialize(parse_bulk_lines(read_bulk_lines(spark, bulk_dir), TABLE_NAME))
+    pairs = read_bulk_files(spark, bulk_dir, TABLE_NAME)
     products = read_current(spark, catalogue_dir, SCHEMAS[TABLE_NAME])
     judged = judge_actions(products, _product_actions(pairs), _KEY, _FILE_ORDER)
     accepted = judged.where("error IS NULL")

@@ -35,9 +35,12 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 @contextmanager
 def configured(spark: SparkSession, option: str, value: str | int) -> Iterator[None]:
     """Set a session option for the length of a block."""
-    before = spark.conf.get(option)
+    before = spark.conf.get(option, None)
     spark.conf.set(option, value)
     try:
         yield
     finally:
-        spark.conf.set(option, before)
+        if before is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, before)

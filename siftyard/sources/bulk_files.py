@@ -11,6 +11,7 @@ from siftyard.functions.json_values import as_long, as_text, coerce_long, is_obj
 from siftyard.functions.predicates import none_of
 from siftyard.plans.evaluation import evaluate_once
 from siftyard.plans.scratch import materialize
+from siftyard.session import configured
 from siftyard.sources.files import depth
 
 OPERATIONS = ("index", "create", "update", "delete")
@@ -18,33 +19,19 @@ OPERATIONS = ("index", "create", "update", "delete")
 LINES_PER_BLOCK = 65_536
 
 _ACTION = "map<string, struct<_id: variant, _index: variant, if_seq_no: variant>>"
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_bulk_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for each entry of a folder, with lines numbered from 1.
+def read_bulk_files(spark: SparkSession, folder: str, default_table: str) -> DataFrame:
+    """The actions of each entry of a folder, as ``parse_bulk_lines`` gives them, already stored.
 
-    An entry is a file, or a folder of parts that follow each other in name order. A large file is
-    read in splits, and each split's lines are offset by the line counts of those before it.
+    An entry is a file, or a folder of parts that follow each other in name order. Its lines are
+    numbered from 1, and are stored only once, in their pairs.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
-    )
-    split = ["file_path", "file_block_start"]
-    entry = F.split(F.parse_url("file_path", F.lit("PATH")), "/")[depth(spark, folder) + 1]
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*split))
-    shifts = materialize(
-        lines.groupBy(split)
-        .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
-        .withColumn("file_name", F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))))
-        .select(*split, "file_name", (last_line_no - F.col("last_row")).alias("shift"))
-    )
-    return lines.join(shifts, split).selectExpr("file_name", "row + shift AS line_no", "line")
+    # Every scan must cut the files alike, though Spark's choice follows the executors at hand.
+    tasks = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    with configured(spark, _FEWEST_SPLITS, tasks):
+        return materialize(parse_bulk_lines(_numbered_lines(spark, folder), default_table))
 
 
 def parse_bulk_lines(lines: DataFrame, default_table: str) -> DataFrame:
@@ -77,6 +64,26 @@ def parse_bulk_lines(lines: DataFrame, default_table: str) -> DataFrame:
     return judged.select(*pairs.columns, "status", *if_ok)
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line_no, line)``. One scan counts each split's lines to offset later splits."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    split = ["file_path", "file_block_start"]
+    entry = F.split(F.parse_url("file_path", F.lit("PATH")), "/")[depth(spark, folder) + 1]
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*split))
+    shifts = materialize(
+        lines.groupBy(split)
+        .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+        .withColumn("file_name", F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))))
+        .select(*split, "file_name", (last_line_no - F.col("last_row")).alias("shift"))
+    )
+    return lines.join(shifts, split).selectExpr("file_name", "row + shift AS line_no", "line")
+
+
 def _pair_up(lines: DataFrame) -> DataFrame:
     """Every other line with the one after it.
 

@@ -4,12 +4,24 @@ from itertools import zip_longest
 
 import pytest
 
+from siftyard.plans.scratch import materialize
+from siftyard.session import configured
 from siftyard.sources import bulk_files
-from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_lines
+from siftyard.sources.bulk_files import parse_bulk_lines, read_bulk_files
 from siftyard.sources.tables import SCHEMAS
 from tests.support import assert_rows
 
 
+def assert_pairs(spark, folder, files):
+    expected = []
+    for name, lines in files.items():
+        filled = [(n, line) for n, line in enumerate(lines, 1) if line]
+        pairs = zip_longest(filled[::2], filled[1::2], fillvalue=(None, None))
+        expected += [(name, *first, second) for first, (_, second) in pairs]
+    found = read_bulk_files(spark, str(folder), "products")
+    assert_rows(found.select("file_name", "line_no", "action", "document"), expected)
+
+
 def test_lines_are_numbered_across_splits_and_parts(spark, configure, tmp_path):
     files = {"a b+%.json": [f"line {n}" * (n % 3) for n in range(500)], "parts": ["x", "", "y"]}
     (tmp_path / "a b+%.json").write_text("\r\n".join(files["a b+%.json"]))
@@ -17,8 +29,25 @@ def test_lines_are_numbered_across_splits_and_parts(spark, configure, tmp_path):
     (tmp_path / "parts/1.json").write_text("x\n\n")
     (tmp_path / "parts/2.json.gz").write_bytes(gzip.compress(b"y"))
     configure("spark.sql.files.maxPartitionBytes", "400")
-    expected = [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
-    assert_rows(read_bulk_lines(spark, str(tmp_path)), expected)
+    assert_pairs(spark, tmp_path, files)
+
+
+def test_lines_are_stored_once_and_keep_their_numbers_if_the_cluster_grows(
+    spark, configure, tmp_path, monkeypatch
+):
+    files, stored = {"a.json": [f"line {n}" for n in range(900)]}, []
+    (tmp_path / "a.json").write_text("\n".join(files["a.json"]))
+    configure("spark.sql.files.openCostInBytes", "1")
+
+    def store_on_more_cores(rows):
+        stored.append(rows.columns)
+        with configured(spark, "spark.sql.leafNodeDefaultParallelism", 3 * len(stored)):
+            return materialize(rows)
+
+    monkeypatch.setattr(bulk_files, "materialize", store_on_more_cores)
+    assert_pairs(spark, tmp_path, files)
+    assert sum(not {"line", "document"}.isdisjoint(columns) for columns in stored) == 1
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
 @pytest.mark.parametrize("block", [1, 5, 1_000])
