@@ -3,6 +3,9 @@
 Windows of both sides' templates are joined on their hashes. The windows that match at one shift
 between a document and an item form an alignment, which counts if its slots are filled consistently.
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the shuffle.
+
+Documents that hit the same windows in the same arrangement get the same verdict, so one of them
+stands in for all. A phrase that many documents and many items share thus meets each item once.
 """
 
 from collections.abc import Iterator
@@ -10,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,15 +51,15 @@ def find_contamination(
     found only through its template. Items of fewer than five tokens, such as null ones, identify
     nothing and are never found. Rows that share an id or have none are each judged by their text.
     """
-    leaks = _leaks(docs, benchmark, key, text, min_tokens, min_share)
-    verdicts = leaks.groupBy("identity").agg(
+    stand_ins, leaks = _leaks(docs, benchmark, key, text, min_tokens, min_share)
+    verdicts = leaks.groupBy("stand_in").agg(
         F.lit(True).alias("contaminated"),
         F.sort_array(F.collect_set("item.id")).alias("items"),
         F.max("matched").alias("matched_tokens"),
         F.max("reparameterized").alias("reparameterized"),
     )
     clean = {"contaminated": False, "items": [], "matched_tokens": 0, "reparameterized": False}
-    return attach(docs, identity_of(key, text), verdicts).withColumns(
+    return attach(docs, identity_of(key, text), _shared(verdicts, stand_ins)).withColumns(
         {name: F.coalesce(column(name), F.lit(value)) for name, value in clean.items()}
     )
 
@@ -71,32 +74,56 @@ def drop_contaminated(
     min_share: float = 0.8,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no item."""
-    leaks = _leaks(docs, benchmark, key, text, min_tokens, min_share)
-    leaking = materialize(leaks.select("identity").distinct())
+    stand_ins, leaks = _leaks(docs, benchmark, key, text, min_tokens, min_share)
+    leaking = _shared(leaks.select("stand_in").distinct(), stand_ins)
     rows = docs.select(identity_of(key, text).alias("identity"), packed(docs, []))
     return rows.join(leaking, "identity", "left_anti").select("document.*")
 
 
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, key: str, text: str, min_tokens: int, min_share: float
-) -> DataFrame:
-    """One row for each document's ``identity`` and each ``item`` that is found in it."""
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stand_in`` of each ``identity``, and a row for each ``item`` found in a stand-in."""
     sought = _windows(benchmark, "item_id", "text", range(SHORTEST_ITEM, WINDOW_TOKENS + 1))
     count, widths = sought.agg(F.count("*"), F.collect_set(F.size("values"))).first()
     offered = _windows(docs, key, text, widths, _bloom_filter(sought, count))
     # A window without names or units needs no alignment, so its repeats in a text count once.
     place = F.when(F.exists("slots", _is_bound), F.col("position")).alias("place")
-    matches = lookup(
-        offered.select("window", "identity", place, F.col("values").alias("fillers")).distinct(),
-        sought.withColumnRenamed("identity", "item"),
-        "window",
-        spread_by="identity",
-    )
+    hits = offered.select("window", "identity", place, F.col("values").alias("fillers")).distinct()
+    known = sought.select("window").distinct()
+    hits = materialize(lookup(hits, known, "window", spread_by="identity", how="left_semi"))
+    stand_ins = _stand_ins(hits)
+    judged = hits.join(stand_ins.where("identity = stand_in"), "identity").drop("identity")
+    items = sought.withColumnRenamed("identity", "item")
+    matches = lookup(judged, items, "window", spread_by="stand_in")
+    return stand_ins, _consistent(matches, min_tokens, min_share)
+
+
+def _stand_ins(hits: DataFrame) -> DataFrame:
+    """For each ``identity``, the least one with the same hits, wherever in its text they lie.
+
+    Sets of hits are compared by their size and a 128-bit digest, so none is gathered into one row.
+    """
+    offset = F.col("place") - F.min("place").over(Window.partitionBy("identity"))
+    digest = (F.bit_xor(F.xxhash64(F.lit(seed), "window", "offset", "fillers")) for seed in (0, 1))
+    profile = F.struct(F.count("*"), *digest).alias("profile")
+    profiles = materialize(hits.withColumn("offset", offset).groupBy("identity").agg(profile))
+    firsts = profiles.groupBy("profile").agg(F.min("identity").alias("stand_in"))
+    return materialize(lookup(profiles, firsts, "profile", spread_by="identity").drop("profile"))
+
+
+def _shared(verdicts: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """The verdict on each ``stand_in``, for every ``identity`` that it stands for."""
+    shared = lookup(stand_ins, materialize(verdicts), "stand_in", spread_by="identity")
+    return materialize(shared.drop("stand_in"))
+
 
+def _consistent(matches: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
+    """Each ``stand_in`` and ``item`` whose consistent alignments cover enough of the item."""
     places = F.sequence("position", F.col("position") + F.size("values") - 1)
     filled = F.arrays_zip("slots", "values", "fillers")
     bound = F.filter(filled, lambda each: _is_bound(each["slots"]))
-    alignments = matches.groupBy("identity", "item", "tokens", F.expr("place - position")).agg(
+    alignments = matches.groupBy("stand_in", "item", "tokens", F.expr("place - position")).agg(
         _union(places).alias("covered"),
         _union(F.when(F.col("values") == F.col("fillers"), places)).alias("verbatim"),
         _union(bound).alias("bindings"),
@@ -105,7 +132,7 @@ def _leaks(
     counted = F.when(F.least(*distinct) == F.size("bindings"), F.col("covered"))
     needed = F.least(F.lit(min_tokens), min_share * F.col("tokens"))
     return (
-        alignments.groupBy("identity", "item", "tokens")
+        alignments.groupBy("stand_in", "item", "tokens")
         .agg(
             F.size(_union(counted.otherwise(F.col("verbatim")))).alias("matched"),
             (F.size(_union(F.col("verbatim"))) < needed).alias("reparameterized"),

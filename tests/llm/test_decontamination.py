@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from siftyard.llm import decontamination
 from siftyard.llm.decontamination import drop_contaminated, find_contamination
 from siftyard.llm.queries import benchmark_contamination
 from siftyard.llm.templates import Slot, Templates
@@ -85,3 +86,20 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark, odd_docs, at_scale):
 def test_empty_tables(spark, odd_docs, no_docs):
     assert find_contamination(no_docs, benchmark_of(spark, enumerate(ITEMS))).collect() == []
     assert drop_contaminated(odd_docs, benchmark_of(spark, [])).count() == odd_docs.count()
+
+
+def test_a_phrase_of_many_documents_and_many_items_does_not_pair_them_all(spark, monkeypatch):
+    opening = "which of the following did Ann call the best"
+    items = [f"{opening} {prose(n, 20)}" for n in range(50)]
+    texts = [f"{prose(n, n % 7, 'north')} {opening} {prose(n, 9, 'east')}" for n in range(300)]
+    paired, consistent = [], decontamination._consistent
+
+    def watch(matches, *thresholds):
+        paired.append(matches.select("stand_in", "item").distinct().count())
+        return consistent(matches, *thresholds)
+
+    monkeypatch.setattr(decontamination, "_consistent", watch)
+    docs = documents(spark, [*texts, items[7], f"{prose(1, 5, 'north')} {items[7]}"])
+    found = find_contamination(docs, benchmark_of(spark, enumerate(items))).where("contaminated")
+    assert sorted(found.select("doc_id", "items").collect()) == [(300, [7]), (301, [7])]
+    assert paired == [2 * len(items)]
