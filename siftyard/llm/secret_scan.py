@@ -9,7 +9,7 @@ import math
 import re
 from base64 import b64decode
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 
 from siftyard.llm.frames import per_text, text_of, with_fields
 from siftyard.llm.key_formats import may_begin_key, private_key, token_algorithm
+from siftyard.llm.redaction import redact_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("private_key", "signed_token", "basic_auth")
+KINDS = PATTERN_KINDS + CONFIRMED_KINDS
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -64,20 +66,40 @@ def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
     overlap. A null or empty text has none, and each row is scanned by itself.
     """
 
-    def scan(texts: list[str]) -> list[tuple]:
-        suspects = pc.match_substring_regex(pa.array(texts), _ANY_SIGN).to_pylist()
-        return [(secrets_in(each) if suspect else [],) for each, suspect in zip(texts, suspects)]
+    def scan(texts: list[str]) -> list[tuple[list[Secret]]]:
+        return [(spans,) for spans in _scan(texts)]
 
     return with_fields(docs, per_text(scan, text_of(text), _RESULT))
 
 
+def redact_secrets(
+    docs: DataFrame, *, text: str = "text", kinds: Collection[str] = KINDS
+) -> DataFrame:
+    """The rows with a placeholder such as ``[PRIVATE_KEY]`` for each secret of these kinds.
+
+    ``CONFIRMED_KINDS`` spares what only looks like a secret, such as a checksum. No column is
+    added, and null texts and texts without such secrets stay as they are.
+    """
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"{sorted(unknown)} are not among the kinds {KINDS}")
+
+    def scan(texts: list[str]) -> list[list[Secret]]:
+        return [[each for each in spans if each.kind in kinds] for spans in _scan(texts)]
+
+    return redact_texts(docs, text, scan)
+
+
 def secrets_in(text: str) -> list[Secret]:
     """The spans of one text, as ``find_secrets`` reports them."""
     assigned = (each for each in _ASSIGNMENT.finditer(text) if len(each[2]) >= _SHORTEST_VALUE)
     matches = zip(PATTERN_KINDS, (assigned, _ACCESS_KEY.finditer(text), _LOWER_HEX.finditer(text)))
     found = {Secret(kind, *match.span()) for kind, own in matches for match in own}
-    kinds = PATTERN_KINDS + CONFIRMED_KINDS
-    return sorted(found.union(_confirmed(text)), key=lambda s: (s.start, kinds.index(s.kind), s))
+    return sorted(found.union(_confirmed(text)), key=lambda s: (s.start, KINDS.index(s.kind), s))
+
+
+def _scan(texts: list[str]) -> list[list[Secret]]:
+    suspects = pc.match_substring_regex(pa.array(texts), _ANY_SIGN).to_pylist()
+    return [secrets_in(each) if suspect else [] for each, suspect in zip(texts, suspects)]
 
 
 def _confirmed(text: str) -> Iterator[Secret]:
