@@ -5,8 +5,7 @@ addresses, dates of birth, identity and account numbers, and unusual spellings o
 """
 
 import textwrap
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,11 +13,24 @@ from pyspark.sql import DataFrame
 from siftyard.llm.frames import per_text, text_of, with_fields
 from siftyard.llm.pii_examples import Example, starter_examples
 from siftyard.llm.pii_patterns import PATTERN_KINDS, Entity, pattern_entities
+from siftyard.llm.redaction import redact_texts
 from siftyard.llm.sampling import sample_texts
 from siftyard.llm.semi_crf import SemiCrf, fit_semi_crf
 from siftyard.llm.span_features import Tokens
 
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id", "iban")
+# The fewest and the most digits that an entity of each kind can have, whatever its context says.
+DIGIT_BOUNDS = {
+    "email": (0, 254),
+    "ip": (1, 32),
+    "card": (13, 19),
+    "phone": (7, 15),
+    "name": (0, 0),
+    "address": (0, 24),
+    "birth_date": (1, 8),
+    "national_id": (5, 18),
+    "iban": (10, 32),
+}
 
 # A table of numbers has many candidates per token, so blocks are smaller here than elsewhere. A
 # longer text is decoded in pieces, each with a margin of context on both sides.
@@ -71,24 +83,45 @@ def find_pii(docs: DataFrame, model: SemiCrf, *, text: str = "text") -> DataFram
     the patterns find always stays, and the model's entities are added where they overlap none of
     it. A null or empty text has no spans, and each row is scanned by itself.
     """
-    scan = partial(_scan, model)
+
+    def scan(texts: list[str]) -> list[tuple[list[Entity]]]:
+        return [(spans,) for spans in _scan(model, texts)]
+
     return with_fields(docs, per_text(scan, text_of(text), _RESULT, _BLOCK_BYTES))
 
 
+def redact_pii(
+    docs: DataFrame, model: SemiCrf, *, text: str = "text", kinds: Collection[str] = KINDS
+) -> DataFrame:
+    """The rows with a placeholder such as ``[EMAIL]`` for what ``find_pii`` finds of these kinds.
+
+    No column is added, and null texts and texts without such spans stay as they are.
+    """
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"{sorted(unknown)} are not among the kinds {KINDS}")
+
+    def scan(texts: list[str]) -> list[list[Entity]]:
+        return [[each for each in spans if each.kind in kinds] for spans in _scan(model, texts)]
+
+    return redact_texts(docs, text, scan, _BLOCK_BYTES)
+
+
 def model_entities(model: SemiCrf, texts: Sequence[str]) -> list[list[Entity]]:
     """The entities of the best labelling of each text."""
     tokens, found = Tokens(texts), [[] for _ in texts]
     candidates = tokens.candidates()
-    for row, kind in model.decode(candidates):
+    fewest, most = np.array([DIGIT_BOUNDS[kind] for kind in KINDS]).T
+    digits = tokens.digit_counts(candidates)[:, None]
+    for row, kind in model.decode(candidates, (fewest <= digits) & (digits <= most)):
         span = tokens.starts[candidates.starts[row]], tokens.ends[candidates.ends[row] - 1]
         owner = tokens.characters.owners(span[0])
         found[owner].append(Entity(KINDS[kind], *(span - tokens.characters.bounds[owner]).tolist()))
     return found
 
 
-def _scan(model: SemiCrf, texts: list[str]) -> list[tuple[list[Entity]]]:
+def _scan(model: SemiCrf, texts: list[str]) -> list[list[Entity]]:
     modelled = model_entities(model, texts) if len(texts) > 1 else [_by_pieces(model, *texts)]
-    return [(_combined(text, own),) for text, own in zip(texts, modelled)]
+    return list(map(_combined, texts, modelled))
 
 
 def _by_pieces(model: SemiCrf, text: str) -> list[Entity]:

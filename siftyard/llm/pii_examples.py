@@ -78,6 +78,11 @@ FORMATS = {
     "place": ["<Word>", "<Word> <Word>", "<Word> <Word> <Word>", "New <Word>", "San <Word>"],
     "code": ["^^^^#^#^^^^^#^^##^^^", "^^^^^^##^^^#^^^^^^^^", "%%%%%%%%%%%%%%%%%%%%%%%%", "^^-####"],
     "figure": ["#.#.##", "#.##", "##,###", "####", "#########", "####-####", "##", "9##.#.##.3##"],
+    "amount": ["#.########", "##.######", "#.#############", "###,###,###", "+##.#", "#e-##"],
+    "formula": ["## + ##", "(### + ##) / #", "#### - ### = ###", "#.## * (# - ##)", "^ + #^"],
+    "series": ["# # # # ## ## ##", "##, ##, ###, ###", "[#, #, #, #]", "(#, ###)", "#.# #.# ##.#"],
+    "moment": ["1#:##", "0#:##:##", "20##-0#-2# 1#:##:##", "20##-0#-1#T0#:##:##Z", "19##-20##"],
+    "citation": ["##(#), ###-###", "(19##), ##-##", "97#-#-###-#####-#", "#.#.#"],
 }
 # The sentences by the kind of entity in them; those under None hold no personal data.
 SENTENCES = {
@@ -149,11 +154,21 @@ SENTENCES = {
         "{serial}",
         "{code}",
         "Product {code} in {place}",
+        "The result is {amount}, or about {amount}.",
+        "It peaked at {amount} in {place}.",
+        "Work out {formula} by hand.",
+        "{formula}",
+        "The values are {series} in turn.",
+        "{series}",
+        "It starts at {moment} sharp.",
+        "{moment} {code} {place}",
+        "See {place} {citation}.",
+        "Section {figure} {place}",
     ],
 }
 
 
-def starter_examples(lines: Sequence[str] = (), count: int = 2_500) -> Iterator[Example]:
+def starter_examples(lines: Sequence[str] = (), count: int = 2_900) -> Iterator[Example]:
     """Annotated sentences, half of them between words from ``lines``. Every call gives the same."""
     rng = Random(0)
     sentences = [(kind, sentence) for kind, own in SENTENCES.items() for sentence in own]

@@ -41,14 +41,16 @@ class SemiCrf:
         """The score of each candidate for each type."""
         return sum(self.weights.take(feature, axis=0) for feature in features.T)
 
-    def decode(self, candidates: Candidates) -> list[tuple[int, int]]:
+    def decode(
+        self, candidates: Candidates, allowed: np.ndarray | bool = True
+    ) -> list[tuple[int, int]]:
         """The candidates and types of the best labelling, by dynamic programming over their ends.
 
-        A segment that even two transitions cannot lift above zero is in no best labelling, so
-        only the others are visited.
+        ``allowed`` marks the types that each candidate may take. A segment that even two
+        transitions cannot lift above zero is in no best labelling, so only the others are visited.
         """
         scores = self.scores(candidates.features)
-        chosen, kinds = np.nonzero(scores > -2 * max(self.transitions.max(), 0))
+        chosen, kinds = np.nonzero(allowed & (scores > -2 * max(self.transitions.max(), 0)))
         options = candidates.starts[chosen], candidates.ends[chosen], chosen, kinds
         closed, reaching = _Path(0.0, -1, -1, -1, None), []
         for start, end, candidate, kind in zip(*(each.tolist() for each in options)):

@@ -71,6 +71,11 @@ class Tokens:
         features = [_bucket(*each) for each in enumerate(self._features(starts, ends))]
         return Candidates(starts, ends, lines[starts], np.array(features).T)
 
+    def digit_counts(self, candidates: Candidates) -> np.ndarray:
+        """The number of digits in each candidate."""
+        first = self._digit_places.searchsorted(self.starts[candidates.starts])
+        return self._digit_places.searchsorted(self.ends[candidates.ends - 1]) - first
+
     def _features(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The values that make up each feature. None looks beyond the segment's line."""
 

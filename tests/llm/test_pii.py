@@ -92,7 +92,7 @@ def test_decoding_and_expectations_equal_a_listing_of_all_labellings(seed):
 
 
 def test_held_out_sentences_get_the_right_boundaries_and_types(model):
-    examples = list(starter_examples([prose(seed, 12) for seed in range(50)], 3_500))[2_500:]
+    examples = list(starter_examples([prose(seed, 12) for seed in range(50)], 3_900))[2_900:]
     found = model_entities(model, [text for text, _ in examples])
     assert sum(own == truth for own, (_, truth) in zip(found, examples)) >= 0.95 * len(examples)
 
@@ -114,6 +114,25 @@ def test_the_model_adds_what_no_pattern_finds(spark, model):
     ]
 
 
+def test_sums_times_and_citations_are_left_alone_without_any_sample_of_them():
+    texts = [
+        "12 + 30",
+        "x = (4 + 17) * 250 - 3",
+        "The match ended 3-1 at 21:45.",
+        "Pages 112-134, volume 7 (1998).",
+        "Prices rose by +12.5 percent in 2019.",
+        "2024-03-05 12:30:45 INFO Job 12 done",
+    ]
+    assert model_entities(fit_pii(list(starter_examples())), texts) == [[]] * len(texts)
+
+
+def test_decoding_takes_the_best_labelling_among_the_allowed_types():
+    field = SemiCrf(np.array([[9.0, 1.0], [2.0, 3.0]]), np.zeros((2, 2)))
+    candidates = Candidates(*np.array([[0, 0], [1, 2], [0, 0]]), np.arange(2)[:, None])
+    assert field.decode(candidates) == [(0, 0)]
+    assert field.decode(candidates, np.array([[False, True], [True, False]])) == [(1, 0)]
+
+
 def test_annotated_texts_teach_new_forms():
     badge = [Entity("national_id", 6, 14)]
     badges = [(f"badge X{n}-{n} only, not room {n}", badge) for n in range(100, 140)]
