@@ -2,6 +2,7 @@ import json
 from collections import defaultdict
 
 from siftyard.jobs import access_logs, document_loads
+from siftyard.jobs.document_loads_sql import STORED_DOCUMENTS
 from siftyard.sources.csv_files import write_csv
 from siftyard.sources.versions import read_current
 from tests.brute_force import json_object
@@ -28,6 +29,8 @@ def test_the_store_holds_the_last_good_body_of_each_document(spark, data_dir):
         [(*row[:3], row.body, row.version) for row in stored],
         [(*history[-1], len(history)) for history in histories.values()],
     )
+    without_ids = [(*row[:3], row.version, row.body) for row in stored]
+    assert_same_rows(without_ids, sql_rows(data_dir, STORED_DOCUMENTS))
     assert len({(row.index_name, row.stored_id) for row in stored}) == len(stored)
     assert all(row.stored_id is not None and row.doc_id in (None, row.stored_id) for row in stored)
 

@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime
 import pytest
 
 from siftyard.jobs import lookups, sales_facets
-from tests.support import assert_rows, table_of
+from siftyard.jobs.sales_facets_sql import EXACT_DISTINCT_SALESMEN
+from tests.support import assert_rows, sql_rows, table_of
 
 PRODUCTS = [
     ("Pasta", "with beer", 1, ["Beer", "Alcohol"], datetime(2020, 1, 31, 23, 59, 59, tzinfo=UTC)),
@@ -108,3 +109,10 @@ def test_metrics_of_nested_and_many_values(ask):
     assert_rows(ask(sales_facets.recipe_named_buckets), expected)
     overall = ask(sales_facets.distinct_salesmen_approx).where("scope = 'all'")
     assert_rows(overall.select("order_count", "salesmen"), [(4, 2)])
+
+
+def test_estimated_salesmen_are_within_a_twentieth_of_the_exact_number(spark, sample_dir):
+    exact = {row[:3]: row[3] for row in sql_rows(sample_dir, EXACT_DISTINCT_SALESMEN)}
+    estimates = sales_facets.distinct_salesmen_approx(spark, sample_dir).collect()
+    found = {(row.scope, row.sales_channel, row.order_count): row.salesmen for row in estimates}
+    assert len(estimates) == len(exact) and found == pytest.approx(exact, rel=0.05, abs=2)

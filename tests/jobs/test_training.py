@@ -95,3 +95,12 @@ def test_sentiment_agrees_with_the_logged_model(spark, data_dir):
         if logged := re.match(r"\[\[\{'label': '(\w+)'", str(messages[key].get("response"))):
             agreements.append(labels[0] == logged[1])
     assert np.mean(agreements) >= 0.65
+
+
+def test_each_dataset_numbers_its_labels_in_order(spark, sample_dir):
+    counts = Counter(row[1:3] for row in named_vectors(sample_dir) if None not in row[1:3])
+    expected = [
+        (dataset, label, sum(other < label for own, other in counts if own == dataset), examples)
+        for (dataset, label), examples in counts.items()
+    ]
+    assert_rows(training.label_dictionary(spark, sample_dir), expected)
