Shuffle narrower postings in description_index_rebuild

Symptom: description_index_rebuild wrote and read 169 MB of shuffle for 13 MB of products.
Evidence: 168 MB of it gathers postings by term bucket (86 and 82 MB, about 3 million rows each), and every row carried a positions array, its size and constant columns.
Fix: A posting travels with its first position as a number and takes an array only if its term repeats; tf and positions are restored afterwards. The write uses two thirds of the advisory partition size, since smaller rows alone doubled a task's memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 373 s, shuffle 1.68 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 1758 -> 1398 s, shuffle 10.54 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 432 -> 369 s, shuffle 1.68 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -15,10 +15,13 @@ from siftyard.operators.corpus import Corpus, Field, FieldSize
 from siftyard.operators.requests import label_results
 from siftyard.plans.scratch import materialize
 from siftyard.plans.sizes import estimated_bytes
+from siftyard.session import smaller_tasks
 from siftyard.sources.tables import write_table
 from siftyard.sources.versions import current_version, mark_complete, next_version
 
 _BYTES_PER_BUCKET, _FEWEST_BUCKETS, _MOST_BUCKETS = 64 << 20, 4, 4_096
+# Spark sizes tasks by shuffled bytes, but a sort takes memory per row, and postings are tiny rows.
+_TASK_SHARE = 2 / 3
 _SUMMARY = """
     sizes map<string, struct<documents:bigint, mean_length:double>>, buckets int, schema string"""
 
@@ -110,12 +113,9 @@ class StoredIndex:
     @classmethod
     def _write(cls, corpus: Corpus, entries: DataFrame, buckets: int, folder: str) -> "StoredIndex":
         path = next_version(corpus.spark, folder)
-        arranged = (
-            entries.withColumn("bucket", (F.crc32("term") % buckets).cast("int"))
-            .hint("rebalance", "field", "bucket")
-            .sortWithinPartitions("field", "bucket", "term")
-        )
-        stored = write_table(arranged, f"{path}/postings", partition_by=["field", "bucket"])
+        arranged = _arranged(corpus, entries, buckets)
+        with smaller_tasks(corpus.spark, _TASK_SHARE):
+            stored = write_table(arranged, f"{path}/postings", partition_by=["field", "bucket"])
         lengths = stored.where("opens").select("field", corpus.key, "length")
         by_field = (F.when(F.col("field") == name, F.col("length")) for name in corpus.fields)
         sizes = F.map_from_arrays(F.lit(list(corpus.fields)), F.array(*map(FieldSize.of, by_field)))
@@ -141,3 +141,30 @@ Searchable = Corpus | StoredIndex
 
 def _entries(corpus: Corpus) -> DataFrame:
     return label_results({name: corpus.entries(name) for name in corpus.fields}, "field")
+
+
+def _arranged(corpus: Corpus, entries: DataFrame, buckets: int) -> DataFrame:
+    """The entries with their ``bucket``, gathered by field and bucket and sorted by term.
+
+    Every posting is shuffled and sorted, so it stays narrow until then. Most terms occur once in a
+    document and need no array for that one position, and ``tf`` follows from the positions.
+    """
+    # Columns that seldom change from one row to the next come first, to compress as one run.
+    narrow = entries.select(
+        F.when(F.col("tf") > 1, F.slice("positions", 2, F.col("tf") - 1)).alias("_later"),
+        "elements",
+        "field",
+        (F.crc32("term") % buckets).cast("int").alias("bucket"),
+        "opens",
+        corpus.key,
+        "length",
+        F.col("positions")[0].alias("_first"),
+        "term",
+    )
+    return (
+        narrow.hint("rebalance", "field", "bucket")
+        .sortWithinPartitions("field", "bucket", "term")
+        .withColumn("positions", F.concat(F.array("_first"), F.coalesce("_later", F.array())))
+        .withColumn("tf", F.array_size("positions"))
+        .select(*entries.columns, "bucket")
+    )

@@ -1,11 +1,13 @@
 """The Spark session that the command line uses. The library works in any other session too."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -44,3 +46,9 @@ def configured(spark: SparkSession, option: str, value: str | int) -> Iterator[N
             spark.conf.unset(option)
         else:
             spark.conf.set(option, before)
+
+
+def smaller_tasks(spark: SparkSession, share: float) -> AbstractContextManager[None]:
+    """For the length of a block, have a task read only a ``share`` of its usual shuffled bytes."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return configured(spark, TASK_BYTES, ceil(as_bytes(spark.conf.get(TASK_BYTES)) * share))
