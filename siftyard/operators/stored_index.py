@@ -146,14 +146,16 @@ def _entries(corpus: Corpus) -> DataFrame:
 def _arranged(corpus: Corpus, entries: DataFrame, buckets: int) -> DataFrame:
     """The entries with their ``bucket``, gathered by field and bucket and sorted by term.
 
-    Every posting is shuffled and sorted, so it stays narrow until then. Most terms occur once in a
-    document and need no array for that one position, and ``tf`` follows from the positions.
+    Every posting is shuffled, so it travels as a narrow row. Most terms occur once in a document
+    and need no array for that one position, ``tf`` follows from the positions, and a number stands
+    for the name of the field.
     """
+    names = F.lit(list(corpus.fields))
     # Columns that seldom change from one row to the next come first, to compress as one run.
     narrow = entries.select(
         F.when(F.col("tf") > 1, F.slice("positions", 2, F.col("tf") - 1)).alias("_later"),
         "elements",
-        "field",
+        F.array_position(names, F.col("field")).cast("int").alias("_field"),
         (F.crc32("term") % buckets).cast("int").alias("bucket"),
         "opens",
         corpus.key,
@@ -162,7 +164,8 @@ def _arranged(corpus: Corpus, entries: DataFrame, buckets: int) -> DataFrame:
         "term",
     )
     return (
-        narrow.hint("rebalance", "field", "bucket")
+        narrow.hint("rebalance", "_field", "bucket")
+        .withColumn("field", F.element_at(names, F.col("_field")))
         .sortWithinPartitions("field", "bucket", "term")
         .withColumn("positions", F.concat(F.array("_first"), F.coalesce("_later", F.array())))
         .withColumn("tf", F.array_size("positions"))

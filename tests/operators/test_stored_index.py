@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from siftyard.jobs.text_indexing import UPPER_CASE_CHAIN, run_description_reindex
+from siftyard.jobs.text_indexing import UPPER_CASE_CHAIN, run_description_reindex, run_index_build
 from siftyard.operators import stored_index
 from siftyard.operators.analysis import KEYWORD, LOWERCASE, Analyzer, stop_words, synonyms
 from siftyard.operators.corpus import Corpus, Field
@@ -70,6 +70,12 @@ def test_a_rebuild_shuffles_postings_once_without_what_can_be_derived(products,
     assert not shuffled_types(written.rows).keys() & {"tf", "positions"}
 
 
+def test_the_term_is_the_only_text_that_is_shuffled_with_a_posting(products, written, tmp_path):
+    run_index_build(products, str(tmp_path))
+    types = shuffled_types(written.rows)
+    assert [name for name in types if types[name] == "string"] == ["term"]
+
+
 def test_tasks_are_smaller_only_while_postings_are_sorted(
     spark, configure, products, written, tmp_path
 ):
